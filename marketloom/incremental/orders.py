@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.incremental.changes import VERSION, as_exported, newer_than, winning_updates
-from marketloom.models.marts import order_mart
+from marketloom.models.marts import ORDER_MART_SOURCES, order_mart, staged_order_mart
 from marketloom.models.staging import Staging
-from marketloom.operators.joins import restrict_to
-from marketloom.session import checkpoint
+from marketloom.operators.joins import join_on, restrict_to
 from marketloom.sources.changing_tables import KeyedTable
+from marketloom.sources.tables import Warehouse
 
 
 class OrderTable:
@@ -28,7 +28,7 @@ class OrderTable:
 
     def apply(self, updates: DataFrame) -> None:
         """Insert the new orders of a batch and replace the changed ones."""
-        changed = checkpoint(newer_than(self.table.read(), winning_updates(updates)))
+        changed = _changed_orders(self.table, updates)
         if not changed.isEmpty():
             self.table.merge(changed)
 
@@ -46,29 +46,34 @@ class OrderMartTable:
 
     def start(self) -> None:
         """Write the mart for all staged orders."""
-        staged = self._staged
-        orders = as_exported(staged.orders)
-        self.table.replace(
-            order_mart(orders, staged.customers, staged.order_items, staged.order_payments)
-        )
+        self.table.replace(as_exported(staged_order_mart(self._staged)))
 
     def apply(self, updates: DataFrame) -> None:
         """Recompute the mart rows of the orders that a batch changes, and of no others."""
-        changed = checkpoint(newer_than(self.table.read(), winning_updates(updates)))
+        changed = _changed_orders(self.table, updates)
         if changed.isEmpty():
             return
-
-        def related(source: str, key: str) -> DataFrame:
-            return restrict_to(self._staged.with_repeats(source), changed, key).distinct()
-
+        related = ORDER_MART_SOURCES[1:]
+        customers, items, payments = map(self._staged.with_repeats, related)
         rows = order_mart(
             changed,
-            related("customers", "customer_id"),
-            related("order_items", "order_id"),
-            related("order_payments", "order_id"),
+            restrict_to(customers, changed, "customer_id"),
+            join_on(items, changed, "order_id", "semi"),
+            join_on(payments, changed, "order_id", "semi"),
+            self._staged.layout(*related, batch=changed),
         )
         self.table.merge(rows, replaced=changed)
 
     def read(self) -> DataFrame:
         """The current mart."""
         return self.table.read().drop(*VERSION)
+
+
+def _changed_orders(table: KeyedTable, updates: DataFrame) -> DataFrame:
+    """One row per order that a batch moves on.
+
+    They are written beside the table, so that Spark plans with their true size: a small batch is
+    then matched against the large tables without shuffling those.
+    """
+    changed = newer_than(table.read(), winning_updates(updates))
+    return Warehouse(table.spark, table.path).write("incoming", changed)

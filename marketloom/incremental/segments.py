@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.orders import is_completed
 from marketloom.functions.segments import STANDARD_RULE, SegmentRule
 from marketloom.incremental.changes import current_orders, winning_updates
-from marketloom.models.marts import customer_totals, latest_purchase, payment_totals, recency
+from marketloom.models.marts import customer_totals, latest_purchase, paid_order_rows, recency
 from marketloom.models.staging import Staging
 from marketloom.operators.joins import join_on, restrict_to
-from marketloom.session import checkpoint
+from marketloom.operators.layout import KeyLayout
 from marketloom.sources.changing_tables import KeyedTable
-from marketloom.sources.tables import Table
+from marketloom.sources.tables import Warehouse
 
 _PERSON = "customer_unique_id"
+_SOURCES = ("orders", "customers", "order_payments")
 _STORED = (_PERSON, "last_ordered_at", "frequency", "monetary", "segment")
 
 
@@ -30,39 +30,42 @@ class SegmentTable:
         self, spark: SparkSession, path: str, staged: Staging, rule: SegmentRule = STANDARD_RULE
     ) -> None:
         self.table = KeyedTable(spark, f"{path}/segments", [_PERSON])
-        self._change_list = Table(spark, f"{path}/changes")
+        self._steps = Warehouse(spark, path)
         self._staged = staged
         self._rule = rule
 
     def start(self) -> None:
         """Write the segments as of the export."""
-        staged = self._staged
-        totals = _totals(staged.orders, staged.customers, staged.order_payments)
-        self.table.replace(self._segmented(totals, latest_purchase(staged.orders)).select(*_STORED))
+        orders, customers, payments = map(self._staged.with_repeats, _SOURCES)
+        totals = _totals(orders, customers, payments, self._staged.layout(*_SOURCES))
+        self.table.replace(self._segmented(totals, latest_purchase(orders)).select(*_STORED))
 
     def refresh(self, updates: DataFrame) -> DataFrame:
-        """Catch up with ``updates``, all changes since the export; write and return the moves."""
+        """Catch up with ``updates``, all changes since the export; write and return the moves.
+
+        The steps are written as tables, so that Spark plans with their true sizes and need not
+        shuffle the large tables to pick a few rows from them.
+        """
         exported = self._staged.with_repeats("orders")
-        winners = checkpoint(winning_updates(updates))
+        winners = self._steps.write("winners", winning_updates(updates))
         orders = current_orders(exported, winners)
-        touched = checkpoint(self._buyers_of(restrict_to(exported, winners, "order_id"), updates))
+        replaced = join_on(exported, winners, "order_id", "semi")
+        touched = self._steps.write("touched_buyers", self._buyers_of(replaced, updates))
+        totals = self._totals_of(touched, orders, self._staged.layout(*_SOURCES, batch=winners))
 
         stored = self.table.read().withColumnRenamed("segment", "old_segment")
         before = join_on(stored, touched, _PERSON, "semi").select(_PERSON, "old_segment")
-        recomputed = before.join(self._totals_of(touched, orders), _PERSON, "full")
-        everyone = recomputed.withColumn("touched", F.lit(True)).unionByName(
-            join_on(stored, touched, _PERSON, "anti").withColumn("touched", F.lit(False))
-        )
+        recomputed = before.join(totals, _PERSON, "full").withColumn("touched", F.lit(True))
+        untouched = join_on(stored, touched, _PERSON, "anti").withColumn("touched", F.lit(False))
+        everyone = self._segmented(recomputed.unionByName(untouched), latest_purchase(orders))
         has_moved = ~F.col("segment").eqNullSafe(F.col("old_segment"))
-        differences = checkpoint(
-            self._segmented(everyone, latest_purchase(orders)).where(F.col("touched") | has_moved)
-        )
+        differences = self._steps.write("differences", everyone.where(F.col("touched") | has_moved))
 
         # The list is written first: a run that fails before the merge finds the same moves again.
-        version = self._change_list.replace(_describe_moves(differences.where(has_moved)))
+        moves = self._steps.write("changes", _describe_moves(differences.where(has_moved)))
         is_gone = F.col("segment").isNull()
         self.table.merge(differences.where(~is_gone).select(*_STORED), replaced=differences)
-        return self._change_list.read(version)
+        return moves
 
     def _segmented(self, totals: DataFrame, latest: Column) -> DataFrame:
         segment = F.when(F.col("frequency").isNotNull(), self._rule.segment())
@@ -74,19 +77,20 @@ class SegmentTable:
         customers = restrict_to(self._staged.with_repeats("customers"), owners, "customer_id")
         return customers.select(_PERSON).distinct()
 
-    def _totals_of(self, buyers: DataFrame, orders: DataFrame) -> DataFrame:
+    def _totals_of(self, buyers: DataFrame, orders: DataFrame, layout: KeyLayout) -> DataFrame:
         customers = join_on(self._staged.with_repeats("customers"), buyers, _PERSON, "semi")
-        customers = checkpoint(customers.distinct())
-        orders = checkpoint(restrict_to(orders, customers, "customer_id").distinct())
+        customers = self._steps.write("touched_customers", customers)
+        orders = self._steps.write("touched_orders", restrict_to(orders, customers, "customer_id"))
         payments = restrict_to(self._staged.with_repeats("order_payments"), orders, "order_id")
-        return _totals(orders, customers, payments)
+        return _totals(orders, customers, payments, layout)
 
 
-def _totals(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+def _totals(
+    orders: DataFrame, customers: DataFrame, payments: DataFrame, layout: KeyLayout
+) -> DataFrame:
     """The figures of the RFM mart, without its group of unknown buyers."""
-    buyers = customers.where(F.col(_PERSON).isNotNull())
-    paid = join_on(orders.where(is_completed()), payment_totals(payments), "order_id", "left")
-    return customer_totals(join_on(paid, buyers, "customer_id"))
+    order_rows = paid_order_rows(orders, customers, payments, layout)
+    return customer_totals(order_rows.where(F.col(_PERSON).isNotNull()))
 
 
 def _describe_moves(moves: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from marketloom.functions.orders import is_delivered
 from marketloom.functions.times import month_start
 from marketloom.models.staging import HIGHEST_LOW_SCORE, Staging
 from marketloom.operators.joins import join_on
+from marketloom.operators.layout import KeyLayout
 
 UNKNOWN = "unknown"
 
@@ -46,14 +47,26 @@ def sellers(staged: Staging) -> DataFrame:
     return settle(staged.sellers.drop("city"), "seller_id").withColumnsRenamed(names)
 
 
-def amounts_paid(staged: Staging) -> DataFrame:
+def items(staged: Staging, layout: KeyLayout) -> DataFrame:
+    """The staged items that name an order, laid out by it."""
+    return layout.distinct(staged.with_repeats("order_items"), "order_id")
+
+
+def payments(staged: Staging, layout: KeyLayout) -> DataFrame:
+    """The staged payments that name an order, laid out by it."""
+    return layout.distinct(staged.with_repeats("order_payments"), "order_id")
+
+
+def amounts_paid(staged: Staging, layout: KeyLayout) -> DataFrame:
     """What was ``paid`` per order, equal payments included; null when no amount is known."""
-    return staged.order_payments.groupBy("order_id").agg(money_sum("payment_value").alias("paid"))
+    orders = payments(staged, layout).groupBy("order_id")
+    return orders.agg(money_sum("payment_value").alias("paid"))
 
 
-def review_totals(staged: Staging) -> DataFrame:
+def review_totals(staged: Staging, layout: KeyLayout) -> DataFrame:
     """Per order, its ``reviews``, their ``score_sum`` and the ``low_reviews`` among them."""
-    reviews = staged.order_reviews.select("review_id", "order_id", "review_score").distinct()
+    scores = staged.scored_reviews().select("review_id", "order_id", "review_score")
+    reviews = layout.distinct(scores, "order_id")
     return reviews.groupBy("order_id").agg(
         F.count("*").alias("reviews"),
         F.sum("review_score").alias("score_sum"),
@@ -77,8 +90,8 @@ def with_category(rows: DataFrame, staged: Staging) -> DataFrame:
 def item_facts(staged: Staging) -> DataFrame:
     """One wide row per staged item, with its order, customer, seller and category."""
     orders = join_on(settle(staged.orders, "order_id"), customers(staged), "customer_id", "left")
-    items = join_on(staged.order_items, sellers(staged), "seller_id", "left")
-    return join_on(with_category(items, staged), orders, "order_id", "left").select(
+    rows = join_on(staged.order_items, sellers(staged), "seller_id", "left")
+    return join_on(with_category(rows, staged), orders, "order_id", "left").select(
         "order_id",
         "order_item_id",
         "product_id",

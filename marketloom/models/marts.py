@@ -2,7 +2,8 @@
 
 The last three are defined on *order rows*: orders joined to their customers, and for RFM to their
 payment totals. The stored order mart is such a frame, and so is a lighter one built on the spot.
-Conflicting rows of an order or customer multiply here, as in any SQL join.
+Inputs carry the staged column names and may still hold replayed rows, which count once. Conflicting
+rows of an order or customer multiply here, as in any SQL join.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ from marketloom.functions.orders import (
 from marketloom.functions.segments import STANDARD_RULE, SegmentRule
 from marketloom.functions.times import calendar_days
 from marketloom.models.staging import Staging
-from marketloom.operators.joins import join_on, left_join_many
+from marketloom.operators.layout import KeyLayout, different_values
+
+# The sources of the order mart, in the order in which it takes them.
+ORDER_MART_SOURCES = ("orders", "customers", "order_items", "order_payments")
 
 ORDER_TIMES = ("ordered_at", "approved_at", "shipped_at", "delivered_at", "estimated_delivery_at")
 
@@ -40,45 +44,74 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     The published total adds each *different* amount once, so payments of 10, 10 and 5 give 15.
     :func:`marketloom.quality.amounts.distinct_sum_loss` shows what that leaves out.
     """
-    return payments.groupBy("order_id").agg(
-        money(F.sum_distinct("payment_value")).alias("total_payment"),
-        F.count_distinct("payment_sequential").alias("payment_count"),
+    columns = ("payment_value", "payment_sequential", "payment_type")
+    orders = different_values(payments, "order_id", columns).groupBy("order_id")
+    return orders.agg(
+        money_sum("payment_value").alias("total_payment"),
+        F.count("payment_sequential").alias("payment_count"),
         F.max("payment_type").alias("payment_type"),
     )
 
 
 def item_totals(items: DataFrame) -> DataFrame:
     """Item figures per order; like the payment total, the sums add each different amount once."""
-    return items.groupBy("order_id").agg(
-        F.count_distinct("order_item_id").alias("item_count"),
-        money(F.sum_distinct("price")).alias("total_price"),
-        money(F.sum_distinct("freight_value")).alias("total_freight"),
+    columns = ("order_item_id", "price", "freight_value")
+    orders = different_values(items, "order_id", columns).groupBy("order_id")
+    return orders.agg(
+        F.count("order_item_id").alias("item_count"),
+        money_sum("price").alias("total_price"),
+        money_sum("freight_value").alias("total_freight"),
     )
 
 
-def with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def with_customers(orders: DataFrame, customers: DataFrame, layout: KeyLayout) -> DataFrame:
     """Each order row once per row of its customer, or once with nulls."""
-    return left_join_many(orders, customers, "customer_id")
+    return layout.left_join_distinct(orders, customers, "customer_id")
 
 
-def paid_order_rows(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
-    """Order rows with their customer and their payment figures."""
-    return join_on(with_customers(orders, customers), payment_totals(payments), "order_id", "left")
+def paid_order_rows(
+    orders: DataFrame, customers: DataFrame, payments: DataFrame, layout: KeyLayout
+) -> DataFrame:
+    """The completed order rows, with their customer and their ``total_payment``."""
+    total = money(F.sum_distinct("payment_value")).alias("total_payment")
+    totals = layout.gather(payments, "order_id").groupBy("order_id").agg(total)
+    rows = with_customers(orders.where(is_completed()), customers, layout)
+    return layout.attach(rows, "order_id", totals)
 
 
 def order_mart(
-    orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame
+    orders: DataFrame,
+    customers: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    layout: KeyLayout,
 ) -> DataFrame:
     """Each order with its customer, payment figures, item figures and delay flag.
 
     Any further columns of ``orders`` follow those of the mart.
     """
     further = [name for name in orders.columns if name not in ORDER_MART_COLUMNS]
-    rows = paid_order_rows(orders, customers, payments)
-    rows = join_on(rows, item_totals(items), "order_id", "left")
+    rows = layout.attach(
+        with_customers(orders, customers, layout),
+        "order_id",
+        payment_totals(layout.gather(payments, "order_id")),
+        item_totals(layout.gather(items, "order_id")),
+    )
     return rows.withColumn("is_delayed", is_delayed()).select(*ORDER_MART_COLUMNS, *further)
 
 
+def staged_order_mart(staged: Staging) -> DataFrame:
+    """The order mart over all staged rows."""
+    inputs = map(staged.with_repeats, ORDER_MART_SOURCES)
+    return order_mart(*inputs, staged.layout(*ORDER_MART_SOURCES))
+
+
+def staged_paid_orders(staged: Staging) -> DataFrame:
+    """:func:`paid_order_rows` over all staged rows."""
+    sources = ("orders", "customers", "order_payments")
+    return paid_order_rows(*map(staged.with_repeats, sources), staged.layout(*sources))
+
+
 def latest_purchase(orders: DataFrame) -> Column:
     """The purchase time of the newest completed order, as a scalar subquery."""
     return orders.where(is_completed()).agg(F.max("ordered_at")).scalar()
@@ -110,9 +143,8 @@ def rfm_mart(totals: DataFrame, latest: Column) -> DataFrame:
 
 def staged_rfm(staged: Staging) -> DataFrame:
     """The RFM mart straight from staging, for jobs that have no stored order mart."""
-    orders = staged.orders.where(is_completed())
-    order_rows = paid_order_rows(orders, staged.customers, staged.order_payments)
-    return rfm_mart(customer_totals(order_rows), latest_purchase(orders))
+    latest = latest_purchase(staged.with_repeats("orders"))
+    return rfm_mart(customer_totals(staged_paid_orders(staged)), latest)
 
 
 def segment_mart(rfm: DataFrame, rule: SegmentRule = STANDARD_RULE) -> DataFrame:
@@ -120,28 +152,42 @@ def segment_mart(rfm: DataFrame, rule: SegmentRule = STANDARD_RULE) -> DataFrame
     return rfm.withColumn("segment", rule.segment())
 
 
-def delivery_mart(order_rows: DataFrame, staged: Staging) -> DataFrame:
+def delivery_mart(order_rows: DataFrame, staged: Staging, layout: KeyLayout) -> DataFrame:
     """Actual against estimated delivery, once per item of every delivered order row.
 
     The seller columns come from the sellers table, so both are null for an unknown seller.
     """
-    sellers = staged.sellers.select(
-        "seller_id", F.col("seller_id").alias("known_seller"), F.col("state").alias("seller_state")
+    times = [name for name in ORDER_TIMES if name != "approved_at"]
+    delivered = order_rows.where(has_delivery_outcome()).select(
+        "order_id", "customer_unique_id", F.col("state").alias("customer_state"), *times
     )
-    items = left_join_many(staged.order_items.select("order_id", "seller_id"), sellers, "seller_id")
-    delivered = order_rows.where(has_delivery_outcome())
-    return left_join_many(delivered, items, "order_id", keys_from=staged.raw("orders")).select(
+    items = _item_sellers(staged, layout)
+    return layout.left_join(delivered, items, "order_id", staged.raw("orders")).select(
         "order_id",
         "customer_unique_id",
-        F.col("state").alias("customer_state"),
-        F.col("known_seller").alias("seller_id"),
+        "customer_state",
+        "seller_id",
         "seller_state",
-        "ordered_at",
-        "shipped_at",
-        "delivered_at",
-        "estimated_delivery_at",
+        *times,
         is_delayed().alias("is_delayed"),
         delivery_days().alias("actual_delivery_days"),
         promised_days().alias("estimated_delivery_days"),
         delay_days().alias("delay_days"),
     )
+
+
+def staged_delivery_mart(staged: Staging) -> DataFrame:
+    """The delivery mart straight from staging, for jobs that have no stored order mart."""
+    layout = staged.layout("orders", "customers", "order_items", "sellers")
+    orders = staged.with_repeats("orders").where(has_delivery_outcome())
+    order_rows = with_customers(orders, staged.with_repeats("customers"), layout)
+    return delivery_mart(order_rows, staged, layout)
+
+
+def _item_sellers(staged: Staging, layout: KeyLayout) -> DataFrame:
+    """The ``order_id`` of each item, once per row of its seller or once with nulls."""
+    raw_items = staged.with_repeats("order_items")
+    items = layout.distinct(raw_items, "order_id").select("order_id", "seller_id")
+    sellers = staged.sellers.select("seller_id", F.col("seller_id").alias("known_seller"), "state")
+    rows = layout.look_up(items, sellers, "seller_id", raw_items)
+    return rows.selectExpr("order_id", "known_seller AS seller_id", "state AS seller_state")

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.functions.orders import has_delivery_outcome
 from marketloom.models import entities, marts
 from marketloom.models.staging import Staging
 from marketloom.session import new_work_folder
@@ -55,11 +54,7 @@ def stg_category_translation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each order with its customer, payment totals, item totals and delay flag."""
-    staged = Staging.open(spark, data_dir)
-    rows = marts.order_mart(
-        staged.orders, staged.customers, staged.order_items, staged.order_payments
-    )
-    return _publish("mart_orders", rows, out_dir)
+    return _publish("mart_orders", marts.staged_order_mart(Staging.open(spark, data_dir)), out_dir)
 
 
 def mart_rfm(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,9 +74,8 @@ def mart_delivery_analysis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish actual against estimated delivery for every item of a delivered order."""
-    staged = Staging.open(spark, data_dir)
-    order_rows = marts.with_customers(staged.orders.where(has_delivery_outcome()), staged.customers)
-    return _publish("mart_delivery_analysis", marts.delivery_mart(order_rows, staged), out_dir)
+    rows = marts.staged_delivery_mart(Staging.open(spark, data_dir))
+    return _publish("mart_delivery_analysis", rows, out_dir)
 
 
 def order_item_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

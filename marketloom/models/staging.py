@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.parsing import parse_time
+from marketloom.operators.layout import KeyLayout, sampled_layout
 from marketloom.sources.inputs import InputTables
 from marketloom.sources.schemas import SOURCES, UnknownTableError, raw_table
 
@@ -58,6 +59,16 @@ STAGED_NAMES: Mapping[str, Mapping[str, str]] = {
 
 STAGING_MODELS = tuple(f"stg_{source}" for source in STAGED_NAMES)
 
+# The join keys of each source whose values stand in only a few of its rows, as a rule.
+SPARSE_KEYS = {
+    "orders": ("order_id", "customer_id"),
+    "customers": ("customer_id",),
+    "order_items": ("order_id",),
+    "order_payments": ("order_id",),
+    "order_reviews": ("order_id",),
+    "sellers": ("seller_id",),
+}
+
 REVIEW_SCORES = ("1", "2", "3", "4", "5")
 HIGHEST_LOW_SCORE = 2
 
@@ -77,6 +88,7 @@ class Staging:
 
     def __init__(self, read_raw: Callable[[str], DataFrame]) -> None:
         self._read_raw = read_raw
+        self._raw: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Staging:
@@ -85,17 +97,43 @@ class Staging:
 
     def raw(self, source: str) -> DataFrame:
         """The declared columns of a source's raw table, repeats included."""
-        return self._read_raw(raw_table(source)).select(*SOURCES[source])
+        if source not in self._raw:
+            self._raw[source] = self._read_raw(raw_table(source)).selectExpr(*SOURCES[source])
+        return self._raw[source]
 
     def with_repeats(self, source: str) -> DataFrame:
         """A raw table under the staged names. Work that ignores repeats saves a shuffle on it."""
         return self.raw(source).withColumnsRenamed(dict(STAGED_NAMES[source]))
 
-    def model(self, name: str) -> DataFrame:
-        """A staging model by its name, such as ``stg_orders``."""
+    def scored_reviews(self) -> DataFrame:
+        """The reviews with a valid score, repeats included. An unreadable time becomes null."""
+        typed = {
+            "review_score": F.col("review_score").try_cast("int"),
+            "created_at": parse_time(F.col("created_at")),
+            "answered_at": parse_time(F.col("answered_at")),
+        }
+        return self.with_repeats("order_reviews").where(has_valid_score()).withColumns(typed)
+
+    def layout(self, *sources: str, batch: DataFrame | None = None) -> KeyLayout:
+        """How to gather and join sources by their ``SPARSE_KEYS``, judged from a sample.
+
+        ``batch`` holds order rows from elsewhere that will be joined to them.
+        """
+        columns = [self.raw(name).select(key) for name in sources for key in SPARSE_KEYS[name]]
+        if batch is not None:
+            columns += [batch.select(key) for key in SPARSE_KEYS["orders"]]
+        return sampled_layout(columns)
+
+    def model_with_repeats(self, name: str) -> DataFrame:
+        """The rows of a staging model before its replayed rows are removed."""
         if name not in STAGING_MODELS:
             raise UnknownTableError(f"unknown staging model {name!r}")
-        return getattr(self, name.removeprefix("stg_"))
+        source = name.removeprefix("stg_")
+        return self.scored_reviews() if source == "order_reviews" else self.with_repeats(source)
+
+    def model(self, name: str) -> DataFrame:
+        """A staging model by its name, such as ``stg_orders``."""
+        return self.model_with_repeats(name).distinct()
 
     def create_view(self, name: str) -> DataFrame:
         """Make a model available to SQL under its name, and return it."""
@@ -130,14 +168,8 @@ class Staging:
 
     @cached_property
     def order_reviews(self) -> DataFrame:
-        """Reviews with a valid score, typed. An unreadable time becomes null."""
-        typed = {
-            "review_score": F.col("review_score").try_cast("int"),
-            "created_at": parse_time(F.col("created_at")),
-            "answered_at": parse_time(F.col("answered_at")),
-        }
-        scored = self.with_repeats("order_reviews").where(has_valid_score())
-        return scored.withColumns(typed).distinct()
+        """Reviews with a valid score, typed."""
+        return self.scored_reviews().distinct()
 
     @cached_property
     def products(self) -> DataFrame:

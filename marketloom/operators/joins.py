@@ -34,19 +34,16 @@ def join_on(left: DataFrame, right: DataFrame, key: str, how: str = "inner") ->
     return join_null_safe(left, right.where(F.col(key).isNotNull()), [key], how)
 
 
-def left_join_many(
-    left: DataFrame, right: DataFrame, key: str, keys_from: DataFrame | None = None
-) -> DataFrame:
+def left_join_many(left: DataFrame, right: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """A left join whose key may be hot on either side.
 
     ``right`` gets one row of nulls for each key it lacks, after which an inner join gives the
-    same rows as the left join and can be split on both sides. ``keys_from`` may name a table
-    that holds at least the keys of ``left`` and is cheaper to read a second time.
+    same rows as the left join and can be split on both sides. ``keys`` is a table that holds at
+    least the keys of ``left`` and is cheap to read.
     """
     matchable = right.where(F.col(key).isNotNull())
-    wanted = left if keys_from is None else keys_from
     lacking = (
-        wanted.select(key, F.lit(False).alias("found"))
+        keys.select(key, F.lit(False).alias("found"))
         .union(matchable.select(key, F.lit(True)))
         .groupBy(key)
         .agg(F.max("found").alias("found"))

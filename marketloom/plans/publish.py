@@ -8,14 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.models.marts import order_mart
+from marketloom.models.marts import ORDER_MART_SOURCES, order_mart
 from marketloom.models.staging import Staging
-from marketloom.quality.rules import STAGING_RULES, Rule, run_rules, with_failed_tests
-from marketloom.session import checkpoint, run_together
+from marketloom.quality.rules import STAGING_RULES, Rule, outside_quarantine, quarantine, run_rules
+from marketloom.session import run_together
 from marketloom.sources.tables import Warehouse
 
-# The models that the order mart reads, in the order in which it takes them.
-MART_INPUTS = ("stg_orders", "stg_customers", "stg_order_items", "stg_order_payments")
+MART_INPUTS = tuple(f"stg_{source}" for source in ORDER_MART_SOURCES)
 
 
 def quarantine_table(model: str) -> str:
@@ -35,14 +34,13 @@ def publish_validated(
     screenings = (partial(_screen, staged, warehouse, rules, model) for model in MART_INPUTS)
     remaining = dict(zip(MART_INPUTS, run_together(warehouse.spark, screenings)))
     run_rules(remaining.get, rules).require_pass()
-    return warehouse.publish("mart_orders", order_mart(*remaining.values()))
+    mart = order_mart(*remaining.values(), staged.layout(*ORDER_MART_SOURCES))
+    return warehouse.publish("mart_orders", mart)
 
 
 def _screen(staged: Staging, warehouse: Warehouse, rules: Sequence[Rule], model: str) -> DataFrame:
     """Write a model's failing rows to its quarantine table, and return the others."""
     own_rules = [rule for rule in rules if rule.model == model]
-    tested = checkpoint(with_failed_tests(staged.model(model), own_rules))
-    fails = F.size("failed_tests") > 0
-    failing = tested.where(fails).withColumn("model", F.lit(model))
-    warehouse.write(quarantine_table(model), failing.hint("rebalance"))
-    return tested.where(~fails).drop("failed_tests")
+    rows = staged.model_with_repeats(model)
+    failing = quarantine(rows, own_rules).withColumn("model", F.lit(model))
+    return outside_quarantine(rows, own_rules, warehouse.write(quarantine_table(model), failing))

@@ -6,10 +6,11 @@ import operator
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import money, money_sum, money_sum_or_zero, or_zero
+from marketloom.models import entities
 from marketloom.models.staging import Staging
 
 TOLERANCE = Decimal("0.01")
@@ -17,10 +18,10 @@ TOLERANCE = Decimal("0.01")
 
 def payment_reconciliation(staged: Staging, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Orders without payments, without items, or paid more than ``tolerance`` off their bill."""
-    billed = _per_order(staged.order_items).agg(
-        money_sum(or_zero("price") + or_zero("freight_value")).alias("billed")
-    )
-    paid = _per_order(staged.order_payments).agg(money_sum_or_zero("payment_value").alias("paid"))
+    items, payments = _items_and_payments(staged)
+    bill = money_sum(or_zero("price") + or_zero("freight_value"))
+    billed = items.groupBy("order_id").agg(bill.alias("billed"))
+    paid = payments.groupBy("order_id").agg(money_sum_or_zero("payment_value").alias("paid"))
     difference = money(or_zero("paid") - or_zero("billed"))
     finding = (
         F.when(F.col("paid").isNull(), "no_payment")
@@ -37,23 +38,29 @@ def payment_reconciliation(staged: Staging, tolerance: Decimal = TOLERANCE) -> D
 
 def distinct_sum_loss(staged: Staging) -> DataFrame:
     """Orders whose mart totals differ from the full sums, because equal amounts count once."""
-
-    def both_sums(column: str, label: str) -> list[Column]:
-        return [
-            money_sum(column).alias(f"full_{label}"),
-            money(F.sum_distinct(column)).alias(f"mart_{label}"),
-        ]
-
-    payments = _per_order(staged.order_payments).agg(*both_sums("payment_value", "payment"))
-    items = _per_order(staged.order_items).agg(
-        *both_sums("price", "price"), *both_sums("freight_value", "freight")
-    )
+    items, payments = _items_and_payments(staged)
+    paid = _both_sums(payments, payment="payment_value")
+    billed = _both_sums(items, price="price", freight="freight_value")
     differs = (
         F.col(f"full_{label}") != F.col(f"mart_{label}")
         for label in ("payment", "price", "freight")
     )
-    return payments.join(items, "order_id", "full").where(reduce(operator.or_, differs))
+    return paid.join(billed, "order_id", "full").where(reduce(operator.or_, differs))
+
+
+def _items_and_payments(staged: Staging) -> tuple[DataFrame, DataFrame]:
+    layout = staged.layout("order_items", "order_payments")
+    return entities.items(staged, layout), entities.payments(staged, layout)
+
+
+def _both_sums(rows: DataFrame, **columns: str) -> DataFrame:
+    """Per order and labelled column, the sum of all values and that of the different ones."""
+    labelled = F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values()))
+    amounts = rows.select("order_id", F.explode(labelled).alias("label", "mart"))
+    different = amounts.groupBy("order_id", "label", "mart").agg(F.sum("mart").alias("full"))
 
+    def total(way: str, label: str) -> Column:
+        return money_sum(F.when(F.col("label") == label, F.col(way))).alias(f"{way}_{label}")
 
-def _per_order(rows: DataFrame) -> GroupedData:
-    return rows.where(F.col("order_id").isNotNull()).groupBy("order_id")
+    sums = (total(way, label) for label in columns for way in ("full", "mart"))
+    return different.groupBy("order_id").agg(*sums)

@@ -53,29 +53,38 @@ def orphan_keys(staged: Staging) -> DataFrame:
     """Per foreign key, the distinct child rows and those among them that point to nothing.
 
     Child and parent keys are counted together instead of joined, so a hot key is reduced to one
-    row per task before it is shuffled.
+    row per task before it is shuffled, and a parent's keys are shuffled once for all its children.
     """
-
-    def check(child: str, column: str, parent: str) -> DataFrame:
-        uses = staged.raw(child).distinct().select(column, F.lit(True).alias("in_child"))
-        keys = (
-            uses.union(staged.raw(parent).select(column, F.lit(False)))
-            .groupBy(column)
-            .agg(F.count_if("in_child").alias("uses"), F.every("in_child").alias("unmatched"))
-        )
-        is_null = F.col(column).isNull()
-        is_orphan = F.col("unmatched") & ~is_null
-        totals = keys.agg(
-            or_zero(F.sum("uses")).alias("child_rows"),
-            or_zero(F.sum(F.when(is_null, F.col("uses")))).alias("null_rows"),
-            or_zero(F.sum(F.when(is_orphan, F.col("uses")))).alias("orphan_rows"),
-            F.count_if(is_orphan).alias("orphan_values"),
-        )
-        return labelled(
-            totals, child_table=raw_table(child), column_name=column, parent_table=raw_table(parent)
+    children: dict[str, list[str]] = {}
+    for child, column, _ in FOREIGN_KEYS:
+        children.setdefault(child, []).append(column)
+    parents = {column: parent for _, column, parent in FOREIGN_KEYS}
+
+    def mentions(rows: DataFrame, columns: list[str], role: str) -> DataFrame:
+        return labelled(rows.unpivot([], columns, "column", "value"), role=role)
+
+    uses = [mentions(staged.raw(name).distinct(), keys, name) for name, keys in children.items()]
+    known = [mentions(staged.raw(name), [key], "parent") for key, name in parents.items()]
+    counts = (F.count_if(F.col("role") == role).alias(role) for role in (*children, "parent"))
+    values = union_all(uses + known).groupBy("column", "value").agg(*counts)
+
+    is_null = F.col("value").isNull()
+    is_orphan = ~is_null & (F.col("parent") == 0)
+
+    def check(child: str, column: str, parent: str) -> Column:
+        rows = F.when(F.col("column") == column, F.col(child))
+        return F.struct(
+            F.lit(raw_table(child)).alias("child_table"),
+            F.lit(column).alias("column_name"),
+            F.lit(raw_table(parent)).alias("parent_table"),
+            or_zero(F.sum(rows)).alias("child_rows"),
+            or_zero(F.sum(F.when(is_null, rows))).alias("null_rows"),
+            or_zero(F.sum(F.when(is_orphan, rows))).alias("orphan_rows"),
+            F.count_if(is_orphan & (rows > 0)).alias("orphan_values"),
         )
 
-    return union_all(check(*foreign_key) for foreign_key in FOREIGN_KEYS)
+    checks = F.array(*(check(*foreign_key) for foreign_key in FOREIGN_KEYS))
+    return values.agg(checks.alias("checks")).select(F.inline("checks"))
 
 
 def timeline_faults(staged: Staging) -> DataFrame:

@@ -20,7 +20,7 @@ def quality_test_report(spark: SparkSession, data_dir: str, strict: bool = False
 
     The overall outcome is logged; with ``strict``, a failure raises once all tests have run.
     """
-    report = rules.run_rules(Staging.open(spark, data_dir).model)
+    report = rules.run_rules(Staging.open(spark, data_dir).model_with_repeats)
     log.info("quality tests %s", "passed" if report.passed else f"failed: {report.failed}")
     if strict:
         report.require_pass()
@@ -29,12 +29,12 @@ def quality_test_report(spark: SparkSession, data_dir: str, strict: bool = False
 
 def not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged rows that fail a not-null test, so that someone can trace them."""
-    return rules.not_null_failures(Staging.open(spark, data_dir).model)
+    return rules.not_null_failures(Staging.open(spark, data_dir).model_with_repeats)
 
 
 def unique_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order and customer ids with conflicting rows, and the columns that conflict."""
-    return rules.unique_failures(Staging.open(spark, data_dir).model)
+    return rules.unique_failures(Staging.open(spark, data_dir).model_with_repeats)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from marketloom.functions.times import calendar_days, month_start, months_apart
 from marketloom.models.marts import with_customers
 from marketloom.models.staging import Staging
 from marketloom.operators.distributions import ranked_values, value_at_rank
-from marketloom.operators.joins import join_on
 from marketloom.operators.ordered import OrderedScan, place_by_count, top_per_group
 from marketloom.session import checkpoint
 
@@ -30,7 +29,9 @@ def segment_summary(segments: DataFrame) -> DataFrame:
 
 def order_frequencies(staged: Staging) -> DataFrame:
     """The ``frequency`` column of the RFM mart alone, which needs no payments."""
-    order_rows = with_customers(staged.orders.where(is_completed()), staged.customers)
+    orders, customers = map(staged.with_repeats, ("orders", "customers"))
+    layout = staged.layout("orders", "customers")
+    order_rows = with_customers(orders.where(is_completed()), customers, layout)
     return order_rows.groupBy("customer_unique_id").agg(F.count("order_id").alias("frequency"))
 
 
@@ -83,11 +84,12 @@ def quintile_scores(rfm: DataFrame) -> DataFrame:
 
 def purchases(staged: Staging) -> DataFrame:
     """One row per known buyer and delivered order, at its earliest purchase time."""
-    orders = staged.with_repeats("orders").where(is_delivered())
-    orders = orders.select("order_id", "customer_id", "ordered_at").dropna().distinct()
-    buyers = staged.customers.select("customer_id", "customer_unique_id").dropna().distinct()
+    layout, key = staged.layout("orders", "customers"), "customer_id"
+    delivered = staged.with_repeats("orders").where(is_delivered())
+    orders = delivered.select(key, "order_id", "ordered_at").dropna()
+    buyers = staged.with_repeats("customers").select(key, "customer_unique_id").dropna()
     return (
-        join_on(orders, buyers, "customer_id")
+        layout.join(layout.distinct(orders, key), layout.distinct(buyers, key), key)
         .groupBy("customer_unique_id", "order_id")
         .agg(F.min("ordered_at").alias("ordered_at"))
     )

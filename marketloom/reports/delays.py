@@ -13,6 +13,7 @@ from marketloom.functions.orders import delay_days, delivery_days, has_delivery_
 from marketloom.models.entities import delivered_orders, review_totals
 from marketloom.models.staging import Staging
 from marketloom.operators.joins import join_on
+from marketloom.operators.layout import SKEWED, KeyLayout
 from marketloom.operators.ordered import place_by_count
 
 TRAILING_DAYS = 30
@@ -32,8 +33,15 @@ def _seller_states(staged: Staging) -> DataFrame:
     return staged.sellers.select("seller_id", F.col("state").alias("seller_state")).distinct()
 
 
-def _order_sellers(staged: Staging) -> DataFrame:
-    return staged.order_items.select("order_id", "seller_id").distinct()
+def _order_sellers(staged: Staging, layout: KeyLayout) -> DataFrame:
+    items = staged.with_repeats("order_items")
+    return layout.distinct(items.select("order_id", "seller_id"), "order_id")
+
+
+def _with_sellers(orders: DataFrame, staged: Staging) -> DataFrame:
+    """Each of ``orders``, which has one row per order, once for every seller among its items."""
+    layout = staged.layout("order_items")
+    return layout.join(_order_sellers(staged, layout).dropna(), orders, "order_id")
 
 
 def deliveries_by_state(staged: Staging) -> DataFrame:
@@ -73,7 +81,7 @@ def delay_by_seller(staged: Staging) -> DataFrame:
     )
     lateness = mean(F.when(F.col("is_delayed"), F.col("delay_days")))
     sellers = (
-        join_on(_order_sellers(staged), orders, "order_id")
+        _with_sellers(orders, staged)
         .groupBy("seller_id")
         .agg(*_delay_counts(), lateness.alias("avg_delay_days"))
     )
@@ -87,7 +95,7 @@ def delivery_lanes(staged: Staging) -> DataFrame:
         .groupBy("order_id", "customer_state")
         .agg(F.max("is_delayed").alias("is_delayed"), F.max("days").alias("days"))
     )
-    origins = join_on(_order_sellers(staged), _seller_states(staged), "seller_id", "left")
+    origins = join_on(_order_sellers(staged, SKEWED), _seller_states(staged), "seller_id", "left")
     origins = origins.select("order_id", "seller_state").distinct()
 
     # ``percentile`` keeps one counter per distinct value, and whole days are few.
@@ -107,7 +115,7 @@ def seller_rolling_delay(staged: Staging) -> DataFrame:
     """Each seller's delay rate over the 30 days up to every day on which it delivered."""
     orders = delivered_orders(staged).dropna(subset=["delivered_at", "estimated_delivery_at"])
     daily = (
-        join_on(_order_sellers(staged).dropna(), orders, "order_id")
+        _with_sellers(orders, staged)
         .groupBy("seller_id", F.col("delivered_at").cast("date").alias("delivery_date"))
         .agg(F.count("*").alias("day_orders"), F.count_if(is_delayed()).alias("day_delayed"))
     )
@@ -135,7 +143,7 @@ def review_score_by_delay(staged: Staging) -> DataFrame:
         .when(delay <= 7, "late_4_7")
         .otherwise("late_8_plus")
     )
-    reviewed = delivered_orders(staged).join(review_totals(staged), "order_id")
+    reviewed = delivered_orders(staged).join(review_totals(staged, SKEWED), "order_id")
     return reviewed.groupBy(band.alias("delay_band")).agg(
         F.sum("reviews").alias("review_count"),
         F.count("*").alias("order_count"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.functions.orders import is_completed
 from marketloom.models import marts
 from marketloom.models.staging import Staging
 from marketloom.reports import baskets, customers, delays, fulfilment, geography, migration, sales
@@ -26,10 +25,7 @@ def segment_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the segments month by month and count the moves between them."""
-    staged = Staging.open(spark, data_dir)
-    orders = staged.orders.where(is_completed())
-    order_rows = marts.paid_order_rows(orders, staged.customers, staged.order_payments)
-    return migration.segment_migration(order_rows)
+    return migration.segment_migration(marts.staged_paid_orders(Staging.open(spark, data_dir)))
 
 
 def one_time_buyer_rate(spark: SparkSession, data_dir: str) -> DataFrame:

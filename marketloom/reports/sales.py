@@ -10,7 +10,6 @@ from marketloom.functions.orders import is_delayed, is_delivered
 from marketloom.functions.times import month_start
 from marketloom.models import entities
 from marketloom.models.staging import Staging
-from marketloom.operators.joins import join_on
 from marketloom.operators.ordered import OrderedScan, top_per_group
 from marketloom.operators.sketches import distinct_estimate, distinct_sketch
 
@@ -31,14 +30,20 @@ def sales(staged: Staging) -> DataFrame:
     """The items of delivered orders, with the ``purchase_month`` of their order."""
     month = month_start("ordered_at").alias("purchase_month")
     orders = entities.delivered_orders(staged).select("order_id", month)
-    return join_on(staged.order_items, orders, "order_id")
+    layout = staged.layout("order_items")
+    return layout.join(entities.items(staged, layout), orders, "order_id")
 
 
 def revenue_rollup(staged: Staging) -> DataFrame:
     """Orders, buyers and revenue by month and customer state, with subtotals and the total."""
-    orders = entities.delivered_orders(staged).where(F.col("ordered_at").isNotNull())
-    orders = orders.join(entities.amounts_paid(staged), "order_id", "left")
-    orders = join_on(orders, entities.customers(staged), "customer_id", "left").select(
+    layout = staged.layout("orders", "order_payments")
+    orders = (
+        entities.delivered_orders(staged)
+        .where(F.col("ordered_at").isNotNull())
+        .join(entities.amounts_paid(staged, layout), "order_id", "left")
+        .select("customer_id", "ordered_at", "paid")
+    )
+    orders = layout.attach(orders, "customer_id", entities.customers(staged)).select(
         month_start("ordered_at").alias("purchase_month"),
         entities.or_unknown("customer_state").alias("customer_state"),
         "customer_unique_id",
@@ -58,8 +63,10 @@ def buyer_sketches(staged: Staging) -> DataFrame:
     state = entities.or_unknown("state").alias("customer_state")
     orders = staged.with_repeats("orders").where(is_delivered()).select("customer_id", month)
     buyers = staged.with_repeats("customers").select("customer_id", "customer_unique_id", state)
+    layout = staged.layout("orders", "customers")
+    orders, buyers = (layout.distinct(rows.dropna(), "customer_id") for rows in (orders, buyers))
     return (
-        join_on(orders.dropna().distinct(), buyers.dropna().distinct(), "customer_id")
+        layout.join(orders, buyers, "customer_id")
         .groupBy("purchase_month", "customer_state")
         .agg(distinct_sketch(F.col("customer_unique_id")).alias("sketch"))
     )
@@ -123,8 +130,10 @@ def seller_concentration(staged: Staging) -> DataFrame:
 
 def seller_scorecard(staged: Staging) -> DataFrame:
     """Per seller: sales, missed handover deadlines, delayed orders and the mean review score."""
+    layout = staged.layout("order_items", "order_reviews")
     shipments = (
-        staged.order_items.where(F.col("seller_id").isNotNull())
+        entities.items(staged, layout)
+        .where(F.col("seller_id").isNotNull())
         .groupBy("order_id", "seller_id")
         .agg(
             F.count("*").alias("items"),
@@ -133,9 +142,9 @@ def seller_scorecard(staged: Staging) -> DataFrame:
         )
     )
     orders = entities.delivered_orders(staged)
-    orders = orders.join(entities.review_totals(staged), "order_id", "left")
+    orders = orders.join(entities.review_totals(staged, layout), "order_id", "left")
     return (
-        join_on(shipments, orders, "order_id")
+        layout.join(shipments, orders, "order_id")
         .groupBy("seller_id")
         .agg(
             F.sum("items").alias("item_count"),

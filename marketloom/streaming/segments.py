@@ -34,8 +34,7 @@ class CustomerSegments(MergingJob):
         key = ["customer_unique_id"]
         self._totals = KeyedTable(self.spark, f"{self.folder}/totals", key, self._SCHEMA)
         self._orders = raw_orders
-        self._customers = staged.with_repeats("customers")
-        self._payments = staged.with_repeats("order_payments")
+        self._staged = staged
         self._rule = rule
 
     def read(self) -> DataFrame:
@@ -48,9 +47,10 @@ class CustomerSegments(MergingJob):
         return first_sightings(self._orders.select(*staged_columns("orders")).where(is_completed()))
 
     def _merge(self, changes: DataFrame, batch_id: int) -> None:
-        customers = restrict_to(self._customers, changes, "customer_id").distinct()
-        payments = restrict_to(self._payments, changes, "order_id")
-        added = marts.customer_totals(marts.paid_order_rows(changes, customers, payments))
+        customers = restrict_to(self._staged.with_repeats("customers"), changes, "customer_id")
+        payments = restrict_to(self._staged.with_repeats("order_payments"), changes, "order_id")
+        layout = self._staged.layout("customers", "order_payments", batch=changes)
+        added = marts.customer_totals(marts.paid_order_rows(changes, customers, payments, layout))
         totals = [
             F.max("last_ordered_at").alias("last_ordered_at"),
             F.sum("frequency").alias("frequency"),

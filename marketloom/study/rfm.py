@@ -16,7 +16,6 @@ from marketloom.models.entities import amounts_paid
 from marketloom.models.marts import with_customers
 from marketloom.models.staging import Staging
 from marketloom.operators.distributions import describe, histograms
-from marketloom.operators.joins import join_on
 
 # Histogram bins per metric.
 HISTOGRAM_BINS = {"recency": 50, "frequency": 30, "monetary": 50}
@@ -24,6 +23,8 @@ HISTOGRAM_BINS = {"recency": 50, "frequency": 30, "monetary": 50}
 # Nearly all customers buy once, so frequency would tell the clusters nothing.
 FEATURES = {"recency_z": "recency", "monetary_z": "monetary"}
 
+_SOURCES = ("orders", "customers", "order_payments")
+
 
 def _as_of_time() -> Column:
     """Aggregate: the instant that recency is counted up to."""
@@ -32,11 +33,13 @@ def _as_of_time() -> Column:
 
 def study_rfm(staged: Staging) -> DataFrame:
     """Recency, frequency and monetary value of each known buyer with a paid, delivered order."""
-    delivered = staged.orders.where(is_delivered())
-    buyers = staged.customers.where(F.col("customer_unique_id").isNotNull())
-    paid = amounts_paid(staged).where(F.col("paid").isNotNull())
+    layout = staged.layout(*_SOURCES)
+    delivered = staged.with_repeats("orders").where(is_delivered())
+    buyers = staged.with_repeats("customers").where(F.col("customer_unique_id").isNotNull())
+    paid = amounts_paid(staged, layout).where(F.col("paid").isNotNull())
+    orders = layout.join(layout.distinct(delivered, "order_id"), paid, "order_id")
     totals = (
-        join_on(join_on(delivered, paid, "order_id"), buyers, "customer_id")
+        layout.join(orders, layout.distinct(buyers, "customer_id"), "customer_id")
         .groupBy("customer_unique_id")
         .agg(
             F.max("ordered_at").alias("last_ordered_at"),
@@ -57,8 +60,10 @@ def input_coverage(staged: Staging) -> DataFrame:
         F.count_if(is_delivered()).alias("delivered_rows"),
         _as_of_time().alias("reference_time"),
     )
-    delivered = with_customers(staged.orders.where(is_delivered()), staged.customers)
-    gaps = join_on(delivered, amounts_paid(staged), "order_id", "left").agg(
+    layout = staged.layout(*_SOURCES)
+    delivered = staged.with_repeats("orders").where(is_delivered())
+    order_rows = with_customers(delivered, staged.with_repeats("customers"), layout)
+    gaps = layout.attach(order_rows, "order_id", amounts_paid(staged, layout)).agg(
         F.count("*").alias("joined_rows"),
         F.count_if(F.col("customer_unique_id").isNull()).alias("missing_customer"),
         F.count_if(F.col("paid").isNull()).alias("missing_payment"),
