@@ -24,13 +24,14 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def parse_value(text: Column, data_type: str) -> Column:
-    """``text`` as ``data_type``; null when it is written otherwise or is out of range."""
+def parse_sql(column: str, data_type: str) -> str:
+    """SQL for a text column as ``data_type``; null when written otherwise or out of range."""
     if data_type == "string":
-        return text
-    return F.when(matches(text, VALUE_PATTERNS[data_type]), text.try_cast(data_type))
+        return column
+    is_well_formed = rf"{column} RLIKE r'\A{VALUE_PATTERNS[data_type]}\z'"
+    return f"CASE WHEN {is_well_formed} THEN try_cast({column} AS {data_type}) END"
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(column: str) -> Column:
     """A real time written ``yyyy-MM-dd HH:mm:ss``, else null."""
-    return parse_value(text, "timestamp_ntz")
+    return F.expr(parse_sql(column, "timestamp_ntz"))

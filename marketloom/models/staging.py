@@ -109,8 +109,8 @@ class Staging:
         """The reviews with a valid score, repeats included. An unreadable time becomes null."""
         typed = {
             "review_score": F.col("review_score").try_cast("int"),
-            "created_at": parse_time(F.col("created_at")),
-            "answered_at": parse_time(F.col("answered_at")),
+            "created_at": parse_time("created_at"),
+            "answered_at": parse_time("answered_at"),
         }
         return self.with_repeats("order_reviews").where(has_valid_score()).withColumns(typed)
 

@@ -13,25 +13,27 @@ def per_column(rows: DataFrame, **measures: Callable[[Column], Column]) -> DataF
 
     A measure turns a column into an aggregate, as ``F.count`` does.
     """
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(number).alias("column_no"),
-            F.lit(data_type).alias("data_type"),
-            *(measure(F.col(name)).alias(label) for label, measure in measures.items()),
-        )
+    columns = [F.col(name) for name in rows.columns]
+    lists = (F.array(*map(measure, columns)).alias(label) for label, measure in measures.items())
+    declared = ", ".join(
+        f"struct({name!r}, {number}, {data_type!r})"
         for number, (name, data_type) in enumerate(rows.dtypes, start=1)
-    ]
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    )
+    return (
+        rows.agg(*lists)
+        .selectExpr(f"inline(array({declared})) AS (column_name, column_no, data_type)", "*")
+        .withColumns({label: F.expr(f"{label}[column_no - 1]") for label in measures})
+    )
 
 
 def null_profile(rows: DataFrame, **measures: Callable[[Column], Column]) -> DataFrame:
     """The table's shape and each column's type and nulls, plus any further measures."""
+    column_count, row_count = F.lit(len(rows.columns)), F.count("*")
     return per_column(
         rows,
-        column_count=lambda _: F.lit(len(rows.columns)),
-        row_count=lambda _: F.count("*"),
-        null_count=lambda column: F.count("*") - F.count(column),
+        column_count=lambda _: column_count,
+        row_count=lambda _: row_count,
+        null_count=lambda column: row_count - F.count(column),
         **measures,
     )
 

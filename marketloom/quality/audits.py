@@ -11,7 +11,7 @@ from marketloom.functions.times import whole_seconds
 from marketloom.models.staging import Staging
 from marketloom.operators.joins import union_all
 from marketloom.operators.profiles import labelled
-from marketloom.sources.csv_fields import split_fields, unquote
+from marketloom.sources.csv_fields import record_fields
 from marketloom.sources.csv_records import archived_records
 from marketloom.sources.schemas import SOURCES, raw_table
 
@@ -118,9 +118,7 @@ def quoting_audit(lines: DataFrame) -> DataFrame:
     lines = lines.where(F.col("file_name").endswith(".csv"))
     record = F.col("record")
     spans_lines = record.contains("\n")
-    holds_quote = record.contains('""') & F.exists(
-        split_fields(record), lambda field: unquote(field).contains('"')
-    )
+    holds_quote = record.contains('""') & F.array_join(record_fields(), "").contains('"')
     counts = {
         "record_count": F.count("*"),
         "multiline_records": F.count_if(spans_lines),

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from marketloom.operators.joins import join_null_safe
 from marketloom.sources.files import Folder
 from marketloom.sources.schemas import UnknownTableError
-from marketloom.sources.tables import Table, Version
+from marketloom.sources.tables import Table, Version, no_rows
 
 COMPACTION_SHARE = 0.1
 COMPACTION_MIN_BYTES = 128 * 1024 * 1024
@@ -22,12 +22,6 @@ COMPACTION_MIN_BYTES = 128 * 1024 * 1024
 _DELETED = "_deleted"
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty frame with a schema in DDL form."""
-    fields = StructType.fromDDL(schema).fields
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
-
-
 class KeyedTable:
     """A table whose rows are inserted, replaced or deleted by key. Null is a key like any other.
 

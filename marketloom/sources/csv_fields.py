@@ -11,16 +11,39 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.parsing import parse_value
-from marketloom.operators.profiles import per_column
+from marketloom.functions.parsing import parse_sql
 
 REJECTED_SCHEMA = (
     "file_name string, first_field string, field_count int, reason string, "
     "bad_column string, bad_value string, record string"
 )
 
-# A comma and the field after it. Possessive quantifiers keep long fields off the regex stack.
-_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# The pattern takes a comma and the field after it. Its possessive quantifiers keep long fields
+# off the regex stack.
+_FIELDS = """
+    CASE WHEN contains(record, '"') THEN transform(
+        regexp_extract_all(',' || record, ',("(?:[^"]++|"")*+"|[^,]*+)'),
+        field -> CASE
+            WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+            ELSE field
+        END
+    ) ELSE split(record, ',') END
+"""
+
+_FAULT = """
+    CASE WHEN field_count <> {expected} OR misfit IS NOT NULL THEN named_struct(
+        'first_field', nullif(fields[0], ''),
+        'field_count', field_count,
+        'reason', CASE
+            WHEN field_count < {expected} THEN 'too_few_fields'
+            WHEN field_count > {expected} THEN 'too_many_fields'
+            ELSE 'bad_value'
+        END,
+        'bad_column', get(array({names}), misfit),
+        'bad_value', get(fields, misfit),
+        'record', record
+    ) END AS fault
+"""
 
 # The types that inference tries, narrowest first, by reported name.
 _INFERRED_TYPES = {
@@ -31,53 +54,32 @@ _INFERRED_TYPES = {
 }
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The value of a field: outer quotes go, doubled quotes become one, and empty is null."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def record_fields() -> Column:
+    """The fields of ``record``: outer quotes go, and doubled quotes become one."""
+    return F.expr(_FIELDS)
 
 
 def field_texts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``field_count`` and each column's untyped value to the records."""
+    """Add the ``fields``, their ``field_count`` and each column's untyped value to the records."""
     # Behind a generator, a later filter cannot be rewritten to split the record once per column.
-    split = records.withColumn("fields", F.explode(F.array(split_fields(F.col("record")))))
-    values = {name: unquote(F.get("fields", index)) for index, name in enumerate(columns)}
-    return split.withColumns({"field_count": F.size("fields"), **values}).drop("fields")
+    split = records.withColumn("fields", F.explode(F.array(record_fields())))
+    values = (f"nullif(get(fields, {index}), '') AS {name}" for index, name in enumerate(columns))
+    return split.selectExpr("*", "size(fields) AS field_count", *values)
 
 
 def check_records(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row per record: ``file_name``, the typed values and a ``fault``, null if accepted."""
-    texts = field_texts(records, list(columns))
-    typed = texts.withColumns(
-        {f"_{name}": parse_value(F.col(name), data_type) for name, data_type in columns.items()}
+    values = (f"{parse_sql(name, data_type)} AS {name}" for name, data_type in columns.items())
+    typed = field_texts(records, list(columns)).selectExpr(
+        "file_name", "record", "fields", "field_count", *values
     )
-
-    def fault(reason: str, column: str | None = None) -> Column:
-        return F.struct(
-            F.col(next(iter(columns))).alias("first_field"),
-            "field_count",
-            F.lit(reason).alias("reason"),
-            F.lit(column).cast("string").alias("bad_column"),
-            (F.col(column) if column else F.lit(None)).cast("string").alias("bad_value"),
-            "record",
-        )
-
-    count = F.col("field_count")
-    first_fault = F.when(count < len(columns), fault("too_few_fields"))
-    first_fault = first_fault.when(count > len(columns), fault("too_many_fields"))
-    for name, data_type in columns.items():
-        if data_type != "string":
-            misfits = F.col(name).isNotNull() & F.col(f"_{name}").isNull()
-            first_fault = first_fault.when(misfits, fault("bad_value", name))
-
-    values = (F.col(f"_{name}").alias(name) for name in columns)
-    return typed.select("file_name", *values, first_fault.alias("fault"))
+    misfits = " ".join(
+        f"WHEN {name} IS NULL AND get(fields, {index}) <> '' THEN {index}"
+        for index, name in enumerate(columns)
+    )
+    first_misfit = F.expr(f"CASE WHEN field_count <> {len(columns)} THEN NULL {misfits} END")
+    fault = _FAULT.format(expected=len(columns), names=", ".join(map(repr, columns)))
+    return typed.withColumn("misfit", first_misfit).selectExpr("file_name", *columns, fault)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -96,12 +98,15 @@ def infer_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     Records with another number of fields take no part.
     """
 
-    def narrowest(text: Column) -> Column:
-        choice = F.when(F.count(text) == 0, "string")
-        for name, data_type in _INFERRED_TYPES.items():
-            choice = choice.when(F.count(parse_value(text, data_type)) == F.count(text), name)
-        return choice.otherwise("string")
+    def finding(number: int, name: str) -> str:
+        fits = " ".join(
+            f"WHEN count({parse_sql(name, data_type)}) THEN '{reported}'"
+            for reported, data_type in _INFERRED_TYPES.items()
+        )
+        narrowest = f"CASE count({name}) WHEN 0 THEN 'string' {fits} ELSE 'string' END"
+        return f"struct({number}, '{name}', count({name}), {narrowest})"
 
     complete = field_texts(records, columns).where(F.col("field_count") == len(columns))
-    inferred = per_column(complete.select(*columns), value_count=F.count, inferred_type=narrowest)
-    return inferred.select("column_no", "column_name", "value_count", "inferred_type")
+    findings = ", ".join(finding(*column) for column in enumerate(columns, start=1))
+    inferred = complete.selectExpr(f"array({findings}) AS findings").select(F.inline("findings"))
+    return inferred.toDF("column_no", "column_name", "value_count", "inferred_type")

@@ -15,29 +15,35 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.ordered import OrderedScan
 from marketloom.session import checkpoint
+from marketloom.sources.schemas import SOURCES, source_columns
 
-BYTE_ORDER_MARK = "\ufeff"
-LINES_PER_SLICE = 100_000
+FILE_TEMPLATE = "{source}.*.csv"
+LINES_PER_SLICE = 10_000
 
 
-def file_pattern(source: str) -> str:
-    """The names of the files that feed a source."""
-    return f"{source}.*.csv"
+def file_patterns(template: str = FILE_TEMPLATE, **exceptions: str) -> dict[str, str]:
+    """Per source, the glob of its file names: ``template``, or its entry in ``exceptions``."""
+    for source in exceptions:
+        source_columns(source)
+    return {source: template.replace("{source}", source) for source in SOURCES} | exceptions
 
 
-def read_lines(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """The lines of a source's files, as :func:`file_records` takes them."""
-    return _with_origin(spark.read.text(folder, lineSep="\n", pathGlobFilter=file_pattern(source)))
+FILE_PATTERNS = file_patterns()
+
+
+def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The lines of the files whose names match a glob, as :func:`file_records` takes them."""
+    return _with_origin(spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern))
 
 
 def watch_lines(
-    spark: SparkSession, folder: str, source: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Like :func:`read_lines`, as a stream. A batch always holds whole files."""
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder, lineSep="\n", pathGlobFilter=file_pattern(source)))
+    return _with_origin(reader.text(folder, lineSep="\n", pathGlobFilter=pattern))
 
 
 def _with_origin(lines: DataFrame) -> DataFrame:
@@ -59,8 +65,7 @@ def file_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
     record = _without_line_end(F.col("line_text"))
-    header = ",".join(columns)
-    is_header = record.isin(header, BYTE_ORDER_MARK + header)
+    is_header = record.isin(",".join(columns), ",".join(f'"{name}"' for name in columns))
 
     opening_line = F.when(F.col("slice") == 0, F.col("line_no"))
     starts_with_header = F.min(F.when(is_header, opening_line)).eqNullSafe(F.min(opening_line))
@@ -99,8 +104,7 @@ def join_lines(lines: DataFrame) -> DataFrame:
 
 
 def _odd_quotes() -> Column:
-    line = F.col("line_text")
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
+    return F.expr("""(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2""")
 
 
 def _without_line_end(text: Column) -> Column:

@@ -3,22 +3,11 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True, order=True)
-class Entry:
-    """A file or subfolder; ``modified`` is in milliseconds since the epoch."""
-
-    name: str
-    is_file: bool
-    size: int
-    modified: int
-
-
 class Folder:
     """A folder reached through the session's Hadoop configuration. It need not exist yet."""
 
@@ -33,9 +22,9 @@ class Folder:
         """The absolute path, with its scheme."""
         return self._fs.makeQualified(self._root).toString()
 
-    def create(self) -> None:
-        """Make the folder and its parents, unless they exist."""
-        self._fs.mkdirs(self._root)
+    def create(self, subfolder: str = "") -> None:
+        """Make the folder, or one within it, unless it exists."""
+        self._fs.mkdirs(self._child(subfolder))
 
     def exists(self) -> bool:
         """Whether the folder is there."""
@@ -45,14 +34,13 @@ class Folder:
         """Whether a file or subfolder of that name is there."""
         return self._fs.exists(self._child(name))
 
-    def entries(self) -> list[Entry]:
-        """What lies directly in the folder, by name."""
-        if not self.exists():
-            raise FileNotFoundError(self.path)
-        return sorted(
-            Entry(item.getPath().getName(), item.isFile(), item.getLen(), item.getModificationTime())
-            for item in self._fs.listStatus(self._root)
-        )
+    def has_match(self, pattern: str) -> bool:
+        """Whether the name of anything directly in the folder matches a glob."""
+        return len(self._fs.globStatus(self._child(pattern)) or ()) > 0
+
+    def names(self) -> list[str]:
+        """The names of what lies directly in the folder, in order."""
+        return sorted(item.getPath().getName() for item in self._fs.listStatus(self._root))
 
     def size_of(self, name: str) -> int:
         """The bytes stored under a subfolder."""

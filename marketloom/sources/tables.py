@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.sources.files import Folder
@@ -15,17 +16,33 @@ from marketloom.sources.schemas import UnknownTableError
 
 _SLOTS = ("a", "b")
 _MARKER = "_version.json"
+_ACCEPTED, _REJECTED = "rejected=false", "rejected=true"
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame with a schema in DDL form."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
 @dataclass(frozen=True)
 class Version:
-    """A finished write of a table. ``notes`` are the writer's and are committed with the rows."""
+    """A finished write of a table.
+
+    ``notes`` are the writer's and are committed with the rows. ``rejects`` is the schema of the
+    rows that were set aside, if the write sorted any out.
+    """
 
     number: int
     slot: str
     schema: dict[str, Any]
     partition_by: Sequence[str]
     notes: Mapping[str, Any]
+    rejects: dict[str, Any] | None = None
+
+    @property
+    def subfolder(self) -> str:
+        """Where the rows lie within the table's folder."""
+        return f"{self.slot}/{_ACCEPTED}" if self.rejects else self.slot
 
 
 class Table:
@@ -47,9 +64,16 @@ class Table:
         versions = [Version(**marker) for marker in markers if marker]
         return max(versions, key=lambda version: version.number, default=None)
 
+    def require_current(self) -> Version:
+        """Like :meth:`current`, but raise :class:`UnknownTableError` when there is none."""
+        version = self.current()
+        if version is None:
+            raise UnknownTableError(f"no finished table at {self.folder.path}")
+        return version
+
     def location(self, version: Version) -> str:
         """The plain Parquet folder that holds a version."""
-        return f"{self.folder.path}/{version.slot}"
+        return f"{self.folder.path}/{version.subfolder}"
 
     def spare_location(self) -> str:
         """The folder that the next version will be written to."""
@@ -61,13 +85,19 @@ class Table:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the current version. They stay readable through one further replacement."""
-        version = version or self.current()
-        if version is None:
-            raise UnknownTableError(f"no finished table at {self.folder.path}")
+        version = version or self.require_current()
         schema = StructType.fromJson(version.schema)
         rows = self.spark.read.schema(schema).parquet(self.location(version))
         return rows.select(*schema.names) if version.partition_by else rows
 
+    def rejects(self) -> DataFrame:
+        """The rows that :meth:`replace_with_rejects` set aside from the current version."""
+        version = self.require_current()
+        if version.rejects is None:
+            raise UnknownTableError(f"no rows were set aside at {self.folder.path}")
+        reader = self.spark.read.schema(StructType.fromJson(version.rejects))
+        return reader.parquet(f"{self.folder.path}/{version.slot}/{_REJECTED}")
+
     def replace(
         self,
         rows: DataFrame,
@@ -81,8 +111,23 @@ class Table:
             writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
         else:
             writer = rows.write
+        return self._write(writer, version)
+
+    def replace_with_rejects(self, rows: DataFrame, fault: str) -> Version:
+        """Like :meth:`replace`, but set aside the rows whose ``fault`` column is not null.
+
+        Both kinds are written in one pass and become current together.
+        """
+        kept = rows.drop(fault).schema.jsonValue()
+        version = Version(*self._next(), kept, (), {}, rejects=rows.schema.jsonValue())
+        sorted_out = rows.withColumn("rejected", F.col(fault).isNotNull())
+        return self._write(sorted_out.write.partitionBy("rejected"), version, _ACCEPTED, _REJECTED)
+
+    def _write(self, writer: DataFrameWriter, version: Version, *subfolders: str) -> Version:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.location(version))
+        writer.parquet(f"{self.folder.path}/{version.slot}")
+        for name in subfolders:
+            self.folder.create(f"{version.slot}/{name}")
         self.folder.write_marker(f"{version.slot}/{_MARKER}", asdict(version))
         return version
 
@@ -116,20 +161,13 @@ class Warehouse:
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Like :meth:`write`, and make the table available to SQL under its name."""
-        table = self.table(name)
-        version = table.replace(rows, partition_by)
-        self._register(name, table, version)
-        return table.read(version)
+        self.table(name).replace(rows, partition_by)
+        return self.register(name)
 
-    def register(self, name: str) -> None:
-        """Make a table that an earlier session wrote available to SQL under its name."""
+    def register(self, name: str) -> DataFrame:
+        """Make a finished table available to SQL under its name, and return its rows."""
         table = self.table(name)
-        version = table.current()
-        if version is None:
-            raise UnknownTableError(f"no finished table at {table.folder.path}")
-        self._register(name, table, version)
-
-    def _register(self, name: str, table: Table, version: Version) -> None:
+        version = table.require_current()
         catalog = self.spark.catalog
         entry = f"`{catalog.currentDatabase()}`.`{name}`"
         if catalog.tableExists(entry):
@@ -140,9 +178,10 @@ class Warehouse:
         columns = StructType.fromJson(version.schema).toNullable().toDDL()
         partitions = ", ".join(version.partition_by)
         layout = f"PARTITIONED BY ({partitions})" if partitions else ""
-        location = re.sub(r"(['\\])", r"\\\1", f"{table.folder.uri()}/{version.slot}")
+        location = re.sub(r"(['\\])", r"\\\1", f"{table.folder.uri()}/{version.subfolder}")
         self.spark.sql(
             f"CREATE TABLE {entry} ({columns}) USING parquet {layout} LOCATION '{location}'"
         )
         if partitions:
             catalog.recoverPartitions(entry)
+        return table.read(version)

@@ -15,8 +15,9 @@ from marketloom.models.entities import or_unknown, settle
 from marketloom.models.staging import Staging, has_valid_score, staged_columns
 from marketloom.operators.joins import join_on, restrict_to
 from marketloom.session import cached
-from marketloom.sources.changing_tables import KeyedTable, no_rows
+from marketloom.sources.changing_tables import KeyedTable
 from marketloom.sources.files import Folder
+from marketloom.sources.tables import no_rows
 from marketloom.streaming.jobs import MergingJob, StreamJob
 
 REVIEW_WINDOW_HOURS = 168
@@ -65,7 +66,7 @@ class DeliveryReviews(StreamJob):
                 "order_id",
                 "review_id",
                 F.col("review_score").try_cast("int").alias("review_score"),
-                parse_time(F.col("review_answer_timestamp")).alias("answered_at"),
+                parse_time("review_answer_timestamp").alias("answered_at"),
             )
             .dropna(subset=["order_id", "answered_at"])
             .dropDuplicates()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -28,6 +30,7 @@ class CsvIngest(StreamJob):
         source: str,
         folder: str,
         files_per_batch: int | None = None,
+        patterns: Mapping[str, str] = csv_records.FILE_PATTERNS,
     ) -> None:
         super().__init__(spark, folder)
         table = raw_table(source)
@@ -35,7 +38,7 @@ class CsvIngest(StreamJob):
         self.rows = BatchLog(spark, f"{self.folder}/{table}", schema)
         self.rejects = BatchLog(spark, f"{self.folder}/rejected", csv_fields.REJECTED_SCHEMA)
         self._columns = SOURCES[source]
-        self._lines = csv_records.watch_lines(spark, watched, source, files_per_batch)
+        self._lines = csv_records.watch_lines(spark, watched, patterns[source], files_per_batch)
 
     def read(self) -> DataFrame:
         """The accepted records, with their ``file_name``."""

@@ -12,13 +12,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from marketloom.session import QUERY_DEFAULTS, set_defaults, temporary_defaults
 from marketloom.sources.schemas import table_schema
 
-# Rows may come again at any time, so state grows with the data and must not live on the heap.
-# No job waits for a watermark to emit rows, so batches without data would be wasted.
 STREAM_DEFAULTS = {
+    # Rows may come again at any time, so state grows with the data and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # No job waits for a watermark to emit rows, so batches without data would be wasted.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 

@@ -9,9 +9,9 @@ from marketloom.functions.orders import CALLED_OFF_STATUSES, is_delayed
 from marketloom.functions.times import epoch_seconds, hour_start, hours
 from marketloom.incremental.changes import VERSION, staged_updates
 from marketloom.operators.joins import join_on, restrict_to
-from marketloom.sources.changing_tables import BatchLog, KeyedTable, no_rows
+from marketloom.sources.changing_tables import BatchLog, KeyedTable
 from marketloom.sources.schemas import table_schema
-from marketloom.sources.tables import Table
+from marketloom.sources.tables import Table, no_rows
 from marketloom.streaming.jobs import MergingJob, first_sightings
 
 LATE_AFTER_HOURS = 24
@@ -44,9 +44,10 @@ class StatusWindows(MergingJob):
         return self._windows.read()
 
     def _changes(self) -> DataFrame:
-        arrival = F.timestamp_seconds(epoch_seconds("received_at"))
-        timed = self._updates.withColumn("arrival", arrival).withWatermark("arrival", self._disorder)
-        return first_sightings(timed).drop("arrival")
+        # A watermark starts in 1970 and would drop anything older from the very first batch.
+        arrival = F.timestamp_seconds(F.greatest(epoch_seconds("received_at"), F.lit(1)))
+        timed = self._updates.withColumn("arrival", arrival)
+        return first_sightings(timed.withWatermark("arrival", self._disorder)).drop("arrival")
 
     def _merge(self, changes: DataFrame, batch_id: int) -> None:
         is_late = F.col("received_at") > F.col("changed_at") + hours(LATE_AFTER_HOURS)
