@@ -13,14 +13,18 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def sql_files(further_roots: Sequence[Path] = ()) -> dict[str, Path]:
+    """The file of each statement, by name."""
+    roots = (_PACKAGE, *further_roots)
+    return {file.stem: file for root in roots for file in root.glob("*/sql/*.sql")}
+
+
 def sql_definition(name: str, further_roots: Sequence[Path] = ()) -> str:
     """The statement in ``NAME.sql``, preceded by those that its ``-- uses:`` lines name.
 
     A name in braces is spelled out where it stands, so that it reads the tables defined around it.
     """
-    files = {
-        file.stem: file for root in (_PACKAGE, *further_roots) for file in root.glob("*/sql/*.sql")
-    }
+    files = sql_files(further_roots)
     statements: dict[str, str] = {}
 
     def include(wanted: str) -> None:

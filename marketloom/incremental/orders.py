@@ -17,63 +17,60 @@ from marketloom.sources.tables import Warehouse
 
 
 class OrderTable:
-    """The staged orders, with the ``update_id`` and ``changed_at`` of their last change."""
+    """The orders of ``staged``, with the ``update_id`` and ``changed_at`` of their last change."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, staged: Staging) -> None:
         self.table = KeyedTable(spark, path, ["order_id"])
+        self._steps = Warehouse(spark, path)
+        self._staged = staged
+
+    def is_started(self) -> bool:
+        """Whether the table has been written."""
+        return self.table.exists()
 
-    def start(self, staged: Staging) -> None:
-        """Write the table from a full export."""
-        self.table.replace(as_exported(staged.orders))
+    def start(self) -> None:
+        """Write the table from the full export."""
+        self.table.replace(as_exported(self._exported_rows()))
 
     def apply(self, updates: DataFrame) -> None:
-        """Insert the new orders of a batch and replace the changed ones."""
-        changed = _changed_orders(self.table, updates)
+        """Insert the new orders of a batch and replace the changed ones; touch no others.
+
+        The changed orders are written out first, so that Spark plans with their true size and
+        matches a small batch against the large tables without shuffling those.
+        """
+        winners = newer_than(self.table.read(), winning_updates(updates))
+        changed = self._steps.write("incoming", winners)
         if not changed.isEmpty():
-            self.table.merge(changed)
+            self.table.merge(self._changed_rows(changed), replaced=changed)
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self.table.read()
 
+    def _exported_rows(self) -> DataFrame:
+        return self._staged.orders
 
-class OrderMartTable:
-    """The order mart over the customers, items and payments of ``staged``."""
+    def _changed_rows(self, changed: DataFrame) -> DataFrame:
+        return changed
 
-    def __init__(self, spark: SparkSession, path: str, staged: Staging) -> None:
-        self.table = KeyedTable(spark, path, ["order_id"])
-        self._staged = staged
 
-    def start(self) -> None:
-        """Write the mart for all staged orders."""
-        self.table.replace(as_exported(staged_order_mart(self._staged)))
+class OrderMartTable(OrderTable):
+    """The order mart over the current orders and the other tables of ``staged``."""
 
-    def apply(self, updates: DataFrame) -> None:
-        """Recompute the mart rows of the orders that a batch changes, and of no others."""
-        changed = _changed_orders(self.table, updates)
-        if changed.isEmpty():
-            return
+    def read(self) -> DataFrame:
+        """The current mart."""
+        return self.table.read().drop(*VERSION)
+
+    def _exported_rows(self) -> DataFrame:
+        return staged_order_mart(self._staged)
+
+    def _changed_rows(self, changed: DataFrame) -> DataFrame:
         related = ORDER_MART_SOURCES[1:]
         customers, items, payments = map(self._staged.with_repeats, related)
-        rows = order_mart(
+        return order_mart(
             changed,
             restrict_to(customers, changed, "customer_id"),
             join_on(items, changed, "order_id", "semi"),
             join_on(payments, changed, "order_id", "semi"),
             self._staged.layout(*related, batch=changed),
         )
-        self.table.merge(rows, replaced=changed)
-
-    def read(self) -> DataFrame:
-        """The current mart."""
-        return self.table.read().drop(*VERSION)
-
-
-def _changed_orders(table: KeyedTable, updates: DataFrame) -> DataFrame:
-    """One row per order that a batch moves on.
-
-    They are written beside the table, so that Spark plans with their true size: a small batch is
-    then matched against the large tables without shuffling those.
-    """
-    changed = newer_than(table.read(), winning_updates(updates))
-    return Warehouse(table.spark, table.path).write("incoming", changed)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.joins import join_on, left_join_many, union_all
+from marketloom.session import SettingError
 
 log = logging.getLogger(__name__)
 
@@ -95,7 +96,7 @@ def sampled_layout(key_columns: Iterable[DataFrame]) -> KeyLayout:
     settings = values.sparkSession.conf
     choice = settings.get(LAYOUT_SETTING, "sampled")
     if choice not in LAYOUT_CHOICES:
-        raise ValueError(f"{LAYOUT_SETTING} must be one of {', '.join(LAYOUT_CHOICES)}")
+        raise SettingError(f"{LAYOUT_SETTING} must be one of {', '.join(LAYOUT_CHOICES)}")
     if choice != "sampled":
         return KeyLayout(choice == "even")
 

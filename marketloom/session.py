@@ -24,9 +24,15 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run compiles more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
+class SettingError(ValueError):
+    """A setting is missing or has a value that cannot work."""
+
+
 def build_session(
     app_name: str = "marketloom",
     master: str | None = None,
@@ -74,7 +80,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        raise SettingError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketloom-"))
     return spark.sparkContext.getCheckpointDir()
 

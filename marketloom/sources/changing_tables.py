@@ -49,6 +49,10 @@ class KeyedTable:
         self._base = Table(spark, f"{path}/base")
         self._recent = Table(spark, f"{path}/recent")
 
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return any(self._versions())
+
     def read(self) -> DataFrame:
         """The current rows."""
         base, recent = self._versions()

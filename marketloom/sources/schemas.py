@@ -99,7 +99,7 @@ def source_columns(source: str) -> Mapping[str, str]:
     return SOURCES[source]
 
 
-_TABLES = {
+TABLES = {
     **{raw_table(source): columns for source, columns in SOURCES.items()},
     "order_updates": {
         "update_id": "bigint",
@@ -113,6 +113,6 @@ _TABLES = {
 
 def table_schema(name: str) -> str:
     """The schema of an input table, in DDL form."""
-    if name not in _TABLES:
-        raise UnknownTableError(f"unknown table {name!r}; expected one of {', '.join(_TABLES)}")
-    return ", ".join(f"{column} {data_type}" for column, data_type in _TABLES[name].items())
+    if name not in TABLES:
+        raise UnknownTableError(f"unknown table {name!r}; expected one of {', '.join(TABLES)}")
+    return ", ".join(f"{column} {data_type}" for column, data_type in TABLES[name].items())

@@ -1,9 +1,11 @@
-"""Compare Spark results with SQL statements run by DuckDB."""
+"""Compare Spark results with expected rows and with SQL statements run by DuckDB."""
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -40,6 +42,14 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(frame.collect(), expected)
 
 
+def final_plan(frame: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution ended up with."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
