@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +23,14 @@ SEED = 42
 REFINE_ITERATIONS = 20
 
 _AXES = list(FEATURES)
-_ELBOW_SCHEMA = (
-    "k int, cluster_id int, recency_z double, monetary_z double, customers bigint, inertia double"
+_ELBOW_SCHEMA = pa.schema(
+    {
+        "k": "int32",
+        "cluster_id": "int32",
+        **dict.fromkeys(_AXES, "double"),
+        "customers": "int64",
+        "inertia": "double",
+    }
 )
 
 
@@ -46,7 +52,9 @@ class CustomerClusters:
             for k, fit in fits.items()
             for cluster in range(k)
         ]
-        return self.customers.sparkSession.createDataFrame(pd.DataFrame(rows), _ELBOW_SCHEMA)
+        records = [dict(zip(_ELBOW_SCHEMA.names, row)) for row in rows]
+        table = pa.Table.from_pylist(records, _ELBOW_SCHEMA)
+        return self.customers.sparkSession.createDataFrame(table)
 
     def segments(self, fits: Mapping[int, Clustering] | None = None) -> DataFrame:
         """Each customer with ``cluster_id`` and ``segment``; none without four distinct points."""
