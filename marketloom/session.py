@@ -17,8 +17,12 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# By default Spark leaves a skewed join alone when splitting it costs one more shuffle later on.
-QUERY_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+QUERY_DEFAULTS = {
+    # By default Spark leaves a skewed join alone when splitting it costs one more shuffle later on.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A hot key compresses well, so its partition holds far more rows than its bytes suggest.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
