@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.segments import STANDARD_RULE, SegmentRule
 from marketloom.incremental.changes import current_orders, winning_updates
 from marketloom.models.marts import customer_totals, latest_purchase, paid_order_rows, recency
 from marketloom.models.staging import Staging
-from marketloom.operators.joins import join_on, restrict_to
 from marketloom.operators.layout import KeyLayout
+from marketloom.session import checkpoint
 from marketloom.sources.changing_tables import KeyedTable
 from marketloom.sources.tables import Warehouse
 
 _PERSON = "customer_unique_id"
+_FIGURES = ("last_ordered_at", "frequency", "monetary", "segment")
 _SOURCES = ("orders", "customers", "order_payments")
-_STORED = (_PERSON, "last_ordered_at", "frequency", "monetary", "segment")
 
 
 class SegmentTable:
     """The segment of every known buyer in ``staged``.
 
-    Recency moves for everyone with each new purchase, so the table stores the last purchase time
-    instead. A row is then rewritten only when its orders change or it ages into another segment.
+    Recency moves for everyone with each new purchase, so a refresh judges everyone again. But the
+    table stores the last purchase time instead of the recency, and a row is rewritten only when
+    its figures change or it ages into another segment.
     """
 
     def __init__(
@@ -36,70 +37,40 @@ class SegmentTable:
 
     def start(self) -> None:
         """Write the segments as of the export."""
-        orders, customers, payments = map(self._staged.with_repeats, _SOURCES)
-        totals = _totals(orders, customers, payments, self._staged.layout(*_SOURCES))
-        self.table.replace(self._segmented(totals, latest_purchase(orders)).select(*_STORED))
+        exported = self._staged.with_repeats("orders")
+        self.table.replace(self._segments(exported, self._staged.layout(*_SOURCES)).drop("recency"))
 
     def refresh(self, updates: DataFrame) -> DataFrame:
-        """Catch up with ``updates``, all changes since the export; write and return the moves.
-
-        The steps are written as tables, so that Spark plans with their true sizes and need not
-        shuffle the large tables to pick a few rows from them.
-        """
-        exported = self._staged.with_repeats("orders")
+        """Catch up with ``updates``, all changes since the export; write and return the moves."""
         winners = self._steps.write("winners", winning_updates(updates))
-        orders = current_orders(exported, winners)
-        replaced = join_on(exported, winners, "order_id", "semi")
-        touched = self._steps.write("touched_buyers", self._buyers_of(replaced, updates))
-        totals = self._totals_of(touched, orders, self._staged.layout(*_SOURCES, batch=winners))
+        orders = current_orders(self._staged.with_repeats("orders"), winners)
+        current = self._segments(orders, self._staged.layout(*_SOURCES, batch=winners))
 
-        stored = self.table.read().withColumnRenamed("segment", "old_segment")
-        before = join_on(stored, touched, _PERSON, "semi").select(_PERSON, "old_segment")
-        recomputed = before.join(totals, _PERSON, "full").withColumn("touched", F.lit(True))
-        untouched = join_on(stored, touched, _PERSON, "anti").withColumn("touched", F.lit(False))
-        everyone = self._segmented(recomputed.unionByName(untouched), latest_purchase(orders))
-        has_moved = ~F.col("segment").eqNullSafe(F.col("old_segment"))
-        differences = self._steps.write("differences", everyone.where(F.col("touched") | has_moved))
+        stored = self.table.read().select(_PERSON, F.struct(*_FIGURES).alias("old"))
+        compared = current.join(stored, _PERSON, "full")
+        changed = checkpoint(compared.where(~F.col("old").eqNullSafe(F.struct(*_FIGURES))))
 
         # The list is written first: a run that fails before the merge finds the same moves again.
-        moves = self._steps.write("changes", _describe_moves(differences.where(has_moved)))
-        is_gone = F.col("segment").isNull()
-        self.table.merge(differences.where(~is_gone).select(*_STORED), replaced=differences)
+        moves = self._steps.write("changes", _moves(changed))
+        staying = changed.where(F.col("segment").isNotNull())
+        self.table.merge(staying.select(_PERSON, *_FIGURES), replaced=changed)
         return moves
 
-    def _segmented(self, totals: DataFrame, latest: Column) -> DataFrame:
-        segment = F.when(F.col("frequency").isNotNull(), self._rule.segment())
-        return totals.withColumn("recency", recency(latest)).withColumn("segment", segment)
-
-    def _buyers_of(self, exported: DataFrame, updates: DataFrame) -> DataFrame:
-        """Everyone to whom a changed order has belonged at any time."""
-        owners = exported.select("customer_id").union(updates.select("customer_id"))
-        customers = restrict_to(self._staged.with_repeats("customers"), owners, "customer_id")
-        return customers.select(_PERSON).distinct()
-
-    def _totals_of(self, buyers: DataFrame, orders: DataFrame, layout: KeyLayout) -> DataFrame:
-        customers = join_on(self._staged.with_repeats("customers"), buyers, _PERSON, "semi")
-        customers = self._steps.write("touched_customers", customers)
-        orders = self._steps.write("touched_orders", restrict_to(orders, customers, "customer_id"))
-        payments = restrict_to(self._staged.with_repeats("order_payments"), orders, "order_id")
-        return _totals(orders, customers, payments, layout)
-
-
-def _totals(
-    orders: DataFrame, customers: DataFrame, payments: DataFrame, layout: KeyLayout
-) -> DataFrame:
-    """The figures of the RFM mart, without its group of unknown buyers."""
-    order_rows = paid_order_rows(orders, customers, payments, layout)
-    return customer_totals(order_rows.where(F.col(_PERSON).isNotNull()))
-
-
-def _describe_moves(moves: DataFrame) -> DataFrame:
-    kind = (
-        F.when(F.col("old_segment").isNull(), "added")
-        .when(F.col("segment").isNull(), "removed")
-        .otherwise("moved")
-    )
-    new_segment = F.col("segment").alias("new_segment")
-    return moves.select(
-        _PERSON, kind.alias("change_kind"), "old_segment", new_segment, "recency", "monetary"
+    def _segments(self, orders: DataFrame, layout: KeyLayout) -> DataFrame:
+        order_rows = paid_order_rows(orders, *map(self._staged.with_repeats, _SOURCES[1:]), layout)
+        totals = customer_totals(order_rows.where(F.col(_PERSON).isNotNull()))
+        aged = totals.withColumn("recency", recency(latest_purchase(orders)))
+        return aged.withColumn("segment", self._rule.segment())
+
+
+def _moves(changed: DataFrame) -> DataFrame:
+    old, new = F.col("old.segment"), F.col("segment")
+    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("moved")
+    return changed.where(~old.eqNullSafe(new)).select(
+        _PERSON,
+        kind.alias("change_kind"),
+        old.alias("old_segment"),
+        new.alias("new_segment"),
+        "recency",
+        "monetary",
     )

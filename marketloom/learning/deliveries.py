@@ -6,15 +6,17 @@ being late is a logistic regression of that prediction against the time that was
 
 from __future__ import annotations
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.numbers import mean, or_zero
+from marketloom.functions.numbers import mean
 from marketloom.functions.orders import delivery_days, is_delayed, is_delivered
 from marketloom.functions.times import fractional_hours
-from marketloom.learning.training import DEFAULT_CUTOFF, is_before, with_risk
+from marketloom.learning.training import DEFAULT_CUTOFF, is_before
 from marketloom.models import entities
 from marketloom.models.staging import Staging
 from marketloom.operators.joins import join_on
@@ -23,6 +25,7 @@ from marketloom.session import checkpoint
 HASHED_FEATURES = 1024
 RIDGE_PENALTY = 0.01
 RISK_PENALTY = 1e-5
+UNINFORMED_RISK = 0.5
 
 # About sixty years; keeps a prediction finite whatever the inputs.
 MAX_LOG_DAYS = 10.0
@@ -36,10 +39,23 @@ def predict_days(staged: Staging, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
 
 def predict_lateness(staged: Staging, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """``is_delayed`` and its predicted ``risk`` for the delivered orders from ``cutoff`` on."""
-    assembler = VectorAssembler(inputCols=["expected", "promised"], outputCol="features")
-    orders = assembler.transform(_with_expected_time(staged, cutoff))
-    past, later = orders.where("is_past"), orders.where(~F.col("is_past"))
-    return with_risk(past, later, "is_delayed", RISK_PENALTY).select("order_id", "is_delayed", "risk")
+    orders = _with_expected_time(staged, cutoff)
+    later = orders.where(~F.col("is_past"))
+
+    # The fit makes many passes, so it gets the orders counted on a grid of the two logarithms.
+    axes = (F.round(name, 2).alias(name) for name in ("expected", "promised"))
+    label = F.col("is_delayed").cast("double").alias("label")
+    cells = checkpoint(orders.where("is_past").groupBy(*axes, label).count())
+    if cells.isEmpty():
+        return later.select("order_id", "is_delayed", F.lit(UNINFORMED_RISK).alias("risk"))
+
+    features = array_to_vector(F.array("expected", "promised"))
+    learner = LogisticRegression(
+        family="binomial", weightCol="count", regParam=RISK_PENALTY, standardization=False, tol=1e-4
+    )
+    model = learner.fit(cells.withColumn("features", features))
+    scored = model.transform(later.withColumn("features", features))
+    return scored.select("order_id", "is_delayed", vector_to_array("probability")[1].alias("risk"))
 
 
 def _log(amount: Column | str) -> Column:
@@ -60,10 +76,10 @@ def _features() -> dict[str, Column]:
         "week": F.weekofyear("ordered_at").cast("string"),
         "destination": _label("customer_state"),
         "origin": _label("seller_state"),
-        "within_state": or_zero(F.col("one_origin").cast("int")).cast("boolean")
+        "within_state": F.col("one_origin").eqNullSafe(True)
         & (_label("customer_state") == _label("seller_state")),
         "payment": _label("payment_type"),
-        "sellers": _log("sellers"),
+        "several_sellers": F.col("several_sellers").eqNullSafe(True),
         "freight": _log("freight"),
         "weight": _log("weight"),
     }
@@ -88,7 +104,7 @@ def _parcels(staged: Staging) -> DataFrame:
     items = join_on(staged.order_items, weights, "product_id", "left")
     items = join_on(items, entities.sellers(staged), "seller_id", "left")
     return items.groupBy("order_id").agg(
-        F.count_distinct("seller_id").alias("sellers"),
+        (F.min("seller_id") != F.max("seller_id")).alias("several_sellers"),
         F.min("seller_state").alias("seller_state"),
         (F.min("seller_state") == F.max("seller_state")).alias("one_origin"),
         F.max("shipping_limit_date").alias("deadline"),

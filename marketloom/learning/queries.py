@@ -27,7 +27,7 @@ def review_text_model(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Recognize dissatisfied customers from the text of their reviews."""
-    return reviews.predict_dissatisfaction(Staging.open(spark, data_dir).order_reviews, cutoff)
+    return reviews.predict_dissatisfaction(Staging.open(spark, data_dir).scored_reviews(), cutoff)
 
 
 def product_recommendations(

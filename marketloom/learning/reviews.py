@@ -1,56 +1,98 @@
-"""Recognize dissatisfied customers from the words of their reviews."""
+"""Recognize dissatisfied customers from the words of their reviews.
+
+The model is naive Bayes: each word moves the odds of a low score by as much as it did in the
+past. Learning is thus a single aggregation, however many reviews there are.
+"""
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.learning.training import DEFAULT_CUTOFF, is_before, with_risk
+from marketloom.functions.numbers import or_zero
+from marketloom.learning.training import DEFAULT_CUTOFF, is_before
 from marketloom.models.staging import HIGHEST_LOW_SCORE
 from marketloom.session import checkpoint
 
-HASHED_WORDS = 2**16
-WORD_PENALTY = 1e-3
+# Words are hashed into this many buckets, which bounds the size of the model.
+WORD_BUCKETS = 2**18
+
+# Each word starts as if seen in this many typical reviews, so that a rare one says little.
+PRIOR_REVIEWS = 30
 
 # A run of letters, accents and digits, or a single symbol such as an emoji.
 _WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
+_REVIEW = ("review_id", "order_id")
+
 
 def words(text: Column) -> Column:
-    """The words of a text, whatever its case, Unicode form and spacing."""
+    """The different words of a text, whatever its case, Unicode form and spacing."""
 
     # Spark has no function for Unicode normalization.
     @F.pandas_udf("string")
     def fold(texts: pd.Series) -> pd.Series:
         return texts.str.normalize("NFD").str.casefold().str.normalize("NFC")
 
-    return F.regexp_extract_all(fold(text), F.lit(_WORD), 0)
+    return F.array_distinct(F.regexp_extract_all(fold(text), F.lit(_WORD), 0))
 
 
 def predict_dissatisfaction(reviews: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """``is_low`` and its ``risk``, judged by title and message, for reviews from ``cutoff`` on.
 
-    ``reviews`` are staged. Those without a message or with conflicting rows are left out.
+    ``reviews`` are typed and may hold repeats. Those without a message or with conflicting rows
+    are left out.
     """
-    content = F.struct("review_score", "comment_title", "comment_message", "created_at")
-    examples = checkpoint(
-        reviews.groupBy("review_id", "order_id")
-        .agg(F.count("*").alias("versions"), F.first(content).alias("review"))
-        .where(F.col("versions") == 1)
-        .select("review_id", "order_id", "review.*")
-        .dropna(subset=["review_id", "order_id", "comment_message", "created_at"])
+    examples = checkpoint(_examples(reviews, cutoff))
+    past, later = examples.where("is_past"), examples.where("NOT is_past")
+    weighed = _mentions(later).join(F.broadcast(_word_evidence(past)), "bucket", "left")
+    totals = weighed.groupBy(*_REVIEW, "is_low").agg(F.sum("evidence").alias("evidence"))
+    log_odds = past.agg(_logit(_low_share())).scalar() + or_zero("evidence")
+    return totals.select(*_REVIEW, "is_low", (1 / (1 + F.exp(-log_odds))).alias("risk"))
+
+
+def _examples(reviews: DataFrame, cutoff: str) -> DataFrame:
+    content = F.struct(*(name for name in reviews.columns if name not in _REVIEW))
+    return (
+        reviews.dropna(subset=_REVIEW)
+        .groupBy(*_REVIEW)
+        .agg(F.min(content).alias("review"), F.max(content).alias("greatest"))
+        .where(F.col("review") == F.col("greatest"))
+        .select(*_REVIEW, "review.*")
+        .dropna(subset=["comment_message", "created_at"])
         .select(
-            "review_id",
-            "order_id",
+            *_REVIEW,
             is_before("created_at", cutoff).alias("is_past"),
             (F.col("review_score") <= HIGHEST_LOW_SCORE).alias("is_low"),
             words(F.concat_ws(" ", "comment_title", "comment_message")).alias("words"),
         )
     )
-    hasher = HashingTF(numFeatures=HASHED_WORDS, binary=True, inputCol="words", outputCol="features")
-    hashed = hasher.transform(examples)
-    past, later = hashed.where("is_past"), hashed.where(~F.col("is_past"))
-    scored = with_risk(past, later, "is_low", WORD_PENALTY)
-    return scored.select("review_id", "order_id", "is_low", "risk")
+
+
+def _mentions(examples: DataFrame) -> DataFrame:
+    """One row per review and word; having no word at all counts as a word of its own."""
+    mentions = examples.select(*_REVIEW, "is_low", F.explode_outer("words").alias("word"))
+    return mentions.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS)))
+
+
+def _word_evidence(past: DataFrame) -> DataFrame:
+    """By how much each ``bucket`` raises the log odds; a decimal, so that sums are exact."""
+    mentions = _mentions(past)
+    buckets = mentions.groupBy("bucket").agg(
+        F.count_if("is_low").alias("low"), F.count("*").alias("seen")
+    )
+    typical = F.col("typical")
+    share = (F.col("low") + PRIOR_REVIEWS * typical) / (F.col("seen") + PRIOR_REVIEWS)
+    evidence = (_logit(share) - _logit(typical)).cast("decimal(8,6)").alias("evidence")
+    compared = buckets.withColumn("typical", mentions.agg(_low_share()).scalar())
+    return compared.select("bucket", evidence)
+
+
+def _low_share() -> Column:
+    """Aggregate: the share of low scores, kept off 0 and 1; one half without any rows."""
+    return (F.count_if("is_low") + 1) / (F.count("*") + 2)
+
+
+def _logit(share: Column) -> Column:
+    return F.log(share) - F.log1p(-share)

@@ -1,30 +1,13 @@
-"""What the models share: the split in time and the risk classifier."""
+"""The split in time between the rows that the models learn from and those that they score."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_CUTOFF = "2023-09-01"
-UNINFORMED_RISK = 0.5
 
 
 def is_before(time: str, cutoff: str) -> Column:
     """Whether a row is old enough to learn from."""
     return F.col(time) < F.lit(cutoff).cast("timestamp_ntz")
-
-
-def with_risk(past: DataFrame, later: DataFrame, outcome: str, penalty: float) -> DataFrame:
-    """Add to ``later`` the probability of a boolean ``outcome``, as learned from ``past``.
-
-    Both frames have a ``features`` vector. ``penalty`` weighs the squared coefficients.
-    """
-    if past.isEmpty():
-        return later.withColumn("risk", F.lit(UNINFORMED_RISK))
-    learner = LogisticRegression(
-        family="binomial", regParam=penalty, standardization=False, maxIter=50, tol=1e-4
-    )
-    model = learner.fit(past.select("features", F.col(outcome).cast("double").alias("label")))
-    return model.transform(later).withColumn("risk", vector_to_array("probability")[1])
