@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.models.staging import staged_columns
 from marketloom.operators.joins import join_on
+from marketloom.operators.layout import KeyLayout
 
 VERSION = ("changed_at", "update_id")
 
@@ -41,6 +42,6 @@ def newer_than(stored: DataFrame, winners: DataFrame) -> DataFrame:
     return compared.where(is_newer).drop("stored")
 
 
-def current_orders(orders: DataFrame, winners: DataFrame) -> DataFrame:
+def current_orders(orders: DataFrame, winners: DataFrame, layout: KeyLayout) -> DataFrame:
     """The staged orders, with each winner in place of all rows of its order."""
-    return join_on(orders, winners, "order_id", "anti").unionByName(winners.drop(*VERSION))
+    return layout.exclude(orders, winners, "order_id").unionByName(winners.drop(*VERSION))

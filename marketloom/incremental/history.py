@@ -51,7 +51,7 @@ class StatusHistory:
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         """Merge a batch. A batch that is applied again must keep its id."""
-        logged = self._changes.append(updates, batch_id)
+        logged = self._changes.append(updates.dropna(subset="order_id"), batch_id, distinct=True)
         changes = restrict_to(self._changes.read(), logged, "order_id")
         self.table.merge(status_versions(changes), replaced=logged)
 

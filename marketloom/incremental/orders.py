@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.incremental.changes import VERSION, as_exported, newer_than, winning_updates
 from marketloom.models.marts import ORDER_MART_SOURCES, order_mart, staged_order_mart
 from marketloom.models.staging import Staging
-from marketloom.operators.joins import join_on, restrict_to
 from marketloom.sources.changing_tables import KeyedTable
 from marketloom.sources.tables import Warehouse
 
@@ -67,10 +66,11 @@ class OrderMartTable(OrderTable):
     def _changed_rows(self, changed: DataFrame) -> DataFrame:
         related = ORDER_MART_SOURCES[1:]
         customers, items, payments = map(self._staged.with_repeats, related)
+        layout = self._staged.layout(*related, batch=changed)
         return order_mart(
             changed,
-            restrict_to(customers, changed, "customer_id"),
-            join_on(items, changed, "order_id", "semi"),
-            join_on(payments, changed, "order_id", "semi"),
-            self._staged.layout(*related, batch=changed),
+            layout.restrict(customers, changed, "customer_id"),
+            layout.restrict(items, changed, "order_id"),
+            layout.restrict(payments, changed, "order_id"),
+            layout,
         )

@@ -43,11 +43,11 @@ class SegmentTable:
     def refresh(self, updates: DataFrame) -> DataFrame:
         """Catch up with ``updates``, all changes since the export; write and return the moves."""
         winners = self._steps.write("winners", winning_updates(updates))
-        orders = current_orders(self._staged.with_repeats("orders"), winners)
-        current = self._segments(orders, self._staged.layout(*_SOURCES, batch=winners))
+        layout = self._staged.layout(*_SOURCES, batch=winners)
+        orders = current_orders(self._staged.with_repeats("orders"), winners, layout)
 
         stored = self.table.read().select(_PERSON, F.struct(*_FIGURES).alias("old"))
-        compared = current.join(stored, _PERSON, "full")
+        compared = self._segments(orders, layout).join(stored, _PERSON, "full")
         changed = checkpoint(compared.where(~F.col("old").eqNullSafe(F.struct(*_FIGURES))))
 
         # The list is written first: a run that fails before the merge finds the same moves again.

@@ -29,8 +29,7 @@ def recommend(staged: Staging, cutoff: str = DEFAULT_CUTOFF, offers: int = OFFER
     partner's popularity.
     """
     orders = settle(staged.orders.select("order_id", "ordered_at"), "order_id")
-    past = orders.where(is_before("ordered_at", cutoff))
-    contents = baskets(join_on(staged.with_repeats("order_items"), past, "order_id", "semi"))
+    contents = baskets(staged, orders.where(is_before("ordered_at", cutoff)))
 
     candidates = (
         union_all([_repeated_partners(contents), _popular_partners(contents, offers)])
@@ -59,10 +58,11 @@ def _popular_partners(contents: DataFrame, offers: int) -> DataFrame:
     """For each product in a basket, the basket's most popular other products."""
     popularity = contents.groupBy("member").agg(F.count("*").alias("popularity"))
     ranking = [F.desc("popularity"), "member"]
-    leaders = top_per_group(join_on(contents, popularity, "member"), ["group"], ranking, offers + 1)
+    mixed = contents.where(F.col("size") >= 2).drop("size")
+    leaders = top_per_group(join_on(mixed, popularity, "member"), ["group"], ranking, offers + 1)
     leaders = leaders.select("group", F.col("member").alias("recommended_id"), "popularity")
     return (
-        join_on(contents.withColumnRenamed("member", "product_id"), leaders, "group")
+        join_on(mixed.withColumnRenamed("member", "product_id"), leaders, "group")
         .where(F.col("product_id") != F.col("recommended_id"))
         .select("product_id", "recommended_id", "popularity", F.lit(1).alias("shared"))
     )

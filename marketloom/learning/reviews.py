@@ -46,6 +46,8 @@ def predict_dissatisfaction(reviews: DataFrame, cutoff: str = DEFAULT_CUTOFF) ->
     """
     examples = checkpoint(_examples(reviews, cutoff))
     past, later = examples.where("is_past"), examples.where("NOT is_past")
+
+    # The broadcast side has at most ``WORD_BUCKETS`` rows.
     weighed = _mentions(later).join(F.broadcast(_word_evidence(past)), "bucket", "left")
     totals = weighed.groupBy(*_REVIEW, "is_low").agg(F.sum("evidence").alias("evidence"))
     log_odds = past.agg(_logit(_low_share())).scalar() + or_zero("evidence")

@@ -54,7 +54,7 @@ def left_join_many(left: DataFrame, right: DataFrame, key: str, keys: DataFrame)
 
 
 def restrict_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``wanted``."""
+    """The rows whose ``key`` occurs in ``wanted``; ``rows`` should hold few repeats."""
     return join_on(rows, wanted.select(key).distinct(), key, "semi")
 
 

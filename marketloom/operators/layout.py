@@ -55,6 +55,14 @@ class KeyLayout:
         """An inner join."""
         return left.join(right, key) if self.is_even else join_on(left, right, key)
 
+    def restrict(self, rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` occurs in ``wanted``, with or without their repeats."""
+        return self._filter(rows, wanted, key, "semi")
+
+    def exclude(self, rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+        """The rows that :meth:`restrict` would leave out. ``rows`` is read twice."""
+        return self._filter(rows, unwanted, key, "anti").union(rows.where(F.col(key).isNull()))
+
     def attach(self, rows: DataFrame, key: str, *figures: DataFrame) -> DataFrame:
         """Left-join tables that have at most one row per key."""
         if self.is_even:
@@ -83,6 +91,13 @@ class KeyLayout:
         keyless = left.where(F.col(key).isNull()).distinct()
         return joined.unionByName(keyless, allowMissingColumns=True)
 
+    def _filter(self, rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
+        keyed, keys = rows.where(F.col(key).isNotNull()), listed.select(key).distinct()
+        if self.is_even:
+            return keyed.join(keys, key, how).select(*rows.columns)
+        # Copies of one row compress to almost nothing, so Spark would not see them as skew.
+        return join_on(keyed.distinct(), keys, key, how)
+
 
 SKEWED = KeyLayout(is_even=False)
 

@@ -13,17 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.joins import join_on
+from marketloom.operators.layout import KeyLayout
 from marketloom.session import checkpoint
 
 MEMBERS_PER_BLOCK = 256
 
 
+def sized_memberships(rows: DataFrame, layout: KeyLayout) -> DataFrame:
+    """Each ``member`` once per ``group``, with the group's ``size``; checkpointed.
+
+    ``rows`` has two columns, group and member. Its nulls and repeats are left out.
+    """
+    memberships = layout.distinct(rows.toDF("group", "member").dropna(), "group")
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    return checkpoint(layout.join(memberships, sizes, "group"))
+
+
 def repeated_pairs(memberships: DataFrame, block_size: int = MEMBERS_PER_BLOCK) -> DataFrame:
     """Pairs that share at least two groups.
 
-    ``memberships`` holds distinct, non-null ``(group, member)`` rows and is read several times,
-    so pass a stored or checkpointed table. The result has ``member_a`` before ``member_b``,
-    their ``shared`` groups, and all groups of each in ``groups_a`` and ``groups_b``.
+    ``memberships`` comes from :func:`sized_memberships`. The result has ``member_a`` before
+    ``member_b``, their ``shared`` groups, and all groups of each in ``groups_a`` and ``groups_b``.
     """
     candidates = _candidates(checkpoint(_outside_largest_group(memberships)), block_size)
 
@@ -35,32 +45,31 @@ def repeated_pairs(memberships: DataFrame, block_size: int = MEMBERS_PER_BLOCK)
             "member": F.when(a_is_smaller, F.col("member_b")).otherwise(F.col("member_a")),
         }
     )
-    checked = unchecked.join(memberships.withColumn("found", F.lit(1)), ["group", "member"], "left")
+    known = _in_company(memberships).select("group", "member", F.lit(1).alias("found"))
+    checked = unchecked.join(known, ["group", "member"], "left")
     shared = F.col("shared") + F.coalesce("found", F.lit(0))
     pairs = checked.select("member_a", "member_b", shared.alias("shared"), "groups_a", "groups_b")
     return pairs.where(F.col("shared") >= 2)
 
 
+def _in_company(memberships: DataFrame) -> DataFrame:
+    return memberships.where(F.col("size") >= 2)
+
+
 def _outside_largest_group(memberships: DataFrame) -> DataFrame:
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    members = (
-        join_on(memberships, sizes, "group")
-        .groupBy("member")
-        .agg(F.count("*").alias("groups"), F.max(F.struct("size", "group")).alias("largest"))
-        .where(F.col("groups") >= 2)
+    members = memberships.groupBy("member").agg(
+        F.count("*").alias("groups"), F.max(F.struct("size", "group")).alias("largest")
     )
-    return join_on(memberships, members, "member").where(F.col("group") != F.col("largest.group"))
+    placed = join_on(_in_company(memberships), members.where(F.col("groups") >= 2), "member")
+    return placed.where(F.col("group") != F.col("largest.group"))
 
 
 def _candidates(remaining: DataFrame, block_size: int) -> DataFrame:
     """Count the pairs among the remaining members, a block of a group at a time."""
-    blocks = (
-        remaining.groupBy("group")
-        .agg(F.count("*").alias("size"))
-        .where(F.col("size") >= 2)
-        .select("group", F.ceil(F.col("size") / block_size).alias("blocks"))
-    )
-    blocked = join_on(remaining, blocks, "group")
+    is_large = F.col("size") > block_size
+    small, large = remaining.where(~is_large), remaining.where(is_large)
+    blocks = large.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    blocked = small.withColumn("blocks", F.lit(1)).unionByName(join_on(large, blocks, "group"))
     facts = ("member", "groups", "largest")
     own_block = F.pmod(F.xxhash64("member"), F.col("blocks"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from marketloom.models.marts import ORDER_MART_SOURCES, order_mart
 from marketloom.models.staging import Staging
-from marketloom.quality.rules import STAGING_RULES, Rule, outside_quarantine, quarantine, run_rules
+from marketloom.quality.rules import (
+    STAGING_RULES,
+    Rule,
+    layout_for,
+    outside_quarantine,
+    quarantine,
+    run_rules,
+)
 from marketloom.session import run_together
 from marketloom.sources.tables import Warehouse
 
@@ -42,5 +49,7 @@ def _screen(staged: Staging, warehouse: Warehouse, rules: Sequence[Rule], model:
     """Write a model's failing rows to its quarantine table, and return the others."""
     own_rules = [rule for rule in rules if rule.model == model]
     rows = staged.model_with_repeats(model)
-    failing = quarantine(rows, own_rules).withColumn("model", F.lit(model))
-    return outside_quarantine(rows, own_rules, warehouse.write(quarantine_table(model), failing))
+    layout = layout_for(rows, own_rules)
+    failing = quarantine(rows, own_rules, layout).withColumn("model", F.lit(model))
+    quarantined = warehouse.write(quarantine_table(model), failing)
+    return outside_quarantine(rows, own_rules, quarantined, layout)

@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import ratio
+from marketloom.models.staging import Staging
 from marketloom.operators.components import connected_components
 from marketloom.operators.joins import join_on
-from marketloom.operators.pairs import repeated_pairs
+from marketloom.operators.pairs import repeated_pairs, sized_memberships
 from marketloom.session import checkpoint
 
 
-def baskets(items: DataFrame) -> DataFrame:
-    """The different products (``member``) of each order (``group``), checkpointed."""
-    contents = items.select("order_id", "product_id").dropna().distinct()
-    return checkpoint(contents.toDF("group", "member"))
+def baskets(staged: Staging, orders: DataFrame | None = None) -> DataFrame:
+    """The different products (``member``) of each order (``group``), or of ``orders`` alone."""
+    layout = staged.layout("order_items")
+    items = staged.raw("order_items").select("order_id", "product_id")
+    if orders is not None:
+        items = layout.restrict(items, orders, "order_id")
+    return sized_memberships(items, layout)
 
 
-def product_pairs(items: DataFrame) -> DataFrame:
+def product_pairs(staged: Staging) -> DataFrame:
     """Pairs found in two or more baskets; ``lift`` above 1 means more often than by chance."""
-    contents = baskets(items)
-    all_baskets = contents.agg(F.count_distinct("group")).scalar()
+    contents = baskets(staged)
+    by_size = contents.groupBy("size").agg(F.expr("count(*) div size").alias("baskets"))
+    all_baskets = by_size.agg(F.sum("baskets")).scalar()
     return repeated_pairs(contents).select(
         F.col("member_a").alias("product_a"),
         F.col("member_b").alias("product_b"),
@@ -32,9 +37,9 @@ def product_pairs(items: DataFrame) -> DataFrame:
     )
 
 
-def copurchase_groups(items: DataFrame) -> DataFrame:
+def copurchase_groups(staged: Staging) -> DataFrame:
     """Groups of products that chains of repeated joint purchases link to each other."""
-    links = checkpoint(repeated_pairs(baskets(items)).select("member_a", "member_b"))
+    links = checkpoint(repeated_pairs(baskets(staged)).select("member_a", "member_b"))
     members = connected_components(links).toDF("product_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     ends = links.select(F.explode(F.array("member_a", "member_b")).alias("product_id"))

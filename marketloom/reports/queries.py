@@ -134,9 +134,9 @@ def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products that are bought together, with the strength of each pairing."""
-    return baskets.product_pairs(Staging.open(spark, data_dir).order_items)
+    return baskets.product_pairs(Staging.open(spark, data_dir))
 
 
 def copurchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the products that repeated joint purchases link, directly or through others."""
-    return baskets.copurchase_groups(Staging.open(spark, data_dir).order_items)
+    return baskets.copurchase_groups(Staging.open(spark, data_dir))

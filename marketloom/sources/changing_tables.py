@@ -159,10 +159,11 @@ class BatchLog:
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of one batch, and return them as read back."""
+    def append(self, rows: DataFrame, batch_id: int, distinct: bool = False) -> DataFrame:
+        """Store the rows of one batch, or its ``distinct`` ones, and return them as read back."""
         folder = f"{self.path}/batch={batch_id:d}"
-        rows.select(*self._columns).write.mode("overwrite").parquet(folder)
+        rows = rows.select(*self._columns)
+        (rows.distinct() if distinct else rows).write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(self._schema).parquet(folder)
 
     def read(self) -> DataFrame:

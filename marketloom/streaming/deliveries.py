@@ -18,7 +18,7 @@ from marketloom.session import cached
 from marketloom.sources.changing_tables import KeyedTable
 from marketloom.sources.files import Folder
 from marketloom.sources.tables import no_rows
-from marketloom.streaming.jobs import MergingJob, StreamJob
+from marketloom.streaming.jobs import MergingJob, StreamJob, without_repeats
 
 REVIEW_WINDOW_HOURS = 168
 RATE_WINDOW_DAYS = 7
@@ -56,7 +56,7 @@ class DeliveryReviews(StreamJob):
             self._orders.select(*staged_columns("orders"))
             .where(is_completed() & F.col("order_id").isNotNull())
             .select("order_id", "delivered_at")
-            .dropDuplicates()
+            .transform(without_repeats)
             .withColumn("until", F.col("delivered_at") + hours(REVIEW_WINDOW_HOURS))
             .withColumn("week", F.explode(F.sequence(week("delivered_at"), week("until"))))
         )
@@ -69,7 +69,7 @@ class DeliveryReviews(StreamJob):
                 parse_time("review_answer_timestamp").alias("answered_at"),
             )
             .dropna(subset=["order_id", "answered_at"])
-            .dropDuplicates()
+            .transform(without_repeats)
             .withColumn("week", week("answered_at"))
         )
         matches = (
@@ -117,7 +117,7 @@ class StateDelayRates(MergingJob):
         return firsts.select("order_id", "first.*").drop(*VERSION)
 
     def _merge(self, changes: DataFrame, batch_id: int) -> None:
-        states = settle(restrict_to(self._customers, changes, "customer_id"), "customer_id")
+        states = restrict_to(settle(self._customers, "customer_id"), changes, "customer_id")
         located = join_on(changes, states, "customer_id", "left").select(
             "order_id", "delivery_date", "is_delayed", or_unknown("state").alias("customer_state")
         )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -49,6 +51,20 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return sightings.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
 
 
+def without_repeats(stream: DataFrame) -> DataFrame:
+    """Like :func:`first_sightings`, for append mode, which allows no such aggregation.
+
+    The copies within each Arrow batch collapse before the shuffle instead.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(collapse, stream.schema).dropDuplicates()
+
+
 class StreamJob(ABC):
     """A stream with its progress and output tables in ``folder``; it resumes from there."""
 

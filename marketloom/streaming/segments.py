@@ -10,7 +10,6 @@ from marketloom.functions.orders import is_completed
 from marketloom.functions.segments import STANDARD_RULE, SegmentRule
 from marketloom.models import marts
 from marketloom.models.staging import Staging, staged_columns
-from marketloom.operators.joins import restrict_to
 from marketloom.sources.changing_tables import KeyedTable
 from marketloom.streaming.jobs import MergingJob, first_sightings
 
@@ -47,9 +46,9 @@ class CustomerSegments(MergingJob):
         return first_sightings(self._orders.select(*staged_columns("orders")).where(is_completed()))
 
     def _merge(self, changes: DataFrame, batch_id: int) -> None:
-        customers = restrict_to(self._staged.with_repeats("customers"), changes, "customer_id")
-        payments = restrict_to(self._staged.with_repeats("order_payments"), changes, "order_id")
         layout = self._staged.layout("customers", "order_payments", batch=changes)
+        customers = layout.restrict(self._staged.with_repeats("customers"), changes, "customer_id")
+        payments = layout.restrict(self._staged.with_repeats("order_payments"), changes, "order_id")
         added = marts.customer_totals(marts.paid_order_rows(changes, customers, payments, layout))
         totals = [
             F.max("last_ordered_at").alias("last_ordered_at"),

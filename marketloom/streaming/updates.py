@@ -123,7 +123,8 @@ class StalledOrders(MergingJob):
 
     def _merge(self, changes: DataFrame, batch_id: int) -> None:
         is_step = F.col("order_status").isin("approved", *MOVED_ON_STATUSES)
-        logged = self._steps.append(changes.where(is_step), batch_id)
+        new_steps = changes.where(is_step).dropna(subset="order_id")
+        logged = self._steps.append(new_steps, batch_id, distinct=True)
         steps = restrict_to(self._steps.read(), logged, "order_id")
         self._waiting.merge(self._not_moved_in_time(steps), replaced=logged)
 

@@ -65,6 +65,13 @@ def test_distinct_rows_are_joined_once(layout, left, right):
     assert rows_of(layout.left_join_distinct(left, right, "key")) == rows_of(plain)
 
 
+@layouts
+def test_rows_are_restricted_to_listed_keys_or_to_the_others(layout, left, right):
+    for rows, how in [(layout.restrict, "semi"), (layout.exclude, "anti")]:
+        plain = left.join(right, "key", how).distinct()
+        assert rows_of(rows(left, right, "key").distinct()) == rows_of(plain)
+
+
 @layouts
 def test_several_figures_are_attached(layout, left, right):
     sums, counts = right.groupBy("key").sum("y"), right.groupBy("key").count()

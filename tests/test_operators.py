@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from marketloom.operators import distributions, sketches
 from marketloom.operators.components import connected_components
+from marketloom.operators.layout import SKEWED, KeyLayout
 from marketloom.operators.ordered import GROUP_LIMIT_SETTING, OrderedScan, top_per_group
-from marketloom.operators.pairs import repeated_pairs
+from marketloom.operators.pairs import repeated_pairs, sized_memberships
 from tests.comparing import assert_rows, final_plan, rows_of
 from tests.marketplace import amount
 
@@ -73,8 +74,8 @@ def test_histogram_places_values_on_an_edge_exactly(spark):
     assert_rows(bins.collect(), expected)
 
 
-@pytest.mark.parametrize("seed", [3, 4])
-def test_repeated_pairs_equal_all_pairs_counted(spark, seed):
+@pytest.mark.parametrize(("seed", "layout"), [(3, KeyLayout(is_even=True)), (4, SKEWED)])
+def test_repeated_pairs_equal_all_pairs_counted(spark, seed, layout):
     rng = random.Random(seed)
     sizes = [40, 25, 25, *(rng.randint(1, 5) for _ in range(60))]
     groups = {f"g{number}": rng.sample(range(50), size) for number, size in enumerate(sizes)}
@@ -83,15 +84,16 @@ def test_repeated_pairs_equal_all_pairs_counted(spark, seed):
     expected = [(a, b, count, held[a], held[b]) for (a, b), count in shared.items() if count > 1]
 
     rows = [(group, member) for group, members in groups.items() for member in members]
-    memberships = spark.createDataFrame(rows, "group string, member int").checkpoint()
+    rows += [*rows[:50], (None, 1), (None, 2), ("g0", None), ("g1", None)]
+    memberships = sized_memberships(spark.createDataFrame(rows, "a string, b int"), layout)
     assert_rows(repeated_pairs(memberships, block_size=4).collect(), expected)
 
 
 def test_a_huge_group_is_not_paired_up(spark):
     huge = spark.range(200_000).select(F.lit("huge").alias("group"), F.col("id").alias("member"))
     small = spark.range(3).select(F.lit("small"), "id")
-    pairs = repeated_pairs(huge.union(small)).select("member_a", "member_b", "shared")
-    assert rows_of(pairs) == [(0, 1, 2), (0, 2, 2), (1, 2, 2)]
+    pairs = repeated_pairs(sized_memberships(huge.union(small), SKEWED))
+    assert rows_of(pairs.drop("groups_a", "groups_b")) == [(0, 1, 2), (0, 2, 2), (1, 2, 2)]
 
 
 def test_components_equal_those_of_a_graph_search(spark):

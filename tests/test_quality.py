@@ -20,7 +20,7 @@ CREATED, ANSWERED = "2023-01-05 00:00:00", "2023-01-06 10:30:00"
 class LeakyNotNull(NotNull):
     """A rule that quarantines its failing rows but does not remove them."""
 
-    def passing_rows(self, rows, failing):
+    def passing_rows(self, rows, failing, layout):
         return rows
 
 
