@@ -128,8 +128,9 @@ def _with_expected_time(staged: Staging, cutoff: str) -> DataFrame:
     if examples.where("is_past").isEmpty():
         return examples.withColumn("expected", F.col("promised"))
 
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="hashed")
-    hashed = hasher.transform(examples)
+    hashed = FeatureHasher(
+        numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="hashed"
+    ).transform(examples)
     learner = LinearRegression(featuresCol="hashed", regParam=RIDGE_PENALTY, solver="normal")
     model = learner.fit(hashed.where("is_past").withColumn("label", _log("actual_days")))
     expected = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_LOG_DAYS))

@@ -161,11 +161,12 @@ def _grid_summary(points: DataFrame, enough: int) -> tuple[np.ndarray, np.ndarra
     """
     features = points.columns[:-1]
     weight = F.col("weight")
+    mean = F.array(*(F.sum(F.col(name) * weight) / F.sum(weight) for name in features))
     resolution = float(GRID_RESOLUTION)
     while True:
         cell = F.array(*(F.floor(F.asinh(name) * resolution) for name in features))
         cells = points.groupBy(cell.alias("cell")).agg(
-            F.array(*(F.sum(F.col(name) * weight) / F.sum(weight) for name in features)).alias("at"),
+            mean.alias("at"),
             F.sum(weight).alias("weight"),
             F.count("*").alias("points"),
         )

@@ -88,7 +88,8 @@ def open_order_backlog(staged: Staging) -> DataFrame:
     overdue_from = F.when(F.col("due").isNotNull(), F.greatest(bought, F.date_add("due", 1)))
 
     def step(day: Column, count: str, change: int) -> Column:
-        return F.struct(day.alias("day"), F.lit(count).alias("count"), F.lit(change).alias("change"))
+        effect = [F.lit(count).alias("count"), F.lit(change).alias("change")]
+        return F.struct(day.alias("day"), *effect)
 
     def until_arrival(start: Column, count: str) -> list[Column]:
         lasts = start.isNotNull() & (arrived.isNull() | (start < arrived))

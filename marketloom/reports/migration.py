@@ -54,7 +54,8 @@ def _turning_points(order_rows: DataFrame, rule: SegmentRule) -> DataFrame:
         months.withColumn("monetary", F.sum("spent").over(by_month))
         .withColumn("superseded", F.lead("bought_before").over(by_month))
         .withColumn("snapshot_date", F.explode(F.array_distinct(snapshots)))
-        .where((snapshot >= F.col("bought_before")) & (superseded.isNull() | (snapshot < superseded)))
+        .where(snapshot >= F.col("bought_before"))
+        .where(superseded.isNull() | (snapshot < superseded))
         .withColumn("recency", calendar_days("last_purchase", "snapshot_date"))
         .withColumn("segment", rule.segment())
         .withColumn("previous_segment", F.lag("segment").over(by_snapshot))

@@ -15,7 +15,6 @@ from marketloom.models.entities import or_unknown, settle
 from marketloom.models.staging import Staging, has_valid_score, staged_columns
 from marketloom.operators.joins import join_on, restrict_to
 from marketloom.session import cached
-from marketloom.sources.changing_tables import KeyedTable
 from marketloom.sources.files import Folder
 from marketloom.sources.tables import no_rows
 from marketloom.streaming.jobs import MergingJob, StreamJob, without_repeats
@@ -95,9 +94,8 @@ class StateDelayRates(MergingJob):
 
     def __init__(self, updates: DataFrame, staged: Staging, folder: str) -> None:
         super().__init__(updates.sparkSession, folder)
-        key = ["window_start", "customer_state"]
-        self._rates = KeyedTable(self.spark, f"{self.folder}/rates", key, self._SCHEMA)
-        self._counted = KeyedTable(self.spark, f"{self.folder}/counted", ["order_id"], self._COUNTED)
+        self._rates = self._table("rates", ["window_start", "customer_state"], self._SCHEMA)
+        self._counted = self._table("counted", ["order_id"], self._COUNTED)
         self._updates = updates
         self._customers = staged.with_repeats("customers").select("customer_id", "state")
 

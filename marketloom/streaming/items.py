@@ -12,7 +12,7 @@ from marketloom.functions.numbers import money_sum_or_zero
 from marketloom.functions.times import month_start
 from marketloom.session import cached
 from marketloom.sources import csv_fields, csv_records
-from marketloom.sources.changing_tables import BatchLog, KeyedTable
+from marketloom.sources.changing_tables import BatchLog
 from marketloom.sources.schemas import SOURCES, raw_table, table_schema
 from marketloom.streaming.jobs import MergingJob, StreamJob, first_sightings
 
@@ -76,8 +76,7 @@ class SellerSales(MergingJob):
 
     def __init__(self, items: DataFrame, folder: str) -> None:
         super().__init__(items.sparkSession, folder)
-        key = ["seller_id", "limit_month"]
-        self._sales = KeyedTable(self.spark, f"{self.folder}/sales", key, self._SCHEMA)
+        self._sales = self._table("sales", ["seller_id", "limit_month"], self._SCHEMA)
         self._items = items
 
     def read(self) -> DataFrame:

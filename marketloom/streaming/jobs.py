@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketloom.session import QUERY_DEFAULTS, set_defaults, temporary_defaults
+from marketloom.sources.changing_tables import KeyedTable
 from marketloom.sources.schemas import table_schema
 
 STREAM_DEFAULTS = {
@@ -107,6 +108,9 @@ class MergingJob(StreamJob):
     def _merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch. After a failure the same batch comes again and must do no harm."""
 
+    def _table(self, name: str, key: Sequence[str], schema: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", key, schema)
+
     def _writer(self) -> DataStreamWriter:
         def merge_batch(batch: DataFrame, batch_id: int) -> None:
             incoming = f"{self.folder}/incoming"

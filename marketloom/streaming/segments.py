@@ -10,7 +10,6 @@ from marketloom.functions.orders import is_completed
 from marketloom.functions.segments import STANDARD_RULE, SegmentRule
 from marketloom.models import marts
 from marketloom.models.staging import Staging, staged_columns
-from marketloom.sources.changing_tables import KeyedTable
 from marketloom.streaming.jobs import MergingJob, first_sightings
 
 
@@ -30,8 +29,7 @@ class CustomerSegments(MergingJob):
         self, raw_orders: DataFrame, staged: Staging, folder: str, rule: SegmentRule = STANDARD_RULE
     ) -> None:
         super().__init__(raw_orders.sparkSession, folder)
-        key = ["customer_unique_id"]
-        self._totals = KeyedTable(self.spark, f"{self.folder}/totals", key, self._SCHEMA)
+        self._totals = self._table("totals", ["customer_unique_id"], self._SCHEMA)
         self._orders = raw_orders
         self._staged = staged
         self._rule = rule

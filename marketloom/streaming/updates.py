@@ -9,7 +9,7 @@ from marketloom.functions.orders import CALLED_OFF_STATUSES, is_delayed
 from marketloom.functions.times import epoch_seconds, hour_start, hours
 from marketloom.incremental.changes import VERSION, staged_updates
 from marketloom.operators.joins import join_on, restrict_to
-from marketloom.sources.changing_tables import BatchLog, KeyedTable
+from marketloom.sources.changing_tables import BatchLog
 from marketloom.sources.schemas import table_schema
 from marketloom.sources.tables import Table, no_rows
 from marketloom.streaming.jobs import MergingJob, first_sightings
@@ -35,7 +35,7 @@ class StatusWindows(MergingJob):
         super().__init__(updates.sparkSession, folder)
         key = ["window_start", "window_end", "order_status"]
         self.late = BatchLog(self.spark, f"{self.folder}/late", table_schema("order_updates"))
-        self._windows = KeyedTable(self.spark, f"{self.folder}/windows", key, self._SCHEMA)
+        self._windows = self._table("windows", key, self._SCHEMA)
         self._updates = updates
         self._disorder = disorder
 
@@ -72,7 +72,7 @@ class LatestOrderState(MergingJob):
 
     def __init__(self, updates: DataFrame, folder: str) -> None:
         super().__init__(updates.sparkSession, folder)
-        self._states = KeyedTable(self.spark, f"{self.folder}/states", ["order_id"], self._SCHEMA)
+        self._states = self._table("states", ["order_id"], self._SCHEMA)
         self._updates = updates
 
     def read(self) -> DataFrame:
@@ -108,7 +108,7 @@ class StalledOrders(MergingJob):
     ) -> None:
         super().__init__(updates.sparkSession, folder)
         self._steps = BatchLog(self.spark, f"{self.folder}/steps", self._STEPS)
-        self._waiting = KeyedTable(self.spark, f"{self.folder}/waiting", ["order_id"], self._SCHEMA)
+        self._waiting = self._table("waiting", ["order_id"], self._SCHEMA)
         self._alerts = Table(self.spark, f"{self.folder}/alerts")
         self._updates = updates
         self._patience_hours = patience_hours

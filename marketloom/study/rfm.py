@@ -89,9 +89,14 @@ def with_features(rfm: DataFrame) -> DataFrame:
     A constant metric gives 0. ``rfm`` is read twice, so pass a stored or checkpointed table.
     """
     customers = rfm.where(F.col("recency").isNotNull())
+
+    def deviation(metric: str) -> Column:
+        # Rounding can leave a constant metric a deviation just above 0.
+        return F.when(F.min(metric) < F.max(metric), F.stddev_pop(metric))
+
     moments = F.struct(
         *(mean(metric).alias(f"{metric}_mean") for metric in FEATURES.values()),
-        *(F.stddev_pop(metric).alias(f"{metric}_std") for metric in FEATURES.values()),
+        *(deviation(metric).alias(f"{metric}_std") for metric in FEATURES.values()),
     )
     (overall,) = customers.agg(moments).first()
 

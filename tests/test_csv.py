@@ -28,7 +28,7 @@ def drop(tmp_path):
 
 def awkward_reviews(count):
     rng = random.Random(1)
-    pieces = ["word", " ", ",", '"', '""', "\n", "\n\n", "\r\n", "\\", '\\"', "\U0001f600", "é"]
+    pieces = ["ab", " ", ",", '"', '""', "\n", "\n\n", "\r\n", "\\", '\\"', "\U0001f600", "e\u0301"]
 
     def comment():
         return "".join(rng.choices(pieces, k=rng.choice([0, 1, 3, 40]))) or None
@@ -41,7 +41,7 @@ def test_comments_survive_when_a_file_is_read_in_many_splits(
     spark, configure, drop, warehouse, line_end
 ):
     rows = awkward_reviews(300) + [("long", "o", "1", None, 'a ",\n' * 4000, None, None)] * 2
-    folder = drop({"order_reviews.1.csv": "﻿" + csv_text("order_reviews", rows, line_end)})
+    folder = drop({"order_reviews.1.csv": "\ufeff" + csv_text("order_reviews", rows, line_end)})
     configure("spark.sql.files.maxPartitionBytes", 4096)
     assert read_lines(spark, folder, "*").rdd.getNumPartitions() > 10
     loaded = load.load_source(folder, warehouse, "order_reviews")
@@ -51,7 +51,7 @@ def test_comments_survive_when_a_file_is_read_in_many_splits(
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_one_line_records_are_read_without_a_shuffle(spark, drop, quoting):
     text = csv_text("customers", [customer("c", "u", city='a, "b"')], quoting=quoting)
-    lines = read_lines(spark, drop({"customers.1.csv": "﻿" + text}), "*")
+    lines = read_lines(spark, drop({"customers.1.csv": "\ufeff" + text}), "*")
     records = file_records(lines, list(SOURCES["customers"]))
     assert records.count() == 1
     assert "Exchange" not in final_plan(records)
@@ -114,9 +114,10 @@ def test_types_are_inferred_from_the_values_alone(spark, drop):
         ("-7", "3000000000", "1.5", None, None),
         ("too", "few"),
     ]
+    names = [("1", "9" * 20), ("x", "")]
     files = {
         "geolocation.1.csv": csv_text("geolocation", rows),
-        "category_translation.1.csv": csv_text("category_translation", [("1", "9" * 20), ("x", "")]),
+        "category_translation.1.csv": csv_text("category_translation", names),
     }
     inferred = load.inferred_schemas(spark, drop(files)).drop("column_name")
     assert [row[2:] for row in rows_of(inferred)] == [
@@ -128,14 +129,15 @@ def test_types_are_inferred_from_the_values_alone(spark, drop):
 def test_landing_copies_every_csv_file_byte_for_byte(spark, drop, tmp_path):
     lake = tmp_path / "the lake"
     land_csv_files(spark, drop({"a b.csv": "an earlier and longer copy\n"}), str(lake))
-    landed = {"a b.csv": "﻿h\r\n\n", "_other.csv": "no line end", "empty.csv": ""}
+    landed = {"a b.csv": "\ufeffh\r\n\n", "_other.csv": "no line end", "empty.csv": ""}
     report = land_csv_files(spark, drop({**landed, "x.CSV": "x", "y.csv.tmp": "y"}), str(lake))
     assert rows_of(report) == [
         ("_other.csv", "raw/csv/_other.csv", 1, 11),
         ("a b.csv", "raw/csv/a b.csv", 2, 7),
         ("empty.csv", "raw/csv/empty.csv", 0, 0),
     ]
-    assert {file.name: file.read_bytes().decode() for file in (lake / "raw/csv").iterdir()} == landed
+    copies = (lake / "raw/csv").iterdir()
+    assert {file.name: file.read_bytes().decode() for file in copies} == landed
 
 
 def test_an_empty_drop_folder_is_fine_but_a_missing_one_is_not(spark, drop, tmp_path):

@@ -1,4 +1,4 @@
-"""The join shapes give the rows of plain joins, shuffle as little as promised and split hot keys."""
+"""The join shapes give the rows of plain joins, shuffle little and split hot keys."""
 
 from __future__ import annotations
 

@@ -11,7 +11,7 @@ import pytest
 
 from marketloom.learning import queries
 from tests.comparing import assert_rows, rows_of, run_sql
-from tests.marketplace import customer, order
+from tests.marketplace import at, customer, order
 
 EXAMPLES = """
     select
@@ -83,10 +83,13 @@ def test_dissatisfaction_is_recognized_in_later_reviews(spark, large_dir):
 
 def test_review_risk_depends_on_the_words_of_the_whole_text(spark, folder_of):
     # The reviews are made up for this test.
-    past = [("1", "péssimo atraso"), ("5", "muito bom"), ("4", "bom")] * 5
-    later = ["péssimo atraso", " PÉSSIMO \n\t Atraso", "x " * 20_000 + "atraso", "x", ""]
-    rows = [(f"p{n}", "o", score, None, text, "2023-01-01 00:00:00", None) for n, (score, text) in enumerate(past)]
-    rows += [(f"r{n}", "o", "3", None, text, "2023-10-01 00:00:00", None) for n, text in enumerate(later)]
+    past = [("1", "p\u00e9ssimo atraso"), ("5", "muito bom"), ("4", "bom")] * 5
+    later = ["p\u00e9ssimo atraso", " PE\u0301SSIMO \n\t Atraso", "x " * 20_000 + "atraso", "x", ""]
+    written = [(*review, 0) for review in past] + [("3", text, 300) for text in later]
+    rows = [
+        (f"r{number}", "o", score, None, text, str(at(day)), None)
+        for number, (score, text, day) in enumerate(written)
+    ]
     scored = queries.review_text_model(spark, folder_of(raw_order_reviews=rows))
     plain, respelled, long, filler, blank = (row[-1] for row in rows_of(scored))
     assert plain == respelled > 0.5

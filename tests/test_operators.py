@@ -22,8 +22,9 @@ from tests.marketplace import amount
 @pytest.mark.parametrize("way", ["small", "small_and_large", "large"])
 def test_ordered_scan_equals_a_walk_through_each_group(spark, configure, way):
     rng = random.Random(1)
+    keys = ["hot"] * 8 + ["a", "b", None]
     rows = [
-        (rng.choice(["hot"] * 8 + ["a", "b", None]), step, rng.randint(-5, 5), rng.choice([None, step]))
+        (rng.choice(keys), step, rng.randint(-5, 5), rng.choice([None, step]))
         for step in rng.sample(range(1000), 120)
     ]
     expected = []
@@ -79,7 +80,7 @@ def test_repeated_pairs_equal_all_pairs_counted(spark, seed, layout):
     rng = random.Random(seed)
     sizes = [40, 25, 25, *(rng.randint(1, 5) for _ in range(60))]
     groups = {f"g{number}": rng.sample(range(50), size) for number, size in enumerate(sizes)}
-    shared = Counter(pair for members in groups.values() for pair in combinations(sorted(members), 2))
+    shared = Counter(pair for group in groups.values() for pair in combinations(sorted(group), 2))
     held = Counter(member for members in groups.values() for member in members)
     expected = [(a, b, count, held[a], held[b]) for (a, b), count in shared.items() if count > 1]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import partial
+from statistics import fmean
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -86,7 +87,8 @@ def test_status_windows_set_late_updates_aside(feed):
     changes = {Change.of(row) for row in UPDATES}
     late = {c for c in changes if c.received_at - c.changed_at > timedelta(hours=24)}
     counts = Counter((c.changed_at.replace(minute=0), c.status) for c in changes - late)
-    expected = [(hour, hour + timedelta(hours=1), status, n) for (hour, status), n in counts.items()]
+    hour = timedelta(hours=1)
+    expected = [(start, start + hour, status, n) for (start, status), n in counts.items()]
 
     first, second = halves(sorted(UPDATES, key=lambda row: Change.of(row).received_at))
     job = feed(StatusWindows, order_updates=[first, second + first[-20:]])
@@ -105,7 +107,8 @@ def test_latest_state_is_that_of_the_winning_update(feed):
 def test_alerts_are_raised_by_silence_and_withdrawn_by_late_updates(feed):
     def alerts_after(*steps):
         rows = [update(0, day, order(order_id, status=status)) for order_id, day, status in steps]
-        return rows_of(feed(StalledOrders, order_updates=[rows]).read().select("order_id", "moved_at"))
+        alerts = feed(StalledOrders, order_updates=[rows]).read()
+        return rows_of(alerts.select("order_id", "moved_at"))
 
     approvals = [(order_id, 1, "approved") for order_id in ("silent", "slow", "just in time")]
     assert alerts_after(*approvals, ("silent", 0, "shipped"), ("slow", 4, "approved")) == []
@@ -145,7 +148,7 @@ def test_delay_rates_follow_the_first_delivery_of_each_order(spark, feed, odd_di
             for days in range(7):
                 start = delivered_at.date() - timedelta(days)
                 windows[start, min(states[customer_id], default="unknown")].append(first.is_delayed)
-    expected = [(*key, len(late), sum(late), sum(late) / len(late)) for key, late in windows.items()]
+    expected = [(*key, len(late), sum(late), fmean(late)) for key, late in windows.items()]
 
     newest_first = sorted(UPDATES, key=lambda row: Change.of(row).changed_at, reverse=True)
     job = partial(StateDelayRates, staged=Staging.open(spark, odd_dir))

@@ -125,6 +125,12 @@ def test_there_are_no_more_clusters_than_distinct_points(spark):
     assert clusters.segments(fits).isEmpty()
 
 
+@pytest.mark.parametrize("monetary", [12.12, 63.98])
+def test_a_constant_metric_is_standardized_to_zero(spark, monetary):
+    customers = clusters_of(spark, [(recency, monetary) for recency in range(27)]).customers
+    assert {row.monetary_z for row in customers.collect()} == {0}
+
+
 def test_a_huge_outlier_does_not_hide_the_other_points(spark):
     clusters = clusters_of(spark, [(1, 0.01), (1, 0.02), (1, 0.03)] * 50 + [(1, 10**12)])
     sizes = Counter(row.segment for row in clusters.segments().collect())
@@ -152,5 +158,5 @@ def test_the_study_summarizes_the_tables_it_writes(spark, odd_dir, tmp_path):
         means = members[["recency", "frequency", "monetary"]].astype(float).mean()
         assert list(summary.loc[segment]) == pytest.approx([len(members), *means], abs=0.051)
 
-    rows = {"study_profile": 25, "study_coverage": 1, "study_rfm_histograms": 130, "study_elbow": 54}
-    assert {name: warehouse.read(name).count() for name in rows} == rows
+    rows = {"profile": 25, "coverage": 1, "rfm_statistics": 3, "rfm_histograms": 130, "elbow": 54}
+    assert {name: warehouse.read(f"study_{name}").count() for name in rows} == rows
