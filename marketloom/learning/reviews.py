@@ -6,11 +6,11 @@ past. Learning is thus a single aggregation, however many reviews there are.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import or_zero
+from marketloom.functions.text import folded
 from marketloom.learning.training import DEFAULT_CUTOFF, is_before
 from marketloom.models.staging import HIGHEST_LOW_SCORE
 from marketloom.session import checkpoint
@@ -29,13 +29,7 @@ _REVIEW = ("review_id", "order_id")
 
 def words(text: Column) -> Column:
     """The different words of a text, whatever its case, Unicode form and spacing."""
-
-    # Spark has no function for Unicode normalization.
-    @F.pandas_udf("string")
-    def fold(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFD").str.casefold().str.normalize("NFC")
-
-    return F.array_distinct(F.regexp_extract_all(fold(text), F.lit(_WORD), 0))
+    return F.array_distinct(F.regexp_extract_all(folded(text), F.lit(_WORD), 0))
 
 
 def predict_dissatisfaction(reviews: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.models.staging import Staging
-from marketloom.quality import amounts, audits, profiles, reviews, rules
+from marketloom.quality import amounts, audits, profiles, reviews, rules, spellings
 from marketloom.session import new_work_folder
 from marketloom.sources.inputs import InputTables
 from marketloom.sources.tables import Warehouse
@@ -52,6 +52,11 @@ def order_timeline_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.timeline_faults(Staging.open(spark, data_dir))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the statuses, types, categories and places that are spelled in an unusual way."""
+    return spellings.spelling_variants(Staging.open(spark, data_dir))
+
+
 def csv_quoting_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which archived CSV files hold records that a line-by-line reader would damage."""
     return audits.quoting_audit(InputTables(spark, data_dir).read("inbox_lines"))

@@ -19,6 +19,7 @@ from marketloom.sources.schemas import SOURCES, source_columns
 
 FILE_TEMPLATE = "{source}.*.csv"
 LINES_PER_SLICE = 10_000
+MAX_LISTED_FILES = 1000
 
 
 def file_patterns(template: str = FILE_TEMPLATE, **exceptions: str) -> dict[str, str]:
@@ -59,23 +60,38 @@ def _with_origin(lines: DataFrame) -> DataFrame:
 def file_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``record`` texts of each ``file_name``, without headers and empty lines.
 
-    ``lines`` must come straight from the files, so that its order is theirs. Most exports have
-    one record per line under the expected header; a first scan finds out, and spares those the
-    shuffle that joining lines takes.
+    ``lines`` must come straight from the files, so that its order is theirs. Most files have one
+    record per line under the expected header. A first scan finds the others, and unless they are
+    too many to list, only they take the shuffle that joining lines needs.
     """
-    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
     record = _without_line_end(F.col("line_text"))
     is_header = record.isin(",".join(columns), ",".join(f'"{name}"' for name in columns))
+    found = _irregular_files(lines, is_header).limit(MAX_LISTED_FILES + 1).collect()
+    irregular = [row.file_name for row in found]
 
+    def joined(some_lines: DataFrame) -> DataFrame:
+        # The numbers depend on how the files were split, so they are fixed before being read twice.
+        return join_lines(checkpoint(_numbered(some_lines)))
+
+    if len(irregular) > MAX_LISTED_FILES:
+        return joined(lines)
+    plain = lines.where(~is_header & (record != "")).select("file_name", record.alias("record"))
+    if not irregular:
+        return plain
+    is_irregular = F.col("file_name").isin(irregular)
+    return plain.where(~is_irregular).union(joined(lines.where(is_irregular)))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_no", F.monotonically_increasing_id())
+
+
+def _irregular_files(lines: DataFrame, is_header: Column) -> DataFrame:
     opening_line = F.when(F.col("slice") == 0, F.col("line_no"))
     starts_with_header = F.min(F.when(is_header, opening_line)).eqNullSafe(F.min(opening_line))
     is_plain = starts_with_header & (F.count_if(is_header) == 1) & (F.max(_odd_quotes()) == 0)
-    files = numbered.groupBy("file_name").agg(is_plain.alias("is_plain"))
-    if files.where(~F.col("is_plain")).isEmpty():
-        return lines.where(~is_header & (record != "")).select("file_name", record.alias("record"))
-
-    # Line numbers depend on how the files were split, so they are fixed before being read twice.
-    return join_lines(checkpoint(numbered))
+    files = _numbered(lines).groupBy("file_name").agg(is_plain.alias("is_plain"))
+    return files.where(~F.col("is_plain"))
 
 
 def archived_records(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from marketloom.plans import load
+from marketloom.sources import csv_records
 from marketloom.sources.csv_records import file_patterns, file_records, read_lines
 from marketloom.sources.landing import land_csv_files
 from marketloom.sources.schemas import SOURCES, UnknownTableError
@@ -57,6 +58,16 @@ def test_one_line_records_are_read_without_a_shuffle(spark, drop, quoting):
     assert "Exchange" not in final_plan(records)
 
 
+@pytest.mark.parametrize("listed_files", [1, 2])
+def test_plain_and_multi_line_files_load_together(drop, warehouse, monkeypatch, listed_files):
+    monkeypatch.setattr(csv_records, "MAX_LISTED_FILES", listed_files)
+    cities = {"customers.a b.csv": "one", "customers.c+d.csv": "t\nwo", "customers.%.csv": "\n"}
+    rows = {name: customer("c", "u", city=city) for name, city in cities.items()}
+    folder = drop({name: csv_text("customers", [row]) for name, row in rows.items()})
+    loaded = load.load_source(folder, warehouse, "customers")
+    assert_rows(loaded.collect(), [(name, *row) for name, row in rows.items()])
+
+
 def test_only_the_first_line_is_a_header_whatever_it_says(drop, warehouse):
     names = tuple(SOURCES["category_translation"])
     files = {

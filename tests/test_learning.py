@@ -9,6 +9,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from marketloom.definitions import sql_definition
 from marketloom.learning import queries
 from tests.comparing import assert_rows, rows_of, run_sql
 from tests.marketplace import at, customer, order
@@ -81,6 +82,19 @@ def test_dissatisfaction_is_recognized_in_later_reviews(spark, large_dir):
     assert area_under_roc(scored.risk, scored.is_low) >= 0.85
 
 
+def test_every_later_review_without_a_conflict_is_scored(spark, odd_dir):
+    sql = f"""
+        select review_id, order_id, review_score <= 2
+        from ({sql_definition("stg_order_reviews")})
+        where review_id is not null and order_id is not null
+        qualify count(*) over (partition by review_id, order_id) = 1
+            and comment_message is not null and created_at >= '2023-09-01'
+    """
+    scored = queries.review_text_model(spark, odd_dir).collect()
+    assert_rows((row[:3] for row in scored), run_sql(sql, odd_dir)[1])
+    assert scored and all(0 <= row.risk <= 1 for row in scored)
+
+
 def test_review_risk_depends_on_the_words_of_the_whole_text(spark, folder_of):
     # The reviews are made up for this test.
     past = [("1", "p\u00e9ssimo atraso"), ("5", "muito bom"), ("4", "bom")] * 5

@@ -72,6 +72,19 @@ def test_rejected_reviews_are_quarantined_whole(spark, folder_of, tmp_path):
     assert rows_of(quarantined) == [(*faulty, "date_in_score")]
 
 
+def test_unusual_spellings_point_to_the_usual_one(spark, folder_of):
+    usual = "s\N{LATIN SMALL LETTER A WITH TILDE}o lu"
+    variants = [" SAO \t Lu ", "sa\N{COMBINING TILDE}o lu"]
+    cities = [usual, usual, *variants, "saolu", None]
+    data = folder_of(
+        raw_customers=[customer("c", "u", None, city) for city in cities],
+        raw_orders=[order("o", status=status) for status in ("new", "New", "", " ", "", None)],
+    )
+    expected = [("raw_customers", "customer_city", city, usual, 1) for city in variants]
+    expected += [("raw_orders", "order_status", *pair, 1) for pair in [("new", "New"), (" ", "")]]
+    assert_rows(queries.spelling_variants(spark, data).collect(), expected)
+
+
 def review(number, message, created=CREATED, answered=ANSWERED):
     """A raw review with made-up ids and text."""
     return (f"{number:032x}", f"{number + 100:032x}", "4", None, message, created, answered)
