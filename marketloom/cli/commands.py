@@ -19,7 +19,7 @@ from marketloom.plans.load import inferred_schemas, load_report, load_sources, r
 from marketloom.plans.publish import publish_validated
 from marketloom.plans.study import run_study
 from marketloom.plans.transform import MartBuilder, control_totals
-from marketloom.quality.rules import run_rules
+from marketloom.quality.rules import STAGING_RULES, run_rules
 from marketloom.sources.csv_records import file_patterns
 from marketloom.sources.inputs import InputTables
 from marketloom.sources.jdbc import Database
@@ -49,7 +49,14 @@ STREAMS_WITH_TABLES = ("state_delay_rates", "customer_segments")
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Land, load and stage the CSV files and publish the marts; resume a run that stopped."""
     run_daily(
-        spark, args.drop, args.out, _rule(args), args.stop_after, args.retry_delay, _patterns(args)
+        spark,
+        args.drop,
+        args.out,
+        rule=_rule(args),
+        stop_after=args.stop_after,
+        retry_delay=args.retry_delay,
+        patterns=_patterns(args),
+        required_tests=STAGING_RULES if args.require_tests else (),
     )
 
 

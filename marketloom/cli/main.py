@@ -75,6 +75,9 @@ def _parser() -> ArgumentParser:
     daily.add_argument(
         "--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds before a retry"
     )
+    daily.add_argument(
+        "--require-tests", action="store_true", help="publish no mart if a quality test fails"
+    )
     add(commands.land, "drop", "out")
     _with_files(add(commands.load, "drop", "out"))
     add(commands.rejects, "data")

@@ -99,6 +99,7 @@ class KeyLayout:
         return join_on(keyed.distinct(), keys, key, how)
 
 
+# Safe for any data; for jobs in which a sample would cost more than it could save.
 SKEWED = KeyLayout(is_even=False)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.numbers import mean, ratio
 from marketloom.functions.orders import delay_days, delivery_days, has_delivery_outcome, is_delayed
 from marketloom.models.entities import delivered_orders, review_totals
+from marketloom.models.marts import with_customers
 from marketloom.models.staging import Staging
 from marketloom.operators.joins import join_on
 from marketloom.operators.layout import SKEWED, KeyLayout
@@ -45,14 +46,13 @@ def _with_sellers(orders: DataFrame, staged: Staging) -> DataFrame:
 
 
 def deliveries_by_state(staged: Staging) -> DataFrame:
-    """Delivered orders with ``is_delayed`` and their ``days``, per state of their customer."""
-    orders = (
-        staged.orders.where(has_delivery_outcome() & F.col("order_id").isNotNull())
-        .groupBy("order_id", "customer_id")
-        .agg(F.max(is_delayed()).alias("is_delayed"), F.max(delivery_days()).alias("days"))
+    """Delivered order rows with ``is_delayed`` and their ``days``, per state of their customer."""
+    orders, customers = map(staged.with_repeats, ("orders", "customers"))
+    outcomes = orders.where(has_delivery_outcome() & F.col("order_id").isNotNull()).select(
+        "order_id", "customer_id", is_delayed().alias("is_delayed"), delivery_days().alias("days")
     )
-    states = staged.customers.select("customer_id", F.col("state").alias("customer_state"))
-    return join_on(orders, states.distinct(), "customer_id", "left")
+    states = customers.select("customer_id", F.col("state").alias("customer_state"))
+    return with_customers(outcomes, states, staged.layout("orders", "customers"))
 
 
 def delay_by_customer_state(deliveries: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketloom.session import QUERY_DEFAULTS, set_defaults, temporary_defaults
+from marketloom.session import QUERY_DEFAULTS, is_local, set_defaults, temporary_defaults
 from marketloom.sources.changing_tables import KeyedTable
 from marketloom.sources.schemas import table_schema
 
@@ -81,7 +81,12 @@ class StreamJob(ABC):
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the stream, with a trigger such as ``processingTime="1 minute"``."""
         writer = self._writer().option("checkpointLocation", f"{self.folder}/progress")
-        with temporary_defaults(self.spark, STREAM_DEFAULTS):
+        defaults = dict(STREAM_DEFAULTS)
+        if is_local(self.spark):
+            # State partitions are never coalesced, and Spark's 200 would swamp a single machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(cores)
+        with temporary_defaults(self.spark, defaults):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
