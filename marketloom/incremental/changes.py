@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.models.staging import staged_columns
-from marketloom.operators.joins import join_on
 from marketloom.operators.layout import KeyLayout
 
 VERSION = ("changed_at", "update_id")
@@ -20,10 +19,7 @@ def staged_updates(updates: DataFrame) -> DataFrame:
 
 def winning_updates(updates: DataFrame) -> DataFrame:
     """One staged row per order: the whole order as its winning update left it."""
-    staged = staged_updates(updates)
-    values = [name for name in staged.columns if name not in ("order_id", *VERSION)]
-    winners = staged.groupBy("order_id").agg(F.max(F.struct(*VERSION, *values)).alias("winner"))
-    return winners.select("order_id", "winner.*").select(*staged.columns)
+    return _greatest_per_order(staged_updates(updates), *VERSION)
 
 
 def as_exported(orders: DataFrame) -> DataFrame:
@@ -33,15 +29,22 @@ def as_exported(orders: DataFrame) -> DataFrame:
     )
 
 
-def newer_than(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The winners that outrank the version under which their order is ``stored``."""
-    versions = stored.where(F.col("update_id").isNotNull())
-    versions = versions.select("order_id", F.struct(*VERSION).alias("stored")).distinct()
-    compared = join_on(winners, versions, "order_id", "left")
-    is_newer = F.col("stored").isNull() | (F.struct(*VERSION) > F.col("stored"))
-    return compared.where(is_newer).drop("stored")
+def newer_than(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The winning updates that outrank every version under which their order is ``stored``."""
+    versions = stored.where(F.col("update_id").isNotNull()).select("order_id", *VERSION)
+    contenders = staged_updates(updates).unionByName(
+        versions.withColumn("is_stored", F.lit(True)), allowMissingColumns=True
+    )
+    winners = _greatest_per_order(contenders, *VERSION, "is_stored")
+    return winners.where(F.col("is_stored").isNull()).drop("is_stored")
 
 
 def current_orders(orders: DataFrame, winners: DataFrame, layout: KeyLayout) -> DataFrame:
     """The staged orders, with each winner in place of all rows of its order."""
     return layout.exclude(orders, winners, "order_id").unionByName(winners.drop(*VERSION))
+
+
+def _greatest_per_order(rows: DataFrame, *ranking: str) -> DataFrame:
+    values = [name for name in rows.columns if name not in ("order_id", *ranking)]
+    winners = rows.groupBy("order_id").agg(F.max(F.struct(*ranking, *values)).alias("winner"))
+    return winners.select("order_id", "winner.*").select(*rows.columns)

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.incremental.changes import VERSION, as_exported, newer_than, winning_updates
+from marketloom.incremental.changes import VERSION, as_exported, newer_than
 from marketloom.models.marts import ORDER_MART_SOURCES, order_mart, staged_order_mart
 from marketloom.models.staging import Staging
+from marketloom.operators.joins import prefilter
 from marketloom.sources.changing_tables import KeyedTable
 from marketloom.sources.tables import Warehouse
 
@@ -34,11 +35,10 @@ class OrderTable:
     def apply(self, updates: DataFrame) -> None:
         """Insert the new orders of a batch and replace the changed ones; touch no others.
 
-        The changed orders are written out first, so that Spark plans with their true size and
-        matches a small batch against the large tables without shuffling those.
+        The changed orders are written out first, so that Spark plans with their true size.
         """
-        winners = newer_than(self.table.read(), winning_updates(updates))
-        changed = self._steps.write("incoming", winners)
+        stored = prefilter(self.table.stored_rows(), updates, ["order_id"])
+        changed = self._steps.write("incoming", newer_than(stored, updates))
         if not changed.isEmpty():
             self.table.merge(self._changed_rows(changed), replaced=changed)
 
@@ -66,11 +66,10 @@ class OrderMartTable(OrderTable):
     def _changed_rows(self, changed: DataFrame) -> DataFrame:
         related = ORDER_MART_SOURCES[1:]
         customers, items, payments = map(self._staged.with_repeats, related)
-        layout = self._staged.layout(*related, batch=changed)
         return order_mart(
             changed,
-            layout.restrict(customers, changed, "customer_id"),
-            layout.restrict(items, changed, "order_id"),
-            layout.restrict(payments, changed, "order_id"),
-            layout,
+            prefilter(customers, changed, ["customer_id"]),
+            prefilter(items, changed, ["order_id"]),
+            prefilter(payments, changed, ["order_id"]),
+            self._staged.layout(*related, batch=changed),
         )

@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketloom.operators.joins import join_null_safe
+from marketloom.operators.joins import join_null_safe, restrict_to, union_all
 from marketloom.sources.files import Folder
 from marketloom.sources.schemas import UnknownTableError
 from marketloom.sources.tables import Table, Version, no_rows
 
-COMPACTION_SHARE = 0.1
 COMPACTION_MIN_BYTES = 128 * 1024 * 1024
 
 _DELETED = "_deleted"
@@ -27,8 +26,9 @@ class KeyedTable:
 
     Changed keys are scattered over all files, so merging a batch in place would rewrite the whole
     table. Instead ``recent`` holds the current rows of the keys changed since ``base`` was
-    written, and is folded into ``base`` once it outgrows a share of it. Every step replaces just
-    one of the two, so a failure leaves the table as it was before that step.
+    written. It is folded into ``base`` once rewriting it batch after batch has cost as much as
+    that will. Every step replaces just one of the two, so a failure leaves the table as it was
+    before that step.
 
     ``schema`` is what reading gives before anything has been written.
     """
@@ -55,19 +55,16 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        base, recent = self._versions()
-        if recent is None:
-            if base is not None:
-                return self._base.read(base)
-            if self._schema is None:
-                raise UnknownTableError(f"no finished table at {self.path}")
-            return no_rows(self.spark, self._schema)
-        changed = self._recent.read(recent).where(~F.col(_DELETED)).drop(_DELETED)
-        return changed if base is None else self._unchanged(base, recent).unionByName(changed)
+        return self._current(wanted=None)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``wanted``."""
-        return join_null_safe(self.read(), self._keys(wanted), self.key, "semi")
+        """The current rows of the keys in ``wanted``. The others are scanned but not shuffled."""
+        return self._current(wanted)
+
+    def stored_rows(self) -> DataFrame:
+        """The current rows and some that they have replaced; unlike :meth:`read`, a plain scan."""
+        base, recent = self._versions()
+        return self._union(base and self._base.read(base), recent and self._changed(recent))
 
     def replace(self, rows: DataFrame) -> None:
         """Start over with ``rows``."""
@@ -88,7 +85,7 @@ class KeyedTable:
         if recent is not None:
             kept = join_null_safe(self._recent.read(recent), keys, self.key, "anti")
             changes = kept.unionByName(changes)
-        self._commit(changes.hint("rebalance"), base, _last_batch(base, recent))
+        self._commit(changes.hint("rebalance"), base, recent, _last_batch(base, recent))
 
     def accumulate(self, rows: DataFrame, aggregates: Sequence[Column], batch_id: int) -> None:
         """Combine ``rows`` with the stored row of each key, in a table with one row per key.
@@ -101,8 +98,7 @@ class KeyedTable:
             return
         combined = rows
         if base is not None:
-            unchanged = self._unchanged(base, recent)
-            touched = join_null_safe(unchanged, self._keys(rows), self.key, "semi")
+            touched = self._unchanged(base, recent, wanted=rows)
             combined = combined.unionByName(touched, allowMissingColumns=True)
         if recent is not None:
             combined = combined.unionByName(self._recent.read(recent), allowMissingColumns=True)
@@ -110,7 +106,7 @@ class KeyedTable:
         else:
             deleted = F.lit(False)
         totals = combined.groupBy(*self.key).agg(*aggregates, deleted.alias(_DELETED))
-        self._commit(totals, base, batch_id)
+        self._commit(totals, base, recent, batch_id)
 
     def compact(self) -> None:
         """Fold the recent changes into the base, leaving no outdated row in the current files."""
@@ -128,17 +124,43 @@ class KeyedTable:
     def _keys(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.key).distinct()
 
-    def _unchanged(self, base: Version, recent: Version | None) -> DataFrame:
-        rows = self._base.read(base)
+    def _current(self, wanted: DataFrame | None) -> DataFrame:
+        base, recent = self._versions()
+        return self._union(
+            base and self._unchanged(base, recent, wanted),
+            recent and self._only(self._changed(recent), wanted),
+        )
+
+    def _changed(self, recent: Version) -> DataFrame:
+        return self._recent.read(recent).where(~F.col(_DELETED)).drop(_DELETED)
+
+    def _union(self, *parts: DataFrame | None) -> DataFrame:
+        written = [part for part in parts if part is not None]
+        if written:
+            return union_all(written)
+        if self._schema is None:
+            raise UnknownTableError(f"no finished table at {self.path}")
+        return no_rows(self.spark, self._schema)
+
+    def _only(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+        return rows if wanted is None else restrict_to(rows, wanted, *self.key)
+
+    def _unchanged(
+        self, base: Version, recent: Version | None, wanted: DataFrame | None
+    ) -> DataFrame:
+        rows = self._only(self._base.read(base), wanted)
         if recent is None:
             return rows
         return join_null_safe(rows, self._keys(self._recent.read(recent)), self.key, "anti")
 
-    def _commit(self, changes: DataFrame, base: Version | None, batch_id: int) -> None:
-        notes = {"base": base and base.number, "batch_id": batch_id}
-        size = self._recent.size(self._recent.replace(changes, notes=notes))
-        if size > self._compaction_min_bytes:
-            if base is None or size > COMPACTION_SHARE * self._base.size(base):
+    def _commit(
+        self, changes: DataFrame, base: Version | None, recent: Version | None, batch_id: int
+    ) -> None:
+        earlier = recent.notes["earlier_bytes"] + self._recent.size(recent) if recent else 0
+        notes = {"base": base and base.number, "batch_id": batch_id, "earlier_bytes": earlier}
+        written = earlier + self._recent.size(self._recent.replace(changes, notes=notes))
+        if written > self._compaction_min_bytes:
+            if base is None or written > self._base.size(base):
                 self.compact()
 
 

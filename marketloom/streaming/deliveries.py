@@ -13,7 +13,7 @@ from marketloom.functions.times import SECONDS_PER_HOUR, epoch_seconds, hours
 from marketloom.incremental.changes import VERSION, staged_updates
 from marketloom.models.entities import or_unknown, settle
 from marketloom.models.staging import Staging, has_valid_score, staged_columns
-from marketloom.operators.joins import join_on, restrict_to
+from marketloom.operators.joins import join_on, prefilter
 from marketloom.session import cached
 from marketloom.sources.files import Folder
 from marketloom.sources.tables import no_rows
@@ -115,7 +115,7 @@ class StateDelayRates(MergingJob):
         return firsts.select("order_id", "first.*").drop(*VERSION)
 
     def _merge(self, changes: DataFrame, batch_id: int) -> None:
-        states = restrict_to(settle(self._customers, "customer_id"), changes, "customer_id")
+        states = settle(prefilter(self._customers, changes, ["customer_id"]), "customer_id")
         located = join_on(changes, states, "customer_id", "left").select(
             "order_id", "delivery_date", "is_delayed", or_unknown("state").alias("customer_state")
         )

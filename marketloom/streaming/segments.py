@@ -10,6 +10,7 @@ from marketloom.functions.orders import is_completed
 from marketloom.functions.segments import STANDARD_RULE, SegmentRule
 from marketloom.models import marts
 from marketloom.models.staging import Staging, staged_columns
+from marketloom.operators.joins import prefilter
 from marketloom.streaming.jobs import MergingJob, first_sightings
 
 
@@ -45,8 +46,8 @@ class CustomerSegments(MergingJob):
 
     def _merge(self, changes: DataFrame, batch_id: int) -> None:
         layout = self._staged.layout("customers", "order_payments", batch=changes)
-        customers = layout.restrict(self._staged.with_repeats("customers"), changes, "customer_id")
-        payments = layout.restrict(self._staged.with_repeats("order_payments"), changes, "order_id")
+        customers = prefilter(self._staged.with_repeats("customers"), changes, ["customer_id"])
+        payments = prefilter(self._staged.with_repeats("order_payments"), changes, ["order_id"])
         added = marts.customer_totals(marts.paid_order_rows(changes, customers, payments, layout))
         totals = [
             F.max("last_ordered_at").alias("last_ordered_at"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.models import marts
 from marketloom.models.staging import Staging
-from marketloom.operators.joins import join_on
+from marketloom.operators.joins import join_on, prefilter, restrict_to
 from marketloom.operators.layout import (
     LAYOUT_SETTING,
     SKEWED,
@@ -79,6 +79,18 @@ def test_several_figures_are_attached(layout, left, right):
     assert rows_of(layout.attach(left, "key", sums, counts)) == rows_of(plain)
 
 
+@pytest.mark.parametrize(("words", "most_others"), [(1, 19_000), (256, 1500), (2**22, 2)])
+def test_prefilter_keeps_every_wanted_row_and_few_others(spark, words, most_others):
+    wanted = spark.range(1000).selectExpr("int(id) AS id")
+    kept = {row.id for row in prefilter(spark.range(20_000), wanted, ["id"], words).collect()}
+    assert kept >= set(range(1000))
+    assert len(kept) - 1000 <= most_others
+
+
+def test_restricting_takes_null_as_a_key(left, right):
+    assert rows_of(restrict_to(left, right, "key")) == rows_of(left.where("NOT key <=> 'b'"))
+
+
 def test_different_values_give_distinct_aggregates(left, right):
     rows = left.join(right, "key", "left")
     apart = different_values(rows, "key", ["x", "y"]).groupBy("key").agg(F.sum("x"), F.count("y"))

@@ -73,7 +73,7 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, min_bytes):
         return [(key, n) for key, values in groups.items() for n in values]
 
     table = KeyedTable(spark, str(tmp_path), ["key"], compaction_min_bytes=min_bytes)
-    table.replace(spark.createDataFrame(flat(expected), SCHEMA))
+    table.replace(spark.createDataFrame(flat(expected), SCHEMA).coalesce(1))
     for _ in range(4):
         changes = {key: rng.sample(range(9), rng.randrange(3)) for key in rng.sample(keys, 4)}
         replaced = spark.createDataFrame([(key,) for key in changes], "key string")
@@ -81,6 +81,12 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, min_bytes):
         expected.update(changes)
         assert_rows(table.read().collect(), flat(expected))
 
+    wanted = spark.createDataFrame([(key,) for key in keys[:4]], "key string")
+    looked_up = [row for row in flat(expected) if row[0] in keys[:4]]
+    assert_rows(table.lookup(wanted).collect(), looked_up)
+    was_compacted = Table(spark, str(tmp_path / "base")).current().number > 1
+    assert was_compacted == (min_bytes == 0)
+
 
 @compaction
 def test_a_repeated_batch_is_added_once(spark, tmp_path, min_bytes):
