@@ -26,8 +26,8 @@ class KeyedTable:
 
     Changed keys are scattered over all files, so merging a batch in place would rewrite the whole
     table. Instead ``recent`` holds the current rows of the keys changed since ``base`` was
-    written. It is folded into ``base`` once rewriting it batch after batch has cost as much as
-    that will. Every step replaces just one of the two, so a failure leaves the table as it was
+    written. Each batch rewrites it, and once those rewrites add up to the size of ``base``, it is
+    folded in. Every step replaces just one of the two, so a failure leaves the table as it was
     before that step.
 
     ``schema`` is what reading gives before anything has been written.
@@ -64,7 +64,10 @@ class KeyedTable:
     def stored_rows(self) -> DataFrame:
         """The current rows and some that they have replaced; unlike :meth:`read`, a plain scan."""
         base, recent = self._versions()
-        return self._union(base and self._base.read(base), recent and self._changed(recent))
+        return self._union(
+            self._base.read(base) if base else None,
+            self._changed(recent) if recent else None,
+        )
 
     def replace(self, rows: DataFrame) -> None:
         """Start over with ``rows``."""
@@ -127,8 +130,8 @@ class KeyedTable:
     def _current(self, wanted: DataFrame | None) -> DataFrame:
         base, recent = self._versions()
         return self._union(
-            base and self._unchanged(base, recent, wanted),
-            recent and self._only(self._changed(recent), wanted),
+            self._unchanged(base, recent, wanted) if base else None,
+            self._only(self._changed(recent), wanted) if recent else None,
         )
 
     def _changed(self, recent: Version) -> DataFrame:

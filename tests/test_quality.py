@@ -128,3 +128,10 @@ def test_pieces_stored_far_apart_are_kept_but_not_guessed_together(spark, folder
         ("missing_head", " second"),
         ("missing_tail", "first"),
     ]
+
+
+def test_chance_neighbours_in_a_reordered_file_are_not_joined(spark, folder_of):
+    heads, tails = zip(*(split(review(number, f"start\n end {number}")) for number in range(4)))
+    stored = [*tails[1:], *heads, tails[0]]
+    repaired = queries.repair_shifted_reviews(spark, folder_of(raw_order_reviews=stored))
+    assert rows_of(repaired.groupBy("repair").count()) == [("missing_head", 4), ("missing_tail", 4)]
