@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.operators.joins import restrict_to
+from marketloom.operators.layout import SKEWED, KeyLayout, sampled_layout
 from marketloom.operators.ordered import OrderedScan
 from marketloom.sources.changing_tables import BatchLog, KeyedTable
 
@@ -16,19 +17,21 @@ _VERSIONS = (
 )
 
 
-def status_versions(updates: DataFrame) -> DataFrame:
+def status_versions(updates: DataFrame, layout: KeyLayout = SKEWED) -> DataFrame:
     """One row per run of equal statuses of an order; at one instant the greatest id counts."""
+
+    def with_neighbours(rows: DataFrame, column: str) -> DataFrame:
+        scan = OrderedScan(["order_id"], ["changed_at"], neighbours=[column])
+        return scan.over_whole_groups(rows) if layout.is_even else scan.over_small_groups(rows)
+
     instants = (
-        updates.where(F.col("order_id").isNotNull())
+        layout.gather(updates, "order_id")
         .groupBy("order_id", "changed_at")
         .agg(F.max_by("order_status", "update_id").alias("order_status"))
     )
-    compared = OrderedScan(["order_id"], ["changed_at"], neighbours=["order_status"])
-    numbered = OrderedScan(["order_id"], ["changed_at"], neighbours=["changed_at"])
-
     continues = F.col("order_status").eqNullSafe(F.col("previous_order_status"))
-    starts = compared.over_small_groups(instants).where((F.col("position") == 1) | ~continues)
-    return numbered.over_small_groups(starts.select(*instants.columns)).select(
+    starts = with_neighbours(instants, "order_status").where((F.col("position") == 1) | ~continues)
+    return with_neighbours(starts.select(*instants.columns), "changed_at").select(
         "order_id",
         F.col("position").cast("int").alias("version_no"),
         "order_status",
@@ -52,8 +55,10 @@ class StatusHistory:
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         """Merge a batch. A batch that is applied again must keep its id."""
         logged = self._changes.append(updates.dropna(subset="order_id"), batch_id, distinct=True)
-        changes = restrict_to(self._changes.read(), logged, "order_id")
-        self.table.merge(status_versions(changes), replaced=logged)
+        known = self._changes.read()
+        layout = sampled_layout([known.select("order_id")])
+        versions = status_versions(restrict_to(known, logged, "order_id"), layout)
+        self.table.merge(versions, replaced=logged)
 
     def read(self) -> DataFrame:
         """All versions of all orders."""

@@ -13,7 +13,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.numbers import mean
 from marketloom.functions.orders import delivery_days, is_delayed, is_delivered
 from marketloom.functions.times import fractional_hours
 from marketloom.learning.training import DEFAULT_CUTOFF, is_before
@@ -100,16 +99,17 @@ def _examples(staged: Staging) -> DataFrame:
 
 
 def _parcels(staged: Staging) -> DataFrame:
+    """What each order's items say about it; all are extremes, which replayed rows cannot move."""
     weights = entities.settle(staged.products.select("product_id", "weight_g"), "product_id")
-    items = join_on(staged.order_items, weights, "product_id", "left")
+    items = join_on(staged.with_repeats("order_items"), weights, "product_id", "left")
     items = join_on(items, entities.sellers(staged), "seller_id", "left")
     return items.groupBy("order_id").agg(
         (F.min("seller_id") != F.max("seller_id")).alias("several_sellers"),
         F.min("seller_state").alias("seller_state"),
         (F.min("seller_state") == F.max("seller_state")).alias("one_origin"),
         F.max("shipping_limit_date").alias("deadline"),
-        mean("freight_value").alias("freight"),
-        mean("weight_g").alias("weight"),
+        F.max("freight_value").alias("freight"),
+        F.max("weight_g").alias("weight"),
     )
 
 

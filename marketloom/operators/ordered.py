@@ -39,6 +39,10 @@ class OrderedScan:
     sums: Sequence[str] = ()
     neighbours: Sequence[str] = ()
 
+    def over_whole_groups(self, rows: DataFrame) -> DataFrame:
+        """Scan groups that are known to fit in one task each."""
+        return rows.withColumns(self._within(self.keys))
+
     def over_small_groups(self, rows: DataFrame) -> DataFrame:
         """Scan groups that are small as a rule; only those found to be large are sliced."""
         limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
@@ -46,12 +50,11 @@ class OrderedScan:
         sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
         large = sizes.where(F.col("_rows") > limit).drop("_rows")
         if large.isEmpty():
-            return rows.withColumns(self._within(self.keys))
+            return self.over_whole_groups(rows)
         large = checkpoint(large)
         small_rows = join_null_safe(rows, large, self.keys, "anti")
         large_rows = join_null_safe(rows, large, self.keys, "semi")
-        scanned = small_rows.withColumns(self._within(self.keys))
-        return scanned.unionByName(self.over_large_groups(large_rows))
+        return self.over_whole_groups(small_rows).unionByName(self.over_large_groups(large_rows))
 
     def over_large_groups(self, rows: DataFrame) -> DataFrame:
         """Scan a few large groups, or the whole table when there are no keys.

@@ -50,14 +50,17 @@ def freight_by_distance(staged: Staging, band_km: int = BAND_KM) -> DataFrame:
     customers = located(entities.customers(staged), "customer")
     sellers = located(entities.sellers(staged), "seller")
     orders = join_on(entities.delivered_orders(staged), customers, "customer_id", "left")
-    items = join_on(join_on(staged.order_items, sellers, "seller_id", "left"), orders, "order_id")
+    orders = orders.select("order_id", "customer_place", is_delayed().alias("is_delayed"))
+    layout = staged.layout("order_items")
+    items = layout.join(entities.items(staged, layout), orders, "order_id")
     return (
-        items.withColumn("km", great_circle_km(F.col("seller_place"), F.col("customer_place")))
+        join_on(items, sellers, "seller_id", "left")
+        .withColumn("km", great_circle_km(F.col("seller_place"), F.col("customer_place")))
         .groupBy((F.floor(F.col("km") / band_km) * band_km).cast("int").alias("band_km"))
         .agg(
             F.count("*").alias("item_count"),
             F.avg("km").alias("avg_km"),
             mean("freight_value").alias("avg_freight"),
-            F.count_if(is_delayed()).alias("delayed_items"),
+            F.count_if("is_delayed").alias("delayed_items"),
         )
     )

@@ -17,6 +17,7 @@ from marketloom.operators.layout import (
 )
 from marketloom.session import SettingError
 from tests.comparing import final_plan, rows_of
+from tests.marketplace import item
 
 layouts = pytest.mark.parametrize("layout", [KeyLayout(is_even=True), SKEWED], ids=repr)
 
@@ -104,6 +105,13 @@ def test_sample_finds_a_hot_key_but_overlooks_nulls(spark):
     assert sampled_layout([keyed(spark, "hot", count=0).select("key")]).is_even
 
 
+def test_a_large_group_of_copies_collapses_before_it_is_joined(spark, staging_of):
+    staged = staging_of(raw_order_items=[item("replayed")] * 5000 + [item("other")])
+    wanted = spark.sql("SELECT 'replayed' AS order_id")
+    kept = staged.layout("order_items").restrict(staged.raw("order_items"), wanted, "order_id")
+    assert rows_of(kept) == [item("replayed")]
+
+
 def test_layout_can_be_set_instead_of_sampled(spark, configure):
     hot = keyed(spark, "hot").select("key")
     configure(LAYOUT_SETTING, "even")
