@@ -15,21 +15,32 @@ from marketloom.session import QUERY_DEFAULTS, is_local, set_defaults, temporary
 from marketloom.sources.changing_tables import KeyedTable
 from marketloom.sources.schemas import table_schema
 
-STREAM_DEFAULTS = {
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_ROCKSDB_DEFAULTS = {
     # Rows may come again at any time, so state grows with the data and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in the state would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # One store per partition of a join instead of four.
+    # One store per partition of a join instead of four, which only RocksDB supports.
     "spark.sql.streaming.join.stateFormatVersion": "3",
-    # No job waits for a watermark to emit rows, so batches without data would be wasted.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
+def stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings that a stream starts with, unless the session has chosen others."""
+    # No job waits for a watermark to emit rows, so batches without data would be wasted.
+    defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if spark.conf.get(STATE_STORE_SETTING, ROCKSDB) == ROCKSDB:
+        defaults |= _ROCKSDB_DEFAULTS
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return defaults
+
+
 def watch_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -81,12 +92,7 @@ class StreamJob(ABC):
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the stream, with a trigger such as ``processingTime="1 minute"``."""
         writer = self._writer().option("checkpointLocation", f"{self.folder}/progress")
-        defaults = dict(STREAM_DEFAULTS)
-        if is_local(self.spark):
-            # State partitions are never coalesced, and Spark's 200 would swamp a single machine.
-            cores = self.spark.sparkContext.defaultParallelism
-            defaults["spark.sql.shuffle.partitions"] = str(cores)
-        with temporary_defaults(self.spark, defaults):
+        with temporary_defaults(self.spark, stream_defaults(self.spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:

@@ -61,6 +61,17 @@ def test_a_day_from_the_files_to_a_database(spark, run, drop, tmp_path, monkeypa
     assert database.read_table(spark, "dashboard").count() == 4
 
 
+def test_the_stages_can_be_run_one_by_one(spark, run, drop, tmp_path):
+    out, names = tmp_path / "out", ["--files", "shop_{source}.csv"]
+    assert "raw/csv/paid.csv" in run("land", drop, out)
+    assert "timestamp|" in run("infer", out / "raw/csv", *names)
+    assert "rejected_count" in run("load", out / "raw/csv", out, *names)
+    assert "control_total" in run("build", out, out)
+    assert "avg_monetary" in run("study", out, out)
+    run("publish", out, out)
+    assert Warehouse(spark, str(out)).read("mart_orders").count() == 1
+
+
 def test_failed_quality_tests_set_the_exit_status(run, odd_dir):
     assert "false" in run("check", odd_dir, status=1)
 

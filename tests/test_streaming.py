@@ -14,7 +14,7 @@ from marketloom.definitions import sql_definition
 from marketloom.models.staging import Staging
 from marketloom.streaming.deliveries import DeliveryReviews, StateDelayRates
 from marketloom.streaming.items import CsvIngest, SellerSales
-from marketloom.streaming.jobs import MergingJob, watch_table
+from marketloom.streaming.jobs import ROCKSDB, STATE_STORE_SETTING, MergingJob, watch_table
 from marketloom.streaming.segments import CustomerSegments
 from marketloom.streaming.updates import LatestOrderState, StalledOrders, StatusWindows
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -117,7 +117,10 @@ def test_alerts_are_raised_by_silence_and_withdrawn_by_late_updates(feed):
     assert alerts_after(*late_news) == [("silent", None), ("slow", at(4.5))]
 
 
-def test_reviews_within_a_week_match_whichever_side_comes_first(feed):
+@pytest.mark.parametrize("store", ["RocksDB", "HDFSBacked"])
+def test_reviews_within_a_week_match_whichever_side_comes_first(feed, configure, store):
+    configure(STATE_STORE_SETTING, ROCKSDB.replace("RocksDB", store))
+
     def review(review_id, order_id, day, score="3"):
         return (review_id, order_id, score, None, None, None, str(at(day)))
 
