@@ -35,3 +35,9 @@ def parse_sql(column: str, data_type: str) -> str:
 def parse_time(column: str) -> Column:
     """A real time written ``yyyy-MM-dd HH:mm:ss``, else null."""
     return F.expr(parse_sql(column, "timestamp_ntz"))
+
+
+def require_time(column: str) -> Column:
+    """Like :func:`parse_time`, but text that is no such time fails the job."""
+    complaint = F.raise_error(F.concat(F.lit(f"{column} is not a time: "), column))
+    return F.when(F.col(column).isNotNull(), F.coalesce(parse_time(column), complaint))

@@ -49,12 +49,12 @@ def sellers(staged: Staging) -> DataFrame:
 
 def items(staged: Staging, layout: KeyLayout) -> DataFrame:
     """The staged items that name an order, laid out by it."""
-    return layout.distinct(staged.with_repeats("order_items"), "order_id")
+    return layout.of("order_items").distinct(staged.with_repeats("order_items"), "order_id")
 
 
 def payments(staged: Staging, layout: KeyLayout) -> DataFrame:
     """The staged payments that name an order, laid out by it."""
-    return layout.distinct(staged.with_repeats("order_payments"), "order_id")
+    return layout.of("order_payments").distinct(staged.with_repeats("order_payments"), "order_id")
 
 
 def amounts_paid(staged: Staging, layout: KeyLayout) -> DataFrame:
@@ -66,7 +66,7 @@ def amounts_paid(staged: Staging, layout: KeyLayout) -> DataFrame:
 def review_totals(staged: Staging, layout: KeyLayout) -> DataFrame:
     """Per order, its ``reviews``, their ``score_sum`` and the ``low_reviews`` among them."""
     scores = staged.scored_reviews().select("review_id", "order_id", "review_score")
-    reviews = layout.distinct(scores, "order_id")
+    reviews = layout.of("order_reviews").distinct(scores, "order_id")
     return reviews.groupBy("order_id").agg(
         F.count("*").alias("reviews"),
         F.sum("review_score").alias("score_sum"),
@@ -88,10 +88,18 @@ def with_category(rows: DataFrame, staged: Staging) -> DataFrame:
 
 
 def item_facts(staged: Staging) -> DataFrame:
-    """One wide row per staged item, with its order, customer, seller and category."""
-    orders = join_on(settle(staged.orders, "order_id"), customers(staged), "customer_id", "left")
-    rows = join_on(staged.order_items, sellers(staged), "seller_id", "left")
-    return join_on(with_category(rows, staged), orders, "order_id", "left").select(
+    """One wide row per staged item, with its order, customer, seller and category.
+
+    One shuffle of the items serves to remove their repeats and to join their orders. Sellers and
+    products are often hot, so those joins stay splittable.
+    """
+    layout = staged.layout("orders", "order_items")
+    settled = settle(staged.with_repeats("orders"), "order_id")
+    orders = layout.of("orders").attach(settled, "customer_id", customers(staged))
+    rows = layout.of("order_items").join(items(staged, layout), orders, "order_id", "left")
+    orderless = staged.order_items.where(F.col("order_id").isNull())
+    rows = rows.unionByName(orderless, allowMissingColumns=True)
+    return with_category(join_on(rows, sellers(staged), "seller_id", "left"), staged).select(
         "order_id",
         "order_item_id",
         "product_id",

@@ -66,7 +66,7 @@ def item_totals(items: DataFrame) -> DataFrame:
 
 def with_customers(orders: DataFrame, customers: DataFrame, layout: KeyLayout) -> DataFrame:
     """Each order row once per row of its customer, or once with nulls."""
-    return layout.left_join_distinct(orders, customers, "customer_id")
+    return layout.of("orders", "customers").left_join_distinct(orders, customers, "customer_id")
 
 
 def paid_order_rows(
@@ -74,9 +74,9 @@ def paid_order_rows(
 ) -> DataFrame:
     """The completed order rows, with their customer and their ``total_payment``."""
     total = money(F.sum_distinct("payment_value")).alias("total_payment")
-    totals = layout.gather(payments, "order_id").groupBy("order_id").agg(total)
+    totals = layout.of("order_payments").gather(payments, "order_id").groupBy("order_id").agg(total)
     rows = with_customers(orders.where(is_completed()), customers, layout)
-    return layout.attach(rows, "order_id", totals)
+    return layout.of("orders", "customers").attach(rows, "order_id", totals)
 
 
 def order_mart(
@@ -91,11 +91,11 @@ def order_mart(
     Any further columns of ``orders`` follow those of the mart.
     """
     further = [name for name in orders.columns if name not in ORDER_MART_COLUMNS]
-    rows = layout.attach(
+    rows = layout.of("orders", "customers").attach(
         with_customers(orders, customers, layout),
         "order_id",
-        payment_totals(layout.gather(payments, "order_id")),
-        item_totals(layout.gather(items, "order_id")),
+        payment_totals(layout.of("order_payments").gather(payments, "order_id")),
+        item_totals(layout.of("order_items").gather(items, "order_id")),
     )
     return rows.withColumn("is_delayed", is_delayed()).select(*ORDER_MART_COLUMNS, *further)
 
@@ -187,7 +187,7 @@ def staged_delivery_mart(staged: Staging) -> DataFrame:
 def _item_sellers(staged: Staging, layout: KeyLayout) -> DataFrame:
     """The ``order_id`` of each item, once per row of its seller or once with nulls."""
     raw_items = staged.with_repeats("order_items")
-    items = layout.distinct(raw_items, "order_id").select("order_id", "seller_id")
+    items = layout.of("order_items").distinct(raw_items, "order_id").select("order_id", "seller_id")
     sellers = staged.sellers.select("seller_id", F.col("seller_id").alias("known_seller"), "state")
-    rows = layout.look_up(items, sellers, "seller_id", raw_items)
+    rows = layout.of("sellers").look_up(items, sellers, "seller_id", raw_items)
     return rows.selectExpr("order_id", "known_seller AS seller_id", "state AS seller_state")

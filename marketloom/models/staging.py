@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.parsing import parse_time
+from marketloom.functions.parsing import parse_time, require_time
 from marketloom.operators.layout import KeyLayout, sampled_layout
 from marketloom.sources.inputs import InputTables
 from marketloom.sources.schemas import SOURCES, UnknownTableError, raw_table
@@ -84,16 +84,20 @@ def staged_columns(source: str) -> list[Column]:
 
 
 class Staging:
-    """The eight staging models over the raw tables that ``read_raw`` finds by name."""
+    """The eight staging models over the raw tables that ``read_raw`` finds by name.
 
-    def __init__(self, read_raw: Callable[[str], DataFrame]) -> None:
+    A staged review's unreadable time becomes null, or with ``strict`` fails the job that reads it.
+    """
+
+    def __init__(self, read_raw: Callable[[str], DataFrame], strict: bool = False) -> None:
         self._read_raw = read_raw
+        self._strict = strict
         self._raw: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> Staging:
+    def open(cls, spark: SparkSession, data_dir: str, strict: bool = False) -> Staging:
         """Stage the raw tables of a data folder."""
-        return cls(InputTables(spark, data_dir).read)
+        return cls(InputTables(spark, data_dir).read, strict)
 
     def raw(self, source: str) -> DataFrame:
         """The declared columns of a source's raw table, repeats included."""
@@ -106,11 +110,12 @@ class Staging:
         return self.raw(source).withColumnsRenamed(dict(STAGED_NAMES[source]))
 
     def scored_reviews(self) -> DataFrame:
-        """The reviews with a valid score, repeats included. An unreadable time becomes null."""
+        """The reviews with a valid score, repeats included."""
+        read_time = require_time if self._strict else parse_time
         typed = {
             "review_score": F.col("review_score").try_cast("int"),
-            "created_at": parse_time("created_at"),
-            "answered_at": parse_time("answered_at"),
+            "created_at": read_time("created_at"),
+            "answered_at": read_time("answered_at"),
         }
         return self.with_repeats("order_reviews").where(has_valid_score()).withColumns(typed)
 
@@ -119,10 +124,12 @@ class Staging:
 
         ``batch`` holds order rows from elsewhere that will be joined to them.
         """
-        columns = [self.raw(name).select(key) for name in sources for key in SPARSE_KEYS[name]]
+        tables = [(name, self.raw(name)) for name in sources]
         if batch is not None:
-            columns += [batch.select(key) for key in SPARSE_KEYS["orders"]]
-        return sampled_layout(columns)
+            tables.append(("orders", batch))
+        keyed = [(name, rows.select(key)) for name, rows in tables for key in SPARSE_KEYS[name]]
+        names, columns = zip(*keyed)
+        return sampled_layout(columns, names)
 
     def model_with_repeats(self, name: str) -> DataFrame:
         """The rows of a staging model before its replayed rows are removed."""

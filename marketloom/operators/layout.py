@@ -9,7 +9,7 @@ pre-aggregates or can be split. Both layouts give the same rows.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,7 @@ LAYOUT_CHOICES = ("sampled", "even", "skewed")
 SAMPLE_SHARE = 0.01
 SAMPLE_SEED = 42
 
-# A value is hot when it would fill a shuffle partition, or holds this share of all sampled rows.
+# A value is hot when it would fill a shuffle partition, or holds this share of its own column.
 HOT_SHARE = 0.01
 
 # Fewer sampled rows of one value than this say nothing, and cannot burden a task.
@@ -37,10 +37,17 @@ MIN_HOT_SAMPLE = 10
 class KeyLayout:
     """Gathers and joins rows by the keys that :func:`sampled_layout` was shown.
 
-    Null keys never match.
+    Null keys never match. ``hot_tables`` names the tables with a hot key, if they are known.
     """
 
     is_even: bool
+    hot_tables: frozenset[str] | None = None
+
+    def of(self, *tables: str) -> KeyLayout:
+        """The layout for a step that takes rows only from these tables."""
+        if self.hot_tables is None:
+            return self
+        return KeyLayout(is_even=self.hot_tables.isdisjoint(tables))
 
     def gather(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows that have a ``key``, laid out for any number of steps that group by it."""
@@ -51,9 +58,9 @@ class KeyLayout:
         """Like :meth:`gather`, without repeated rows."""
         return self.gather(rows, key).distinct()
 
-    def join(self, left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-        """An inner join."""
-        return left.join(right, key) if self.is_even else join_on(left, right, key)
+    def join(self, left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """An inner join, or a left join of gathered rows to at most one row per key."""
+        return left.join(right, key, how) if self.is_even else join_on(left, right, key, how)
 
     def restrict(self, rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` occurs in ``wanted``, with or without their repeats."""
@@ -103,12 +110,16 @@ class KeyLayout:
 SKEWED = KeyLayout(is_even=False)
 
 
-def sampled_layout(key_columns: Iterable[DataFrame]) -> KeyLayout:
+def sampled_layout(key_columns: Iterable[DataFrame], tables: Sequence[str] = ()) -> KeyLayout:
     """The layout that suits the values of some one-column frames; this runs a Spark job.
 
+    Each column is judged against its own row count. ``tables`` may name the table of each.
     Setting ``spark.marketloom.keyLayout`` to ``even`` or ``skewed`` saves the sample.
     """
-    values = union_all(column.toDF("value") for column in key_columns)
+    values = union_all(
+        column.toDF("value").withColumn("column_no", F.lit(number))
+        for number, column in enumerate(key_columns)
+    )
     settings = values.sparkSession.conf
     choice = settings.get(LAYOUT_SETTING, "sampled")
     if choice not in LAYOUT_CHOICES:
@@ -116,13 +127,13 @@ def sampled_layout(key_columns: Iterable[DataFrame]) -> KeyLayout:
     if choice != "sampled":
         return KeyLayout(choice == "even")
 
-    counts = values.sample(SAMPLE_SHARE, SAMPLE_SEED).dropna().groupBy("value").count()
-    most, total = counts.agg(F.max("count"), F.sum("count")).first()
+    counts = values.sample(SAMPLE_SHARE, SAMPLE_SEED).dropna().groupBy("column_no", "value").count()
     share = min(HOT_SHARE, 1 / int(settings.get("spark.sql.shuffle.partitions")))
-    if most and most >= max(MIN_HOT_SAMPLE, share * total):
-        log.info("one key holds %d of %d sampled rows; spreading each step out", most, total)
-        return SKEWED
-    return KeyLayout(is_even=True)
+    found = counts.groupBy("column_no").agg(F.max("count"), F.sum("count")).collect()
+    hot = [number for number, most, total in found if most >= max(MIN_HOT_SAMPLE, share * total)]
+    if hot:
+        log.info("%d of the sampled columns have a hot key; spreading their steps out", len(hot))
+    return KeyLayout(not hot, frozenset(tables[number] for number in hot) if tables else None)
 
 
 def different_values(rows: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:

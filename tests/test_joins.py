@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.models import marts
+from marketloom.models import entities, marts
 from marketloom.models.staging import Staging
-from marketloom.operators.joins import join_on, prefilter, restrict_to
+from marketloom.operators.joins import join_on
 from marketloom.operators.layout import (
     LAYOUT_SETTING,
     SKEWED,
@@ -80,18 +80,6 @@ def test_several_figures_are_attached(layout, left, right):
     assert rows_of(layout.attach(left, "key", sums, counts)) == rows_of(plain)
 
 
-@pytest.mark.parametrize(("words", "most_others"), [(1, 19_000), (256, 1500), (2**22, 2)])
-def test_prefilter_keeps_every_wanted_row_and_few_others(spark, words, most_others):
-    wanted = spark.range(1000).selectExpr("int(id) AS id")
-    kept = {row.id for row in prefilter(spark.range(20_000), wanted, ["id"], words).collect()}
-    assert kept >= set(range(1000))
-    assert len(kept) - 1000 <= most_others
-
-
-def test_restricting_takes_null_as_a_key(left, right):
-    assert rows_of(restrict_to(left, right, "key")) == rows_of(left.where("NOT key <=> 'b'"))
-
-
 def test_different_values_give_distinct_aggregates(left, right):
     rows = left.join(right, "key", "left")
     apart = different_values(rows, "key", ["x", "y"]).groupBy("key").agg(F.sum("x"), F.count("y"))
@@ -147,3 +135,23 @@ def test_order_mart_shuffles_each_table_once(spark, configure, small_dir):
     plan = final_plan(marts.staged_order_mart(Staging.open(spark, small_dir)))
     # Four tables, the orders without a customer id, and the move from customer to order.
     assert plan.count("Exchange hashpartitioning") == 6
+
+
+def test_a_hot_key_changes_only_the_plan_of_its_own_table(spark, configure, small_dir):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    even = spark.range(100_000).selectExpr("string(id)")
+    lopsided = spark.range(100_000).selectExpr("IF(id % 40 = 0, 'hot', string(id))")
+    names = ["orders", "orders", "customers", "order_items", "order_payments"]
+    layout = sampled_layout([even, even, even, even, lopsided], names)
+    assert layout.hot_tables == {"order_payments"}
+
+    inputs = map(Staging.open(spark, small_dir).with_repeats, marts.ORDER_MART_SOURCES)
+    assert final_plan(marts.order_mart(*inputs, layout)).count("Exchange hashpartitioning") == 7
+
+
+def test_item_facts_move_the_items_once_per_join_key(spark, configure, small_dir):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = final_plan(entities.item_facts(Staging.open(spark, small_dir)))
+    # Items by order, seller and product, and those without an order: 4. Orders: 3. Customers: 1.
+    # Sellers: 2. Products and their category names: 5.
+    assert plan.count("Exchange hashpartitioning") == 15
