@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import restrict_to
 from marketloom.operators.layout import SKEWED, KeyLayout, sampled_layout
 from marketloom.operators.ordered import OrderedScan
-from marketloom.sources.changing_tables import BatchLog, KeyedTable
+from marketloom.sources.changing_tables import KeyedTable
 
 _CHANGES = "order_id string, changed_at timestamp_ntz, update_id bigint, order_status string"
 _VERSIONS = (
@@ -44,21 +43,20 @@ def status_versions(updates: DataFrame, layout: KeyLayout = SKEWED) -> DataFrame
 class StatusHistory:
     """The stored history.
 
-    A late update can split a version that was closed long ago, so every change is kept in a log
-    and the versions of the orders in a batch are derived from it afresh.
+    A late update can split a version that was closed long ago, so every change is kept, by order,
+    and the versions of the orders in a batch are derived afresh from their changes.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, f"{path}/versions", ["order_id"], _VERSIONS)
-        self._changes = BatchLog(spark, f"{path}/changes", _CHANGES)
+        self.table = KeyedTable(spark, f"{path}/versions", ["order_id"], _VERSIONS, "valid_from")
+        self._changes = KeyedTable(spark, f"{path}/changes", ["order_id"], _CHANGES, "changed_at")
 
-    def apply(self, updates: DataFrame, batch_id: int) -> None:
-        """Merge a batch. A batch that is applied again must keep its id."""
-        logged = self._changes.append(updates.dropna(subset="order_id"), batch_id, distinct=True)
-        known = self._changes.read()
+    def apply(self, updates: DataFrame) -> None:
+        """Merge a batch."""
+        changes = updates.select("order_id", "changed_at", "update_id", "order_status")
+        known = self._changes.extend(changes.dropna(subset="order_id"))
         layout = sampled_layout([known.select("order_id")])
-        versions = status_versions(restrict_to(known, logged, "order_id"), layout)
-        self.table.merge(versions, replaced=logged)
+        self.table.merge(status_versions(known, layout))
 
     def read(self) -> DataFrame:
         """All versions of all orders."""

@@ -6,22 +6,32 @@ overwrites a newer one, and a repeated batch finds nothing to do.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.incremental.changes import VERSION, as_exported, newer_than
 from marketloom.models.marts import ORDER_MART_SOURCES, order_mart, staged_order_mart
 from marketloom.models.staging import Staging
-from marketloom.operators.joins import prefilter
+from marketloom.operators.layout import SKEWED
+from marketloom.session import checkpoint, run_together
 from marketloom.sources.changing_tables import KeyedTable
-from marketloom.sources.tables import Warehouse
+
+# The key by which the order mart looks up each of its other sources.
+_RELATED = {"customers": "customer_id", "order_items": "order_id", "order_payments": "order_id"}
 
 
 class OrderTable:
-    """The orders of ``staged``, with the ``update_id`` and ``changed_at`` of their last change."""
+    """The orders of ``staged``, with the ``update_id`` and ``changed_at`` of their last change.
+
+    They are stored by purchase month. After each change, SQL finds them under ``SQL_NAME``.
+    """
+
+    SQL_NAME = "current_orders"
 
     def __init__(self, spark: SparkSession, path: str, staged: Staging) -> None:
-        self.table = KeyedTable(spark, path, ["order_id"])
-        self._steps = Warehouse(spark, path)
+        self.table = KeyedTable(spark, f"{path}/rows", ["order_id"], month_of="ordered_at")
+        self._path = path
         self._staged = staged
 
     def is_started(self) -> bool:
@@ -31,21 +41,23 @@ class OrderTable:
     def start(self) -> None:
         """Write the table from the full export."""
         self.table.replace(as_exported(self._exported_rows()))
+        self.register()
 
     def apply(self, updates: DataFrame) -> None:
-        """Insert the new orders of a batch and replace the changed ones; touch no others.
-
-        The changed orders are written out first, so that Spark plans with their true size.
-        """
-        stored = prefilter(self.table.stored_rows(), updates, ["order_id"])
-        changed = self._steps.write("incoming", newer_than(stored, updates))
+        """Insert the new orders of a batch and replace the changed ones; touch no others."""
+        changed = checkpoint(newer_than(self.table.lookup(updates), updates))
         if not changed.isEmpty():
             self.table.merge(self._changed_rows(changed), replaced=changed)
+        self.register()
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self.table.read()
 
+    def register(self) -> None:
+        """Make the current rows available to this session's SQL."""
+        self.read().createOrReplaceTempView(self.SQL_NAME)
+
     def _exported_rows(self) -> DataFrame:
         return self._staged.orders
 
@@ -54,7 +66,12 @@ class OrderTable:
 
 
 class OrderMartTable(OrderTable):
-    """The order mart over the current orders and the other tables of ``staged``."""
+    """The order mart over the current orders and the other tables of ``staged``.
+
+    A batch looks its customers, items and payments up in bucketed copies of those tables.
+    """
+
+    SQL_NAME = "current_mart_orders"
 
     def read(self) -> DataFrame:
         """The current mart."""
@@ -64,12 +81,9 @@ class OrderMartTable(OrderTable):
         return staged_order_mart(self._staged)
 
     def _changed_rows(self, changed: DataFrame) -> DataFrame:
-        related = ORDER_MART_SOURCES[1:]
-        customers, items, payments = map(self._staged.with_repeats, related)
-        return order_mart(
-            changed,
-            prefilter(customers, changed, ["customer_id"]),
-            prefilter(items, changed, ["order_id"]),
-            prefilter(payments, changed, ["order_id"]),
-            self._staged.layout(*related, batch=changed),
-        )
+        def related(source: str) -> DataFrame:
+            rows, path = self._staged.with_repeats(source), f"{self._path}/{source}"
+            return KeyedTable.copy_of(rows, path, _RELATED[source]).lookup(changed)
+
+        lookups = (partial(related, source) for source in ORDER_MART_SOURCES[1:])
+        return order_mart(changed, *run_together(changed.sparkSession, lookups), SKEWED)

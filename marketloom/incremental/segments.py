@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.segments import STANDARD_RULE, SegmentRule
-from marketloom.incremental.changes import current_orders, winning_updates
+from marketloom.incremental.changes import VERSION, winning_updates
 from marketloom.models.marts import customer_totals, latest_purchase, paid_order_rows, recency
 from marketloom.models.staging import Staging
-from marketloom.operators.layout import KeyLayout
+from marketloom.operators.joins import join_on
+from marketloom.operators.layout import SKEWED, KeyLayout
 from marketloom.session import checkpoint
 from marketloom.sources.changing_tables import KeyedTable
 from marketloom.sources.tables import Warehouse
@@ -20,35 +21,53 @@ _SOURCES = ("orders", "customers", "order_payments")
 
 
 class SegmentTable:
-    """The segment of every known buyer in ``staged``.
+    """The segment of every known buyer in ``staged``, stored by the month of the last purchase.
 
-    Recency moves for everyone with each new purchase, so a refresh judges everyone again. But the
-    table stores the last purchase time instead of the recency, and a row is rewritten only when
-    its figures change or it ages into another segment.
+    Recency moves for everyone with each new purchase, so the table keeps the last purchase time
+    instead. A refresh totals again only the buyers of changed orders. The others are judged by
+    their stored figures, and their rows are rewritten only when they age into another segment.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, staged: Staging, rule: SegmentRule = STANDARD_RULE
     ) -> None:
-        self.table = KeyedTable(spark, f"{path}/segments", [_PERSON])
+        self.table = KeyedTable(spark, f"{path}/segments", [_PERSON], month_of="last_ordered_at")
         self._steps = Warehouse(spark, path)
         self._staged = staged
         self._rule = rule
 
     def start(self) -> None:
         """Write the segments as of the export."""
-        exported = self._staged.with_repeats("orders")
-        self.table.replace(self._segments(exported, self._staged.layout(*_SOURCES)).drop("recency"))
+        orders, customers, payments = map(self._staged.with_repeats, _SOURCES)
+        totals = _totals(orders, customers, payments, self._staged.layout(*_SOURCES))
+        self.table.replace(self._judged(totals, latest_purchase(orders)).drop("recency"))
 
     def refresh(self, updates: DataFrame) -> DataFrame:
-        """Catch up with ``updates``, all changes since the export; write and return the moves."""
+        """Catch up with ``updates``, all changes since the export; write and return the moves.
+
+        Each set of keys is written out, so that Spark plans the next join with its true size.
+        """
+        exported, customers, payments = map(self._staged.with_repeats, _SOURCES)
         winners = self._steps.write("winners", winning_updates(updates))
-        layout = self._staged.layout(*_SOURCES, batch=winners)
-        orders = current_orders(self._staged.with_repeats("orders"), winners, layout)
+        orders = join_on(exported, winners, "order_id", "anti").unionByName(winners.drop(*VERSION))
+        latest = latest_purchase(orders)
+
+        # Whoever a changed order has belonged to at any time may have other figures now.
+        earlier = join_on(exported, winners, "order_id", "semi")
+        ids = earlier.select("customer_id").union(updates.select("customer_id"))
+        ids = self._steps.write("touched_customer_ids", ids.distinct())
+        buyers = self._matching("touched_buyers", customers, ids, "customer_id").select(_PERSON)
+        own_ids = self._matching("their_customer_ids", customers, buyers, _PERSON)
+        own_orders = self._matching("their_orders", orders, own_ids, "customer_id")
+        own_payments = join_on(payments, own_orders, "order_id", "semi")
+        fresh = self._judged(_totals(own_orders, own_ids, own_payments, SKEWED), latest)
 
-        stored = self.table.read().select(_PERSON, F.struct(*_FIGURES).alias("old"))
-        compared = self._segments(orders, layout).join(stored, _PERSON, "full")
-        changed = checkpoint(compared.where(~F.col("old").eqNullSafe(F.struct(*_FIGURES))))
+        old = F.struct(*_FIGURES).alias("old")
+        touched = fresh.join(self.table.lookup(buyers).select(_PERSON, old), _PERSON, "full")
+        differs = ~F.col("old").eqNullSafe(F.struct(*_FIGURES))
+        aged = self._judged(self.table.read().select("*", old), latest).where(differs)
+        others = join_on(aged, buyers, _PERSON, "anti")
+        changed = checkpoint(touched.where(differs).unionByName(others))
 
         # The list is written first: a run that fails before the merge finds the same moves again.
         moves = self._steps.write("changes", _moves(changed))
@@ -56,13 +75,21 @@ class SegmentTable:
         self.table.merge(staying.select(_PERSON, *_FIGURES), replaced=changed)
         return moves
 
-    def _segments(self, orders: DataFrame, layout: KeyLayout) -> DataFrame:
-        order_rows = paid_order_rows(orders, *map(self._staged.with_repeats, _SOURCES[1:]), layout)
-        totals = customer_totals(order_rows.where(F.col(_PERSON).isNotNull()))
-        aged = totals.withColumn("recency", recency(latest_purchase(orders)))
+    def _matching(self, step: str, rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+        return self._steps.write(step, join_on(rows, wanted, key, "semi").distinct())
+
+    def _judged(self, totals: DataFrame, latest: Column) -> DataFrame:
+        aged = totals.withColumn("recency", recency(latest))
         return aged.withColumn("segment", self._rule.segment())
 
 
+def _totals(
+    orders: DataFrame, customers: DataFrame, payments: DataFrame, layout: KeyLayout
+) -> DataFrame:
+    order_rows = paid_order_rows(orders, customers, payments, layout)
+    return customer_totals(order_rows.where(F.col(_PERSON).isNotNull()))
+
+
 def _moves(changed: DataFrame) -> DataFrame:
     old, new = F.col("old.segment"), F.col("segment")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("moved")

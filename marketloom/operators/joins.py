@@ -14,9 +14,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most 64-bit words that a key filter can have: 32 MiB of bits.
-FILTER_WORDS = 2**22
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -56,30 +53,6 @@ def left_join_many(left: DataFrame, right: DataFrame, key: str, keys: DataFrame)
     return join_null_safe(left, matchable.unionByName(lacking, allowMissingColumns=True), [key])
 
 
-def prefilter(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
-) -> DataFrame:
-    """The rows whose ``keys`` occur in ``wanted`` and a few others, without shuffling ``rows``.
-
-    Each wanted key sets one bit of a Bloom filter, which is broadcast as at most ``words`` rows
-    however many keys there are. Ten million keys let about 4% of the other rows through.
-    """
-    types = dict(rows.dtypes)
-    hashed = f"xxhash64({', '.join(f'cast({key} AS {types[key]})' for key in keys)})"
-    word, bit = f"pmod(shiftright({hashed}, 6), {words})", f"shiftleft(1L, int({hashed} & 63))"
-    bits = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return rows.join(F.broadcast(bits), F.expr(f"{word} = _word AND {bit} & _bits <> 0"), "semi")
-
-
-def restrict_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose ``keys`` occur in ``wanted``, with null equal to null.
-
-    ``rows`` should hold few repeats. ``wanted`` is read twice.
-    """
-    listed = wanted.select(*keys).distinct()
-    return join_null_safe(prefilter(rows, wanted, keys), listed, keys, "semi")
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same column names."""
     return reduce(lambda first, second: first.unionByName(second), parts)

@@ -99,6 +99,12 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def is_work_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies in a folder from :func:`new_work_folder`."""
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return bool(shared and re.match(rf"{re.escape(shared.rstrip('/'))}/\w+-[0-9a-f]{{32}}", path))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext

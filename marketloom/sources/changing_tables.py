@@ -5,32 +5,39 @@ Both are safe to hand the same batch twice, which is what a restarted job or str
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketloom.operators.joins import join_null_safe, restrict_to, union_all
+from marketloom.functions.numbers import or_zero
+from marketloom.operators.joins import join_null_safe
+from marketloom.session import checkpoint
 from marketloom.sources.files import Folder
 from marketloom.sources.schemas import UnknownTableError
-from marketloom.sources.tables import Table, Version, no_rows
+from marketloom.sources.tables import Table, no_rows
 
-COMPACTION_MIN_BYTES = 128 * 1024 * 1024
+BUCKETS_SETTING = "spark.marketloom.tableBuckets"
+DEFAULT_BUCKETS = 4
 
-_DELETED = "_deleted"
+# The keys of a batch are broadcast if they measure less than this, and shuffled otherwise.
+BROADCAST_KEY_BYTES = 32 * 2**20
+_KEY_OVERHEAD_BYTES = 32
 
 
 class KeyedTable:
     """A table whose rows are inserted, replaced or deleted by key. Null is a key like any other.
 
-    Changed keys are scattered over all files, so merging a batch in place would rewrite the whole
-    table. Instead ``recent`` holds the current rows of the keys changed since ``base`` was
-    written. Each batch rewrites it, and once those rewrites add up to the size of ``base``, it is
-    folded in. Every step replaces just one of the two, so a failure leaves the table as it was
-    before that step.
+    It is partitioned by a hash bucket of the key and, if ``month_of`` names a time column, by
+    that month. A batch reads only the buckets of its keys, and rewrites only the partitions that
+    held or will hold their rows; as changes gather in recent months, those are few. Each change
+    becomes visible in one step, and the current files never hold an outdated row.
 
-    ``schema`` is what reading gives before anything has been written.
+    ``spark.marketloom.tableBuckets`` sets the number of buckets when the table is first written.
+    ``schema`` is what reading gives before that.
     """
 
     def __init__(
@@ -39,56 +46,69 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         schema: str | None = None,
-        compaction_min_bytes: int = COMPACTION_MIN_BYTES,
+        month_of: str | None = None,
     ) -> None:
         self.spark = spark
-        self.path = path
         self.key = list(key)
+        self._table = Table(spark, path)
         self._schema = schema
-        self._compaction_min_bytes = compaction_min_bytes
-        self._base = Table(spark, f"{path}/base")
-        self._recent = Table(spark, f"{path}/recent")
+        self._month_of = month_of
+
+    @classmethod
+    def copy_of(cls, rows: DataFrame, path: str, key: str) -> KeyedTable:
+        """A stored table's rows with a ``key``, laid out for lookups.
+
+        The copy is made once, and again whenever the table comes to consist of other files.
+        """
+        files = hashlib.sha256(repr(sorted(rows.inputFiles())).encode()).hexdigest()
+        table = cls(rows.sparkSession, path, [key])
+        if table.notes().get("files") != files:
+            table.replace(rows.where(F.col(key).isNotNull()), {"files": files})
+        return table
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return any(self._versions())
+        return self._table.current() is not None
+
+    def notes(self) -> Mapping[str, Any]:
+        """What the changes so far have noted."""
+        version = self._table.current()
+        return version.notes if version else {}
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(wanted=None)
+        return self._table.read() if self.exists() else self._nothing()
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``. The others are scanned but not shuffled."""
-        return self._current(wanted)
-
-    def stored_rows(self) -> DataFrame:
-        """The current rows and some that they have replaced; unlike :meth:`read`, a plain scan."""
-        base, recent = self._versions()
-        return self._union(
-            self._base.read(base) if base else None,
-            self._changed(recent) if recent else None,
-        )
-
-    def replace(self, rows: DataFrame) -> None:
+        """The current rows of the keys in ``wanted``, which is read twice."""
+        return self._find(wanted)[1]
+
+    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Start over with ``rows``."""
-        self._base.replace(rows)
+        notes = dict(notes or {})
+        notes.setdefault("buckets", int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
+        self._table.replace_parts(rows, self._part(notes["buckets"]), (), notes)
 
-    def merge(self, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        replaced: DataFrame | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
         """Put ``rows`` in place of all stored rows of the keys that occur in ``replaced``.
 
         ``replaced`` must cover the keys of ``rows``, and defaults to them; any further key in it
-        is deleted. It is read twice, so it has to be deterministic and should be cheap.
+        is deleted. It is read several times, so it has to be deterministic and should be cheap.
         """
-        base, recent = self._versions()
-        keys = self._keys(rows if replaced is None else replaced)
-        changes = rows.withColumn(_DELETED, F.lit(False))
-        if replaced is not None and base is not None:
-            removals = keys.withColumn(_DELETED, F.lit(True))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        if recent is not None:
-            kept = join_null_safe(self._recent.read(recent), keys, self.key, "anti")
-            changes = kept.unionByName(changes)
-        self._commit(changes.hint("rebalance"), base, recent, _last_batch(base, recent))
+        rows = checkpoint(rows)
+        self._exchange(rows, *self._find(rows if replaced is None else replaced), notes or {})
+
+    def extend(self, rows: DataFrame) -> DataFrame:
+        """Add those of the ``rows`` that are not stored yet, and return all rows of their keys."""
+        keys, stored = self._find(rows)
+        together = checkpoint(stored.unionByName(rows).distinct())
+        self._exchange(together, keys, stored, {})
+        return together
 
     def accumulate(self, rows: DataFrame, aggregates: Sequence[Column], batch_id: int) -> None:
         """Combine ``rows`` with the stored row of each key, in a table with one row per key.
@@ -96,80 +116,59 @@ class KeyedTable:
         ``aggregates`` run over new and stored rows alike, so they must be ones that can be applied
         in stages, such as sums and maxima. Batch ids rise; one seen before is skipped.
         """
-        base, recent = self._versions()
-        if batch_id <= _last_batch(base, recent):
+        if batch_id <= self.notes().get("batch_id", -1):
+            return
+        totals = checkpoint(rows.groupBy(*self.key).agg(*aggregates))
+        keys, stored = self._find(totals)
+        if self.exists():
+            totals = checkpoint(totals.unionByName(stored).groupBy(*self.key).agg(*aggregates))
+        self._exchange(totals, keys, stored, {"batch_id": batch_id})
+
+    def _find(self, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The different keys in ``wanted``, and their stored rows."""
+        keys, version = wanted.select(*self.key).distinct(), self._table.current()
+        if version is None:
+            return keys, self._nothing()
+        buckets = version.notes["buckets"]
+        size = F.octet_length(F.concat_ws("", *self._key_texts())) + _KEY_OVERHEAD_BYTES
+        key_bytes = dict(keys.groupBy(self._bucket(buckets)).agg(F.sum(size)).collect())
+        if sum(key_bytes.values()) < BROADCAST_KEY_BYTES:
+            keys = F.broadcast(keys)
+        nearby = self._table.read_parts(version, lambda part: part % buckets in key_bytes)
+        return keys, join_null_safe(nearby, keys, self.key, "semi")
+
+    def _exchange(
+        self, rows: DataFrame, keys: DataFrame, stored: DataFrame, notes: Mapping[str, Any]
+    ) -> None:
+        """Put checkpointed ``rows`` in place of the ``stored`` rows of some ``keys``."""
+        version = self._table.current()
+        if version is None:
+            self.replace(rows, notes)
             return
-        combined = rows
-        if base is not None:
-            touched = self._unchanged(base, recent, wanted=rows)
-            combined = combined.unionByName(touched, allowMissingColumns=True)
-        if recent is not None:
-            combined = combined.unionByName(self._recent.read(recent), allowMissingColumns=True)
-            deleted = F.every(F.coalesce(_DELETED, F.lit(False)))
-        else:
-            deleted = F.lit(False)
-        totals = combined.groupBy(*self.key).agg(*aggregates, deleted.alias(_DELETED))
-        self._commit(totals, base, recent, batch_id)
-
-    def compact(self) -> None:
-        """Fold the recent changes into the base, leaving no outdated row in the current files."""
-        base, recent = self._versions()
-        if recent is not None:
-            self._base.replace(self.read(), notes={"batch_id": _last_batch(base, recent)})
-
-    def _versions(self) -> tuple[Version | None, Version | None]:
-        """The current base, and the recent changes unless they belong to an earlier base."""
-        base, recent = self._base.current(), self._recent.current()
-        if recent is not None and recent.notes["base"] != (base and base.number):
-            recent = None
-        return base, recent
-
-    def _keys(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.key).distinct()
-
-    def _current(self, wanted: DataFrame | None) -> DataFrame:
-        base, recent = self._versions()
-        return self._union(
-            self._unchanged(base, recent, wanted) if base else None,
-            self._only(self._changed(recent), wanted) if recent else None,
-        )
-
-    def _changed(self, recent: Version) -> DataFrame:
-        return self._recent.read(recent).where(~F.col(_DELETED)).drop(_DELETED)
-
-    def _union(self, *parts: DataFrame | None) -> DataFrame:
-        written = [part for part in parts if part is not None]
-        if written:
-            return union_all(written)
+        part = self._part(version.notes["buckets"])
+        touched = {row[0] for row in stored.unionByName(rows).select(part).distinct().collect()}
+        around = self._table.read_parts(version, touched.__contains__)
+        content = join_null_safe(around, keys, self.key, "anti").unionByName(rows)
+        untouched = version.part_folders.keys() - touched
+        self._table.replace_parts(content, part, untouched, {**version.notes, **notes})
+
+    def _nothing(self) -> DataFrame:
         if self._schema is None:
-            raise UnknownTableError(f"no finished table at {self.path}")
+            raise UnknownTableError(f"no finished table at {self._table.folder.path}")
         return no_rows(self.spark, self._schema)
 
-    def _only(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
-        return rows if wanted is None else restrict_to(rows, wanted, *self.key)
-
-    def _unchanged(
-        self, base: Version, recent: Version | None, wanted: DataFrame | None
-    ) -> DataFrame:
-        rows = self._only(self._base.read(base), wanted)
-        if recent is None:
-            return rows
-        return join_null_safe(rows, self._keys(self._recent.read(recent)), self.key, "anti")
-
-    def _commit(
-        self, changes: DataFrame, base: Version | None, recent: Version | None, batch_id: int
-    ) -> None:
-        earlier = recent.notes["earlier_bytes"] + self._recent.size(recent) if recent else 0
-        notes = {"base": base and base.number, "batch_id": batch_id, "earlier_bytes": earlier}
-        written = earlier + self._recent.size(self._recent.replace(changes, notes=notes))
-        if written > self._compaction_min_bytes:
-            if base is None or written > self._base.size(base):
-                self.compact()
+    def _key_texts(self) -> list[Column]:
+        """As text, a number hashes alike whatever its width."""
+        return [F.col(name).cast("string") for name in self.key]
 
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._key_texts()), F.lit(buckets))
 
-def _last_batch(base: Version | None, recent: Version | None) -> int:
-    newest = recent or base
-    return newest.notes.get("batch_id", -1) if newest else -1
+    def _part(self, buckets: int) -> Column:
+        if self._month_of is None:
+            return self._bucket(buckets)
+        month = or_zero(12 * F.year(self._month_of) + F.month(self._month_of))
+        return month.cast("bigint") * buckets + self._bucket(buckets)
 
 
 class BatchLog:
@@ -184,12 +183,10 @@ class BatchLog:
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
 
-    def append(self, rows: DataFrame, batch_id: int, distinct: bool = False) -> DataFrame:
-        """Store the rows of one batch, or its ``distinct`` ones, and return them as read back."""
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
         folder = f"{self.path}/batch={batch_id:d}"
-        rows = rows.select(*self._columns)
-        (rows.distinct() if distinct else rows).write.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(self._schema).parquet(folder)
+        rows.select(*self._columns).write.mode("overwrite").parquet(folder)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""

@@ -34,17 +34,24 @@ class Folder:
         """Whether a file or subfolder of that name is there."""
         return self._fs.exists(self._child(name))
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether the name of anything directly in the folder matches a glob."""
-        return len(self._fs.globStatus(self._child(pattern)) or ()) > 0
-
-    def names(self) -> list[str]:
-        """The names of what lies directly in the folder, in order."""
-        return sorted(item.getPath().getName() for item in self._fs.listStatus(self._root))
+    def encloses(self, uri: str) -> bool:
+        """Whether an absolute path lies within the folder."""
+        return self._new_path(uri).toString().startswith(f"{self.uri()}/")
 
-    def size_of(self, name: str) -> int:
-        """The bytes stored under a subfolder."""
-        return self._fs.getContentSummary(self._child(name)).getLength()
+    def has_match(self, pattern: str) -> bool:
+        """Whether the name of a file directly in the folder matches a glob."""
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return any(item.isFile() for item in self._fs.listStatus(self._root, matching))
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """The names of what lies directly in the folder, or in one within it, in order."""
+        listed = self._fs.listStatus(self._child(subfolder))
+        return sorted(item.getPath().getName() for item in listed)
+
+    def subfolders(self) -> list[str]:
+        """Those of the :meth:`names` that are folders."""
+        listed = self._fs.listStatus(self._root)
+        return sorted(item.getPath().getName() for item in listed if item.isDirectory())
 
     def read_marker(self, name: str) -> dict[str, Any] | None:
         """The content of a marker file, or ``None`` when there is none."""

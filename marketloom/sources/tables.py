@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+import time
+import uuid
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketloom.session import is_work_folder
 from marketloom.sources.files import Folder
 from marketloom.sources.schemas import UnknownTableError
+from marketloom.sources.sql_names import SqlName
 
-_SLOTS = ("a", "b")
-_MARKER = "_version.json"
+_MARKERS = "_versions"
+_PART = "_part"
 _ACCEPTED, _REJECTED = "rejected=false", "rejected=true"
 
 
@@ -26,32 +30,40 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Version:
-    """A finished write of a table.
+    """A finished write of a table, whose new files lie in the subfolder ``slot``.
 
     ``notes`` are the writer's and are committed with the rows. ``rejects`` is the schema of the
-    rows that were set aside, if the write sorted any out.
+    rows that were set aside, if the write sorted any out. ``parts`` names the slot of each
+    numbered part, if the table is replaced part by part.
     """
 
     number: int
     slot: str
     schema: dict[str, Any]
-    partition_by: Sequence[str]
     notes: Mapping[str, Any]
+    partition_by: Sequence[str] = ()
     rejects: dict[str, Any] | None = None
+    parts: Mapping[str, str] | None = None
+    written_at: float = 0
 
     @property
     def subfolder(self) -> str:
-        """Where the rows lie within the table's folder."""
+        """Where the rows lie within the table's folder, unless they come in parts."""
         return f"{self.slot}/{_ACCEPTED}" if self.rejects else self.slot
 
+    @property
+    def part_folders(self) -> dict[int, str]:
+        """Where each part lies within the table's folder."""
+        return {int(part): f"{slot}/{_PART}={part}" for part, slot in (self.parts or {}).items()}
+
 
 class Table:
-    """A Parquet table with two slots, which take turns as the current version.
+    """A Parquet table whose files are never changed once written.
 
-    Overwriting a Parquet folder deletes the old rows before the new ones exist. Here the new
-    rows go to the spare slot and become current only once their marker file is written. A failed
-    write thus leaves the earlier version in place, and a table may be rewritten from itself.
-    A table has one writer at a time.
+    Overwriting a Parquet folder deletes the old rows before the new ones exist. Here new rows go
+    to a new subfolder and become current only once their marker file is written. A failed write
+    thus leaves the earlier version in place, a table may be rewritten from itself, and readers
+    keep the version that they began with. A table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -60,9 +72,7 @@ class Table:
 
     def current(self) -> Version | None:
         """The latest finished version, if any."""
-        markers = (self.folder.read_marker(f"{slot}/{_MARKER}") for slot in _SLOTS)
-        versions = [Version(**marker) for marker in markers if marker]
-        return max(versions, key=lambda version: version.number, default=None)
+        return next(self._history(), None)
 
     def require_current(self) -> Version:
         """Like :meth:`current`, but raise :class:`UnknownTableError` when there is none."""
@@ -71,25 +81,28 @@ class Table:
             raise UnknownTableError(f"no finished table at {self.folder.path}")
         return version
 
-    def location(self, version: Version) -> str:
-        """The plain Parquet folder that holds a version."""
-        return f"{self.folder.path}/{version.subfolder}"
-
     def spare_location(self) -> str:
-        """The folder that the next version will be written to."""
+        """A new folder such as the next version will be written to."""
         return f"{self.folder.path}/{self._next()[1]}"
 
-    def size(self, version: Version) -> int:
-        """The bytes that a version takes up."""
-        return self.folder.size_of(version.slot)
-
     def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of the current version. They stay readable through one further replacement."""
+        """The rows of the current version, or of an earlier one."""
         version = version or self.require_current()
+        if version.parts is not None:
+            return self.read_parts(version, lambda part: True)
         schema = StructType.fromJson(version.schema)
-        rows = self.spark.read.schema(schema).parquet(self.location(version))
+        rows = self.spark.read.schema(schema).parquet(f"{self.folder.path}/{version.subfolder}")
         return rows.select(*schema.names) if version.partition_by else rows
 
+    def read_parts(self, version: Version, is_wanted: Callable[[int], bool]) -> DataFrame:
+        """The rows of some parts. The files of the others are not even listed."""
+        schema = StructType.fromJson(version.schema).toNullable()
+        folders = version.part_folders
+        paths = [f"{self.folder.path}/{folders[part]}" for part in folders if is_wanted(part)]
+        if not paths:
+            return no_rows(self.spark, schema.toDDL())
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def rejects(self) -> DataFrame:
         """The rows that :meth:`replace_with_rejects` set aside from the current version."""
         version = self.require_current()
@@ -105,13 +118,24 @@ class Table:
         notes: Mapping[str, Any] | None = None,
     ) -> Version:
         """Make ``rows`` the whole content of the table."""
-        version = Version(*self._next(), rows.schema.jsonValue(), partition_by, notes or {})
-        if partition_by:
-            # Rebalancing writes few files per partition, yet splits a large one over many tasks.
-            writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-        else:
-            writer = rows.write
-        return self._write(writer, version)
+        version = Version(*self._next(), rows.schema.jsonValue(), notes or {}, partition_by)
+        self._write(rows, version, partition_by)
+        return self._commit(version)
+
+    def replace_parts(
+        self, rows: DataFrame, part: Column, kept: Collection[int], notes: Mapping[str, Any]
+    ) -> Version:
+        """Store ``rows`` by their ``part`` number, in place of all parts but the ``kept`` ones.
+
+        None of the rows may belong to a kept part, whose files stay as they are.
+        """
+        current = self.current()
+        version = Version(*self._next(), rows.schema.jsonValue(), notes)
+        self._write(rows.withColumn(_PART, part), version, [_PART])
+        names = (name.partition(f"{_PART}=")[2] for name in self.folder.names(version.slot))
+        parts = {str(number): current.parts[str(number)] for number in kept}
+        parts.update(dict.fromkeys(filter(None, names), version.slot))
+        return self._commit(replace(version, parts=parts))
 
     def replace_with_rejects(self, rows: DataFrame, fault: str) -> Version:
         """Like :meth:`replace`, but set aside the rows whose ``fault`` column is not null.
@@ -119,22 +143,65 @@ class Table:
         Both kinds are written in one pass and become current together.
         """
         kept = rows.drop(fault).schema.jsonValue()
-        version = Version(*self._next(), kept, (), {}, rejects=rows.schema.jsonValue())
+        version = Version(*self._next(), kept, {}, rejects=rows.schema.jsonValue())
         sorted_out = rows.withColumn("rejected", F.col(fault).isNotNull())
-        return self._write(sorted_out.write.partitionBy("rejected"), version, _ACCEPTED, _REJECTED)
+        sorted_out.write.partitionBy("rejected").parquet(f"{self.folder.path}/{version.slot}")
+        for name in (_ACCEPTED, _REJECTED):
+            self.folder.create(f"{version.slot}/{name}")
+        return self._commit(version)
+
+    def expired(self, keep_seconds: float) -> list[str]:
+        """The paths that no version current within the last ``keep_seconds`` needs.
 
-    def _write(self, writer: DataFrameWriter, version: Version, *subfolders: str) -> Version:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        They are only listed; deleting them is left to whoever runs the storage.
+        """
+        needed, oldest = set(), 0
+        for version in self._history():
+            needed.update(version.part_folders.values() if version.parts else [version.slot])
+            oldest = version.number
+            if version.written_at <= time.time() - keep_seconds:
+                break
+        unneeded = [f"{_MARKERS}/{name}" for name in self._markers() if int(name) < oldest]
+        for slot in self.folder.names():
+            numbered = re.fullmatch("v([0-9]{8})-[0-9a-f]{8}", slot)
+            if numbered and int(numbered[1]) < oldest and slot not in needed:
+                inside = {f"{slot}/{name}" for name in self.folder.names(slot)}
+                unneeded += inside - needed if inside & needed else [slot]
+        return sorted(f"{self.folder.path}/{name}" for name in unneeded)
+
+    def _write(self, rows: DataFrame, version: Version, partition_by: Sequence[str]) -> None:
+        writer = rows.write
+        if partition_by:
+            # Rebalancing writes few files per partition, yet splits a large one over many tasks.
+            writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
         writer.parquet(f"{self.folder.path}/{version.slot}")
-        for name in subfolders:
-            self.folder.create(f"{version.slot}/{name}")
-        self.folder.write_marker(f"{version.slot}/{_MARKER}", asdict(version))
+
+    def _commit(self, version: Version) -> Version:
+        version = replace(version, written_at=time.time())
+        self.folder.write_marker(f"{_MARKERS}/{version.number:08d}", asdict(version))
         return version
 
+    def _markers(self) -> list[str]:
+        names = self.folder.names(_MARKERS) if self.folder.contains(_MARKERS) else []
+        return [name for name in names if name.isdigit()]
+
+    def _history(self) -> Iterator[Version]:
+        for name in reversed(self._markers()):
+            yield Version(**self.folder.read_marker(f"{_MARKERS}/{name}"))
+
     def _next(self) -> tuple[int, str]:
-        current = self.current()
-        finished = current.number if current else 0
-        return finished + 1, _SLOTS[finished % len(_SLOTS)]
+        number = max(map(int, self._markers()), default=0) + 1
+        return number, f"v{number:08d}-{uuid.uuid4().hex[:8]}"
+
+
+def tables_under(spark: SparkSession, path: str) -> Iterator[Table]:
+    """The tables in a folder, at any depth."""
+    folder = Folder(spark, path)
+    if folder.contains(_MARKERS):
+        yield Table(spark, path)
+    else:
+        for name in folder.subfolders():
+            yield from tables_under(spark, f"{folder.path}/{name}")
 
 
 class Warehouse:
@@ -160,28 +227,25 @@ class Warehouse:
         return table.read(table.replace(rows))
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Like :meth:`write`, and make the table available to SQL under its name."""
-        self.table(name).replace(rows, partition_by)
+        """Like :meth:`write`, and make the table available to SQL as :meth:`register` does."""
+        table = self.table(name)
+        if not is_work_folder(self.spark, self.root):
+            SqlName(table.folder, name).require_own()
+        table.replace(rows, partition_by)
         return self.register(name)
 
     def register(self, name: str) -> DataFrame:
-        """Make a finished table available to SQL under its name, and return its rows."""
+        """Make a finished table available to SQL under its name, and return its rows.
+
+        A name that stands for data elsewhere is refused. A table in a work folder, which is there
+        to be expired, gets a temporary view and leaves the catalog alone.
+        """
         table = self.table(name)
         version = table.require_current()
-        catalog = self.spark.catalog
-        entry = f"`{catalog.currentDatabase()}`.`{name}`"
-        if catalog.tableExists(entry):
-            # Dropping an external table removes no files; dropping a managed one would.
-            if catalog.getTable(entry).tableType != "EXTERNAL":
-                raise RuntimeError(f"{entry} exists and is not an external table")
-            self.spark.sql(f"DROP TABLE {entry}")
-        columns = StructType.fromJson(version.schema).toNullable().toDDL()
-        partitions = ", ".join(version.partition_by)
-        layout = f"PARTITIONED BY ({partitions})" if partitions else ""
-        location = re.sub(r"(['\\])", r"\\\1", f"{table.folder.uri()}/{version.subfolder}")
-        self.spark.sql(
-            f"CREATE TABLE {entry} ({columns}) USING parquet {layout} LOCATION '{location}'"
-        )
-        if partitions:
-            catalog.recoverPartitions(entry)
-        return table.read(version)
+        rows = table.read(version)
+        if is_work_folder(self.spark, self.root):
+            rows.createOrReplaceTempView(name)
+        else:
+            entry = SqlName(table.folder, name)
+            entry.point_at(version.subfolder, rows.schema, version.partition_by)
+        return rows

@@ -13,8 +13,8 @@ from marketloom.functions.times import SECONDS_PER_HOUR, epoch_seconds, hours
 from marketloom.incremental.changes import VERSION, staged_updates
 from marketloom.models.entities import or_unknown, settle
 from marketloom.models.staging import Staging, has_valid_score, staged_columns
-from marketloom.operators.joins import join_on, prefilter
-from marketloom.session import cached
+from marketloom.operators.joins import join_on
+from marketloom.session import checkpoint
 from marketloom.sources.files import Folder
 from marketloom.sources.tables import no_rows
 from marketloom.streaming.jobs import MergingJob, StreamJob, without_repeats
@@ -94,8 +94,9 @@ class StateDelayRates(MergingJob):
 
     def __init__(self, updates: DataFrame, staged: Staging, folder: str) -> None:
         super().__init__(updates.sparkSession, folder)
-        self._rates = self._table("rates", ["window_start", "customer_state"], self._SCHEMA)
-        self._counted = self._table("counted", ["order_id"], self._COUNTED)
+        key = ["window_start", "customer_state"]
+        self._rates = self._table("rates", key, self._SCHEMA, "window_start")
+        self._counted = self._table("counted", ["order_id"], self._COUNTED, "delivery_date")
         self._updates = updates
         self._customers = staged.with_repeats("customers").select("customer_id", "state")
 
@@ -115,17 +116,18 @@ class StateDelayRates(MergingJob):
         return firsts.select("order_id", "first.*").drop(*VERSION)
 
     def _merge(self, changes: DataFrame, batch_id: int) -> None:
-        states = settle(prefilter(self._customers, changes, ["customer_id"]), "customer_id")
+        customers = self._look_up("customers", self._customers, changes, "customer_id")
+        states = settle(customers, "customer_id")
         located = join_on(changes, states, "customer_id", "left").select(
             "order_id", "delivery_date", "is_delayed", or_unknown("state").alias("customer_state")
         )
         # The rates go first. They skip a repeated batch, so it cannot matter to them whether the
         # failed attempt got as far as changing what was counted.
-        with cached(located) as deliveries:
-            taken_back = self._counted.lookup(changes).withColumn("order_count", F.lit(-1))
-            counted = deliveries.withColumn("order_count", F.lit(1))
-            self._add_to_windows(counted.unionByName(taken_back), batch_id)
-            self._counted.merge(deliveries)
+        deliveries = checkpoint(located)
+        taken_back = self._counted.lookup(changes).withColumn("order_count", F.lit(-1))
+        counted = deliveries.withColumn("order_count", F.lit(1))
+        self._add_to_windows(counted.unionByName(taken_back), batch_id)
+        self._counted.merge(deliveries)
 
     def _add_to_windows(self, deliveries: DataFrame, batch_id: int) -> None:
         starts = F.array(*(F.date_sub("delivery_date", days) for days in range(RATE_WINDOW_DAYS)))

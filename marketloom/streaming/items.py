@@ -76,7 +76,8 @@ class SellerSales(MergingJob):
 
     def __init__(self, items: DataFrame, folder: str) -> None:
         super().__init__(items.sparkSession, folder)
-        self._sales = self._table("sales", ["seller_id", "limit_month"], self._SCHEMA)
+        key = ["seller_id", "limit_month"]
+        self._sales = self._table("sales", key, self._SCHEMA, "limit_month")
         self._items = items
 
     def read(self) -> DataFrame:

@@ -119,8 +119,12 @@ class MergingJob(StreamJob):
     def _merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch. After a failure the same batch comes again and must do no harm."""
 
-    def _table(self, name: str, key: Sequence[str], schema: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", key, schema)
+    def _table(self, name: str, key: Sequence[str], schema: str, month_of: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", key, schema, month_of)
+
+    def _look_up(self, name: str, fixed: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+        """The rows of a fixed table that match a batch, from the job's bucketed copy of it."""
+        return KeyedTable.copy_of(fixed, f"{self.folder}/{name}", key).lookup(changes)
 
     def _writer(self) -> DataStreamWriter:
         def merge_batch(batch: DataFrame, batch_id: int) -> None:

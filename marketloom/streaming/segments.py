@@ -10,7 +10,7 @@ from marketloom.functions.orders import is_completed
 from marketloom.functions.segments import STANDARD_RULE, SegmentRule
 from marketloom.models import marts
 from marketloom.models.staging import Staging, staged_columns
-from marketloom.operators.joins import prefilter
+from marketloom.operators.layout import SKEWED
 from marketloom.streaming.jobs import MergingJob, first_sightings
 
 
@@ -30,7 +30,8 @@ class CustomerSegments(MergingJob):
         self, raw_orders: DataFrame, staged: Staging, folder: str, rule: SegmentRule = STANDARD_RULE
     ) -> None:
         super().__init__(raw_orders.sparkSession, folder)
-        self._totals = self._table("totals", ["customer_unique_id"], self._SCHEMA)
+        key = ["customer_unique_id"]
+        self._totals = self._table("totals", key, self._SCHEMA, "last_ordered_at")
         self._orders = raw_orders
         self._staged = staged
         self._rule = rule
@@ -45,10 +46,11 @@ class CustomerSegments(MergingJob):
         return first_sightings(self._orders.select(*staged_columns("orders")).where(is_completed()))
 
     def _merge(self, changes: DataFrame, batch_id: int) -> None:
-        layout = self._staged.layout("customers", "order_payments", batch=changes)
-        customers = prefilter(self._staged.with_repeats("customers"), changes, ["customer_id"])
-        payments = prefilter(self._staged.with_repeats("order_payments"), changes, ["order_id"])
-        added = marts.customer_totals(marts.paid_order_rows(changes, customers, payments, layout))
+        customers, payments = (
+            self._look_up(source, self._staged.with_repeats(source), changes, key)
+            for source, key in (("customers", "customer_id"), ("order_payments", "order_id"))
+        )
+        added = marts.customer_totals(marts.paid_order_rows(changes, customers, payments, SKEWED))
         totals = [
             F.max("last_ordered_at").alias("last_ordered_at"),
             F.sum("frequency").alias("frequency"),

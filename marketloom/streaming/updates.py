@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.orders import CALLED_OFF_STATUSES, is_delayed
-from marketloom.functions.times import epoch_seconds, hour_start, hours
+from marketloom.functions.times import hour_start, hours
 from marketloom.incremental.changes import VERSION, staged_updates
-from marketloom.operators.joins import join_on, restrict_to
+from marketloom.operators.joins import join_on
 from marketloom.sources.changing_tables import BatchLog
 from marketloom.sources.schemas import table_schema
-from marketloom.sources.tables import Table, no_rows
 from marketloom.streaming.jobs import MergingJob, first_sightings
 
 LATE_AFTER_HOURS = 24
@@ -22,8 +21,8 @@ MOVED_ON_STATUSES = ("shipped", "delivered", *CALLED_OFF_STATUSES)
 class StatusWindows(MergingJob):
     """Order changes per clock hour and status; those received over a day late go to ``late``.
 
-    The stream must come in order of ``received_at``, give or take ``disorder``. A repeated update
-    keeps its first ``received_at``, so the state that recognizes repeats is dropped after that.
+    There is no watermark: every update is counted or set aside once, however far out of order its
+    file comes, as in a backfill.
     """
 
     _SCHEMA = (
@@ -31,23 +30,19 @@ class StatusWindows(MergingJob):
         "order_status string, update_count bigint"
     )
 
-    def __init__(self, updates: DataFrame, folder: str, disorder: str = "7 days") -> None:
+    def __init__(self, updates: DataFrame, folder: str) -> None:
         super().__init__(updates.sparkSession, folder)
         key = ["window_start", "window_end", "order_status"]
         self.late = BatchLog(self.spark, f"{self.folder}/late", table_schema("order_updates"))
-        self._windows = self._table("windows", key, self._SCHEMA)
+        self._windows = self._table("windows", key, self._SCHEMA, "window_start")
         self._updates = updates
-        self._disorder = disorder
 
     def read(self) -> DataFrame:
         """One row per hour and status, the hours that are still open included."""
         return self._windows.read()
 
     def _changes(self) -> DataFrame:
-        # A watermark starts in 1970 and would drop anything older from the very first batch.
-        arrival = F.timestamp_seconds(F.greatest(epoch_seconds("received_at"), F.lit(1)))
-        timed = self._updates.withColumn("arrival", arrival)
-        return first_sightings(timed.withWatermark("arrival", self._disorder)).drop("arrival")
+        return first_sightings(self._updates)
 
     def _merge(self, changes: DataFrame, batch_id: int) -> None:
         is_late = F.col("received_at") > F.col("changed_at") + hours(LATE_AFTER_HOURS)
@@ -72,7 +67,7 @@ class LatestOrderState(MergingJob):
 
     def __init__(self, updates: DataFrame, folder: str) -> None:
         super().__init__(updates.sparkSession, folder)
-        self._states = self._table("states", ["order_id"], self._SCHEMA)
+        self._states = self._table("states", ["order_id"], self._SCHEMA, "changed_at")
         self._updates = updates
 
     def read(self) -> DataFrame:
@@ -95,7 +90,8 @@ class StalledOrders(MergingJob):
 
     Time is the latest ``changed_at`` of the whole stream, so an order that falls silent is caught
     as well. A late update can move an approval or withdraw an alert; the steps of every order are
-    therefore logged, and the orders in a batch are judged afresh from that log.
+    therefore kept, and the orders in a batch are judged afresh from theirs. Of the other orders,
+    only those whose deadline has just passed are looked at.
     """
 
     _STEPS = "order_id string, changed_at timestamp_ntz, order_status string"
@@ -107,16 +103,15 @@ class StalledOrders(MergingJob):
         self, updates: DataFrame, folder: str, patience_hours: int = STALLED_AFTER_HOURS
     ) -> None:
         super().__init__(updates.sparkSession, folder)
-        self._steps = BatchLog(self.spark, f"{self.folder}/steps", self._STEPS)
-        self._waiting = self._table("waiting", ["order_id"], self._SCHEMA)
-        self._alerts = Table(self.spark, f"{self.folder}/alerts")
+        self._steps = self._table("steps", ["order_id"], self._STEPS, "changed_at")
+        self._waiting = self._table("waiting", ["order_id"], self._SCHEMA, "deadline")
+        self._alerts = self._table("alerts", ["order_id"], self._SCHEMA, "deadline")
         self._updates = updates
         self._patience_hours = patience_hours
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
-        version = self._alerts.current()
-        return self._alerts.read(version) if version else no_rows(self.spark, self._SCHEMA)
+        return self._alerts.read()
 
     def _changes(self) -> DataFrame:
         return self._updates.select("order_id", "changed_at", "order_status")
@@ -124,13 +119,15 @@ class StalledOrders(MergingJob):
     def _merge(self, changes: DataFrame, batch_id: int) -> None:
         is_step = F.col("order_status").isin("approved", *MOVED_ON_STATUSES)
         new_steps = changes.where(is_step).dropna(subset="order_id")
-        logged = self._steps.append(new_steps, batch_id, distinct=True)
-        steps = restrict_to(self._steps.read(), logged, "order_id")
-        self._waiting.merge(self._not_moved_in_time(steps), replaced=logged)
+        self._waiting.merge(self._not_moved_in_time(self._steps.extend(new_steps)), new_steps)
 
-        now = self._stream_time(changes)
-        overdue = self._waiting.read().where(F.col("deadline") < F.lit(now).cast("timestamp_ntz"))
-        self._alerts.replace(overdue, notes={"now": now})
+        # The stream's time is stored, as text, with the alerts that it raised.
+        before = F.lit(self._alerts.notes().get("now")).cast("timestamp_ntz")
+        (now,) = changes.agg(F.greatest(F.max("changed_at"), before).cast("string")).first()
+        is_overdue = F.col("deadline") < F.lit(now).cast("timestamp_ntz")
+        just_due = self._waiting.read().where(is_overdue & (F.col("deadline") >= before))
+        affected = new_steps.select("order_id").union(just_due.select("order_id"))
+        self._alerts.merge(self._waiting.lookup(affected).where(is_overdue), affected, {"now": now})
 
     def _not_moved_in_time(self, steps: DataFrame) -> DataFrame:
         is_approval = F.col("order_status") == "approved"
@@ -144,9 +141,3 @@ class StalledOrders(MergingJob):
             .agg(F.min(F.when(is_move, F.col("changed_at"))).alias("moved_at"))
             .where(F.col("moved_at").isNull() | (F.col("moved_at") > F.col("deadline")))
         )
-
-    def _stream_time(self, changes: DataFrame) -> str | None:
-        """The latest ``changed_at`` so far, as text; it is stored with the alerts."""
-        version = self._alerts.current()
-        before = F.lit(version.notes["now"] if version else None).cast("timestamp_ntz")
-        return changes.agg(F.greatest(F.max("changed_at"), before).cast("string")).first()[0]

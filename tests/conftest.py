@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from pathlib import Path
@@ -32,6 +33,15 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def own_database(request) -> None:
+    """Tests publish the same names from different folders, which one database would refuse."""
+    if "spark" in request.fixturenames:
+        session, name = request.getfixturevalue("spark"), f"test_{uuid.uuid4().hex}"
+        session.sql(f"CREATE DATABASE {name}")
+        session.catalog.setCurrentDatabase(name)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change a session setting for the length of a test."""
@@ -50,6 +60,8 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 
 from marketloom.definitions import sql_definition
@@ -13,6 +14,7 @@ from marketloom.incremental.orders import OrderMartTable, OrderTable
 from marketloom.incremental.segments import SegmentTable
 from marketloom.models.staging import Staging
 from marketloom.operators.ordered import GROUP_LIMIT_SETTING
+from marketloom.sources.changing_tables import DEFAULT_BUCKETS
 from marketloom.sources.inputs import InputTables
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.marketplace import at, odd_tables, order, update, updates_by_order
@@ -28,9 +30,9 @@ def batch_of(spark, folder_of):
 
 @pytest.fixture
 def batches(batch_of):
-    """The odd updates in three numbered batches of no order; the first one comes again."""
+    """The odd updates in three batches of no order; the first one comes again."""
     shuffled = random.Random(1).sample(UPDATES, len(UPDATES))
-    return [(number, batch_of(shuffled[number::3])) for number in (0, 1, 2, 0)]
+    return [batch_of(shuffled[number::3]) for number in (0, 1, 2, 0)]
 
 
 @pytest.fixture
@@ -49,12 +51,39 @@ def test_maintained_orders_equal_a_rebuild(
 ):
     table = kind(spark, str(tmp_path), Staging.open(spark, odd_dir))
     table.start()
-    first_files = set(table.read().inputFiles())
-    for _, batch in batches:
+    for batch in batches:
         table.apply(batch)
     rows = table.read().drop("update_id", "changed_at")
     assert_matches_sql(rows, sql_definition(model), current_dir)
-    assert first_files <= set(rows.inputFiles())
+    assert rows_of(spark.table(table.SQL_NAME)) == rows_of(table.read())
+    assert spark.read.parquet(*rows.inputFiles()).count() == rows.count()
+
+
+def test_one_changed_order_costs_one_bucket_and_its_months(spark, staging_of, batch_of, tmp_path):
+    orders = [order(f"o{number}", bought=number) for number in range(90)]
+    mart = OrderMartTable(spark, str(tmp_path), staging_of(raw_orders=orders))
+    mart.start()
+    before = set(mart.read().inputFiles())
+    moved_to_february = batch_of([update(1, 99, order("o1", bought=40))])
+    assert len(before) == 3 * DEFAULT_BUCKETS
+    assert len(before & set(mart.table.lookup(moved_to_february).inputFiles())) == 3
+
+    mart.apply(moved_to_february)
+    after = set(mart.read().inputFiles())
+    assert len(before - after) == len(after - before) == 2
+    assert rows_of(mart.read().where("order_id = 'o1'").select("ordered_at")) == [(at(40),)]
+
+
+def test_a_batch_does_not_reread_the_changes_of_other_buckets(spark, batch_of, tmp_path):
+    history = StatusHistory(spark, str(tmp_path))
+    history.apply(batch_of([update(number, 1, order(f"o{number}")) for number in range(40)]))
+    logs = list((tmp_path / "changes").rglob("*.parquet"))
+    others = [log for log in logs if "o1" not in pq.read_table(log)["order_id"].to_pylist()]
+    assert len(others) == DEFAULT_BUCKETS - 1
+    for log in others:
+        log.write_bytes(b"made unreadable for the test")
+    history.apply(batch_of([update(99, 2, order("o1", status="canceled"))]))
+    assert history.read().count() == 41
 
 
 def test_an_older_change_never_overwrites_a_newer_one(spark, staging_of, batch_of, tmp_path):
@@ -77,15 +106,15 @@ def test_history_equals_the_runs_of_each_order(spark, configure, batches, tmp_pa
 
     configure(GROUP_LIMIT_SETTING, group_limit)
     history = StatusHistory(spark, str(tmp_path))
-    for number, batch in batches:
-        history.apply(batch, number)
+    for batch in batches:
+        history.apply(batch)
     assert_rows(history.read().collect(), expected)
 
 
 def test_a_late_update_splits_an_earlier_version(spark, batch_of, tmp_path):
     history = StatusHistory(spark, str(tmp_path))
-    history.apply(batch_of([update(day, day, order("o", status="shipped")) for day in (1, 3)]), 0)
-    history.apply(batch_of([update(9, 2, order("o", status="canceled"))]), 1)
+    history.apply(batch_of([update(day, day, order("o", status="shipped")) for day in (1, 3)]))
+    history.apply(batch_of([update(9, 2, order("o", status="canceled"))]))
     assert rows_of(history.read().select("version_no", "order_status", "valid_to")) == [
         (1, "shipped", at(2)),
         (2, "canceled", at(3)),

@@ -96,6 +96,14 @@ def test_status_windows_set_late_updates_aside(feed):
     assert_rows(job.late.read().select("update_id").collect(), [(c.update_id,) for c in late])
 
 
+def test_updates_thirty_days_out_of_order_are_counted_or_set_aside(feed):
+    backfill = [update(3, 10, order("o")), update(4, 8, order("o"), received=10)]
+    recent = [[update(number, 40, order("o"))] for number in (1, 2)]
+    job = feed(StatusWindows, order_updates=[*recent, backfill])
+    assert rows_of(job.read().select("window_start", "update_count")) == [(at(10), 1), (at(40), 2)]
+    assert rows_of(job.late.read().select("update_id")) == [(4,)]
+
+
 def test_latest_state_is_that_of_the_winning_update(feed):
     expected = [
         (key, last.update_id, last.changed_at, last.status, bool(last.is_delayed), len(earlier) + 1)
