@@ -40,3 +40,14 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
 def mean(value: Column | str) -> Column:
     """Aggregate: the unrounded mean of the non-null values, from their exact sum."""
     return ratio(F.sum(value), F.count(value))
+
+
+def rounded_mean(value: str) -> Column:
+    """Aggregate: the mean of whole numbers or amounts, rounded half-even to one decimal.
+
+    A double cannot hold a tie such as 100.15, so the exact sum's remainder decides.
+    """
+    total, count = F.sum(F.col(value).cast("decimal(22,2)")), F.nullif(F.count(value), F.lit(0))
+    tenths, rest = F.call_function("div", 10 * F.abs(total), count), 10 * F.abs(total) % count
+    goes_up = (2 * rest > count) | ((2 * rest == count) & (tenths % 2 == 1))
+    return F.signum(total) * (tenths + goes_up.cast("int")) / 10

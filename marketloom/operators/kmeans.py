@@ -1,33 +1,35 @@
 """K-means on a few standardized features, with many fits sharing each pass over the data.
 
 Choosing ``k`` takes ten starts for each of nine values. Fitted one by one, that is thousands of
-passes. Here Spark first condenses the points to a grid of bounded size on which the starts are
-placed. One pass over all points then measures every start, and Lloyd passes over all points
-refine the best start of every ``k`` together. Only centres and their sums leave the executors.
+passes. Here every start of every ``k`` takes its Lloyd step in the same pass over all points,
+until each has settled; only then is the best one chosen. Only centres and their sums leave the
+executors. The first centres are drawn from a summary of the points on a grid of bounded size.
 """
 
 from __future__ import annotations
 
-import sys
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.session import checkpoint
 
-# Tasks get this module's functions with the job, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 300
 SETTLED_SHARE = 0.002
+SETTLED_SHIFT = 1e-4
 GRID_RESOLUTION = 16
 CELLS_PER_CLUSTER = 10
 
+# The sums of up to this many tasks are collected as they are; those of more are merged first.
+_FEW_TASKS = 64
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -43,6 +45,14 @@ class Clustering:
     inertia: float
     moved: int
 
+    @property
+    def is_settled(self) -> bool:
+        """Whether the last step moved hardly a point, and the next would hardly move a centre."""
+        shift = ((self.means - self.centres) ** 2).sum()
+        return shift == 0 or (
+            shift <= SETTLED_SHIFT and self.moved <= SETTLED_SHARE * self.sizes.sum()
+        )
+
 
 def weighted_points(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The distinct feature vectors, followed by the ``weight`` of rows that share each."""
@@ -54,8 +64,8 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """The best of ``starts`` fits for each count that does not exceed the distinct points.
 
-    ``points`` comes from :func:`weighted_points`. A fit is finished when moving the centres to
-    their means would reassign no more than ``SETTLED_SHARE`` of the weight.
+    ``points`` comes from :func:`weighted_points`. Starts that have not settled after
+    ``MAX_ITERATIONS`` take part as they are, with a warning.
     """
     cluster_counts = list(cluster_counts)
     cells, weights = _grid_summary(points, CELLS_PER_CLUSTER * max(cluster_counts))
@@ -65,22 +75,21 @@ def fit_kmeans(
         if k <= len(cells)
         for start in range(starts)
     ]
-    different = {centres.tobytes(): centres for centres in candidates}
-
-    best: dict[int, Clustering] = {}
-    measured = lloyd_pass(points, list(different.values()))
-    for fit in sorted(measured, key=lambda fit: (not fit.sizes.all(), fit.inertia)):
-        best.setdefault(len(fit.centres), fit)
-
-    moving = list(best.values())
+    settled, moving = [], lloyd_pass(points, candidates)
     for _ in range(MAX_ITERATIONS):
+        # Starts that have reached the same centres go on as one.
+        moving = list({fit.means.tobytes(): fit for fit in moving}.values())
         steps = lloyd_pass(points, [fit.means for fit in moving], [fit.centres for fit in moving])
-        moving = [
-            fit for fit in steps if fit.sizes.all() and fit.moved > SETTLED_SHARE * fit.sizes.sum()
-        ]
+        settled += [fit for fit in steps if fit.is_settled]
+        moving = [fit for fit in steps if not fit.is_settled]
         if not moving:
             break
-        best.update({len(fit.centres): fit for fit in moving})
+    else:
+        log.warning("%d starts had not settled after %d steps", len(moving), MAX_ITERATIONS)
+
+    best: dict[int, Clustering] = {}
+    for fit in sorted(settled + moving, key=lambda fit: (not fit.sizes.all(), fit.inertia)):
+        best.setdefault(len(fit.centres), fit)
     return dict(sorted(best.items()))
 
 
@@ -128,8 +137,11 @@ def lloyd_pass(
         yield pa.record_batch([np.arange(bounds[-1]), *sums], names=["centre", *measures])
 
     schema = ", ".join(["centre bigint", *(f"{name} double" for name in measures)])
-    totals = points.mapInArrow(partial_sums, schema).groupBy("centre").sum(*measures)
-    table = np.array(sorted(totals.collect()))[:, 1:]
+    totals = points.mapInArrow(partial_sums, schema)
+    if points.rdd.getNumPartitions() > _FEW_TASKS:
+        totals = totals.groupBy("centre").sum(*measures)
+    rows, table = np.array(totals.collect()), np.zeros((bounds[-1], len(measures)))
+    np.add.at(table, rows[:, 0].astype(int), rows[:, 1:])
     return [_clustering(*fit) for fit in zip(fits, np.split(table, bounds[1:-1]))]
 
 
@@ -177,7 +189,7 @@ def _grid_summary(points: DataFrame, enough: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _start(cells: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Starting centres: greedy k-means++ on the grid cells, settled on those cells."""
+    """Starting centres: greedy k-means++ on the grid cells."""
     axes = np.ascontiguousarray(cells.T)
     chosen = [rng.choice(len(cells), p=weights / weights.sum())]
     gaps = _squared_distances(axes, cells[chosen])[0]
@@ -190,10 +202,4 @@ def _start(cells: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Genera
         gaps = outcomes[winner]
 
     centres = cells[chosen]
-    for _ in range(MAX_ITERATIONS):
-        labels, _ = _assign(axes, centres)
-        sums = np.column_stack([np.bincount(labels, weights * axis, k) for axis in axes])
-        before, centres = centres, _means(sums, np.bincount(labels, weights, k), centres)
-        if np.array_equal(before, centres):
-            break
     return centres[np.lexsort(centres.T[::-1])]

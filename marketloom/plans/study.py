@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from marketloom.models.staging import Staging
 from marketloom.quality import profiles
+from marketloom.reports.customers import scatter_sample, segment_summary
 from marketloom.session import run_together
 from marketloom.sources.tables import Warehouse
 from marketloom.study import rfm
@@ -36,7 +37,10 @@ def run_study(staged: Staging, warehouse: Warehouse) -> DataFrame:
         clusters = CustomerClusters(customers)
         fits = clusters.fit(ELBOW_COUNTS)
         warehouse.write("study_elbow", clusters.elbow(fits))
-        return warehouse.write("study_segments", clusters.segments(fits))
+        segments = warehouse.write("study_segments", clusters.segments(fits))
+        warehouse.write("study_segment_counts", segment_summary(segments))
+        warehouse.write("study_segment_sample", scatter_sample(segments))
+        return segments
 
     jobs = [write_clusters, *(partial(write_finding, name) for name in findings)]
     segments, *_ = run_together(warehouse.spark, jobs)

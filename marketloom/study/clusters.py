@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.numbers import mean
+from marketloom.functions.numbers import rounded_mean
 from marketloom.functions.segments import SEGMENTS, STANDARD_RULE, SegmentRule
 from marketloom.operators import kmeans
 from marketloom.operators.kmeans import Clustering
-from marketloom.study.rfm import FEATURES, with_features
+from marketloom.study.rfm import FEATURES, Scaling
 
 # The cluster counts that the study compares, and how each one is fitted.
 ELBOW_COUNTS = range(2, 11)
@@ -38,7 +38,8 @@ class CustomerClusters:
     """The customers of a stored or checkpointed RFM table, ready for any number of fits."""
 
     def __init__(self, rfm: DataFrame) -> None:
-        self.customers = with_features(rfm)
+        self.scaling = Scaling.fit(rfm)
+        self.customers = self.scaling.apply(rfm)
         self._points = kmeans.weighted_points(self.customers, _AXES)
 
     def fit(self, cluster_counts: Iterable[int]) -> dict[int, Clustering]:
@@ -64,7 +65,7 @@ class CustomerClusters:
             return self.customers.where(F.lit(False)).withColumns(unassigned).drop(*_AXES)
         return (
             self.customers.withColumn("cluster_id", kmeans.nearest_centre(_AXES, fit.centres))
-            .withColumn("segment", _pick(_cluster_names(fit.means), F.col("cluster_id")))
+            .withColumn("segment", _pick(cluster_names(fit.means), F.col("cluster_id")))
             .drop(*_AXES)
         )
 
@@ -87,14 +88,12 @@ class CustomerClusters:
 
 def cluster_summary(segments: DataFrame) -> DataFrame:
     """Size and mean metrics of each named cluster, rounded half-even to one decimal."""
-    means = (
-        F.bround(mean(metric), 1).alias(f"avg_{metric}")
-        for metric in ("recency", "frequency", "monetary")
-    )
+    metrics = ("recency", "frequency", "monetary")
+    means = (rounded_mean(metric).alias(f"avg_{metric}") for metric in metrics)
     return segments.groupBy("segment").agg(F.count("*").alias("customers"), *means)
 
 
-def _cluster_names(means: np.ndarray) -> list[str]:
+def cluster_names(means: np.ndarray) -> list[str]:
     """The top spenders are the VIPs; the others are active, at risk and lost by rising recency."""
     recency, monetary = means.T
     vip = int(monetary.argmax())

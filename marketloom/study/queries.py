@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloom.incremental.changes import current_orders, winning_updates
 from marketloom.models.staging import Staging
-from marketloom.session import checkpoint
-from marketloom.study import rfm, thresholds
+from marketloom.session import checkpoint, new_work_folder
+from marketloom.sources.inputs import InputTables
+from marketloom.sources.tables import Warehouse
+from marketloom.study import model, rfm, thresholds
 from marketloom.study.clusters import ELBOW_COUNTS, CustomerClusters, cluster_summary
 
 
@@ -63,5 +66,20 @@ def segment_threshold_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.compare_with_rule(segments, thresholds.fit_rule(segments))
 
 
+def segment_model_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Score the customers of the current orders by a saved model, fitted on the export if none."""
+    warehouse = Warehouse(spark, out_dir or new_work_folder(spark, "model"))
+    if warehouse.table(model.MODEL_TABLE).current() is None:
+        model.save_model(_customers(spark, data_dir), warehouse)
+    inputs = InputTables(spark, data_dir)
+    staged = Staging(inputs.read)
+    winners = checkpoint(winning_updates(inputs.read("order_updates")))
+    layout = staged.layout(*rfm.RFM_SOURCES, batch=winners)
+    orders = current_orders(staged.with_repeats("orders"), winners, layout)
+    return model.score_customers(rfm.rfm_of_orders(orders, staged, layout), warehouse)
+
+
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(rfm_exploratory(spark, data_dir))

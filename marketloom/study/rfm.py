@@ -6,16 +6,20 @@ calendar days, a delivery time is not required, and unpaid orders and unknown bu
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.numbers import mean, money_sum, or_zero, ratio
+from marketloom.functions.numbers import mean, money_sum
 from marketloom.functions.orders import is_delivered
 from marketloom.functions.times import hours, whole_days
 from marketloom.models.entities import amounts_paid
 from marketloom.models.marts import with_customers
 from marketloom.models.staging import Staging
 from marketloom.operators.distributions import describe, histograms
+from marketloom.operators.layout import KeyLayout
 
 # Histogram bins per metric.
 HISTOGRAM_BINS = {"recency": 50, "frequency": 30, "monetary": 50}
@@ -23,7 +27,7 @@ HISTOGRAM_BINS = {"recency": 50, "frequency": 30, "monetary": 50}
 # Nearly all customers buy once, so frequency would tell the clusters nothing.
 FEATURES = {"recency_z": "recency", "monetary_z": "monetary"}
 
-_SOURCES = ("orders", "customers", "order_payments")
+RFM_SOURCES = ("orders", "customers", "order_payments")
 
 
 def _as_of_time() -> Column:
@@ -33,8 +37,12 @@ def _as_of_time() -> Column:
 
 def study_rfm(staged: Staging) -> DataFrame:
     """Recency, frequency and monetary value of each known buyer with a paid, delivered order."""
-    layout = staged.layout(*_SOURCES)
-    delivered = staged.with_repeats("orders").where(is_delivered())
+    return rfm_of_orders(staged.with_repeats("orders"), staged, staged.layout(*RFM_SOURCES))
+
+
+def rfm_of_orders(orders: DataFrame, staged: Staging, layout: KeyLayout) -> DataFrame:
+    """Like :func:`study_rfm`, with other ``orders`` in place of the staged ones."""
+    delivered = orders.where(is_delivered())
     buyers = staged.with_repeats("customers").where(F.col("customer_unique_id").isNotNull())
     paid = amounts_paid(staged, layout).where(F.col("paid").isNotNull())
     orders = layout.join(layout.distinct(delivered, "order_id"), paid, "order_id")
@@ -60,7 +68,7 @@ def input_coverage(staged: Staging) -> DataFrame:
         F.count_if(is_delivered()).alias("delivered_rows"),
         _as_of_time().alias("reference_time"),
     )
-    layout = staged.layout(*_SOURCES)
+    layout = staged.layout(*RFM_SOURCES)
     delivered = staged.with_repeats("orders").where(is_delivered())
     order_rows = with_customers(delivered, staged.with_repeats("customers"), layout)
     gaps = layout.attach(order_rows, "order_id", amounts_paid(staged, layout)).agg(
@@ -83,25 +91,39 @@ def rfm_histograms(rfm: DataFrame) -> DataFrame:
     return histograms(rfm, HISTOGRAM_BINS).withColumnRenamed("row_count", "customers")
 
 
-def with_features(rfm: DataFrame) -> DataFrame:
-    """The customers with a recency, with ``FEATURES`` at mean 0 and population deviation 1.
+@dataclass(frozen=True)
+class Scaling:
+    """The mean and the population deviation of each metric of ``FEATURES``."""
 
-    A constant metric gives 0. ``rfm`` is read twice, so pass a stored or checkpointed table.
-    """
-    customers = rfm.where(F.col("recency").isNotNull())
+    means: Mapping[str, float]
+    deviations: Mapping[str, float]
 
-    def deviation(metric: str) -> Column:
-        # Rounding can leave a constant metric a deviation just above 0.
-        return F.when(F.min(metric) < F.max(metric), F.stddev_pop(metric))
+    @classmethod
+    def fit(cls, rfm: DataFrame) -> Scaling:
+        """Measure the customers with a recency. A constant metric gets the deviation 1."""
+
+        def moments(metric: str) -> Column:
+            # Rounding can leave a constant metric a deviation just above 0, and move its mean.
+            constant = F.array(F.coalesce(F.min(metric).cast("double"), F.lit(0.0)), F.lit(1.0))
+            varying = F.array(mean(metric), F.stddev_pop(metric))
+            return F.when(F.min(metric) < F.max(metric), varying).otherwise(constant)
+
+        metrics = list(FEATURES.values())
+        means, deviations = zip(*rfm.dropna(subset="recency").agg(*map(moments, metrics)).first())
+        return cls(dict(zip(metrics, means)), dict(zip(metrics, deviations)))
+
+    def apply(self, rfm: DataFrame) -> DataFrame:
+        """The customers with a recency, with their ``FEATURES`` on this scale."""
+        features = {
+            name: (F.col(metric).cast("double") - self.means[metric]) / self.deviations[metric]
+            for name, metric in FEATURES.items()
+        }
+        return rfm.dropna(subset="recency").withColumns(features)
 
-    moments = F.struct(
-        *(mean(metric).alias(f"{metric}_mean") for metric in FEATURES.values()),
-        *(deviation(metric).alias(f"{metric}_std") for metric in FEATURES.values()),
-    )
-    (overall,) = customers.agg(moments).first()
 
-    def standardized(metric: str) -> Column:
-        offset = F.col(metric).cast("double") - overall[f"{metric}_mean"]
-        return or_zero(ratio(offset, F.lit(overall[f"{metric}_std"])))
+def with_features(rfm: DataFrame) -> DataFrame:
+    """The customers with a recency, with ``FEATURES`` at mean 0 and population deviation 1.
 
-    return customers.withColumns({name: standardized(metric) for name, metric in FEATURES.items()})
+    A constant metric gives 0. ``rfm`` is read twice, so pass a stored or checkpointed table.
+    """
+    return Scaling.fit(rfm).apply(rfm)

@@ -10,12 +10,13 @@ import pytest
 
 from marketloom.functions.segments import ACTIVE, AT_RISK, LOST, SEGMENTS, VIP
 from marketloom.models.staging import Staging
+from marketloom.operators import kmeans
 from marketloom.plans.study import run_study
 from marketloom.sources.tables import Warehouse
 from marketloom.study import queries
-from marketloom.study.clusters import CustomerClusters
-from tests.comparing import assert_rows
-from tests.marketplace import amount
+from marketloom.study.clusters import CustomerClusters, cluster_summary
+from tests.comparing import assert_rows, rows_of
+from tests.marketplace import amount, customer, order, payment, update
 
 RFM_SCHEMA = "customer_unique_id string, recency int, frequency bigint, monetary decimal(18,2)"
 
@@ -144,6 +145,7 @@ def test_a_huge_outlier_does_not_hide_the_other_points(spark):
         queries.kmeans_cluster_summary,
         queries.kmeans_refine_segments,
         queries.segment_threshold_fit,
+        queries.segment_model_scoring,
     ],
 )
 def test_no_customers_give_no_clusters(spark, empty_dir, query):
@@ -159,4 +161,82 @@ def test_the_study_summarizes_the_tables_it_writes(spark, odd_dir, tmp_path):
         assert list(summary.loc[segment]) == pytest.approx([len(members), *means], abs=0.051)
 
     rows = {"profile": 25, "coverage": 1, "rfm_statistics": 3, "rfm_histograms": 130, "elbow": 54}
+    rows |= {"segment_counts": 4, "segment_sample": summary.customers.sum()}
     assert {name: warehouse.read(f"study_{name}").count() for name in rows} == rows
+
+
+@pytest.mark.parametrize("few_tasks", [0, 64])
+def test_every_start_settles_on_all_points_before_one_is_chosen(spark, monkeypatch, few_tasks):
+    passes, lloyd_pass = [], kmeans.lloyd_pass
+
+    def recorded(*arguments):
+        passes.append(lloyd_pass(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(kmeans, "lloyd_pass", recorded)
+    monkeypatch.setattr(kmeans, "_FEW_TASKS", few_tasks)
+    points = np.random.default_rng(1).integers(1, 500, (80, 2)).tolist()
+    chosen = clusters_of(spark, points).fit([4])[4]
+    scaled_points = (points - np.mean(points, axis=0)) / np.std(points, axis=0)
+    inertias = []
+    for start in passes[0]:
+        centres = start.centres
+        for _ in range(100):
+            centres = moved(scaled_points, centres)
+        inertias.append(distances(scaled_points, centres).min(axis=1).sum())
+    assert len(inertias) == 10 and chosen.inertia == pytest.approx(min(inertias))
+
+
+def test_starts_that_do_not_settle_give_a_warning(spark, monkeypatch, caplog):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    assert clusters_of(spark, [(n, n * n) for n in range(200)]).fit([4])
+    assert "had not settled" in caplog.text
+
+
+def test_exact_ties_are_rounded_half_even(spark):
+    rounded = {"100.15": 100.2, "100.25": 100.2, "100.85": 100.8, "-0.35": -0.4, "100.26": 100.3}
+    rows = [(value, days, 1, amount(value)) for value in rounded for days in (1, 2, 2)]
+    segments = spark.createDataFrame(rows, RFM_SCHEMA.replace("customer_unique_id", "segment"))
+    expected = sorted((value, 3, 1.7, 1.0, mean) for value, mean in rounded.items())
+    assert rows_of(cluster_summary(segments)) == expected
+
+
+def four_pairs() -> dict[str, list[tuple]]:
+    """Eight buyers in four groups that lie far apart, by day of purchase and amount."""
+    bought = [(0, 10), (2, 10.3), (300, 10), (302, 10), (598, 10), (600, 10)]
+    bought += [(599, 900), (599, 902)]
+    return {
+        "raw_orders": [order(f"o{n}", f"c{n}", bought=day) for n, (day, _) in enumerate(bought)],
+        "raw_customers": [customer(f"c{n}", f"u{n}") for n in range(9)],
+        "raw_order_payments": [payment(f"o{n}", paid) for n, (_, paid) in enumerate(bought)],
+    }
+
+
+def test_the_cluster_summary_of_four_plain_groups(spark, folder_of):
+    assert rows_of(queries.kmeans_cluster_summary(spark, folder_of(**four_pairs()))) == [
+        (ACTIVE, 2, 2.0, 1.0, 10.0),
+        (AT_RISK, 2, 300.0, 1.0, 10.0),
+        (LOST, 2, 600.0, 1.0, 10.2),
+        (VIP, 2, 2.0, 1.0, 901.0),
+    ]
+
+
+def test_a_saved_model_scores_changed_customers_on_its_own_scale(spark, folder_of, tmp_path):
+    tables = four_pairs()
+    fitted = queries.rfm_exploratory(spark, folder_of(**tables)).toPandas()
+    deviations = fitted[["recency", "monetary"]].to_numpy(float).std(axis=0)
+    tables["raw_order_payments"].append(payment("o8", 2000))
+    changes = [order("o8", "c8", bought=610), order("o0", "c0", "canceled")]
+    tables["order_updates"] = [update(n, 611, changed) for n, changed in enumerate(changes)]
+
+    scored = queries.segment_model_scoring(spark, folder_of(**tables), str(tmp_path))
+    to_vip, to_lost = (float(np.hypot(*(gap / deviations))) for gap in ([1, 1099], [9, 0.15]))
+    expected = [
+        ("u8", 1, 2000, True, VIP, 2.0, 901.0, to_vip),
+        ("u1", 609, amount(10.3), False, LOST, 600.0, 10.15, to_lost),
+    ]
+    assert_rows(scored.where("customer_unique_id IN ('u0', 'u1', 'u8')").collect(), expected)
+
+    # One order alone could not be clustered, so this run must have used the saved model.
+    later = folder_of(**{**tables, "raw_orders": []})
+    assert_rows(queries.segment_model_scoring(spark, later, str(tmp_path)).collect(), expected[:1])
