@@ -41,18 +41,15 @@ def predict_lateness(staged: Staging, cutoff: str = DEFAULT_CUTOFF) -> DataFrame
     orders = _with_expected_time(staged, cutoff)
     later = orders.where(~F.col("is_past"))
 
-    # The fit makes many passes, so it gets the orders counted on a grid of the two logarithms.
-    axes = (F.round(name, 2).alias(name) for name in ("expected", "promised"))
-    label = F.col("is_delayed").cast("double").alias("label")
-    cells = checkpoint(orders.where("is_past").groupBy(*axes, label).count())
-    if cells.isEmpty():
+    past = orders.where("is_past").withColumn("label", F.col("is_delayed").cast("double"))
+    if past.isEmpty():
         return later.select("order_id", "is_delayed", F.lit(UNINFORMED_RISK).alias("risk"))
 
     features = array_to_vector(F.array("expected", "promised"))
     learner = LogisticRegression(
-        family="binomial", weightCol="count", regParam=RISK_PENALTY, standardization=False, tol=1e-4
+        family="binomial", regParam=RISK_PENALTY, standardization=False, tol=1e-4
     )
-    model = learner.fit(cells.withColumn("features", features))
+    model = learner.fit(past.withColumn("features", features))
     scored = model.transform(later.withColumn("features", features))
     return scored.select("order_id", "is_delayed", vector_to_array("probability")[1].alias("risk"))
 
