@@ -81,9 +81,16 @@ def review_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def repair_shifted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put back together the reviews that a faulty CSV reader split or shifted."""
-    stored = InputTables(spark, data_dir).read("raw_order_reviews")
-    return reviews.repair_reviews(reviews.with_storage_position(stored))
+    """Put back together the reviews that a faulty CSV reader split or shifted.
+
+    The reader's own record numbers are used if ``numbered_reviews`` has them. Otherwise the order
+    in which ``raw_order_reviews`` is stored has to stand in.
+    """
+    inputs = InputTables(spark, data_dir)
+    if inputs.has("numbered_reviews") and not inputs.read("numbered_reviews").isEmpty():
+        return reviews.repair_reviews(inputs.read("numbered_reviews"))
+    stored = reviews.with_storage_position(inputs.read("raw_order_reviews"))
+    return reviews.repair_reviews(stored, as_read=False)
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:

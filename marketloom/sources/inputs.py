@@ -18,6 +18,11 @@ class InputTables:
         self.spark = spark
         self._folder = Folder(spark, data_dir)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table."""
+        loaded = Warehouse(self.spark, self._folder.path).table(name)
+        return self._folder.contains(f"{name}.parquet") or loaded.current() is not None
+
     def read(self, name: str) -> DataFrame:
         """The rows of a declared table. An unknown or missing table is an error."""
         schema = table_schema(name)

@@ -107,6 +107,7 @@ TABLES = {
         "received_at": TIME,
         **SOURCES["orders"],
     },
+    "numbered_reviews": {"file_id": "bigint", "record_no": "bigint", **SOURCES["order_reviews"]},
     "inbox_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
 }
 

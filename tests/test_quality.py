@@ -117,21 +117,39 @@ def test_damaged_reviews_are_restored(spark, folder_of):
     expected = [(*whole, "rejoined", True) for whole in broken]
     expected += [(*sound, "none", True), (*by_one[:6], None, "unshifted", True)]
     expected += [(*by_two[:5], None, None, "unshifted", False)]
-    assert_rows(repaired.collect(), expected)
+    assert_rows(repaired.drop("gap", "order_trusted").collect(), expected)
 
 
-def test_pieces_stored_far_apart_are_kept_but_not_guessed_together(spark, folder_of):
-    head, tail = split(review(1, "first\n second"))
-    stored = [head, *[review(2, None)] * 20, tail]
+def test_a_tail_stored_a_thousand_rows_on_is_rejoined(spark, folder_of):
+    far, *near = (review(number, f"start\n end {number}") for number in range(3))
+    head, tail = split(far)
+    stored = [head, *split(near[0]), *split(near[1]), *[review(9, None)] * 995, tail]
     repaired = queries.repair_shifted_reviews(spark, folder_of(raw_order_reviews=stored))
-    assert rows_of(repaired.where("NOT is_whole").select("repair", "review_comment_message")) == [
-        ("missing_head", " second"),
-        ("missing_tail", "first"),
-    ]
+    expected = [(*whole, "rejoined", True, 1, True) for whole in near]
+    expected += [(*far, "rejoined", True, 1000, True), (*review(9, None), "none", True, None, None)]
+    assert_rows(repaired.collect(), expected)
 
 
-def test_chance_neighbours_in_a_reordered_file_are_not_joined(spark, folder_of):
+def test_a_reordered_file_is_labelled_and_its_chance_neighbours_stay_apart(spark, folder_of):
     heads, tails = zip(*(split(review(number, f"start\n end {number}")) for number in range(4)))
     stored = [*tails[1:], *heads, tails[0]]
     repaired = queries.repair_shifted_reviews(spark, folder_of(raw_order_reviews=stored))
-    assert rows_of(repaired.groupBy("repair").count()) == [("missing_head", 4), ("missing_tail", 4)]
+    counts = rows_of(repaired.groupBy("repair", "order_trusted").count())
+    assert counts == [("missing_head", False, 4), ("missing_tail", False, 4)]
+
+
+def test_record_numbers_rejoin_in_any_order_and_show_lost_halves(spark, folder_of):
+    whole = review(1, "a\n b, c, d, e, f")
+    lone_head, lone_tail = split(review(2, "first\n lost"))[0], split(review(3, "lost\n second"))[1]
+    odd_ids = ("r1", "o1", "0", "title", "msg", CREATED, ANSWERED)
+    places = [(1, 1), (1, 2), (1, 3), (1, 6), (2, 4)]
+    rows = [*split(whole), lone_head, lone_tail, odd_ids]
+    numbered = [(*place, *row) for place, row in zip(places, rows)][::-1] * 2
+    repaired = queries.repair_shifted_reviews(spark, folder_of(numbered_reviews=numbered))
+    expected = [
+        (*whole, "rejoined", True, 1, True),
+        (*lone_head, "missing_tail", False, None, True),
+        (None, None, None, None, " second", CREATED, ANSWERED, "missing_head", False, None, True),
+        (*odd_ids, "none", True, None, None),
+    ]
+    assert_rows(repaired.collect(), expected)
