@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Like a measure, but also given the name of the column's type.
+TypedMeasures = Mapping[str, Callable[[Column, str], Column]]
 
-def per_column(rows: DataFrame, **measures: Callable[[Column], Column]) -> DataFrame:
+
+def per_column(
+    rows: DataFrame, by_type: TypedMeasures | None = None, **measures: Callable[[Column], Column]
+) -> DataFrame:
     """One row per column, even of an empty table: its name, number and type, and each measure.
 
     A measure turns a column into an aggregate, as ``F.count`` does.
     """
-    columns = [F.col(name) for name in rows.columns]
-    lists = (F.array(*map(measure, columns)).alias(label) for label, measure in measures.items())
+    columns, types = zip(*((F.col(name), data_type) for name, data_type in rows.dtypes))
+    values = {label: map(measure, columns) for label, measure in measures.items()}
+    values |= {label: map(measure, columns, types) for label, measure in (by_type or {}).items()}
+    lists = (F.array(*aggregates).alias(label) for label, aggregates in values.items())
     declared = ", ".join(
         f"struct({name!r}, {number}, {data_type!r})"
         for number, (name, data_type) in enumerate(rows.dtypes, start=1)
@@ -22,15 +29,18 @@ def per_column(rows: DataFrame, **measures: Callable[[Column], Column]) -> DataF
     return (
         rows.agg(*lists)
         .selectExpr(f"inline(array({declared})) AS (column_name, column_no, data_type)", "*")
-        .withColumns({label: F.expr(f"{label}[column_no - 1]") for label in measures})
+        .withColumns({label: F.expr(f"{label}[column_no - 1]") for label in values})
     )
 
 
-def null_profile(rows: DataFrame, **measures: Callable[[Column], Column]) -> DataFrame:
+def null_profile(
+    rows: DataFrame, by_type: TypedMeasures | None = None, **measures: Callable[[Column], Column]
+) -> DataFrame:
     """The table's shape and each column's type and nulls, plus any further measures."""
     column_count, row_count = F.lit(len(rows.columns)), F.count("*")
     return per_column(
         rows,
+        by_type,
         column_count=lambda _: column_count,
         row_count=lambda _: row_count,
         null_count=lambda column: row_count - F.count(column),

@@ -1,12 +1,13 @@
 """Check CSV records against the declared columns of their source.
 
-A record is accepted when it has the declared number of fields and every field fits its type.
-Nothing is trimmed, a backslash is an ordinary character, and an empty field is null.
+A record is accepted when it has the declared number of fields, every field fits its type and its
+quotes pair up. Nothing is trimmed, a backslash is an ordinary character, and an empty field is
+null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +32,11 @@ _FIELDS = """
 """
 
 _FAULT = """
-    CASE WHEN field_count <> {expected} OR misfit IS NOT NULL THEN named_struct(
+    CASE WHEN is_unbalanced OR field_count <> {expected} OR misfit IS NOT NULL THEN named_struct(
         'first_field', nullif(fields[0], ''),
         'field_count', field_count,
         'reason', CASE
+            WHEN is_unbalanced THEN 'unbalanced_quote'
             WHEN field_count < {expected} THEN 'too_few_fields'
             WHEN field_count > {expected} THEN 'too_many_fields'
             ELSE 'bad_value'
@@ -52,6 +54,7 @@ _INFERRED_TYPES = {
     "double": "double",
     "timestamp": "timestamp_ntz",
 }
+STORED_TYPES = {**_INFERRED_TYPES, "string": "string"}
 
 
 def record_fields() -> Column:
@@ -59,6 +62,19 @@ def record_fields() -> Column:
     return F.expr(_FIELDS)
 
 
+def has_unbalanced_quote() -> Column:
+    """Whether ``record`` holds a quote that nothing pairs with."""
+    return F.expr("""(octet_length(record) - octet_length(replace(record, '"'))) % 2 = 1""")
+
+
+def header_names(headers: DataFrame) -> DataFrame:
+    """The ``names`` in each file's header ``record``; none if one is empty or repeated."""
+    names = F.col("names")
+    is_usable = F.size(F.array_distinct(F.array_remove(names, ""))) == F.size(names)
+    usable = F.when(is_usable, names).otherwise(F.array().cast("array<string>")).alias("names")
+    return headers.withColumn("names", record_fields()).select("file_name", usable)
+
+
 def field_texts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the ``fields``, their ``field_count`` and each column's untyped value to the records."""
     # Behind a generator, a later filter cannot be rewritten to split the record once per column.
@@ -79,7 +95,8 @@ def check_records(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
     first_misfit = F.expr(f"CASE WHEN field_count <> {len(columns)} THEN NULL {misfits} END")
     fault = _FAULT.format(expected=len(columns), names=", ".join(map(repr, columns)))
-    return typed.withColumn("misfit", first_misfit).selectExpr("file_name", *columns, fault)
+    findings = {"misfit": first_misfit, "is_unbalanced": has_unbalanced_quote()}
+    return typed.withColumns(findings).selectExpr("file_name", *columns, fault)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -97,6 +114,12 @@ def infer_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Records with another number of fields take no part.
     """
+    complete = field_texts(records, columns).where(F.col("field_count") == len(columns))
+    return narrowest_types(complete, columns)
+
+
+def narrowest_types(texts: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """One row per column of text, in order, with the narrowest type that all its values fit."""
 
     def finding(number: int, name: str) -> str:
         fits = " ".join(
@@ -106,7 +129,6 @@ def infer_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         narrowest = f"CASE count({name}) WHEN 0 THEN 'string' {fits} ELSE 'string' END"
         return f"struct({number}, '{name}', count({name}), {narrowest})"
 
-    complete = field_texts(records, columns).where(F.col("field_count") == len(columns))
     findings = ", ".join(finding(*column) for column in enumerate(columns, start=1))
-    inferred = complete.selectExpr(f"array({findings}) AS findings").select(F.inline("findings"))
+    inferred = texts.selectExpr(f"array({findings}) AS findings").select(F.inline("findings"))
     return inferred.toDF("column_no", "column_name", "value_count", "inferred_type")

@@ -2,25 +2,47 @@
 
 Spark's CSV reader offers a poor choice for such files: by default it cuts a record at every line
 break, and with ``multiLine`` it reads each file, however large, in one task. Here the files are
-read as lines, in as many splits as their size calls for. A line continues the record before it
-when an odd number of quotes precedes it in its file, which is a running sum.
+read as lines, in as many splits as their size calls for. What a line does to an open quote follows
+from the line alone, so running sums tell where records begin and end.
 """
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketloom.operators.ordered import OrderedScan
+from marketloom.functions.numbers import or_zero
+from marketloom.functions.parsing import matches
 from marketloom.session import checkpoint
+from marketloom.sources.files import Folder
 from marketloom.sources.schemas import SOURCES, source_columns
 
+log = logging.getLogger(__name__)
+
 FILE_TEMPLATE = "{source}.*.csv"
 LINES_PER_SLICE = 10_000
 MAX_LISTED_FILES = 1000
 
+_READ_OPTIONS = {
+    "lineSep": "\n",
+    # Otherwise a subfolder named like "day=old" would be read in place of the folder's own files.
+    "recursiveFileLookup": "true",
+    # Hadoop's checksum layer for local files fails on a name with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+# What a well-formed line can be: the start of a longer record, its middle or its end.
+_QUOTED = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED}"|[^",]*+)'
+_OPENS = f'(?:{_FIELD},)*+"{_QUOTED}'
+_CONTINUES = f'{_QUOTED}(?:",{_OPENS})?'
+_CLOSES = f'{_QUOTED}"(?:,{_FIELD})*+\r?'
+
 
 def file_patterns(template: str = FILE_TEMPLATE, **exceptions: str) -> dict[str, str]:
     """Per source, the glob of its file names: ``template``, or its entry in ``exceptions``."""
@@ -33,21 +55,25 @@ FILE_PATTERNS = file_patterns()
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The lines of the files whose names match a glob, as :func:`file_records` takes them."""
-    return _with_origin(spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern))
+    """The lines of a folder's own files that match a glob, as :func:`file_records` takes them."""
+    lines = spark.read.options(**_READ_OPTIONS).text(folder, pathGlobFilter=pattern)
+    return _with_origin(lines, Folder(spark, folder))
 
 
 def watch_lines(
     spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Like :func:`read_lines`, as a stream. A batch always holds whole files."""
-    reader = spark.readStream
+    reader = spark.readStream.options(**_READ_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder, lineSep="\n", pathGlobFilter=pattern))
+    return _with_origin(reader.text(folder, pathGlobFilter=pattern), Folder(spark, folder))
 
 
-def _with_origin(lines: DataFrame) -> DataFrame:
+def _with_origin(lines: DataFrame, folder: Folder) -> DataFrame:
+    root = "^[^:/]+:(//[^/]*)?+"
+    depth = len(re.findall("/[^/]+", re.sub(root, "", folder.uri()))) + 1
+    lines = lines.where(F.col("_metadata.file_path").rlike(f"{root}(/[^/]+){{{depth}}}$"))
     # Spark reports the name percent-encoded, and ``url_decode`` would read a plus as a space.
     encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return lines.select(
@@ -66,8 +92,10 @@ def file_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     record = _without_line_end(F.col("line_text"))
     is_header = record.isin(",".join(columns), ",".join(f'"{name}"' for name in columns))
-    found = _irregular_files(lines, is_header).limit(MAX_LISTED_FILES + 1).collect()
+    found = _irregular_files(lines, is_header).orderBy("has_header").take(MAX_LISTED_FILES + 1)
     irregular = [row.file_name for row in found]
+    if foreign := sorted(row.file_name for row in found if not row.has_header):
+        log.warning("the header is not %s in %s", ",".join(columns), ", ".join(foreign))
 
     def joined(some_lines: DataFrame) -> DataFrame:
         # The numbers depend on how the files were split, so they are fixed before being read twice.
@@ -82,6 +110,12 @@ def file_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return plain.where(~is_irregular).union(joined(lines.where(is_irregular)))
 
 
+def header_records(lines: DataFrame) -> DataFrame:
+    """The first line of each ``file_name`` as its ``record``; ``lines`` as for the others."""
+    files = _numbered(lines.where(F.col("slice") == 0)).groupBy("file_name")
+    return files.agg(_without_line_end(F.min_by("line_text", "line_no")).alias("record"))
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", F.monotonically_increasing_id())
 
@@ -90,8 +124,8 @@ def _irregular_files(lines: DataFrame, is_header: Column) -> DataFrame:
     opening_line = F.when(F.col("slice") == 0, F.col("line_no"))
     starts_with_header = F.min(F.when(is_header, opening_line)).eqNullSafe(F.min(opening_line))
     is_plain = starts_with_header & (F.count_if(is_header) == 1) & (F.max(_odd_quotes()) == 0)
-    files = _numbered(lines).groupBy("file_name").agg(is_plain.alias("is_plain"))
-    return files.where(~F.col("is_plain"))
+    findings = (is_plain.alias("is_plain"), starts_with_header.alias("has_header"))
+    return _numbered(lines).groupBy("file_name").agg(*findings).where(~F.col("is_plain"))
 
 
 def archived_records(lines: DataFrame) -> DataFrame:
@@ -100,25 +134,87 @@ def archived_records(lines: DataFrame) -> DataFrame:
 
 
 def join_lines(lines: DataFrame) -> DataFrame:
-    """Records from lines that ``slice`` and then ``line_no`` put in order within their file."""
-    scan = OrderedScan(["file_name"], ["line_no"], sums=["odd"])
-    body = scan.over_slices(lines.withColumn("odd", _odd_quotes()), "slice")
-    body = body.where(F.col("position") > 1)
-
-    # Lines with an odd number of quotes open and close the longer records in turn.
-    stands_alone = (F.col("odd") == 0) & (F.col("running_odd") % 2 == 0)
-    in_order = F.array_sort(F.collect_list(F.struct("position", "line_text")))
+    """Records from lines that ``slice`` and then ``line_no`` put in order within their file.
+
+    Lines are joined only from one that opens a field to one that closes it, and only if all
+    between fit inside. A line with a stray quote is thus a record by itself and takes no other
+    line with it.
+    """
+    body = _with_record_numbers(lines).where(~F.col("is_first"))
+    in_order = F.array_sort(F.collect_list(F.struct("slice", "line_no", "line_text")))
     longer = (
-        body.where(~stands_alone)
-        .groupBy("file_name", F.ceil(F.col("running_odd") / 2))
+        body.where(F.col("record_no").isNotNull())
+        .groupBy("file_name", "record_no")
         .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
     )
-    texts = body.where(stands_alone).select("file_name", "line_text")
+    texts = body.where(F.col("record_no").isNull()).select("file_name", "line_text")
     texts = texts.union(longer.select("file_name", "line_text"))
     records = texts.select("file_name", _without_line_end(F.col("line_text")).alias("record"))
     return records.where(F.col("record") != "")
 
 
+def _with_quote_effects(lines: DataFrame) -> DataFrame:
+    """What each line does to the state of being inside a quoted field, as 1 or 0.
+
+    A line ``swaps`` the state if it could either open or close a field. Any other line that could
+    not lie within a field ``sets`` it. For both kinds, ``closes`` tells whether it can end one.
+    """
+    text = F.col("line_text")
+    matters = text.contains('"') & ~matches(text, _CONTINUES)
+    shapes = {"opens": _OPENS, "closes": _CLOSES}
+    shaped = lines.withColumns({n: F.when(matters, matches(text, s)) for n, s in shapes.items()})
+    either = F.col("opens") & F.col("closes")
+    sets = F.when(~either, F.col("opens").cast("int"))
+    return shaped.withColumns({"swaps": or_zero(either.cast("int")), "sets": sets}).drop("opens")
+
+
+def _with_record_numbers(lines: DataFrame) -> DataFrame:
+    """Mark the header as ``is_first``, and give the lines of each longer record a ``record_no``.
+
+    The state after a line is what the last setting line left, plus the swaps since, modulo 2.
+    Adding the swaps before that line to what it set gives an ``anchor``, to which the swaps up to
+    any later line can be added. Each slice works this out alone; its summary links it to the rest.
+    """
+    parts = _with_quote_effects(lines).withColumn("part", F.struct("file_name", "slice"))
+    anchor = F.col("sets") + F.col("swapped")
+    so_far, earlier, later = _frames("part", "line_no")
+    counts = {"swapped": F.sum("swaps").over(so_far), "turns": F.count("closes").over(so_far)}
+    counted = parts.withColumns(counts)
+    local = counted.withColumn("anchor", F.last(anchor, True).over(earlier))
+    local = local.withColumn("next_closes", F.last("closes", True).over(later))
+
+    slices = counted.groupBy("part").agg(
+        F.min("line_no").alias("first_line"),
+        *(F.max(name).alias(name) for name in counts),
+        F.max_by(anchor, F.when(anchor.isNotNull(), F.col("line_no"))).alias("anchor"),
+        F.min_by("closes", F.when(F.col("closes").isNotNull(), F.col("line_no"))).alias("closes"),
+    )
+    _, earlier, later = _frames("part.file_name", "part.slice")
+    before = F.col("swapped_before")
+    linked = slices.withColumn("swapped_before", or_zero(F.sum("swapped").over(earlier))).select(
+        "part",
+        F.when(F.count("*").over(earlier) == 0, F.col("first_line")).alias("header_no"),
+        (or_zero(F.last(F.col("anchor") + before, True).over(earlier)) + before).alias("entry"),
+        or_zero(F.sum("turns").over(earlier)).alias("turns_before"),
+        F.last("closes", True).over(later).alias("later_closes"),
+    )
+
+    state = F.coalesce("anchor", "entry") + F.col("swapped")
+    was_open, is_open = (state - F.col("swaps")) % 2 == 1, F.coalesce("sets", state % 2) == 1
+    turn = F.col("turns_before") + F.col("turns")
+    will_close = F.coalesce("next_closes", "later_closes")
+    record_no = F.when(was_open & F.col("closes"), turn - 1).when(is_open & will_close, turn)
+    is_first = F.col("line_no").eqNullSafe(F.col("header_no"))
+    return local.join(linked, "part").withColumns({"record_no": record_no, "is_first": is_first})
+
+
+def _frames(group: str, order: str) -> tuple[WindowSpec, WindowSpec, WindowSpec]:
+    """A group's rows up to the current one, before it, and after it from the last one back."""
+    rising, falling = (Window.partitionBy(group).orderBy(by) for by in (order, F.desc(order)))
+    start = Window.unboundedPreceding
+    return rising.rowsBetween(start, 0), *(w.rowsBetween(start, -1) for w in (rising, falling))
+
+
 def _odd_quotes() -> Column:
     return F.expr("""(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2""")
 

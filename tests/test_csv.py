@@ -6,15 +6,18 @@ import csv
 import random
 
 import pytest
+from pyarrow import fs
 
 from marketloom.plans import load
+from marketloom.plans.header_load import load_by_header
 from marketloom.sources import csv_records
 from marketloom.sources.csv_records import file_patterns, file_records, read_lines
-from marketloom.sources.landing import land_csv_files
+from marketloom.sources.landing import _even_shares, land_csv_files
 from marketloom.sources.schemas import SOURCES, UnknownTableError
 from marketloom.sources.tables import Warehouse
+from marketloom.streaming.items import CsvIngest
 from tests.comparing import assert_rows, final_plan, rows_of
-from tests.marketplace import csv_text, customer, item, order, write_files
+from tests.marketplace import at, csv_text, customer, item, order, write_files
 
 
 @pytest.fixture
@@ -155,3 +158,84 @@ def test_an_empty_drop_folder_is_fine_but_a_missing_one_is_not(spark, drop, tmp_
     assert land_csv_files(spark, drop({}), str(tmp_path / "lake")).isEmpty()
     with pytest.raises(FileNotFoundError):
         land_csv_files(spark, str(tmp_path / "missing"), str(tmp_path / "lake"))
+
+
+def test_landing_again_copies_only_what_changed(spark, drop, tmp_path):
+    lake, names = tmp_path / "lake", ["same.csv", "edited.csv", "tampered.csv"]
+    land_csv_files(spark, drop(dict.fromkeys(names, "a\n")), str(lake))
+    copies = [lake / "raw/csv" / name for name in names]
+    untouched = copies[0].stat()
+    copies[2].write_text("changed in the lake\n")
+    report = land_csv_files(spark, drop({"edited.csv": "a\nb\n"}), str(lake))
+    assert dict(report.select("file_name", "line_count").collect()) == dict(zip(names, [1, 2, 1]))
+    assert copies[0].stat().st_mtime_ns == untouched.st_mtime_ns
+    assert [copy.read_text() for copy in copies] == ["a\n", "a\nb\n", "a\n"]
+
+
+def test_files_are_shared_out_by_their_bytes():
+    files = [fs.FileInfo(name, size=size * 2**30) for name, size in zip("abcd", [1, 1, 3, 1])]
+    assert sorted(_even_shares(files, 2)) == [["a", "b", "d"], ["c"]]
+
+
+def test_subfolders_and_colons_do_not_disturb_a_load(spark, drop, warehouse, tmp_path):
+    old = {"orders.0.csv": csv_text("orders", [order("old")])}
+    for subfolder in ("day=old", "orders.archive.csv"):
+        write_files(tmp_path / "drop" / subfolder, old)
+    timed = "orders.2024-01-05T10:30.csv"
+    folder = drop({timed: csv_text("orders", [order("a"), order("b")]), "notes 10:30.txt": "x"})
+    expected = [(timed, *order(order_id)) for order_id in "ab"]
+    assert rows_of(load.load_source(folder, warehouse, "orders")) == expected
+    assert load.inferred_schemas(spark, folder).count() == len(SOURCES["orders"])
+    stream = CsvIngest(spark, folder, "orders", str(tmp_path / "job"))
+    stream.catch_up()
+    assert rows_of(stream.read()) == expected
+
+
+@pytest.mark.parametrize("stray", ['5" town', '"5 town', 'town 5"', '"'])
+def test_a_stray_quote_costs_one_record(configure, drop, warehouse, stray):
+    cities = {5: "STRAY", 5000: "two\nlines", 7000: "a, b", 9000: "\n"}
+    rows = [customer(f"c{n}", "u", city=cities.get(n, "town")) for n in range(10_000)]
+    folder = drop({"customers.1.csv": csv_text("customers", rows).replace("STRAY", stray)})
+    configure("spark.sql.files.maxPartitionBytes", 30_000)
+    loaded = load.load_source(folder, warehouse, "customers")
+    assert_rows(loaded.drop("file_name").collect(), rows[:5] + rows[6:])
+    rejects = load.rejected_records(warehouse, ["customers"]).select("reason", "record")
+    assert rows_of(rejects) == [("unbalanced_quote", f"c5,u,01000,{stray},AA")]
+
+
+def test_products_sellers_and_locations_get_their_declared_types(drop, warehouse):
+    exports = {
+        "products": ("p,toys,007,,1,-2,3,4,5", ("p", "toys", 7, None, 1, -2, 3, 4, 5)),
+        "sellers": ('s,01000," a ",', ("s", "01000", " a ", None)),
+        "geolocation": ("01000,-23.5,46,town,AA", ("01000", -23.5, 46.0, "town", "AA")),
+    }
+    files = {f"{name}.1.csv": csv_text(name, []) + line for name, (line, _) in exports.items()}
+    load.load_sources(drop(files), warehouse, list(exports))
+    for source, (_, row) in exports.items():
+        loaded = warehouse.read(f"raw_{source}").drop("file_name")
+        assert (loaded.dtypes, rows_of(loaded)) == (list(SOURCES[source].items()), [row])
+
+
+def test_a_load_by_header_takes_columns_and_types_from_the_files(spark, drop, warehouse, caplog):
+    files = {
+        "sellers.1.csv": "\ufeffseller_state,seller_id\r\nAA,007\r\ntorn\r\n",
+        "sellers.2.csv": f'seller_id,"a.b c",since\n7,1.5,{at(0)}\n3000000000,2,\n',
+        "sellers.3.csv": "twice,twice\n1,2\n",
+        "my returns.1.csv": 'id,ID,blank\n1,"x\ny",\n1,x,""\n',
+        "nameless.1.csv": "a,\n1,2\n",
+        "unmatched.csv": "a\n1\n",
+    }
+    report = load_by_header(drop(files), warehouse)
+    assert rows_of(report) == [
+        ("raw_my returns", "ID", "string", 2, 0, 0, 2, None),
+        ("raw_my returns", "blank", "string", 2, 0, 2, 0, None),
+        ("raw_my returns", "id", "int", 2, 0, 0, 1, 2.0),
+        ("raw_sellers", "a.b c", "double", 3, 2, 1, 2, 3.5),
+        ("raw_sellers", "seller_id", "bigint", 3, 2, 0, 2, 3000000014.0),
+        ("raw_sellers", "seller_state", "string", 3, 2, 2, 1, None),
+        ("raw_sellers", "since", "timestamp", 3, 2, 2, 1, None),
+    ]
+    assert rows_of(spark.table("raw_sellers"))[0] == (7, None, 1.5, at(0))
+    rejected = [("sellers.1.csv", "torn"), ("sellers.3.csv", "1,2")]
+    assert rows_of(warehouse.read("rejected_sellers")) == rejected
+    assert "sellers.1.csv, sellers.2.csv, sellers.3.csv" in caplog.text
