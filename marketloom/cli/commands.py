@@ -9,27 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.catalog import QUERIES
 from marketloom.functions.segments import SegmentRule
+from marketloom.functions.times import SECONDS_PER_HOUR
 from marketloom.incremental.history import StatusHistory
 from marketloom.incremental.orders import OrderMartTable, OrderTable
 from marketloom.models.staging import Staging
 from marketloom.plans.daily import run_daily
 from marketloom.plans.dashboard import publish_dashboard
 from marketloom.plans.export import export_tables
+from marketloom.plans.header_load import load_by_header
 from marketloom.plans.load import inferred_schemas, load_report, load_sources, rejected_records
 from marketloom.plans.publish import publish_validated
 from marketloom.plans.study import run_study
 from marketloom.plans.transform import MartBuilder, control_totals
 from marketloom.quality.rules import STAGING_RULES, run_rules
+from marketloom.session import checkpoint
 from marketloom.sources.csv_records import file_patterns
 from marketloom.sources.inputs import InputTables
 from marketloom.sources.jdbc import Database
 from marketloom.sources.landing import land_csv_files
-from marketloom.sources.tables import Warehouse
+from marketloom.sources.tables import Warehouse, tables_under
 from marketloom.streaming.deliveries import DeliveryReviews, StateDelayRates
 from marketloom.streaming.items import CsvIngest, SellerSales
 from marketloom.streaming.jobs import StreamJob, watch_table
 from marketloom.streaming.segments import CustomerSegments
 from marketloom.streaming.updates import LatestOrderState, StalledOrders, StatusWindows
+from marketloom.study.model import MODEL_TABLE, save_model, score_customers
+from marketloom.study.rfm import study_rfm
 
 # Each streaming job with the tables that it watches.
 STREAMS = {
@@ -57,6 +62,8 @@ def daily(spark: SparkSession, args: Namespace) -> None:
         retry_delay=args.retry_delay,
         patterns=_patterns(args),
         required_tests=STAGING_RULES if args.require_tests else (),
+        strict=args.strict,
+        database=Database.from_environment() if args.export else None,
     )
 
 
@@ -66,10 +73,13 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
-    """Replace the nine raw tables from CSV files, and report on the load."""
+    """Replace the raw tables from CSV files, and report on the load."""
     warehouse = Warehouse(spark, args.out)
-    load_sources(args.drop, warehouse, patterns=_patterns(args))
-    _show(load_report(warehouse), args)
+    if args.by_header:
+        _show(load_by_header(args.drop, warehouse), args)
+    else:
+        load_sources(args.drop, warehouse, patterns=_patterns(args))
+        _show(load_report(warehouse), args)
 
 
 def rejects(spark: SparkSession, args: Namespace) -> None:
@@ -111,6 +121,22 @@ def study(spark: SparkSession, args: Namespace) -> None:
     _show(run_study(*_open(spark, args)), args)
 
 
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Give each customer the segment of the saved model, which is fitted first if there is none."""
+    staged, warehouse = _open(spark, args)
+    customers = checkpoint(study_rfm(staged))
+    if args.refit or warehouse.table(MODEL_TABLE).current() is None:
+        save_model(customers, warehouse)
+    _show(score_customers(customers, warehouse), args)
+
+
+def expired(spark: SparkSession, args: Namespace) -> None:
+    """Print the paths of old table versions that may be deleted."""
+    for table in tables_under(spark, args.out):
+        for path in table.expired(args.keep_hours * SECONDS_PER_HOUR):
+            print(path)
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Copy tables to the database in MARKETLOOM_JDBC_URL, _USER and _PASSWORD."""
     export_tables(spark, args.data, Database.from_environment(), args.tables)
@@ -133,7 +159,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
         if not table.is_started():
             table.start()
         table.apply(updates)
-    StatusHistory(spark, f"{args.out}/status_history").apply(updates, args.batch_id)
+    StatusHistory(spark, f"{args.out}/status_history").apply(updates)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:

@@ -11,16 +11,24 @@ from decimal import Decimal
 from marketloom.catalog import QUERIES
 from marketloom.cli import commands
 from marketloom.functions.segments import STANDARD_RULE
-from marketloom.plans.daily import STAGES
+from marketloom.plans.daily import EXPORT_STAGES, STAGES
 from marketloom.quality.rules import QualityError
 from marketloom.session import SettingError, build_session
 from marketloom.sources.csv_records import FILE_TEMPLATE
 from marketloom.sources.schemas import SOURCES, UnknownTableError
+from marketloom.sources.sql_names import NameTakenError
 
 log = logging.getLogger("marketloom")
 
 RETRY_DELAY_SECONDS = 300
 
+_EXPECTED_ERRORS = (
+    FileNotFoundError,
+    NameTakenError,
+    QualityError,
+    SettingError,
+    UnknownTableError,
+)
 _FOLDERS = {
     "drop": "folder of CSV files",
     "data": "folder of tables: an output folder, or one with a NAME.parquet per table",
@@ -45,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(build_session(f"marketloom {args.command}"), args)
-    except (QualityError, SettingError, UnknownTableError, FileNotFoundError) as error:
+    except _EXPECTED_ERRORS as error:
         log.error("%s", error)
         return 1
     return 0
@@ -71,15 +79,20 @@ def _parser() -> ArgumentParser:
         return command
 
     daily = _with_rule(_with_files(add(commands.daily, "drop", "out")))
-    daily.add_argument("--stop-after", choices=STAGES, default=STAGES[-1], help="last stage to run")
+    daily.add_argument("--stop-after", choices=(*STAGES, *EXPORT_STAGES), help="last stage to run")
     daily.add_argument(
         "--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds before a retry"
     )
     daily.add_argument(
         "--require-tests", action="store_true", help="publish no mart if a quality test fails"
     )
+    daily.add_argument("--strict", action="store_true", help="fail on a review's unreadable time")
+    daily.add_argument("--export", action="store_true", help="end by loading the SQL database")
     add(commands.land, "drop", "out")
-    _with_files(add(commands.load, "drop", "out"))
+    load = _with_files(add(commands.load, "drop", "out"))
+    load.add_argument(
+        "--by-header", action="store_true", help="any SOURCE.*.csv, with inferred columns and types"
+    )
     add(commands.rejects, "data")
     _with_files(add(commands.infer, "drop"))
     _with_rule(add(commands.build, "data", "out"))
@@ -87,6 +100,10 @@ def _parser() -> ArgumentParser:
     add(commands.publish, "data", "out")
     add(commands.dashboard, "data", "out")
     add(commands.study, "data", "out")
+    score = add(commands.score, "data", "out")
+    score.add_argument("--refit", action="store_true", help="fit and save a new model first")
+    expired = add(commands.expired, "out")
+    expired.add_argument("--keep-hours", type=float, default=24, help="longest time a reader takes")
 
     export = add(commands.export, "data")
     export.add_argument("tables", nargs="*", metavar="TABLE", help="without any, the raw tables")
@@ -94,8 +111,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("--out", help="folder in which to store the result under its name")
     subcommands.add_parser("list", help="List the queries.")
 
-    merge = add(commands.merge, "data", "batch", "out")
-    merge.add_argument("--batch-id", type=int, required=True, help="a new number for each batch")
+    add(commands.merge, "data", "batch", "out")
     _with_trigger(_with_files(add(commands.ingest, "drop", "out", source=list(SOURCES))))
     stream = _with_trigger(add(commands.stream, "watched", "out", name=list(commands.STREAMS)))
     stream.add_argument("--data", help="folder of the fixed tables, for streams that join them")

@@ -62,5 +62,5 @@ def warehouse_table_write(
         F.count_distinct("order_id").alias("order_count"),
         money_sum("payment_value").alias("total_value"),
     )
-    # The next load drops the table, so the totals are taken now.
+    # The next load replaces the table, so the totals are taken now.
     return checkpoint(totals)

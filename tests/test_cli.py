@@ -68,7 +68,10 @@ def test_the_stages_can_be_run_one_by_one(spark, run, drop, tmp_path):
     assert "rejected_count" in run("load", out / "raw/csv", out, *names)
     assert "control_total" in run("build", out, out)
     assert "avg_monetary" in run("study", out, out)
+    assert "centre_recency" in run("score", out, out)
     run("publish", out, out)
+    assert run("expired", out) == ""
+    assert "mart_orders/v00000001-" in run("expired", out, "--keep-hours", 0)
     assert Warehouse(spark, str(out)).read("mart_orders").count() == 1
 
 
@@ -92,6 +95,6 @@ def test_streams_catch_up_and_show_their_table(run, drop, tmp_path):
 
 def test_a_batch_of_changes_starts_the_tables_it_needs(run, folder_of, tmp_path):
     data = folder_of(raw_orders=[order("old")], order_updates=[update(1, 1, order("new"))])
-    run("merge", data, data, tmp_path, "--batch-id", 0)
+    run("merge", data, data, tmp_path)
     written = {folder.name for folder in tmp_path.iterdir()}
     assert written == {"current_orders", "current_order_mart", "status_history"}

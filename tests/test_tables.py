@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketloom.plans.export import export_tables
-from marketloom.session import SettingError
+from marketloom.session import SettingError, new_work_folder
+from marketloom.sources import changing_tables
 from marketloom.sources.changing_tables import BatchLog, KeyedTable
 from marketloom.sources.jdbc import Database, embedded_database
 from marketloom.sources.schemas import UnknownTableError
-from marketloom.sources.tables import Table, Warehouse
+from marketloom.sources.sql_names import NameTakenError
+from marketloom.sources.tables import Table, Warehouse, tables_under
 from tests.comparing import assert_rows, rows_of
 from tests.marketplace import payment
 
 SCHEMA = "key string, n bigint"
 
-compaction = pytest.mark.parametrize("min_bytes", [0, 2**30], ids=["compacting", "accumulating"])
-
 
 def test_a_failed_write_leaves_the_earlier_rows(spark, tmp_path):
     table = Table(spark, str(tmp_path))
@@ -59,12 +60,42 @@ def test_publishing_never_drops_a_managed_table(spark, tmp_path):
 
 
 def test_publishing_copes_with_an_awkward_path(spark, tmp_path):
-    Warehouse(spark, str(tmp_path / "it's 100% mine")).publish("awkward", spark.range(3))
-    assert spark.table("awkward").count() == 3
+    for count in (3, 4):
+        Warehouse(spark, str(tmp_path / "it's 100% mine")).publish("awkward", spark.range(count))
+        assert spark.table("awkward").count() == count
+
+
+def test_a_foreign_table_of_the_same_name_survives(spark, tmp_path):
+    Warehouse(spark, f"{tmp_path}/theirs").publish("sales", spark.range(3))
+    mine = Warehouse(spark, f"{tmp_path}/mine")
+    with pytest.raises(NameTakenError):
+        mine.publish("sales", spark.range(1))
+    assert mine.table("sales").current() is None
+
+    Warehouse(spark, new_work_folder(spark, "trial")).publish("sales", spark.range(2))
+    assert spark.table("sales").count() == 2
+    assert spark.table(f"{spark.catalog.currentDatabase()}.sales").count() == 3
+
+
+def test_a_published_table_can_change_its_columns_and_partitions(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.publish("changing", spark.range(1))
+    for day, partition_by in enumerate([(), ["day"], ["day"], ()]):
+        warehouse.publish("changing", spark.range(1).withColumn("day", F.lit(day)), partition_by)
+        assert rows_of(spark.table("changing")) == [(0, day)]
+
+
+def test_a_reader_outlives_three_replacements(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    reader = table.read(table.replace(spark.range(2)))
+    for _ in range(3):
+        table.replace(spark.range(9))
+    assert rows_of(reader) == [(0,), (1,)]
 
 
-@compaction
-def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, min_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(changing_tables, "BROADCAST_KEY_BYTES", broadcast_bytes)
     rng = random.Random(1)
     keys = [None, "", *"abcdef"]
     expected = {key: [0, 1] for key in keys[:5]}
@@ -72,7 +103,7 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, min_bytes):
     def flat(groups):
         return [(key, n) for key, values in groups.items() for n in values]
 
-    table = KeyedTable(spark, str(tmp_path), ["key"], compaction_min_bytes=min_bytes)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(spark.createDataFrame(flat(expected), SCHEMA).coalesce(1))
     for _ in range(4):
         changes = {key: rng.sample(range(9), rng.randrange(3)) for key in rng.sample(keys, 4)}
@@ -84,13 +115,36 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, min_bytes):
     wanted = spark.createDataFrame([(key,) for key in keys[:4]], "key string")
     looked_up = [row for row in flat(expected) if row[0] in keys[:4]]
     assert_rows(table.lookup(wanted).collect(), looked_up)
-    was_compacted = Table(spark, str(tmp_path / "base")).current().number > 1
-    assert was_compacted == (min_bytes == 0)
+    assert_rows(spark.read.parquet(*table.read().inputFiles()).collect(), flat(expected))
 
 
-@compaction
-def test_a_repeated_batch_is_added_once(spark, tmp_path, min_bytes):
-    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, min_bytes)
+def test_only_what_no_recent_version_needs_is_listed_as_expired(spark, tmp_path):
+    whole, keyed = Table(spark, f"{tmp_path}/whole"), KeyedTable(spark, f"{tmp_path}/a/b", ["id"])
+    first, second = (whole.replace(spark.range(1)) for _ in range(2))
+    keyed.replace(spark.range(100))
+    before = set(keyed.read().inputFiles())
+    keyed.merge(spark.range(1))
+    (replaced,) = before - set(keyed.read().inputFiles())
+
+    tables = list(tables_under(spark, str(tmp_path)))
+    assert [table.expired(keep_seconds=3600) for table in tables] == [[], []]
+    expired = [Path(path) for table in tables for path in table.expired(keep_seconds=0)]
+    files = {f"file://{file}" for path in expired for file in path.rglob("*.parquet")}
+    assert files == {replaced, *whole.read(first).inputFiles()}
+    assert all(path.exists() for path in expired) and whole.current().slot == second.slot
+
+
+def test_a_bucketed_copy_is_made_again_only_for_other_files(spark, tmp_path):
+    source = Table(spark, f"{tmp_path}/source")
+    for count in (1, 2):
+        source.replace(spark.range(count))
+        for _ in range(2):
+            copy = KeyedTable.copy_of(source.read(), f"{tmp_path}/copy", "id")
+        assert copy.read().count() == Table(spark, f"{tmp_path}/copy").current().number == count
+
+
+def test_a_repeated_batch_is_added_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA)
     assert table.read().isEmpty()
     batches = [[("a", 1), (None, 2)], [("a", 10), ("b", 20)], [(None, 100)]]
     for batch_id in (0, 0, 1, 1, 2):
@@ -117,6 +171,18 @@ def test_a_database_table_is_read_whole_in_ranges(spark, staging_of):
     assert_rows(stored.collect(), rows)
 
 
+def test_a_failed_load_leaves_the_earlier_database_table(spark):
+    database = embedded_database(spark)
+    ids = [None, "", "0", "7f", "80", "ff", "ffff", "Zz", "\U0001f600"]
+    database.replace_table("steady", spark.createDataFrame(zip(ids), "id string"))
+    failing = spark.range(100).selectExpr("IF(id < 90, id, raise_error('broken')) AS n")
+    with pytest.raises(Exception, match="broken"):
+        database.replace_table("steady", failing)
+    assert_rows(database.read_by_id(spark, "steady", "id").collect(), zip(ids))
+    names = database.read_table(spark, "sys.systables").where("tablename LIKE 'STEADY%'")
+    assert names.count() == 1
+
+
 def test_all_raw_tables_come_back_from_a_database_unchanged(spark, data_root):
     data, database = str(data_root / "sf0.001"), embedded_database(spark)
     counts = export_tables(spark, data, database)
