@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketloom.session import is_work_folder
+from marketloom.session import is_work_folder, temporary_defaults
 from marketloom.sources.files import Folder
 from marketloom.sources.schemas import UnknownTableError
 from marketloom.sources.sql_names import SqlName
@@ -21,6 +21,8 @@ from marketloom.sources.sql_names import SqlName
 _MARKERS = "_versions"
 _PART = "_part"
 _ACCEPTED, _REJECTED = "rejected=false", "rejected=true"
+# Creating a file takes time however small it is, so small partitions must not all go to one task.
+_PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -170,11 +172,13 @@ class Table:
         return sorted(f"{self.folder.path}/{name}" for name in unneeded)
 
     def _write(self, rows: DataFrame, version: Version, partition_by: Sequence[str]) -> None:
-        writer = rows.write
-        if partition_by:
-            # Rebalancing writes few files per partition, yet splits a large one over many tasks.
-            writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-        writer.parquet(f"{self.folder.path}/{version.slot}")
+        path = f"{self.folder.path}/{version.slot}"
+        if not partition_by:
+            rows.write.parquet(path)
+            return
+        # Rebalancing writes few files per partition, yet splits a large one over many tasks.
+        with temporary_defaults(self.spark, _PARTITIONED_WRITE):
+            rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
 
     def _commit(self, version: Version) -> Version:
         version = replace(version, written_at=time.time())
