@@ -6,6 +6,7 @@ Both are safe to hand the same batch twice, which is what a restarted job or str
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -172,7 +173,7 @@ class KeyedTable:
 
 
 class BatchLog:
-    """An append-only table with one subfolder per batch, so that a repeated batch replaces itself.
+    """An append-only table with one subfolder per batch, in which a repeated batch counts once.
 
     ``schema``, in DDL form, names the columns that are stored and read.
     """
@@ -184,9 +185,12 @@ class BatchLog:
         self._columns = StructType.fromDDL(schema).names
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        folder = f"{self.path}/batch={batch_id:d}"
-        rows.select(*self._columns).write.mode("overwrite").parquet(folder)
+        """Store the rows of one batch. They appear together, and only the first time."""
+        folder, name = Folder(self.spark, self.path), f"batch={batch_id:d}"
+        if not folder.contains(name):
+            draft = f".{uuid.uuid4().hex}.draft"
+            rows.select(*self._columns).write.parquet(f"{folder.path}/{draft}")
+            folder.promote(draft, name)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""

@@ -65,13 +65,16 @@ class Folder:
 
     def write_marker(self, name: str, content: dict[str, Any]) -> None:
         """Create a marker file. It is renamed into place, so it appears whole or not at all."""
-        draft = self._child(f"{name}.draft")
-        stream = self._fs.create(draft, True)
+        stream = self._fs.create(self._child(f"{name}.draft"), True)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._child(name)):
+        self.promote(f"{name}.draft", name)
+
+    def promote(self, draft: str, name: str) -> None:
+        """Give a finished file or subfolder its final name, which must be free."""
+        if self.contains(name) or not self._fs.rename(self._child(draft), self._child(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
     def _child(self, name: str) -> Any:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from marketloom.session import QUERY_DEFAULTS, is_local, set_defaults, temporary_defaults
 from marketloom.sources.changing_tables import KeyedTable
 from marketloom.sources.schemas import table_schema
+from marketloom.sources.tables import Table
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -128,8 +129,7 @@ class MergingJob(StreamJob):
 
     def _writer(self) -> DataStreamWriter:
         def merge_batch(batch: DataFrame, batch_id: int) -> None:
-            incoming = f"{self.folder}/incoming"
-            batch.write.mode("overwrite").parquet(incoming)
-            self._merge(self.spark.read.schema(batch.schema).parquet(incoming), batch_id)
+            incoming = Table(self.spark, f"{self.folder}/incoming")
+            self._merge(incoming.read(incoming.replace(batch)), batch_id)
 
         return self._changes().writeStream.outputMode("update").foreachBatch(merge_batch)

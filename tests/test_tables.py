@@ -153,7 +153,7 @@ def test_a_repeated_batch_is_added_once(spark, tmp_path):
     assert rows_of(table.read()) == [(None, 102), ("a", 11), ("b", 20)]
 
 
-def test_a_repeated_batch_replaces_itself_in_a_log(spark, tmp_path):
+def test_a_repeated_batch_is_stored_once_in_a_log(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), "id bigint")
     assert log.read().isEmpty()
     for batch_id in (0, 1, 1):
