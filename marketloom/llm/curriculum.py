@@ -73,7 +73,7 @@ def plan_mix(docs: DataFrame, curriculum: Curriculum = Curriculum()) -> DataFram
     ``size`` counts the words of its ``text``. ``source_size`` and ``target`` are the words that
     its ``source`` has and is to give. ``positions`` lists how many words into training each draw
     falls, and ``taken`` is ``size`` times their number. Documents are drawn whole, however long,
-    so a source misses its target by at most half a document.
+    so a source misses its target by at most half a document, and as a rule by far less.
 
     Null and empty texts have size 0 and are never drawn. Null is a source like any other. Repeated
     rows and rows without ``doc_id`` count as documents of their own. The result depends only on
@@ -120,20 +120,41 @@ def _planned(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     # As many slices as documents in each: neither a slice nor the list of them grows large.
     slice_of = F.pmod("lot", F.ceil(F.sqrt("documents")))
     sliced = join_null_safe(sizes, sources, ["source"]).withColumn("slice", slice_of)
-    queued = OrderedScan(["source"], ["lot", "key"], sums=["size"]).over_slices(sliced, "slice")
-
-    middle = F.col("running_size") - F.col("size") / 2
-    epochs = F.sequence(F.lit(0), F.lit(curriculum.max_epochs - 1))
-    demands = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + middle)
-    reached = F.filter(demands, lambda demand: (demand < F.col("target")) & (F.col("size") > 0))
+    queues = OrderedScan(["source"], ["lot", "key"], sums=["size"])
+    drawn = _with_demands(checkpoint(queues.over_slices(sliced, "slice")), curriculum.max_epochs)
     rates = [F.col(name) for name in moments]
-    times = F.transform(reached, lambda demand: _time_of(demand, rates))
+    times = F.transform("demands", lambda demand: _time_of(demand, rates))
     positions = F.transform(times, lambda time: F.floor(_demand_at(time, overall)))
-    return queued.select(
+    return drawn.select(
         "key", "source", "size", "source_size", "target", positions.alias("positions")
     )
 
 
+def _with_demands(queued: DataFrame, max_epochs: int) -> DataFrame:
+    """For each draw of a document, how many words its source has given by its middle.
+
+    A queue is taken for as long as the next document fits within the target. Of those then left
+    in that epoch, the one whose size is closest to the gap is drawn too, unless it would widen it.
+    """
+    size, running, target = F.col("size"), F.col("running_size"), F.col("target")
+    last_epoch = F.try_mod(target, F.col("source_size"))
+    stopping = queued.where((running - size <= last_epoch) & (running > last_epoch))
+    gaps = stopping.select("source", (last_epoch - (running - size)).alias("gap"))
+    left = join_null_safe(queued.where((running > last_epoch) & (size > 0)), gaps, ["source"])
+    miss = F.abs(size - F.col("gap"))
+    closest = F.min(F.struct(miss, "position", "gap")).alias("closer")
+    closers = left.where(miss < F.col("gap")).groupBy("source").agg(closest)
+
+    epochs = F.sequence(F.lit(0), F.lit(max_epochs - 1))
+    ends = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + running)
+    fitting = F.filter(ends, lambda end: (end <= target) & (size > 0))
+    closes = F.col("position") == F.col("closer.position")
+    last = F.when(closes, target - F.col("closer.gap") / 2)
+    demands = F.array_append(F.transform(fitting, lambda end: end - size / 2), last)
+    marked = join_null_safe(queued, closers, ["source"], "left")
+    return marked.withColumn("demands", F.array_compact(demands))
+
+
 def _weighed_sources(sizes: DataFrame, curriculum: Curriculum) -> DataFrame:
     """One row per source, with its weights, their integral ``area`` and its ``cap`` in words."""
     totals = sizes.groupBy(F.col("source").isNull().alias("unnamed"), "source").agg(

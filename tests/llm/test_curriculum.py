@@ -77,6 +77,14 @@ def test_the_share_of_a_source_follows_its_schedule(spark):
     assert set(Counter(row.doc_id for row in mixed if row.source is None).values()) == {2}
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_a_shorter_document_closes_the_gap_that_a_long_one_would_leave(spark, seed):
+    text = "repeat('word ', IF(id = 0, 400, 1000)) AS text"
+    docs = spark.range(21).selectExpr("id AS doc_id", text, "'web' AS source")
+    plan = plan_mix(docs, Curriculum(budget=3400 / 20_400, seed=seed))
+    assert sum(row.taken for row in plan.collect()) == 3400
+
+
 def test_a_budget_beyond_all_caps_and_a_source_without_weight(spark):
     docs = ten_word_documents(spark, "IF(id < 1000, 'muted', 'web')")
     curriculum = Curriculum(by_name({"muted": [0, 0]}, [1, 1]), budget=9.0, max_epochs=2)
