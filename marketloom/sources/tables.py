@@ -23,6 +23,7 @@ _PART = "_part"
 _ACCEPTED, _REJECTED = "rejected=false", "rejected=true"
 # Creating a file takes time however small it is, so small partitions must not all go to one task.
 _PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -103,7 +104,10 @@ class Table:
         paths = [f"{self.folder.path}/{folders[part]}" for part in folders if is_wanted(part)]
         if not paths:
             return no_rows(self.spark, schema.toDDL())
-        return self.spark.read.schema(schema).parquet(*paths)
+        # Spark would start a task for each folder that it has to list.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        with temporary_defaults(self.spark, {_LISTING_TASKS: tasks}):
+            return self.spark.read.schema(schema).parquet(*paths)
 
     def rejects(self) -> DataFrame:
         """The rows that :meth:`replace_with_rejects` set aside from the current version."""
