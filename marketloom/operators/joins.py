@@ -2,8 +2,8 @@
 
 Spark only splits a skewed join partition when both inputs come straight out of a shuffle, and
 never on the optional side of an outer join. A plain join against a ``groupBy`` of the same key
-misses the first condition, and a one-to-many left join misses the second. No table is broadcast
-by a hint: Spark broadcasts a side when its size allows it and shuffles it otherwise.
+misses the first condition, and a one-to-many left join misses the second. These joins give no
+hint: Spark broadcasts a side when its size allows it and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -14,6 +14,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.session import checkpoint
+
+BROADCAST_BYTES = 32 * 2**20
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a summary now, and broadcast it if it measures less than ``BROADCAST_BYTES``.
+
+    Spark alone would learn its size only after shuffling the large table that it is joined to.
+    """
+    rows = checkpoint(rows)
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size < BROADCAST_BYTES else rows
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -3,7 +3,8 @@
 Spark's CSV reader offers a poor choice for such files: by default it cuts a record at every line
 break, and with ``multiLine`` it reads each file, however large, in one task. Here the files are
 read as lines, in as many splits as their size calls for. What a line does to an open quote follows
-from the line alone, so running sums tell where records begin and end.
+from the line alone, so running sums tell where records begin and end. Each task joins the records
+that lie within its split, and only the lines around its edges are shuffled.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import or_zero
 from marketloom.functions.parsing import matches
+from marketloom.operators.joins import broadcast_if_small
 from marketloom.session import checkpoint
+from marketloom.sources.csv_splits import join_within_splits
 from marketloom.sources.files import Folder
 from marketloom.sources.schemas import SOURCES, source_columns
 
@@ -88,7 +91,7 @@ def file_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``lines`` must come straight from the files, so that its order is theirs. Most files have one
     record per line under the expected header. A first scan finds the others, and unless they are
-    too many to list, only they take the shuffle that joining lines needs.
+    too many to list, only they take the further steps that joining lines needs.
     """
     record = _without_line_end(F.col("line_text"))
     is_header = record.isin(",".join(columns), ",".join(f'"{name}"' for name in columns))
@@ -97,17 +100,37 @@ def file_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     if foreign := sorted(row.file_name for row in found if not row.has_header):
         log.warning("the header is not %s in %s", ",".join(columns), ", ".join(foreign))
 
-    def joined(some_lines: DataFrame) -> DataFrame:
-        # The numbers depend on how the files were split, so they are fixed before being read twice.
-        return join_lines(checkpoint(_numbered(some_lines)))
-
     if len(irregular) > MAX_LISTED_FILES:
-        return joined(lines)
+        return _split_records(lines)
     plain = lines.where(~is_header & (record != "")).select("file_name", record.alias("record"))
     if not irregular:
         return plain
     is_irregular = F.col("file_name").isin(irregular)
-    return plain.where(~is_irregular).union(joined(lines.where(is_irregular)))
+    return plain.where(~is_irregular).union(_split_records(lines.where(is_irregular)))
+
+
+def _split_records(lines: DataFrame) -> DataFrame:
+    """What :func:`join_lines` gives for lines in file order, without shuffling most of them."""
+    # The rows depend on how the files were split, so they are fixed before being read twice.
+    rows = checkpoint(join_within_splits(_with_quote_effects(lines)))
+    whole, loose = _as_records(rows.where("line_no IS NULL")), rows.where("line_no IS NOT NULL")
+    if loose.where("slice > 0 OR line_no > 0").isEmpty():
+        return whole
+    loose = loose.join(broadcast_if_small(_plain_heads(loose)), ["file_name", "slice"])
+    edges = checkpoint(loose.where("line_no >= plain_lines").drop("plain_lines"))
+    return whole.union(_as_records(loose.where("line_no < plain_lines"))).union(join_lines(edges))
+
+
+def _plain_heads(loose: DataFrame) -> DataFrame:
+    """How many ``plain_lines``, records by themselves, each later slice is sure to begin with."""
+    turn = F.when(F.col("closes").isNotNull(), F.col("line_no"))
+    head = F.coalesce(F.min(turn), F.max("line_no") + 1).alias("head")
+    ends_closed = F.max_by(F.col("sets").eqNullSafe(0), turn).alias("ends_closed")
+    slices = _with_quote_effects(loose).groupBy("file_name", "slice").agg(head, ends_closed)
+    _, earlier, _ = _frames("file_name", "slice")
+    starts_closed = F.coalesce(F.last("ends_closed", True).over(earlier), F.col("slice") > 0)
+    plain_lines = F.when(starts_closed, F.col("head")).otherwise(0)
+    return slices.select("file_name", "slice", plain_lines.alias("plain_lines"))
 
 
 def header_records(lines: DataFrame) -> DataFrame:
@@ -147,8 +170,10 @@ def join_lines(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", "record_no")
         .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
     )
-    texts = body.where(F.col("record_no").isNull()).select("file_name", "line_text")
-    texts = texts.union(longer.select("file_name", "line_text"))
+    return _as_records(body.where(F.col("record_no").isNull())).union(_as_records(longer))
+
+
+def _as_records(texts: DataFrame) -> DataFrame:
     records = texts.select("file_name", _without_line_end(F.col("line_text")).alias("record"))
     return records.where(F.col("record") != "")
 

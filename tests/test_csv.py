@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import csv
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyarrow import fs
 
+from marketloom.operators import joins
 from marketloom.plans import load
 from marketloom.plans.header_load import load_by_header
 from marketloom.sources import csv_records
-from marketloom.sources.csv_records import file_patterns, file_records, read_lines
+from marketloom.sources.csv_records import archived_records, file_patterns, file_records, read_lines
 from marketloom.sources.landing import _even_shares, land_csv_files
 from marketloom.sources.schemas import SOURCES, UnknownTableError
 from marketloom.sources.tables import Warehouse
@@ -61,6 +63,41 @@ def test_one_line_records_are_read_without_a_shuffle(spark, drop, quoting):
     assert "Exchange" not in final_plan(records)
 
 
+@pytest.mark.parametrize("every", [7, 9999])
+def test_only_lines_at_the_edges_of_splits_are_shuffled(spark, configure, drop, monkeypatch, every):
+    cities = ["two\nlines" if n % every == 5 else "town" for n in range(5000)]
+    text = csv_text("customers", [customer("c", "u", city=city) for city in cities])
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    lines = read_lines(spark, drop({"customers.1.csv": text}), "*")
+    shuffle = Mock(wraps=csv_records.join_lines)
+    monkeypatch.setattr(csv_records, "join_lines", shuffle)
+    assert file_records(lines, list(SOURCES["customers"])).count() == 5000
+    assert shuffle.call_args.args[0].count() < 100
+
+
+@pytest.mark.parametrize(
+    "split_bytes, batch_rows, broadcast_bytes", [(10**6, 10**4, 1), (10**6, 3, 2**20), (90, 7, 1)]
+)
+def test_records_do_not_depend_on_splits_and_batches(
+    spark, configure, drop, monkeypatch, split_bytes, batch_rows, broadcast_bytes
+):
+    rng = random.Random(split_bytes + batch_rows)
+    shapes = ["{}", "", '"', '{},"a', '{}",b', '{},"a",b', '{}","b', '{}"a"', '{}""', '",{},"']
+    files = {
+        f"{weight}.csv": [
+            shape.format(n) for n, shape in enumerate(rng.choices(shapes, [weight] + [1] * 9, k=90))
+        ]
+        for weight in (0, 1, 2, 5, 40, 300)
+    }
+    table = [(name, n, line) for name, own in files.items() for n, line in enumerate(own, 1)]
+    archive = spark.createDataFrame(table, "file_name string, line_no bigint, line_text string")
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    lines = read_lines(spark, drop({name: "\n".join(own) for name, own in files.items()}), "*")
+    assert rows_of(file_records(lines, ["name"])) == rows_of(archived_records(archive))
+
+
 @pytest.mark.parametrize("listed_files", [1, 2])
 def test_plain_and_multi_line_files_load_together(drop, warehouse, monkeypatch, listed_files):
     monkeypatch.setattr(csv_records, "MAX_LISTED_FILES", listed_files)
