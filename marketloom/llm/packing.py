@@ -8,7 +8,8 @@ and documents that lie near each other in the input stay near each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import count, groupby
 from operator import itemgetter
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.batches import SLICE_BYTES, Batches, batch_of, map_batches, rolled
 from marketloom.llm.columns import text_or_empty, whole_id
+from marketloom.llm.stored_order import numbered_as_stored
 from marketloom.llm.tokens import ID_TYPE, Encoder, share_tokenizer
 
 WINDOW = 1024
@@ -28,6 +30,8 @@ MIN_TASK_DOCUMENTS = 2048
 
 # Each task numbers its sequences within a range of its own.
 _SEQUENCES_PER_TASK = 2**32
+# No text in Spark has this many bytes, so no document has more tokens.
+_MAX_DOCUMENT_TOKENS = 2**31
 # A piece takes about this many tokens' worth of memory beside its ids.
 _PIECE_OVERHEAD = 64
 _PIECES = pa.schema(
@@ -41,6 +45,7 @@ _PIECES = pa.schema(
         "offset": pa.int64(),
     }
 )
+_NUMBERED_PIECES = _PIECES.append(pa.field("row_no", pa.int64()))
 
 
 def pack_documents(
@@ -61,23 +66,38 @@ def pack_documents(
     without ``doc_id``. Pieces of equal length go in order of ``doc_id``, so a repeated task
     packs alike. Other columns are ignored, and an empty table gives no rows.
     """
-    if window < 1:
-        raise ValueError("a window holds at least one token")
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
+    _check_window(window)
+    texts = docs.select(whole_id("doc_id"), text_or_empty().alias("text"))
+    ordered = texts.coalesce(_most_tasks(docs)).sortWithinPartitions("doc_id", "text")
+    rows = ordered.select(F.spark_partition_id(), "doc_id", "text")
+    pack = partial(_pack_by_task, window=window, pool_tokens=pool_tokens)
+    return _encode_and_pack(rows, tokenizer_file, end_id, pack, _PIECES)
 
-    def pack(batches: Batches) -> Batches:
-        documents = Encoder(tokenizer.value).documents(batches, end_id)
-        for task, own in groupby(documents, itemgetter(0)):
-            sequence_ids = count(task * _SEQUENCES_PER_TASK)
-            for pool in rolled(own, lambda row: len(row[2]) + _PIECE_OVERHEAD, pool_tokens):
-                pieces = pack_pool((row[1:] for row in pool), window, sequence_ids)
-                for run in rolled(pieces, lambda piece: len(piece[3]), SLICE_BYTES):
-                    yield batch_of(run, _PIECES)
 
-    texts = docs.select(whole_id("doc_id"), text_or_empty().alias("text"))
-    tasks = min(docs.count() // MIN_TASK_DOCUMENTS + 1, np.iinfo(np.int32).max)
-    ordered = texts.coalesce(tasks).sortWithinPartitions("doc_id", "text")
-    return map_batches(ordered.select(F.spark_partition_id(), "doc_id", "text"), pack, _PIECES)
+def pack_in_stored_order(
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    window: int = WINDOW,
+    end_id: int = 0,
+    pool_tokens: int = POOL_TOKENS,
+) -> DataFrame:
+    """Like :func:`pack_documents`, but keeping the order of a Parquet table, such as a curriculum.
+
+    Each piece also has its document's ``row_no`` in that table, which tells repeated rows apart.
+    ``sequence_id`` rises with the row of a sequence's first piece. Its other pieces come from the
+    same pool, and so from at most ``pool_tokens / 64`` rows away.
+
+    Rows that have no place of their own in Parquet files are packed by :func:`pack_documents`,
+    with a null ``row_no``.
+    """
+    _check_window(window)
+    numbered = numbered_as_stored(docs, whole_id("doc_id"), text_or_empty().alias("text"))
+    if numbered is None:
+        pieces = pack_documents(docs, tokenizer_file, window, end_id, pool_tokens)
+        return pieces.withColumn("row_no", F.lit(None).cast("bigint"))
+    rows = numbered.coalesce(_most_tasks(docs)).sortWithinPartitions("row_no")
+    pack = partial(_pack_by_row, window=window, pool_tokens=pool_tokens)
+    return _encode_and_pack(rows, tokenizer_file, end_id, pack, _NUMBERED_PIECES)
 
 
 def padded_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -96,8 +116,57 @@ def padded_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -
     )
 
 
+def _check_window(window: int) -> None:
+    if window < 1:
+        raise ValueError("a window holds at least one token")
+
+
+def _most_tasks(docs: DataFrame) -> int:
+    return min(docs.count() // MIN_TASK_DOCUMENTS + 1, np.iinfo(np.int32).max)
+
+
+def _encode_and_pack(
+    rows: DataFrame,
+    tokenizer_file: str | None,
+    end_id: int,
+    pack: Callable[[Iterator[tuple]], Iterator[tuple]],
+    schema: pa.Schema,
+) -> DataFrame:
+    """Stream rows of a number, an id and a text through the tokenizer and ``pack``."""
+    tokenizer = share_tokenizer(rows.sparkSession, tokenizer_file)
+
+    def pieces_of(batches: Batches) -> Batches:
+        pieces = pack(Encoder(tokenizer.value).documents(batches, end_id))
+        for run in rolled(pieces, lambda piece: len(piece[3]), SLICE_BYTES):
+            yield batch_of(run, schema)
+
+    return map_batches(rows, pieces_of, schema)
+
+
+def _pools(documents: Iterable[tuple], pool_tokens: int) -> Iterator[Iterator[tuple]]:
+    return rolled(documents, lambda row: len(row[2]) + _PIECE_OVERHEAD, pool_tokens)
+
+
+def _pack_by_task(documents: Iterator[tuple], window: int, pool_tokens: int) -> Iterator[tuple]:
+    for task, own in groupby(documents, itemgetter(0)):
+        sequence_ids = count(task * _SEQUENCES_PER_TASK)
+        for pool in _pools(own, pool_tokens):
+            yield from pack_pool((row[1:] for row in pool), window, sequence_ids)
+
+
+def _pack_by_row(documents: Iterator[tuple], window: int, pool_tokens: int) -> Iterator[tuple]:
+    """Name each sequence after its first piece. No pool joins files that lie far apart."""
+    pool_rows, ids_per_row = pool_tokens // _PIECE_OVERHEAD + 1, _MAX_DOCUMENT_TOKENS // window + 1
+    for _, nearby in groupby(documents, lambda row: row[0] // pool_rows):
+        for pool in _pools(nearby, pool_tokens):
+            pieces, names = pack_pool(((row[:2], row[2]) for row in pool), window, count()), {}
+            for (row_no, doc_id), start, *content, sequence, offset in pieces:
+                name = names.setdefault(sequence, row_no * ids_per_row + start // window)
+                yield doc_id, start, *content, name, offset, row_no
+
+
 def pack_pool(
-    documents: Iterable[tuple[int | None, np.ndarray]], window: int, sequence_ids: Iterator[int]
+    documents: Iterable[tuple[object, np.ndarray]], window: int, sequence_ids: Iterator[int]
 ) -> Iterator[tuple]:
     """The pieces of some documents, in the columns of :func:`pack_documents`."""
     rests = []
