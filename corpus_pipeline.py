@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.llm.curriculum import mix_documents
-from marketloom.llm.packing import pack_documents
+from marketloom.llm.packing import pack_in_stored_order
 from marketloom.llm.quality import keep_sound
 from marketloom.llm.queries import read_table, with_checksum
 from marketloom.llm.secret_scan import redact_secrets
@@ -41,8 +41,11 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every draw into sequences of 1024 tokens: one row per piece, with its ``ids``."""
-    return with_checksum(pack_documents(docs))
+    """Pack every draw into sequences of 1024 tokens: one row per piece, with its ``ids``.
+
+    Training by rising ``sequence_id`` follows the order that the mix gave its draws.
+    """
+    return with_checksum(pack_in_stored_order(docs))
 
 
 STAGES = [
