@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from marketloom.llm.curriculum import mix_documents
 from marketloom.sources.tables import Warehouse
 from tests.llm.corpus import LARGEST_ID, documents, odd_documents, plain_ids, prose
 
@@ -41,6 +42,16 @@ def test_each_decision_takes_effect_and_a_second_run_repeats_nothing(spark, tmp_
     assert [warehouse.table(name).current().number for name in NAMES] == [1] * 5
 
 
+def test_sequences_come_in_the_order_of_the_curriculum(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n, 60), "abc"[n % 3]) for n in range(300)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("sequence_id").collect()
+    draws = [row.doc_id for row in mix_documents(docs).collect()]
+    assert {piece.row_no: piece.doc_id for piece in pieces} == dict(enumerate(draws))
+    firsts = [piece.row_no for piece in pieces if piece.offset == 0]
+    assert firsts == sorted(firsts)
+
+
 def test_an_empty_table_passes_through(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
