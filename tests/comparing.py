@@ -11,15 +11,25 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+# Spark's name for the kind of each type that either engine calls otherwise. The two widen sums
+# differently, so the widths of numbers are left to the worked examples.
+_KINDS = {
+    **dict.fromkeys(["tinyint", "smallint", "integer", "bigint", "ubigint", "hugeint"], "long"),
+    "varchar": "string",
+    "list": "array",
+}
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a statement over the Parquet tables of a folder."""
+
+def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The names and kinds of a statement's columns, and its rows, over the tables of a folder."""
     with duckdb.connect() as connection:
         for file in Path(data_dir).glob("*.parquet"):
             files = file / "*.parquet" if file.is_dir() else file
             connection.execute(f"create view {file.stem} as select * from '{files}'")
         result = connection.sql(sql)
-        return result.columns, result.fetchall()
+        names = _KINDS | {"timestamp": "timestamp_ntz"}
+        kinds = [names.get(data_type.id, data_type.id) for data_type in result.types]
+        return list(zip(result.columns, kinds)), result.fetchall()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -36,9 +46,11 @@ def assert_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> Non
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The frame has the columns and rows of the statement."""
+    """The frame has the columns, the kinds of types and the rows of the statement."""
     columns, expected = run_sql(sql, data_dir)
-    assert frame.columns == columns
+    types = [field.dataType.typeName() for field in frame.schema]
+    found = [(name, _KINDS.get(kind, kind)) for name, kind in zip(frame.columns, types)]
+    assert found == columns, f"{found} != {columns}"
     assert_rows(frame.collect(), expected)
 
 
