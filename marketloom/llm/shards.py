@@ -8,9 +8,10 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.llm.batches import byte_view
 from marketloom.sources.files import Folder
 
 SHARD_BYTES = 32 * 2**20
@@ -19,41 +20,54 @@ MAX_SHARDS = 50_000
 SAMPLES_PER_SHARD = 64
 
 _MANIFEST = "_manifest.json"
+_KEY_TYPE = np.dtype("S32")
+
+
+def range_key(id_column: str, tie: Column) -> Column:
+    """32 characters that sort by a 64-bit id, nulls last, and then by a 64-bit hash, unsigned.
+
+    The hash lets bounds fall among the rows of one id, so that a hot id fills several shards.
+    """
+    unsigned = F.col(id_column).bitwiseXOR(-(2**63))
+    high, low = (F.lpad(F.hex(part), 16, "0") for part in (unsigned, tie))
+    return F.concat(F.coalesce(high, F.lit("~" * 16)), low)
 
 
 def range_bounds(sizes: DataFrame, shard_bytes: int) -> np.ndarray:
-    """The ids at which new shards begin, so that each gets about ``shard_bytes``.
+    """The keys at which new shards begin, so that each gets about ``shard_bytes``.
 
-    ``sizes`` has two columns, an id and its bytes, and is read twice. Unlike Spark's own range
-    partitioning, the sample follows from the ids alone, so every run finds the same bounds, and
+    ``sizes`` has two columns, a key and its bytes, and is read twice. Unlike Spark's own range
+    partitioning, the sample follows from the keys alone, so every run finds the same bounds, and
     it weighs rows by their size.
     """
-    sizes = sizes.toDF("id", "bytes").where(F.col("id").isNotNull())
+    sizes = sizes.toDF("key", "bytes")
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     shards = min(-(-total // shard_bytes), MAX_SHARDS)
     if shards <= 1:
-        return np.empty(0, np.int64)
+        return np.empty(0)
     stride = -(-total // (shards * SAMPLES_PER_SHARD))
-    drawn = sizes.where(F.pmod(F.xxhash64("id"), F.lit(stride)) < F.col("bytes"))
-    weighed = drawn.groupBy("id").agg(F.sum(F.greatest("bytes", F.lit(stride))).alias("bytes"))
-    sample = weighed.toArrow().sort_by("id")
-    ids, weights = sample["id"].to_numpy(), sample["bytes"].to_numpy()
+    drawn = sizes.where(F.pmod(F.xxhash64("key"), F.lit(stride)) < F.col("bytes"))
+    weighed = drawn.groupBy("key").agg(F.sum(F.greatest("bytes", F.lit(stride))).alias("bytes"))
+    sample = weighed.toArrow().sort_by("key")
+    keys, weights = sample["key"].to_numpy(), sample["bytes"].to_numpy()
     shard = (np.cumsum(weights) - weights) // (max(weights.sum(), 1) / shards)
-    return ids[1:][np.diff(shard) > 0]
+    return keys[1:][np.diff(shard) > 0]
 
 
 def range_sorted(
-    rows: DataFrame, key: str, bounds: np.ndarray, then_by: Sequence[str]
+    rows: DataFrame, id_column: str, tie: Column, bounds: np.ndarray, then_by: Sequence[str]
 ) -> DataFrame:
-    """Sort rows by ``key``, nulls last, into one partition for each numbered ``shard``."""
+    """Sort rows by their :func:`range_key` into one partition for each numbered ``shard``."""
+    key, bounds = range_key(id_column, tie), bounds.astype(_KEY_TYPE)
 
     @F.arrow_udf("int")
-    def shard_of(ids: pa.Array) -> pa.Array:
-        known = ids.fill_null(np.iinfo(np.int64).max).to_numpy()
-        return pa.array(np.searchsorted(bounds, known, side="right"), pa.int32())
+    def shard_of(keys: pa.Array) -> pa.Array:
+        data, _ = byte_view(keys)
+        return pa.array(np.searchsorted(bounds, data.view(_KEY_TYPE), side="right"), pa.int32())
 
     placed = rows.withColumn("shard", shard_of(key)).repartitionById(len(bounds) + 1, "shard")
-    return placed.sortWithinPartitions(F.asc_nulls_last(key), *then_by)
+    order = (F.asc_nulls_last(id_column), "range_key", *then_by)
+    return placed.withColumn("range_key", key).sortWithinPartitions(*order).drop("range_key")
 
 
 class ShardFolder:

@@ -24,7 +24,14 @@ from tokenizers import Tokenizer
 from marketloom.llm.batches import SLICE_BYTES, Batches, batch_of, map_batches, rolled
 from marketloom.llm.columns import text_or_empty, whole_id
 from marketloom.llm.elias_fano import EliasFano
-from marketloom.llm.shards import SHARD_BYTES, ShardFolder, one_per_task, range_bounds, range_sorted
+from marketloom.llm.shards import (
+    SHARD_BYTES,
+    ShardFolder,
+    one_per_task,
+    range_bounds,
+    range_key,
+    range_sorted,
+)
 from marketloom.llm.tokens import ID_TYPE, Encoder, share_tokenizer
 from marketloom.operators.ordered import OrderedScan
 from marketloom.session import checkpoint
@@ -64,8 +71,8 @@ def write_token_store(
     would pass ``file_tokens``. The same rows always give the same files.
 
     A null or empty text gives ``end_id`` alone, and a long one is never cut. Every row is
-    written: those of one ``doc_id`` in order of their texts, and those without one last. Other
-    columns are ignored, and an empty table gives a store without files.
+    written, those without a ``doc_id`` last. Rows of one id go by the XXH64 of their texts, which
+    lets tasks share them. Other columns are ignored, and an empty table gives no files.
     """
     folder = ShardFolder(docs.sparkSession, path)
     folder.begin()
@@ -83,8 +90,9 @@ def write_token_store(
                 yield batch_of([(shard, part, name, *summary)], _FILES)
 
     texts = docs.select(whole_id("doc_id"), text_or_empty().alias("text"))
-    sizes = checkpoint(texts.select("doc_id", (F.octet_length("text") + 1).alias("bytes")))
-    ordered = range_sorted(texts, "doc_id", range_bounds(sizes, shard_bytes), ["text"])
+    tie = F.xxhash64("text")
+    sizes = checkpoint(texts.select(range_key("doc_id", tie), F.octet_length("text") + 1))
+    ordered = range_sorted(texts, "doc_id", tie, range_bounds(sizes, shard_bytes), ["text"])
     files = map_batches(ordered.select("shard", "doc_id", "text"), write_shards, _FILES)
     folder.commit(files, {"id_type": stored_type, "end_id": end_id})
 

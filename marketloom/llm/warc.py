@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.batches import SLICE_BYTES, Batches, batch_of, map_batches, rolled, rows_in
 from marketloom.llm.columns import text_or_empty, whole_id
-from marketloom.llm.shards import SHARD_BYTES, ShardFolder, one_per_task, range_bounds, range_sorted
+from marketloom.llm.shards import (
+    SHARD_BYTES,
+    ShardFolder,
+    one_per_task,
+    range_bounds,
+    range_key,
+    range_sorted,
+)
 from marketloom.llm.warc_records import Page, info_record, page_record, read_captures
 from marketloom.operators.joins import join_on
 from marketloom.session import checkpoint
@@ -68,7 +75,8 @@ def write_archive(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a
     response and the others revisit it. Each task writes a range of about ``shard_bytes`` of
-    pages, and begins a new file before their compressed records would pass ``file_bytes``.
+    pages, and begins a new file before their compressed records would pass ``file_bytes``. Only
+    pages that are equal in both id and payload always share a task.
 
     A null ``html`` is an empty payload, and a long one is never cut. A null or empty ``url``
     becomes ``about:blank``; white space in one is percent-encoded. Pages without an id come last,
@@ -93,10 +101,12 @@ def write_archive(
     # SHA-1, which the format uses, has known collisions and cannot decide equality.
     pages = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
     index = checkpoint(pages.withColumn("bytes", F.length("payload")).drop("payload"))
-    bounds = range_bounds(index.select("page_id", F.col("bytes") + _HEADER_BYTES), shard_bytes)
+    tie = F.substring("content", 1, 8)
+    sizes = index.select(range_key("page_id", tie), F.col("bytes") + _HEADER_BYTES)
+    bounds = range_bounds(sizes, shard_bytes)
 
     mixed = pages.unionByName(_revisit_notes(index, min_revisit_bytes), allowMissingColumns=True)
-    ordered = range_sorted(mixed, "page_id", bounds, ["content", "url"])
+    ordered = range_sorted(mixed, "page_id", tie, bounds, ["content", "url"])
     rows = ordered.select("shard", "page_id", "content", "url", "payload", "original")
     folder.commit(map_batches(rows, write_shards, _FILES), {"format": "WARC/1.1", "date": date})
 

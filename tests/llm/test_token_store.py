@@ -10,19 +10,22 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from xxhash import xxh64_intdigest
 
 from marketloom.llm import queries
 from marketloom.llm.elias_fano import EliasFano
-from marketloom.llm.shards import range_bounds
+from marketloom.llm.shards import ShardFolder, range_bounds
 from marketloom.llm.token_store import read_token_store, write_token_store
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, odd_documents, plain_ids, prose, stored
 
 
 def expected_documents(rows) -> list[tuple]:
-    ordered = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, (row[1] or "").encode()))
+    def place(row: tuple) -> tuple:
+        return row[0] is None, row[0] or 0, xxh64_intdigest((row[1] or "").encode(), 42)
+
     expected, start = [], 0
-    for doc_id, text, *_ in ordered:
+    for doc_id, text, *_ in sorted(rows, key=place):
         ids = np.array(plain_ids(text), "<u4")
         expected.append((doc_id, start, len(ids), ids.tobytes()))
         start += len(ids)
@@ -78,6 +81,15 @@ def test_shards_and_files_form_one_array_that_can_be_read_in_part(spark, tmp_pat
     assert sum(file.stat().st_size for file in tmp_path.glob("*.index")) < 2 * len(rows)
 
 
+@pytest.mark.parametrize("hot_id", [-7, None])
+def test_the_rows_of_a_hot_id_are_spread_over_shards(spark, tmp_path, hot_id):
+    rows = [(n - 300 if n % 2 else hot_id, prose(n, 20), "web") for n in range(600)]
+    write_token_store(documents(spark, rows), str(tmp_path), shard_bytes=8000)
+    assert read_back(spark, tmp_path) == expected_documents(rows)
+    shards = ShardFolder(spark, str(tmp_path)).files().groupBy("shard").sum("n_docs")
+    assert max(dict(shards.collect()).values()) < 120
+
+
 def test_large_ids_are_stored_in_32_bits(spark, tmp_path):
     write_token_store(documents(spark, [(1, None, "web")]), str(tmp_path), end_id=70_000)
     assert read_back(spark, tmp_path) == [(1, 0, 1, (70_000).to_bytes(4, "little"))]
