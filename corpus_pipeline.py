@@ -11,32 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.llm.curriculum import mix_documents
 from marketloom.llm.packing import pack_in_stored_order
 from marketloom.llm.quality import keep_sound
-from marketloom.llm.queries import read_table, with_checksum
+from marketloom.llm.queries import CORPUS_DEFAULTS, read_table, with_checksum
 from marketloom.llm.secret_scan import redact_secrets
 from marketloom.llm.simhash import keep_one_per_group
-from marketloom.session import QUERY_DEFAULTS, new_work_folder, set_defaults
+from marketloom.session import new_work_folder, set_defaults
 from marketloom.sources.tables import Warehouse
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, repetitive or incompressible; null texts too."""
+    set_defaults(spark, CORPUS_DEFAULTS)
     return keep_sound(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of copies and near copies."""
-    set_defaults(spark, QUERY_DEFAULTS)
+    set_defaults(spark, CORPUS_DEFAULTS)
     return keep_one_per_group(docs)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every credential by a placeholder. No row is dropped."""
+    set_defaults(spark, CORPUS_DEFAULTS)
     return redact_secrets(docs)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw each document up to three times, or not at all, and sort the draws for training."""
-    set_defaults(spark, QUERY_DEFAULTS)
+    set_defaults(spark, CORPUS_DEFAULTS)
     return mix_documents(docs)
 
 
@@ -45,6 +47,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Training by rising ``sequence_id`` follows the order that the mix gave its draws.
     """
+    set_defaults(spark, CORPUS_DEFAULTS)
     return with_checksum(pack_in_stored_order(docs))
 
 

@@ -23,6 +23,10 @@ log = logging.getLogger(__name__)
 
 # Spark hides the value of a setting with "secret" in its name from logs.
 KEY_SETTING = "spark.marketloom.pseudonymSecret"
+CORPUS_DEFAULTS = QUERY_DEFAULTS | {
+    # A task holds several copies of a batch outside the heap, and texts fill Spark's 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 QUERY_STRIDE = 100
 # Verdict, host and path.
 URL_RULES = (
@@ -38,7 +42,7 @@ _TRIAL_KEY = "a public key, for trials only"
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table in ``NAME.parquet``."""
-    set_defaults(spark, QUERY_DEFAULTS)
+    set_defaults(spark, CORPUS_DEFAULTS)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
