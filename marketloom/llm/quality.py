@@ -2,7 +2,8 @@
 
 Prose compresses within a narrow band, which falls as texts get longer. Boilerplate and loops lie
 below it; encoded data and noise lie above. Judging fixed chunks as well catches a document whose
-good and bad parts average out. Each task judges its own rows, so nothing is shuffled.
+good and bad parts average out. A first pass raises the band's floor to what is usual for each
+language and length in this corpus. Each task then judges its own rows, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -15,10 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.batches import map_texts
+from marketloom.llm.columns import text_or_empty
+from marketloom.llm.peer_floors import PEER_GROUP, length_class, peer_floors
+from marketloom.operators.joins import broadcast_if_small
 
 # Bytes of UTF-8, then the lowest and highest ratio of compressed to original size at that length.
 BANDS = (
@@ -50,7 +54,9 @@ class QualityRules:
 
     Between the lengths of ``bands`` the limits are interpolated on a logarithmic scale, and
     beyond them they stay. A text also fails if more than ``max_chunk_share`` of its bytes lie in
-    chunks below their band, or in chunks above it.
+    chunks below their band, or in chunks above it; or if its ratio is more than
+    ``peer_deviations`` standard deviations below those of its language and length. Set that to
+    ``None`` to judge every text by itself, in one pass.
     """
 
     min_words: int = 10
@@ -59,14 +65,18 @@ class QualityRules:
     chunk_bytes: int = 2048
     max_chunk_share: float = 0.3
     level: int = 3
+    peer_deviations: float | None = 4.0
+
+    def band_at(self, sizes: np.ndarray) -> list[np.ndarray]:
+        """The lowest and the highest ratio for each size."""
+        lengths, *limits = np.array(self.bands).T
+        return [np.interp(np.log(np.maximum(sizes, 1)), np.log(lengths), side) for side in limits]
 
     def side_of_band(self, sizes: np.ndarray, compressed: np.ndarray) -> np.ndarray:
         """For each piece of text: -1 below its band, 1 above it, else 0."""
-        lengths, lowest, highest = np.array(self.bands).T
-        at = np.log(np.maximum(sizes, 1))
-        low, high = (np.interp(at, np.log(lengths), limits) for limits in (lowest, highest))
+        low, high = self.band_at(sizes)
         # Below the first length, the frame's header outweighs the text.
-        above = compressed > high * np.maximum(sizes, lengths[0])
+        above = compressed > high * np.maximum(sizes, self.bands[0][0])
         return above.astype(int) - (compressed < low * sizes)
 
 
@@ -80,19 +90,43 @@ def measure_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     over original size, and ``reason`` says why a document is not kept.
 
     A null or empty text has no words and no ratio, and fails. Long texts are judged whole, and a
-    value exactly at a limit passes. Each row is judged alone, so repeated rows and null ids change
-    nothing. Other columns are ignored, and an empty table gives no rows.
+    value exactly at a limit passes. Repeated rows get one verdict each, all alike, and null ids
+    change nothing. Texts whose ``lang`` is null, empty or absent are each other's peers. Other
+    columns are ignored, and an empty table gives no rows.
     """
-    return docs.select("doc_id", _measures(rules).alias("measures")).select("doc_id", "measures.*")
+    return _measured(docs, rules).select("row.doc_id", "measures.*")
 
 
 def keep_sound(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`measure_quality` keeps, with all their columns."""
-    return docs.where(_measures(rules)["kept"])
+    return _measured(docs, rules).where("measures.kept").select("row.*")
+
+
+def _measured(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each whole ``row`` beside its ``measures``."""
+    language = text_or_empty("lang") if "lang" in docs.columns else F.lit("")
+    size = F.octet_length(text_or_empty())
+    rows = docs.select(F.struct("*").alias("row"), language.alias("language"), length_class(size))
+    measures = map_texts("row.text", partial(_judge, rules=rules), _MEASURES).alias("measures")
+    if rules.peer_deviations is None:
+        return rows.select("row", measures)
+
+    floors = broadcast_if_small(_floors(rows, rules))
+    measured = rows.join(floors, PEER_GROUP, "left").select("row", "floor", measures)
+    is_unusual = F.col("measures.ratio") < F.col("floor")
+    reason = F.coalesce("measures.reason", F.when(is_unusual, "below_peers"))
+    verdict = F.col("measures").withField("kept", reason.isNull()).withField("reason", reason)
+    return measured.select("row", verdict.alias("measures"))
+
 
+def _floors(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    def ratios_of(texts: pa.Array) -> pa.Array:
+        sizes, compressed = _sizes(texts.cast(pa.binary()).to_pylist(), rules.level)
+        return pa.array(compressed / np.maximum(sizes, 1))
 
-def _measures(rules: QualityRules) -> Column:
-    return map_texts(F.col("text"), partial(_judge, rules=rules), _MEASURES)
+    ratio = map_texts("row.text", ratios_of, pa.float64()).alias("ratio")
+    ratios = rows.where(text_or_empty("row.text") != "").select(*PEER_GROUP, ratio)
+    return peer_floors(ratios, rules.peer_deviations, trend=lambda sizes: rules.band_at(sizes)[1])
 
 
 def _judge(texts: pa.Array, rules: QualityRules) -> pa.Array:
@@ -125,14 +159,10 @@ def _judge(texts: pa.Array, rules: QualityRules) -> pa.Array:
 
 def _compression(texts: Sequence[bytes], rules: QualityRules) -> tuple[np.ndarray, ...]:
     """Each text's ratio and side of its band, and its shares in chunks below and above theirs."""
-    compress = zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress
-
-    def sizes_of(pieces: Sequence[bytes]) -> np.ndarray:
-        return np.array([(len(piece), len(compress(piece))) for piece in pieces]).reshape(-1, 2).T
-
-    sizes, compressed = sizes_of(texts)
+    sizes, compressed = _sizes(texts, rules.level)
     step = rules.chunk_bytes
-    chunks = sizes_of([text[at : at + step] for text in texts for at in range(0, len(text), step)])
+    pieces = [text[at : at + step] for text in texts for at in range(0, len(text), step)]
+    chunks = _sizes(pieces, rules.level)
     owner = np.repeat(np.arange(len(texts)), -(-sizes // step))
     chunk_side = rules.side_of_band(*chunks)
     below, above = (
@@ -143,6 +173,12 @@ def _compression(texts: Sequence[bytes], rules: QualityRules) -> tuple[np.ndarra
     return ratio, rules.side_of_band(sizes, compressed), below, above
 
 
+def _sizes(pieces: Sequence[bytes], level: int) -> np.ndarray:
+    """Two rows: the bytes of each piece before and after compression."""
+    compress = zstandard.ZstdCompressor(level=level, write_content_size=False).compress
+    return np.array([(len(piece), len(compress(piece))) for piece in pieces]).reshape(-1, 2).T
+
+
 def _repeated_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))

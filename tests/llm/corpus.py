@@ -23,7 +23,7 @@ _SYLLABLES = (
 _CLASHING = (
     "key row size shard part lot slice position positions rank cell vector fingerprint bytes "
     "content payload original found best blocked page change changed measures spans kept start "
-    "length ids offset target taken component first leader count"
+    "length ids offset target taken component first leader count language floor ratio quota cut"
 ).split()
 
 
