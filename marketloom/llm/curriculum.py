@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import or_zero
 from marketloom.llm.columns import WORD, row_key, rows_by_key
+from marketloom.llm.quotas import cut_queues
 from marketloom.operators.joins import join_null_safe
 from marketloom.operators.ordered import OrderedScan
 from marketloom.session import checkpoint
@@ -131,28 +132,18 @@ def _planned(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
 
 
 def _with_demands(queued: DataFrame, max_epochs: int) -> DataFrame:
-    """For each draw of a document, how many words its source has given by its middle.
-
-    A queue is taken for as long as the next document fits within the target. Of those then left
-    in that epoch, the one whose size is closest to the gap is drawn too, unless it would widen it.
-    """
-    size, running, target = F.col("size"), F.col("running_size"), F.col("target")
-    last_epoch = F.try_mod(target, F.col("source_size"))
-    stopping = queued.where((running - size <= last_epoch) & (running > last_epoch))
-    gaps = stopping.select("source", (last_epoch - (running - size)).alias("gap"))
-    left = join_null_safe(queued.where((running > last_epoch) & (size > 0)), gaps, ["source"])
-    miss = F.abs(size - F.col("gap"))
-    closest = F.min(F.struct(miss, "position", "gap")).alias("closer")
-    closers = left.where(miss < F.col("gap")).groupBy("source").agg(closest)
-
-    epochs = F.sequence(F.lit(0), F.lit(max_epochs - 1))
-    ends = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + running)
-    fitting = F.filter(ends, lambda end: (end <= target) & (size > 0))
-    closes = F.col("position") == F.col("closer.position")
-    last = F.when(closes, target - F.col("closer.gap") / 2)
-    demands = F.array_append(F.transform(fitting, lambda end: end - size / 2), last)
-    marked = join_null_safe(queued, closers, ["source"], "left")
-    return marked.withColumn("demands", F.array_compact(demands))
+    """For each draw of a document, how many words its source has given by its middle."""
+    size, source_size, target = F.col("size"), F.col("source_size"), F.col("target")
+    last_epoch = cut_queues(queued.withColumn("quota", F.try_mod(target, source_size)))
+    whole_epochs = F.round(F.try_divide(target - F.col("quota"), source_size))
+
+    def middle(epoch: Column) -> Column:
+        end = F.when(epoch < whole_epochs, F.col("running_size"))
+        end = end.when(epoch == whole_epochs, F.col("drawn_size"))
+        return F.when(size > 0, epoch * source_size + end - size / 2)
+
+    demands = F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), middle)
+    return last_epoch.withColumn("demands", F.array_compact(demands))
 
 
 def _weighed_sources(sizes: DataFrame, curriculum: Curriculum) -> DataFrame:

@@ -52,6 +52,10 @@ def ten_word_documents(spark, source: str):
 def test_a_corpus_meets_its_targets_alike_in_every_run(spark, small_dir):
     plan = queries.source_mix(spark, small_dir).collect()
     assert_sound_plan(plan, stored(small_dir, "documents", "doc_id", "text", "source"))
+    taken = Counter()
+    for row in plan:
+        taken[row.source] += row.taken
+    assert all(taken[row.source] == pytest.approx(row.target, rel=0.01) for row in plan)
     shuffled = queries.read_table(spark, small_dir, "documents").repartition(5)
     assert plan_mix(shuffled).collect() == plan
 
@@ -85,6 +89,16 @@ def test_a_shorter_document_closes_the_gap_that_a_long_one_would_leave(spark, se
     assert sum(row.taken for row in plan.collect()) == 3400
 
 
+@pytest.mark.parametrize("budget", [0.3, 0.7, 1.7])
+def test_a_document_with_most_words_of_its_source_is_made_up_for(spark, budget):
+    """In each source it has 6000 of 10,000 words, and lies at another place in the queue."""
+    text = "repeat('word ', IF(id < 12, 6000, 100)) AS text"
+    docs = spark.range(12 * 41).selectExpr("id AS doc_id", text, "string(id % 12) AS source")
+    plan = plan_mix(docs, Curriculum(by_name({}, [1, 1]), budget))
+    taken = plan.groupBy("source").sum("taken").collect()
+    assert [words for _, words in taken] == [round(budget * 10_000)] * 12
+
+
 def test_a_budget_beyond_all_caps_and_a_source_without_weight(spark):
     docs = ten_word_documents(spark, "IF(id < 1000, 'muted', 'web')")
     curriculum = Curriculum(by_name({"muted": [0, 0]}, [1, 1]), budget=9.0, max_epochs=2)
