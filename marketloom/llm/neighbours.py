@@ -14,7 +14,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -38,6 +38,7 @@ SHARD_ROWS = 4096
 MAX_CENTROIDS = 1024
 
 _ROWS_PER_CELL = 8
+_BLOCK_QUERIES = 128
 _LEAST_CANDIDATES_PER_NEIGHBOUR = 16
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 _PROBES = pa.schema(
@@ -112,8 +113,7 @@ class VectorIndex:
 
         def brute_force(batches: Batches) -> Batches:
             for batch in batches:
-                entries = _Entries.of([batch])
-                found = (row for query in zip(ids, queries) for row in entries.nearest(*query, k))
+                found = _Entries.of([batch]).nearest(ids, queries, k, visited=repeat(None))
                 yield batch_of(found, _MATCHES)
 
         true_cells = defaultdict(list)
@@ -193,18 +193,33 @@ class _Entries:
         rows = pa.concat_batches(list(batches))
         return cls(rows["vec_id"].to_numpy(), rows["cell"].to_numpy(), _matrix(rows["vector"]))
 
-    def within(self, cells: np.ndarray) -> _Entries:
-        chosen = np.isin(self.cells, cells)
-        return _Entries(self.ids[chosen], self.cells[chosen], self.vectors[chosen])
-
-    def nearest(self, query_id: int, query: np.ndarray, k: int) -> list[tuple]:
-        differences = self.vectors - query
-        scores = np.sqrt(np.einsum("ij,ij->i", differences, differences))
-        near = np.flatnonzero(self.ids != query_id)
-        if len(near) > k:
-            near = near[scores[near] <= np.partition(scores[near], k - 1)[k - 1]]
-        near = near[np.lexsort((self.ids[near], scores[near]))[:k]]
-        return [(query_id, self.ids[row], scores[row], self.cells[row]) for row in near]
+    def nearest(
+        self,
+        query_ids: Iterable[int],
+        queries: np.ndarray,
+        k: int,
+        visited: Iterable[np.ndarray | None],
+    ) -> Iterator[tuple]:
+        """The ``k`` nearest to each query within its ``visited`` cells; ``None`` stands for all.
+
+        One matrix product estimates the distances of a block of queries. Only the entries that
+        could be among the nearest, whatever its rounding, are then measured exactly.
+        """
+        norms = np.einsum("ij,ij->i", self.vectors, self.vectors)
+        rounding = 8 * (queries.shape[1] + 4) * np.finfo(np.float64).eps
+        blocks = np.array_split(queries, len(queries) // _BLOCK_QUERIES + 1)
+        products = (row for block in blocks for row in block @ self.vectors.T)
+        for query_id, query, product, cells in zip(query_ids, queries, products, visited):
+            is_visited = cells is None or np.isin(self.cells, cells)
+            rows = np.flatnonzero(is_visited & (self.ids != query_id))
+            if len(rows) > k:
+                lengths = norms[rows] + query @ query
+                estimates, slack = lengths - 2 * product[rows], rounding * lengths
+                rows = rows[~(estimates - slack > np.partition(estimates + slack, k - 1)[k - 1])]
+            differences = self.vectors[rows] - query
+            scores = np.sqrt(np.einsum("ij,ij->i", differences, differences))
+            for best in np.lexsort((self.ids[rows], scores))[:k]:
+                yield query_id, self.ids[rows[best]], scores[best], self.cells[rows[best]]
 
 
 def _rerank(batches: Batches, k: int) -> Batches:
@@ -216,11 +231,9 @@ def _rerank(batches: Batches, k: int) -> Batches:
             held_shard, entries = shard, _Entries.of(parts)
         elif shard == held_shard:
             for part in parts:
-                probes = zip(part["vec_id"].to_pylist(), _matrix(part["vector"]), part["cells"])
-                found = []
-                for query_id, query, cells in probes:
-                    found += entries.within(cells.values.to_numpy()).nearest(query_id, query, k)
-                yield batch_of(found, _MATCHES)
+                ids, queries = part["vec_id"].to_pylist(), _matrix(part["vector"])
+                visited = (cells.values.to_numpy() for cells in part["cells"])
+                yield batch_of(entries.nearest(ids, queries, k, visited), _MATCHES)
 
 
 def _runs(batches: Batches) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:

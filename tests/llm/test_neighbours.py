@@ -85,6 +85,14 @@ def test_visiting_everything_is_exact_even_with_a_cell_over_many_shards(clustere
     assert_rows(found, brute_force(vectors, range(0, 6000, 100)))
 
 
+def test_close_vectors_far_from_the_origin_are_ranked_exactly(spark):
+    """Their distances vanish in the rounding of a dot product."""
+    points = (1e9 + np.random.default_rng(3).integers(40, size=(120, 4)) / 8).tolist()
+    table = spark.createDataFrame(pa.table({"vec_id": range(120), "embedding": points}))
+    found = nearest_neighbours(table, table).collect()
+    assert_rows(found, brute_force(dict(enumerate(points)), range(120)))
+
+
 def test_odd_rows_take_no_part(spark):
     sound = {0: [1.0, 0.0, 0.0], 5: [0.0, 1.0, 0.0], -7: [0.0, 0.0, 1.0], 9: [2.0**100, 0.0, 0.0]}
     odd = [
