@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.segments import STANDARD_RULE, SegmentRule
-from marketloom.incremental.changes import VERSION, winning_updates
+from marketloom.incremental.changes import VERSION, as_exported, newer_than, staged_updates
 from marketloom.models.marts import customer_totals, latest_purchase, paid_order_rows, recency
 from marketloom.models.staging import Staging
 from marketloom.operators.joins import join_on
 from marketloom.operators.layout import SKEWED, KeyLayout
-from marketloom.session import checkpoint
+from marketloom.session import checkpoint, run_together
 from marketloom.sources.changing_tables import KeyedTable
 from marketloom.sources.tables import Warehouse
 
 _PERSON = "customer_unique_id"
 _FIGURES = ("last_ordered_at", "frequency", "monetary", "segment")
+_OWNERS = "order_id string, customer_id string, ordered_at timestamp_ntz"
 _SOURCES = ("orders", "customers", "order_payments")
 
 
@@ -24,14 +25,16 @@ class SegmentTable:
     """The segment of every known buyer in ``staged``, stored by the month of the last purchase.
 
     Recency moves for everyone with each new purchase, so the table keeps the last purchase time
-    instead. A refresh totals again only the buyers of changed orders. The others are judged by
-    their stored figures, and their rows are rewritten only when they age into another segment.
+    instead. A refresh totals again only the buyers of the orders in its batch. The others are
+    judged by their stored figures, and rewritten only when they age into another segment.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, staged: Staging, rule: SegmentRule = STANDARD_RULE
     ) -> None:
         self.table = KeyedTable(spark, f"{path}/segments", [_PERSON], month_of="last_ordered_at")
+        self._winners = KeyedTable(spark, f"{path}/winners", ["order_id"], month_of="changed_at")
+        self._owners = KeyedTable(spark, f"{path}/owners", ["order_id"], _OWNERS, "ordered_at")
         self._steps = Warehouse(spark, path)
         self._staged = staged
         self._rule = rule
@@ -41,20 +44,22 @@ class SegmentTable:
         orders, customers, payments = map(self._staged.with_repeats, _SOURCES)
         totals = _totals(orders, customers, payments, self._staged.layout(*_SOURCES))
         self.table.replace(self._judged(totals, latest_purchase(orders)).drop("recency"))
+        self._winners.replace(as_exported(orders).limit(0))
 
     def refresh(self, updates: DataFrame) -> DataFrame:
-        """Catch up with ``updates``, all changes since the export; write and return the moves.
+        """Take in a batch of ``updates``, in any order or again; write and return the moves.
 
         Each set of keys is written out, so that Spark plans the next join with its true size.
         """
         exported, customers, payments = map(self._staged.with_repeats, _SOURCES)
-        winners = self._steps.write("winners", winning_updates(updates))
+        owners = self._record(updates)
+        winners = self._winners.read()
         orders = join_on(exported, winners, "order_id", "anti").unionByName(winners.drop(*VERSION))
         latest = latest_purchase(orders)
 
         # Whoever a changed order has belonged to at any time may have other figures now.
-        earlier = join_on(exported, winners, "order_id", "semi")
-        ids = earlier.select("customer_id").union(updates.select("customer_id"))
+        earlier = join_on(exported, owners, "order_id", "semi")
+        ids = earlier.select("customer_id").union(owners.select("customer_id"))
         ids = self._steps.write("touched_customer_ids", ids.distinct())
         buyers = self._matching("touched_buyers", customers, ids, "customer_id").select(_PERSON)
         own_ids = self._matching("their_customer_ids", customers, buyers, _PERSON)
@@ -75,6 +80,15 @@ class SegmentTable:
         self.table.merge(staying.select(_PERSON, *_FIGURES), replaced=changed)
         return moves
 
+    def _record(self, updates: DataFrame) -> DataFrame:
+        """Store a batch's winning updates, and return every customer that its orders have had."""
+        named = staged_updates(updates).select("order_id", "customer_id", "ordered_at")
+        jobs = (
+            lambda: self._owners.extend(named),
+            lambda: self._winners.merge(newer_than(self._winners.lookup(updates), updates)),
+        )
+        return run_together(updates.sparkSession, jobs)[0]
+
     def _matching(self, step: str, rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
         return self._steps.write(step, join_on(rows, wanted, key, "semi").distinct())
 

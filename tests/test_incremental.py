@@ -16,8 +16,9 @@ from marketloom.models.staging import Staging
 from marketloom.operators.ordered import GROUP_LIMIT_SETTING
 from marketloom.sources.changing_tables import DEFAULT_BUCKETS
 from marketloom.sources.inputs import InputTables
+from marketloom.sources.tables import Warehouse
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.marketplace import at, odd_tables, order, update, updates_by_order
+from tests.marketplace import at, customer, odd_tables, order, payment, update, updates_by_order
 
 TABLES = odd_tables()
 UPDATES = TABLES["order_updates"]
@@ -125,10 +126,26 @@ def test_a_late_update_splits_an_earlier_version(spark, batch_of, tmp_path):
 def test_refreshed_segments_equal_a_rebuild(spark, odd_dir, current_dir, batch_of, tmp_path):
     segments = SegmentTable(spark, str(tmp_path), Staging.open(spark, odd_dir))
     segments.start()
-    for known in (UPDATES[:60], UPDATES):
-        assert not segments.refresh(batch_of(known)).isEmpty()
+    for batch in (UPDATES[60:], UPDATES[:60]):
+        assert not segments.refresh(batch_of(batch)).isEmpty()
     assert segments.refresh(batch_of(UPDATES)).isEmpty()
 
     rebuilt = run_sql(sql_definition("mart_customer_segments"), current_dir)[1]
     expected = [(person, *figures) for person, _, *figures in rebuilt if person is not None]
     assert_rows(segments.table.read().drop("last_ordered_at").collect(), expected)
+
+
+def test_a_refresh_totals_only_the_buyers_of_its_own_batch(spark, staging_of, batch_of, tmp_path):
+    staged = staging_of(
+        raw_orders=[order("moving", "a"), order("other", "d")],
+        raw_customers=[customer(name, name.upper()) for name in "abcd"],
+        raw_order_payments=[payment("moving", 10), payment("other", 10)],
+    )
+    segments = SegmentTable(spark, str(tmp_path), staged)
+    segments.start()
+    first = [update(1, 1, order("moving", "b")), update(2, 1, order("other", "d"))]
+    segments.refresh(batch_of(first))
+    moves = segments.refresh(batch_of([update(3, 2, order("moving", "c"))]))
+    assert [row[:2] for row in rows_of(moves)] == [("B", "removed"), ("C", "added")]
+    touched = Warehouse(spark, str(tmp_path)).read("touched_customer_ids")
+    assert rows_of(touched) == [("a",), ("b",), ("c",)]
