@@ -19,7 +19,7 @@ from marketloom.sources.tables import Warehouse
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or incompressible; null texts too."""
+    """Drop the documents that are null, too short, repetitive, padded or incompressible."""
     set_defaults(spark, CORPUS_DEFAULTS)
     return keep_sound(docs)
 
