@@ -4,8 +4,8 @@ One fixed band has to admit the prose of every language, so it also admits text
 with separators or markup. Such text stands out among its peers: the documents of its language
 and of about its length. No labels are needed, only a majority of sound documents.
 
-Every document counts, through a histogram that Spark aggregates. That of one language is
-bounded, whatever the size of the corpus: under 500 length classes by under 3000 ratios.
+Every document counts, through a histogram that Spark aggregates. Each floor is fitted on a
+bounded part of it, whatever the size of the corpus: 17 length classes by under 3000 ratios.
 """
 
 from __future__ import annotations
@@ -47,21 +47,24 @@ def peer_floors(
     which makes peers of different lengths comparable.
     """
 
-    def fit(cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by([("length_class", "ascending"), ("step", "ascending")])
-        classes, steps, counts = (cells[n].to_numpy() for n in ("length_class", "step", "count"))
-        found, place = np.unique(classes, return_inverse=True)
-        expected = np.log(trend(2 ** ((found + 0.5) / _CLASSES_PER_DOUBLING)))
-        excess = steps * _RATIO_STEP - expected[place]
+    def expected(classes: np.ndarray) -> np.ndarray:
+        return np.log(trend(2 ** ((classes + 0.5) / _CLASSES_PER_DOUBLING)))
+
+    def fit(peers: pa.Table) -> pa.Table:
+        peers = peers.sort_by([("peer_class", "ascending"), ("step", "ascending")])
+        classes, steps, counts = (peers[n].to_numpy() for n in ("peer_class", "step", "count"))
         # Each class weighs the same, so a heap of copies cannot outvote the lengths around it.
-        weights = counts / np.bincount(place, counts)[place]
-        peers = (np.abs(classes - own) <= _REACH for own in found)
-        floors = np.exp(expected + [_fence(excess[p], weights[p], deviations) for p in peers])
-        return pa.table([pa.repeat(cells["language"][0], len(found)), found, floors], _FLOORS)
+        weights = counts / np.bincount(classes, counts)[classes]
+        fence = _fence(steps * _RATIO_STEP - expected(classes), weights, deviations)
+        group = peers.select(PEER_GROUP).slice(0, 1)
+        floor = np.exp(expected(group["length_class"].to_numpy()) + fence)
+        return pa.table([*group.columns, floor], _FLOORS)
 
     step = F.round(F.log("ratio") / _RATIO_STEP).alias("step")
-    histogram = ratios.groupBy(*PEER_GROUP, step).count()
-    return histogram.groupBy("language").applyInArrow(fit, from_arrow_schema(_FLOORS))
+    histogram = ratios.groupBy("language", F.col("length_class").alias("peer_class"), step).count()
+    nearby = F.sequence(F.col("peer_class") - _REACH, F.col("peer_class") + _REACH)
+    groups = histogram.withColumn("length_class", F.explode(nearby)).groupBy(*PEER_GROUP)
+    return groups.applyInArrow(fit, from_arrow_schema(_FLOORS))
 
 
 def _fence(values: np.ndarray, weights: np.ndarray, deviations: float) -> float:
