@@ -33,6 +33,8 @@ class SecretRule:
     Both match as much as they can, and the plain text ``closing`` must follow. A rule's matches
     are taken from the left and do not overlap; those whose secret has fewer than ``min_length``
     characters are then dropped. That keeps the automaton smaller than a counted repeat does.
+
+    A span covers the secret alone, or with ``spans_context`` the context as well.
     """
 
     kind: str
@@ -40,6 +42,7 @@ class SecretRule:
     min_length: int = 1
     context: str = ""
     closing: str = ""
+    spans_context: bool = False
 
 
 # Assigned values, cloud access key ids and long hexadecimal strings.
@@ -152,16 +155,17 @@ class Scanner:
         return positions, states
 
     def _secrets_from(self, data: bytes, starts: np.ndarray, rule: int) -> Iterator[tuple]:
-        """The byte bounds of a rule's secrets, given every position at which a match starts."""
+        """The byte bounds of a rule's spans, given every position at which a match starts."""
         place = 0
         while place < len(starts):
-            for begin in reversed(list(self._contexts[rule].match_ends(data, starts[place]))):
+            start = starts[place]
+            for begin in reversed(list(self._contexts[rule].match_ends(data, start))):
                 if end := max(self._secrets[rule].match_ends(data, begin), default=0):
                     break
             place = np.searchsorted(starts, end)
             end -= len(self._rules[rule].closing.encode())
             if _code_points(data[begin:end]) >= self._rules[rule].min_length:
-                yield begin, end
+                yield (start if self._rules[rule].spans_context else begin), end
 
     def _in_code_points(self, text: bytes, spans: Sequence[tuple]) -> list[tuple[str, int, int]]:
         edges = sorted({edge for start, _, end in spans for edge in (start, end)})

@@ -50,9 +50,9 @@ def scanner(rules=RULES) -> Scanner:
     return Scanner(rules)
 
 
-def plain_spans(text: str | None) -> list[tuple]:
+def plain_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span(0 if whole_matches else group))
         for kind, pattern, group, least in PLAIN_RULES
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= least
@@ -112,7 +112,7 @@ def test_known_formats(kind, before, secret, after):
 def test_a_corpus_matches_brute_force(spark, small_dir):
     expected = []
     for doc_id, text in stored(small_dir, "documents", "doc_id", "text"):
-        spans = plain_spans(text)
+        spans = plain_spans(text, whole_matches=True)
         listed = ",".join("{}:{}:{}".format(*span) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_RULES]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
@@ -122,6 +122,23 @@ def test_a_corpus_matches_brute_force(spark, small_dir):
     assert "Exchange" not in final_plan(findings)
 
 
+def test_findings_span_an_assignment_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        (f'😀 Token = "{HEX}"', 1, 0, 1, "assign:2:43,hex:11:43"),
+        (f"API_KEY:AKIA{'Z' * 12}", 1, 1, 0, "assign:0:24,access:8:24"),
+        ("password = 1234567 passwd=12345678", 1, 0, 0, "assign:19:34"),
+        (None, 0, 0, 0, ""),
+    ]
+    docs = documents(spark, [(doc_id, case[0], None) for doc_id, case in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, (_, *counts, listed) in enumerate(cases)
+    ]
+    assert_rows(queries.secret_findings(spark, str(tmp_path)).collect(), expected)
+
+
 def test_a_long_text_is_scanned_whole(spark):
     text = f"{prose(1, 30)} password = '{HEX}'\n" * 20_000
     (found,) = find_secrets(documents(spark, [(None, text, None)])).collect()
