@@ -4,6 +4,7 @@ Choosing ``k`` takes ten starts for each of nine values. Fitted one by one, that
 passes. Here every start of every ``k`` takes its Lloyd step in the same pass over all points,
 until each has settled; only then is the best one chosen. Only centres and their sums leave the
 executors. The first centres are drawn from a summary of the points on a grid of bounded size.
+The points are packed into tiles once, and a pass opens only those on a border between clusters.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.operators.tiles import Tiles, tile_points
 from marketloom.session import checkpoint
 
 log = logging.getLogger(__name__)
@@ -75,11 +77,12 @@ def fit_kmeans(
         if k <= len(cells)
         for start in range(starts)
     ]
-    settled, moving = [], lloyd_pass(points, candidates)
+    tiles = tile_points(points)
+    settled, moving = [], lloyd_pass(tiles, candidates)
     for _ in range(MAX_ITERATIONS):
         # Starts that have reached the same centres go on as one.
         moving = list({fit.means.tobytes(): fit for fit in moving}.values())
-        steps = lloyd_pass(points, [fit.means for fit in moving], [fit.centres for fit in moving])
+        steps = lloyd_pass(tiles, [fit.means for fit in moving], [fit.centres for fit in moving])
         settled += [fit for fit in steps if fit.is_settled]
         moving = [fit for fit in steps if not fit.is_settled]
         if not moving:
@@ -95,8 +98,9 @@ def fit_kmeans(
 
 def move_centres(points: DataFrame, centres: np.ndarray, iterations: int) -> np.ndarray:
     """The centres after ``iterations`` Lloyd steps; steps beyond a fixed point are skipped."""
+    tiles = tile_points(points)
     for _ in range(iterations):
-        (step,) = lloyd_pass(points, [centres])
+        (step,) = lloyd_pass(tiles, [centres])
         if np.array_equal(step.means, centres):
             break
         centres = step.means
@@ -115,30 +119,30 @@ def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
 
 
 def lloyd_pass(
-    points: DataFrame, fits: Sequence[np.ndarray], earlier: Sequence[np.ndarray] | None = None
+    tiles: DataFrame, fits: Sequence[np.ndarray], earlier: Sequence[np.ndarray] | None = None
 ) -> list[Clustering]:
-    """Measure several sets of centres in one pass; ``earlier`` holds the set before each one."""
+    """Measure several sets of centres in one pass; ``earlier`` holds the set before each one.
+
+    ``tiles`` comes from :func:`tile_points`.
+    """
     if not fits:
         return []
-    measures = ["size", "inertia", "moved", *(f"sum_{axis}" for axis in range(fits[0].shape[1]))]
+    features = fits[0].shape[1]
+    measures = ["size", "inertia", "moved", *(f"sum_{axis}" for axis in range(features))]
+    steps = list(zip(fits, earlier or [None] * len(fits)))
     bounds = np.cumsum([0, *(len(centres) for centres in fits)])
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(measures), bounds[-1]))
         for batch in batches:
-            *axes, weights = (column.to_numpy() for column in batch.columns)
-            for number, centres in enumerate(fits):
-                labels, distances = _assign(axes, centres)
-                moved = labels != _assign(axes, earlier[number])[0] if earlier else 0
-                sums[:, bounds[number] : bounds[number + 1]] += [
-                    np.bincount(labels, weights * measure, len(centres))
-                    for measure in (1, distances, moved, *axes)
-                ]
+            for row in zip(*batch.columns):
+                block = Tiles(row, features)
+                sums += np.hstack([block.measure(*step) for step in steps])
         yield pa.record_batch([np.arange(bounds[-1]), *sums], names=["centre", *measures])
 
     schema = ", ".join(["centre bigint", *(f"{name} double" for name in measures)])
-    totals = points.mapInArrow(partial_sums, schema)
-    if points.rdd.getNumPartitions() > _FEW_TASKS:
+    totals = tiles.mapInArrow(partial_sums, schema)
+    if tiles.rdd.getNumPartitions() > _FEW_TASKS:
         totals = totals.groupBy("centre").sum(*measures)
     rows, table = np.array(totals.collect()), np.zeros((bounds[-1], len(measures)))
     np.add.at(table, rows[:, 0].astype(int), rows[:, 1:])
@@ -159,11 +163,6 @@ def _squared_distances(axes: Sequence[np.ndarray], centres: np.ndarray) -> np.nd
     return sum((axis - place[:, None]) ** 2 for axis, place in zip(axes, centres.T))
 
 
-def _assign(axes: Sequence[np.ndarray], centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distances = _squared_distances(axes, centres)
-    return distances.argmin(axis=0), distances.min(axis=0)
-
-
 def _grid_summary(points: DataFrame, enough: int) -> tuple[np.ndarray, np.ndarray]:
     """The mean and weight of the points in each occupied cell of a grid.
 
