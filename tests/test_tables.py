@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from contextlib import closing
 from pathlib import Path
 
 import pytest
@@ -171,6 +172,24 @@ def test_a_database_table_is_read_whole_in_ranges(spark, staging_of):
     assert_rows(stored.collect(), rows)
 
 
+def test_a_read_by_id_piles_up_no_warnings_in_the_database(spark, monkeypatch):
+    database = embedded_database(spark)
+    ids = [f"{start:02x}abcdef" for start in range(256)] + [None, "", "0", "0" * 100_000]
+    database.replace_table("shared_out", spark.createDataFrame(zip(ids), "id string"))
+    stored = database.read_by_id(spark, "shared_out", "id")
+    assert_rows(stored.collect(), zip(ids))
+    assert stored.rdd.glom().map(len).collect() == [36] + [32] * 7
+
+    # Spark does not pass warnings on, so the tasks' conditions run on a connection of their own.
+    monkeypatch.setattr(Database, "_read", lambda self, spark, name, ranges: ranges)
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
+        for share in database.read_by_id(spark, "shared_out", "id"):
+            query = connection.prepareStatement(f"SELECT * FROM shared_out WHERE {share}")
+            with closing(query.executeQuery()) as found:
+                while found.next():
+                    assert found.getWarnings() is None
+
+
 def test_a_failed_load_leaves_the_earlier_database_table(spark):
     database = embedded_database(spark)
     ids = [None, "", "0", "7f", "80", "ff", "ffff", "Zz", "\U0001f600"]
