@@ -6,20 +6,15 @@ overwrites a newer one, and a repeated batch finds nothing to do.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.incremental.changes import VERSION, as_exported, newer_than
-from marketloom.models.marts import ORDER_MART_SOURCES, order_mart, staged_order_mart
+from marketloom.models.marts import ORDER_MART_SOURCES, order_mart, order_totals, staged_order_mart
 from marketloom.models.staging import Staging
-from marketloom.operators.layout import SKEWED
+from marketloom.operators.layout import SKEWED, KeyLayout
 from marketloom.session import checkpoint, run_together
 from marketloom.sources.changing_tables import KeyedTable
 
-# The key by which the order mart looks up each of its other sources.
-_RELATED = {"customers": "customer_id", "order_items": "order_id", "order_payments": "order_id"}
-
 
 class OrderTable:
     """The orders of ``staged``, with the ``update_id`` and ``changed_at`` of their last change.
@@ -45,9 +40,10 @@ class OrderTable:
 
     def apply(self, updates: DataFrame) -> None:
         """Insert the new orders of a batch and replace the changed ones; touch no others."""
-        changed = checkpoint(newer_than(self.table.lookup(updates), updates))
+        stored = checkpoint(self.table.lookup(updates).select("order_id", "ordered_at", *VERSION))
+        changed = checkpoint(newer_than(stored, updates))
         if not changed.isEmpty():
-            self.table.merge(self._changed_rows(changed), replaced=changed)
+            self.table.merge(self._changed_rows(changed), replaced=changed, looked_up=stored)
         self.register()
 
     def read(self) -> DataFrame:
@@ -68,7 +64,8 @@ class OrderTable:
 class OrderMartTable(OrderTable):
     """The order mart over the current orders and the other tables of ``staged``.
 
-    A batch looks its customers, items and payments up in bucketed copies of those tables.
+    Items and payments are added up once, into a bucketed table with one row per order. The start
+    and the batches all take their figures from it. Batches find customers in a bucketed copy.
     """
 
     SQL_NAME = "current_mart_orders"
@@ -78,12 +75,21 @@ class OrderMartTable(OrderTable):
         return self.table.read().drop(*VERSION)
 
     def _exported_rows(self) -> DataFrame:
-        return staged_order_mart(self._staged)
+        layout = self._staged.layout("order_items", "order_payments")
+        return staged_order_mart(self._staged, self._totals(layout, afresh=True).read())
 
     def _changed_rows(self, changed: DataFrame) -> DataFrame:
-        def related(source: str) -> DataFrame:
-            rows, path = self._staged.with_repeats(source), f"{self._path}/{source}"
-            return KeyedTable.copy_of(rows, path, _RELATED[source]).lookup(changed)
-
-        lookups = (partial(related, source) for source in ORDER_MART_SOURCES[1:])
-        return order_mart(changed, *run_together(changed.sparkSession, lookups), SKEWED)
+        customers, items, payments = map(self._staged.with_repeats, ORDER_MART_SOURCES[1:])
+        path = f"{self._path}/customers"
+        lookups = (
+            lambda: KeyedTable.copy_of(customers, path, "customer_id").lookup(changed),
+            lambda: self._totals(SKEWED).lookup(changed),
+        )
+        buyers, totals = run_together(changed.sparkSession, lookups)
+        return order_mart(changed, buyers, items, payments, SKEWED, totals)
+
+    def _totals(self, layout: KeyLayout, afresh: bool = False) -> KeyedTable:
+        """The figures of every order id, also of those whose order only a later batch brings."""
+        items, payments = map(self._staged.with_repeats, ("order_items", "order_payments"))
+        totals = order_totals(items, payments, layout)
+        return KeyedTable.copy_of(totals, f"{self._path}/order_totals", "order_id", afresh)

@@ -64,6 +64,20 @@ def item_totals(items: DataFrame) -> DataFrame:
     )
 
 
+def order_totals(items: DataFrame, payments: DataFrame, layout: KeyLayout) -> DataFrame:
+    """The payment and item figures side by side, in one row per order that has either."""
+    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def gathered(rows: DataFrame, own_layout: KeyLayout) -> DataFrame:
+        rows = own_layout.gather(rows, "order_id")
+        # Without a count Spark merges partitions by their bytes, and these narrow rows take far
+        # more memory to add up than their bytes suggest.
+        return rows.repartition(partitions, "order_id") if own_layout.is_even else rows
+
+    paid = payment_totals(gathered(payments, layout.of("order_payments")))
+    return paid.join(item_totals(gathered(items, layout.of("order_items"))), "order_id", "full")
+
+
 def with_customers(orders: DataFrame, customers: DataFrame, layout: KeyLayout) -> DataFrame:
     """Each order row once per row of its customer, or once with nulls."""
     return layout.of("orders", "customers").left_join_distinct(orders, customers, "customer_id")
@@ -85,25 +99,32 @@ def order_mart(
     items: DataFrame,
     payments: DataFrame,
     layout: KeyLayout,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Each order with its customer, payment figures, item figures and delay flag.
 
-    Any further columns of ``orders`` follow those of the mart.
+    Any further columns of ``orders`` follow those of the mart. A caller that already has the
+    :func:`order_totals` of these orders passes them as ``totals``, which saves adding them up.
     """
     further = [name for name in orders.columns if name not in ORDER_MART_COLUMNS]
+    if totals is None:
+        figures = [
+            payment_totals(layout.of("order_payments").gather(payments, "order_id")),
+            item_totals(layout.of("order_items").gather(items, "order_id")),
+        ]
+    else:
+        figures = [totals]
     rows = layout.of("orders", "customers").attach(
-        with_customers(orders, customers, layout),
-        "order_id",
-        payment_totals(layout.of("order_payments").gather(payments, "order_id")),
-        item_totals(layout.of("order_items").gather(items, "order_id")),
+        with_customers(orders, customers, layout), "order_id", *figures
     )
     return rows.withColumn("is_delayed", is_delayed()).select(*ORDER_MART_COLUMNS, *further)
 
 
-def staged_order_mart(staged: Staging) -> DataFrame:
-    """The order mart over all staged rows."""
+def staged_order_mart(staged: Staging, totals: DataFrame | None = None) -> DataFrame:
+    """The order mart over all staged rows; ``totals`` is as for :func:`order_mart`."""
     inputs = map(staged.with_repeats, ORDER_MART_SOURCES)
-    return order_mart(*inputs, staged.layout(*ORDER_MART_SOURCES))
+    shuffled = ORDER_MART_SOURCES if totals is None else ("orders", "customers")
+    return order_mart(*inputs, staged.layout(*shuffled), totals)
 
 
 def staged_paid_orders(staged: Staging) -> DataFrame:

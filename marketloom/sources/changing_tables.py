@@ -56,14 +56,14 @@ class KeyedTable:
         self._month_of = month_of
 
     @classmethod
-    def copy_of(cls, rows: DataFrame, path: str, key: str) -> KeyedTable:
-        """A stored table's rows with a ``key``, laid out for lookups.
+    def copy_of(cls, rows: DataFrame, path: str, key: str, afresh: bool = False) -> KeyedTable:
+        """The ``rows`` with a ``key``, read or derived from stored tables, laid out for lookups.
 
-        The copy is made once, and again whenever the table comes to consist of other files.
+        The copy is made once, and again with ``afresh`` or when the rows come from other files.
         """
         files = hashlib.sha256(repr(sorted(rows.inputFiles())).encode()).hexdigest()
         table = cls(rows.sparkSession, path, [key])
-        if table.notes().get("files") != files:
+        if afresh or table.notes().get("files") != files:
             table.replace(rows.where(F.col(key).isNotNull()), {"files": files})
         return table
 
@@ -95,14 +95,20 @@ class KeyedTable:
         rows: DataFrame,
         replaced: DataFrame | None = None,
         notes: Mapping[str, Any] | None = None,
+        looked_up: DataFrame | None = None,
     ) -> None:
         """Put ``rows`` in place of all stored rows of the keys that occur in ``replaced``.
 
         ``replaced`` must cover the keys of ``rows``, and defaults to them; any further key in it
         is deleted. It is read several times, so it has to be deterministic and should be cheap.
+
+        ``looked_up`` saves searching the table for the partitions to rewrite. It is what
+        :meth:`lookup` gave for at least these keys since the last change, and needs only the key
+        and ``month_of`` columns.
         """
         rows = checkpoint(rows)
-        self._exchange(rows, *self._find(rows if replaced is None else replaced), notes or {})
+        keys, stored = self._find(rows if replaced is None else replaced, looked_up)
+        self._exchange(rows, keys, stored, notes or {})
 
     def extend(self, rows: DataFrame) -> DataFrame:
         """Add those of the ``rows`` that are not stored yet, and return all rows of their keys."""
@@ -125,8 +131,10 @@ class KeyedTable:
             totals = checkpoint(totals.unionByName(stored).groupBy(*self.key).agg(*aggregates))
         self._exchange(totals, keys, stored, {"batch_id": batch_id})
 
-    def _find(self, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The different keys in ``wanted``, and their stored rows."""
+    def _find(
+        self, wanted: DataFrame, nearby: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The different keys in ``wanted``, and their rows in ``nearby`` or else in the table."""
         keys, version = wanted.select(*self.key).distinct(), self._table.current()
         if version is None:
             return keys, self._nothing()
@@ -135,7 +143,8 @@ class KeyedTable:
         key_bytes = dict(keys.groupBy(self._bucket(buckets)).agg(F.sum(size)).collect())
         if sum(key_bytes.values()) < BROADCAST_KEY_BYTES:
             keys = F.broadcast(keys)
-        nearby = self._table.read_parts(version, lambda part: part % buckets in key_bytes)
+        if nearby is None:
+            nearby = self._table.read_parts(version, lambda part: part % buckets in key_bytes)
         return keys, join_null_safe(nearby, keys, self.key, "semi")
 
     def _exchange(
@@ -147,7 +156,8 @@ class KeyedTable:
             self.replace(rows, notes)
             return
         part = self._part(version.notes["buckets"])
-        touched = {row[0] for row in stored.unionByName(rows).select(part).distinct().collect()}
+        parts = stored.select(part).union(rows.select(part)).distinct()
+        touched = {row[0] for row in parts.collect()}
         around = self._table.read_parts(version, touched.__contains__)
         content = join_null_safe(around, keys, self.key, "anti").unionByName(rows)
         untouched = version.part_folders.keys() - touched

@@ -9,7 +9,7 @@ from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from marketloom.models.staging import Staging
 from marketloom.session import build_session
@@ -58,6 +58,36 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
         yield change
 
 
+@pytest.fixture
+def scans_of(spark, monkeypatch) -> Callable[..., list[int]]:
+    """Run a job, and count the file scans that its queries plan for each of some table names."""
+    paths: list[str] = []
+
+    def watch(kind: type, name: str) -> None:
+        action = getattr(kind, name)
+
+        def recorded(self, *args, **options):
+            frame = self._df if kind is DataFrameWriter else self
+            leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName() == "LogicalRelation":
+                    paths.append(leaf.relation().location().rootPaths().head().toString())
+            return action(self, *args, **options)
+
+        monkeypatch.setattr(kind, name, recorded)
+
+    def count(job: Callable[[], object], *tables: str) -> list[int]:
+        paths.clear()
+        job()
+        folders = [path.removesuffix(".parquet").split("/") for path in paths]
+        return [sum(table in names for names in folders) for table in tables]
+
+    watch(DataFrameWriter, "parquet")
+    for name in ("checkpoint", "collect", "count", "isEmpty"):
+        watch(type(spark.range(0)), name)
+    return count
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

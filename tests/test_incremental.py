@@ -18,7 +18,17 @@ from marketloom.sources.changing_tables import DEFAULT_BUCKETS
 from marketloom.sources.inputs import InputTables
 from marketloom.sources.tables import Warehouse
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.marketplace import at, customer, odd_tables, order, payment, update, updates_by_order
+from tests.marketplace import (
+    at,
+    customer,
+    item,
+    odd_tables,
+    order,
+    payment,
+    update,
+    updates_by_order,
+    write_tables,
+)
 
 TABLES = odd_tables()
 UPDATES = TABLES["order_updates"]
@@ -75,6 +85,60 @@ def test_one_changed_order_costs_one_bucket_and_its_months(spark, staging_of, ba
     assert rows_of(mart.read().where("order_id = 'o1'").select("ordered_at")) == [(at(40),)]
 
 
+def test_items_and_payments_are_added_up_only_once(spark, odd_dir, batches, scans_of, tmp_path):
+    mart = OrderMartTable(spark, str(tmp_path), Staging.open(spark, odd_dir))
+    sources = ("raw_order_items", "raw_order_payments")
+    # The sample that looks for hot keys, and the totals.
+    assert scans_of(mart.start, *sources) == [2, 2]
+    # The stored mart is read to find the batch's orders, and to rewrite their partitions.
+    scans = scans_of(lambda: mart.apply(batches[0]), *sources, "order_totals", "rows")
+    assert scans == [0, 0, 1, 2]
+
+
+def test_new_orders_find_their_figures_among_nulls_and_repeats(
+    spark, staging_of, batch_of, tmp_path
+):
+    staged = staging_of(
+        raw_order_items=[item("sold"), item("blank", None, price=None), item(None)] * 2,
+        raw_order_payments=[payment("paid", 7), payment("blank", None), payment(None, 1)] * 2,
+    )
+    mart = OrderMartTable(spark, str(tmp_path), staged)
+    mart.start()
+    mart.apply(batch_of([]))
+    names = ["bare", "blank", "paid", "sold", None]
+    mart.apply(batch_of([update(number, 1, order(name)) for number, name in enumerate(names)] * 2))
+    figures = ("total_payment", "payment_count", "total_price", "item_count")
+    assert rows_of(mart.read().select("order_id", *figures)) == [
+        ("bare", None, None, None, None),
+        ("blank", None, 1, None, 0),
+        ("paid", 7, 1, None, None),
+        ("sold", None, None, 10, 1),
+    ]
+
+
+def test_stored_totals_follow_a_new_export(spark, staging_of, batch_of, tmp_path_factory):
+    path, export = str(tmp_path_factory.mktemp("mart")), tmp_path_factory.mktemp("export")
+    for amount in (1, 2):
+        tables = {"raw_orders": [order("o")], "raw_order_payments": [payment("o", amount)]}
+        mart = OrderMartTable(spark, path, Staging.open(spark, write_tables(export, **tables)))
+        mart.start()
+        assert rows_of(mart.read().select("total_payment")) == [(amount,)]
+
+    mart = OrderMartTable(spark, path, staging_of(raw_order_payments=[payment("o", 3)]))
+    mart.apply(batch_of([update(1, 1, order("o"))]))
+    assert rows_of(mart.read().select("total_payment")) == [(3,)]
+
+
+def test_an_outdated_update_rewrites_no_partition(spark, staging_of, batch_of, tmp_path):
+    january, march = order("january", bought=1), order("march", bought=70)
+    table = OrderTable(spark, str(tmp_path), staging_of(raw_orders=[january, march]))
+    table.start()
+    table.apply(batch_of([update(2, 99, january)]))
+    before = set(table.read().inputFiles())
+    table.apply(batch_of([update(1, 98, january), update(3, 99, march)]))
+    assert len(before - set(table.read().inputFiles())) == 1
+
+
 def test_a_batch_does_not_reread_the_changes_of_other_buckets(spark, batch_of, tmp_path):
     history = StatusHistory(spark, str(tmp_path))
     history.apply(batch_of([update(number, 1, order(f"o{number}")) for number in range(40)]))

@@ -137,6 +137,19 @@ def test_order_mart_shuffles_each_table_once(spark, configure, small_dir):
     assert plan.count("Exchange hashpartitioning") == 6
 
 
+def test_order_totals_shuffle_each_table_once_and_merge_no_partitions(spark, small_dir):
+    inputs = map(Staging.open(spark, small_dir).with_repeats, ("order_items", "order_payments"))
+    plan = final_plan(marts.order_totals(*inputs, KeyLayout(is_even=True)))
+    assert plan.count("Exchange hashpartitioning") == 2 and "coalesced" not in plan
+
+
+@layouts
+def test_a_mart_from_given_totals_equals_one_that_adds_them_up(spark, odd_dir, layout):
+    inputs = list(map(Staging.open(spark, odd_dir).with_repeats, marts.ORDER_MART_SOURCES))
+    given = marts.order_mart(*inputs, layout, marts.order_totals(*inputs[2:], layout))
+    assert rows_of(given) == rows_of(marts.order_mart(*inputs, layout))
+
+
 def test_a_hot_key_changes_only_the_plan_of_its_own_table(spark, configure, small_dir):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     even = spark.range(100_000).selectExpr("string(id)")
