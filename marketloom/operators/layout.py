validated_publish: share scans between the quality tests

Symptom: A publish read its four input tables about nine times over.
Evidence: On 1.7 million input rows it read 15,670,006. Each not-null test scanned its table alone, leaving out conflicting ids doubled every later scan of orders and customers, and both were sampled twice for hot keys.
Fix: Test all not-null rules of a model in one scan, leave out conflicting ids with a single anti-join that Spark can still split, and use one hot-key sample for the quarantine and the mart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 843 -> 813 s, shuffle 2.83 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 3.58 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 2758 -> 2575 s, shuffle 17.03 -> 17.02 GB, spill 0.00 -> 0.00 GB, read 39.55 -> 21.46 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 755 -> 755 MB; with hot keys, at 1 GB of input CPU 920 -> 827 s, shuffle 3.85 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 3.55 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -64,11 +64,11 @@ class KeyLayout:
 
     def restrict(self, rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` occurs in ``wanted``, with or without their repeats."""
-        return self._filter(rows, wanted, key, "semi")
+        return self._filter(rows.where(F.col(key).isNotNull()), wanted, key, "semi")
 
     def exclude(self, rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
-        """The rows that :meth:`restrict` would leave out. ``rows`` is read twice."""
-        return self._filter(rows, unwanted, key, "anti").union(rows.where(F.col(key).isNull()))
+        """The rows that :meth:`restrict` would leave out, with or without their repeats."""
+        return self._filter(rows, unwanted, key, "anti")
 
     def attach(self, rows: DataFrame, key: str, *figures: DataFrame) -> DataFrame:
         """Left-join tables that have at most one row per key."""
@@ -99,11 +99,14 @@ class KeyLayout:
         return joined.unionByName(keyless, allowMissingColumns=True)
 
     def _filter(self, rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
-        keyed, keys = rows.where(F.col(key).isNotNull()), listed.select(key).distinct()
-        if self.is_even:
-            return keyed.join(keys, key, how).select(*rows.columns)
-        # Copies of one row compress to almost nothing, so Spark would not see them as skew.
-        return join_on(keyed.distinct(), keys, key, how)
+        keys = listed.select(key).distinct()
+        if not self.is_even:
+            # Copies of one row compress to almost nothing, so Spark would not see them as skew.
+            return join_on(rows.distinct(), keys, key, how)
+        if how == "anti":
+            # The sample overlooks the rows without a key, so the join has to stay splittable.
+            return join_on(rows, keys, key, how)
+        return rows.join(keys, key, how).select(*rows.columns)
 
 
 # Safe for any data; for jobs in which a sample would cost more than it could save.

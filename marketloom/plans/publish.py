@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.models.marts import ORDER_MART_SOURCES, order_mart
-from marketloom.models.staging import Staging
+from marketloom.models.staging import SPARSE_KEYS, Staging
+from marketloom.operators.layout import KeyLayout
 from marketloom.quality.rules import (
     STAGING_RULES,
     Rule,
@@ -38,18 +39,22 @@ def publish_validated(
     raised and the earlier mart stays in place.
     """
     rules = [rule for rule in rules if rule.model in MART_INPUTS]
-    screenings = (partial(_screen, staged, warehouse, rules, model) for model in MART_INPUTS)
+    layout = staged.layout(*ORDER_MART_SOURCES)
+    screenings = (partial(_screen, staged, layout, warehouse, rules, name) for name in MART_INPUTS)
     remaining = dict(zip(MART_INPUTS, run_together(warehouse.spark, screenings)))
     run_rules(remaining.get, rules).require_pass()
-    mart = order_mart(*remaining.values(), staged.layout(*ORDER_MART_SOURCES))
+    mart = order_mart(*remaining.values(), layout)
     return warehouse.publish("mart_orders", mart)
 
 
-def _screen(staged: Staging, warehouse: Warehouse, rules: Sequence[Rule], model: str) -> DataFrame:
+def _screen(
+    staged: Staging, sampled: KeyLayout, warehouse: Warehouse, rules: Sequence[Rule], model: str
+) -> DataFrame:
     """Write a model's failing rows to its quarantine table, and return the others."""
     own_rules = [rule for rule in rules if rule.model == model]
     rows = staged.model_with_repeats(model)
-    layout = layout_for(rows, own_rules)
+    source = model.removeprefix("stg_")
+    layout = layout_for(rows, own_rules, SPARSE_KEYS[source] if sampled.of(source).is_even else ())
     failing = quarantine(rows, own_rules, layout).withColumn("model", F.lit(model))
     quarantined = warehouse.write(quarantine_table(model), failing)
     return outside_quarantine(rows, own_rules, quarantined, layout)

@@ -130,6 +130,13 @@ def test_hot_key_is_split_on_the_optional_side_of_a_left_join(spark):
     assert "skew=true" in final_plan(SKEWED.left_join(unique, keyed(spark, "3"), "key", unique))
 
 
+@pytest.mark.usefixtures("low_skew_limits")
+def test_many_null_keys_are_split_when_rows_are_excluded(spark):
+    unwanted = spark.range(5000).select(F.col("id").cast("string").alias("key"))
+    kept = KeyLayout(is_even=True).exclude(keyed(spark, None), unwanted, "key")
+    assert "skew=true" in final_plan(kept)
+
+
 def test_order_mart_shuffles_each_table_once(spark, configure, small_dir):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = final_plan(marts.staged_order_mart(Staging.open(spark, small_dir)))

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 
 import pytest
 
+from marketloom.models.staging import Staging
+from marketloom.operators.layout import LAYOUT_SETTING
 from marketloom.plans.publish import MART_INPUTS, publish_validated, quarantine_table
 from marketloom.quality import queries
-from marketloom.quality.rules import NotNull, QualityError, run_rules
+from marketloom.quality.rules import NotNull, QualityError, Unique, layout_for, run_rules
 from marketloom.sources.tables import Warehouse
 from tests.comparing import assert_rows, rows_of
 from tests.marketplace import customer, item, order, payment
@@ -56,6 +58,50 @@ def test_failing_rows_are_quarantined_with_all_their_tests(spark, staging_of, tm
     assert [rows.count() for rows in others] == [2, 1, 1]
 
 
+def test_the_tests_of_a_publish_share_their_scans(spark, odd_dir, scans_of, tmp_path):
+    staged, warehouse = Staging.open(spark, odd_dir), Warehouse(spark, str(tmp_path))
+    tables = ("raw_orders", "raw_customers", "raw_order_items", "raw_order_payments")
+    # For the sample, the quarantine, the second test and the mart. The quarantine joins orders and
+    # customers to themselves, which counts twice here although Spark reuses the shuffle.
+    expected = [2 + 3 + 2 + 2, 1 + 3 + 2 + 1, 1 + 1 + 1 + 1, 1 + 1 + 1 + 1]
+    assert scans_of(lambda: publish_validated(staged, warehouse), *tables) == expected
+
+
+def test_rules_that_share_a_scan_keep_their_own_failures(spark, staging_of, tmp_path):
+    faulty = [item(None, None), item(None, 1), item(None, 2), item("o", None)]
+    staged = staging_of(raw_order_items=[*faulty, item(""), item("o")] * 2)
+    report = run_rules(staged.model_with_repeats).rows
+    assert rows_of(report.where("failures > 0")) == [
+        ("stg_order_items", "order_id", "not_null", 3, False),
+        ("stg_order_items", "order_item_id", "not_null", 2, False),
+    ]
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert publish_validated(staged, warehouse).isEmpty()
+    quarantined = warehouse.read(quarantine_table("stg_order_items"))
+    assert rows_of(quarantined.select("order_id", "order_item_id", "failed_tests")) == [
+        (None, None, ["not_null(order_id)", "not_null(order_item_id)"]),
+        (None, 1, ["not_null(order_id)"]),
+        (None, 2, ["not_null(order_id)"]),
+        ("o", None, ["not_null(order_item_id)"]),
+    ]
+
+
+@pytest.mark.parametrize("layout", ["even", "skewed"])
+def test_a_unique_rule_alone_lets_null_ids_through(spark, configure, staging_of, tmp_path, layout):
+    configure(LAYOUT_SETTING, layout)
+    orders = [order(None, "a"), order(None, "b"), order("twice", "c"), order("twice", "d")]
+    staged, rules = staging_of(raw_orders=orders * 2), [Unique("stg_orders", "order_id")]
+    mart = publish_validated(staged, Warehouse(spark, str(tmp_path)), rules)
+    assert rows_of(mart.select("order_id", "customer_id")) == [(None, "a"), (None, "b")]
+
+
+def test_a_unique_column_not_known_to_be_even_is_sampled(spark):
+    rows = spark.range(10_000).selectExpr("string(id) AS order_id", "'new' AS order_status")
+    rules = [Unique("stg_orders", column) for column in rows.columns]
+    assert not layout_for(rows, rules, even=["order_id"]).is_even
+
+
 def test_the_earlier_mart_stays_when_the_remaining_rows_fail(spark, staging_of, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.write("mart_orders", spark.range(1))
