@@ -80,9 +80,24 @@ class KeyedTable:
         """The current rows."""
         return self._table.read() if self.exists() else self._nothing()
 
+    def read_with_latest(self) -> tuple[DataFrame, Column]:
+        """The current rows, and their latest ``month_of`` time as a scalar subquery.
+
+        The subquery reads the newest month and month 0, which also takes the rows without a time.
+        """
+        version = self._table.current()
+        if version is None:
+            rows = newest = self._nothing()
+        else:
+            buckets = version.notes["buckets"]
+            month = max({part // buckets for part in version.part_folders} - {0}, default=0)
+            newest = self._table.read_parts(version, lambda part: part // buckets in (0, month))
+            rows = self._table.read(version)
+        return rows, newest.agg(F.max(self._month_of)).scalar()
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``, which is read twice."""
-        return self._find(wanted)[1]
+        """The current rows of the keys in ``wanted``."""
+        return self._find(self._keys_in(wanted))[1]
 
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Start over with ``rows``."""
@@ -100,19 +115,19 @@ class KeyedTable:
         """Put ``rows`` in place of all stored rows of the keys that occur in ``replaced``.
 
         ``replaced`` must cover the keys of ``rows``, and defaults to them; any further key in it
-        is deleted. It is read several times, so it has to be deterministic and should be cheap.
+        is deleted.
 
         ``looked_up`` saves searching the table for the partitions to rewrite. It is what
         :meth:`lookup` gave for at least these keys since the last change, and needs only the key
         and ``month_of`` columns.
         """
         rows = checkpoint(rows)
-        keys, stored = self._find(rows if replaced is None else replaced, looked_up)
+        keys, stored = self._find(self._keys_in(rows if replaced is None else replaced), looked_up)
         self._exchange(rows, keys, stored, notes or {})
 
     def extend(self, rows: DataFrame) -> DataFrame:
         """Add those of the ``rows`` that are not stored yet, and return all rows of their keys."""
-        keys, stored = self._find(rows)
+        keys, stored = self._find(self._keys_in(rows))
         together = checkpoint(stored.unionByName(rows).distinct())
         self._exchange(together, keys, stored, {})
         return together
@@ -126,16 +141,22 @@ class KeyedTable:
         if batch_id <= self.notes().get("batch_id", -1):
             return
         totals = checkpoint(rows.groupBy(*self.key).agg(*aggregates))
-        keys, stored = self._find(totals)
+        keys, stored = self._find(totals.select(*self.key))
         if self.exists():
+            stored = checkpoint(stored)
             totals = checkpoint(totals.unionByName(stored).groupBy(*self.key).agg(*aggregates))
         self._exchange(totals, keys, stored, {"batch_id": batch_id})
 
+    def _keys_in(self, rows: DataFrame) -> DataFrame:
+        """The different keys, found once for all the steps that measure or join them."""
+        keys = rows.select(*self.key).distinct()
+        return checkpoint(keys) if self.exists() else keys
+
     def _find(
-        self, wanted: DataFrame, nearby: DataFrame | None = None
+        self, keys: DataFrame, nearby: DataFrame | None = None
     ) -> tuple[DataFrame, DataFrame]:
-        """The different keys in ``wanted``, and their rows in ``nearby`` or else in the table."""
-        keys, version = wanted.select(*self.key).distinct(), self._table.current()
+        """Different ``keys``, ready to join, and their rows in ``nearby`` or else in the table."""
+        version = self._table.current()
         if version is None:
             return keys, self._nothing()
         buckets = version.notes["buckets"]

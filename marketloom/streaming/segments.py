@@ -38,8 +38,7 @@ class CustomerSegments(MergingJob):
 
     def read(self) -> DataFrame:
         """The rows of the segment mart for the orders seen so far."""
-        totals = self._totals.read()
-        latest = totals.agg(F.max("last_ordered_at")).scalar()
+        totals, latest = self._totals.read_with_latest()
         return marts.segment_mart(marts.rfm_mart(totals, latest), self._rule)
 
     def _changes(self) -> DataFrame:

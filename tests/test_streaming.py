@@ -22,9 +22,11 @@ from tests.marketplace import (
     Change,
     at,
     csv_text,
+    customer,
     item,
     odd_tables,
     order,
+    payment,
     update,
     updates_by_order,
     write_files,
@@ -172,6 +174,21 @@ def test_streamed_segments_equal_the_segment_mart(spark, feed, odd_dir):
     assert_matches_sql(segments, sql_definition("mart_customer_segments"), odd_dir)
 
 
+def test_streamed_segments_take_nulls_repeats_and_empty_batches(feed, staging_of):
+    staged = staging_of(
+        raw_customers=[customer("a", "A"), customer("b", ""), customer(None, "N")] * 2,
+        raw_order_payments=[payment("first", 300), payment("next", 200), payment(None, 9)] * 2,
+    )
+    first, timeless = order("first", "a"), order("timeless", "b", bought=None)
+    batches = [[], [first, first, timeless], [first, order("next", "a", bought=70), order(None)]]
+    job = feed(partial(CustomerSegments, staged=staged), raw_orders=batches)
+    assert rows_of(job.read()) == [
+        (None, 71, 0, None, "Active Customers"),
+        ("", None, 1, None, "Lost Customers"),
+        ("A", 1, 2, 500, "VIP Customers"),
+    ]
+
+
 def test_each_csv_file_is_loaded_once_across_restarts(spark, tmp_path):
     text = csv_text("order_items", [item("a"), item("a"), item("two\nlines", price=None), ["torn"]])
     arrivals = [

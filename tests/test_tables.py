@@ -154,6 +154,43 @@ def test_a_repeated_batch_is_added_once(spark, tmp_path):
     assert rows_of(table.read()) == [(None, 102), ("a", 11), ("b", 20)]
 
 
+def test_a_batch_finds_its_keys_and_their_rows_only_once(spark, scans_of, tmp_path):
+    batch = Table(spark, f"{tmp_path}/batch")
+    batch.replace(spark.createDataFrame([("a", 1), ("a", 1), ("", 5), (None, 7)], SCHEMA))
+    table = KeyedTable(spark, f"{tmp_path}/sums", ["key"], SCHEMA)
+
+    def add(batch_id):
+        table.accumulate(batch.read(), [F.sum("n").alias("n")], batch_id)
+
+    add(0)
+    assert scans_of(lambda: add(1), "batch", "sums") == [1, 2]
+    assert scans_of(lambda: table.lookup(batch.read()).collect(), "batch", "sums") == [1, 1]
+    assert rows_of(table.lookup(batch.read())) == [(None, 14), ("", 10), ("a", 4)]
+    assert table.lookup(batch.read().limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("years", "latest"),
+    [([], None), ([None], None), ([None, 2021, 2023, 2022], 2023), ([None, -7, -5], -5)],
+)
+def test_the_latest_time_is_found_beside_rows_without_one(spark, tmp_path, years, latest):
+    table = KeyedTable(spark, str(tmp_path), ["year"], month_of="time")
+    rows = spark.createDataFrame(zip(years), "year int")
+    table.replace(rows.withColumn("time", F.expr("make_timestamp_ntz(year, 6, 1, 0, 0, 0)")))
+    stored, time = table.read_with_latest()
+    assert stored.count() == len(years)
+    assert rows_of(spark.range(1).select(F.year(time))) == [(latest,)]
+
+
+def test_the_latest_time_does_not_need_the_earlier_months(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], month_of="day")
+    table.replace(spark.range(1, 3).selectExpr("id", "make_date(2023, id, 1) AS day"))
+    # The damage to January's file is made up for the test.
+    min(tmp_path.rglob("*.parquet")).write_bytes(b"made unreadable for the test")
+    latest = table.read_with_latest()[1]
+    assert rows_of(spark.range(1).select(F.month(latest))) == [(2,)]
+
+
 def test_a_repeated_batch_is_stored_once_in_a_log(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), "id bigint")
     assert log.read().isEmpty()
